@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,10 @@ def rows_of(result: DataFrame | pa.Table | list[tuple]) -> list[tuple]:
     return sorted(map(tuple, result), key=order)
 
 
+def to_pandas(result: DataFrame, *order: str) -> pd.DataFrame:
+    return result.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+
+
 def assert_same_rows(actual, expected) -> None:
     actual, expected = rows_of(actual), rows_of(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
@@ -40,8 +45,8 @@ def assert_same_rows(actual, expected) -> None:
             assert list(got) == near, f"{got} instead of {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
+    actual, expected = result.toArrow() if isinstance(result, DataFrame) else result, run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names, f"{actual.column_names} instead of {expected.column_names}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema.types} instead of {expected.schema.types}"
     assert_same_rows(actual, expected)

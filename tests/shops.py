@@ -6,6 +6,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.operators.cleaning import clean_lines
+from tillroll.sources.tables import small_table
 
 LINE_FIELDS = [
     ("invoice_no", pa.string()),
@@ -65,11 +69,41 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        records = [dict(zip(SCHEMAS[name].names, row, strict=True)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, SCHEMAS[name]), table / f"{len(list(table.iterdir()))}.parquet")
+        pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
     return str(folder)
 
 
+def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
+    """Rows with the schema of the named table."""
+    return pa.Table.from_pylist([dict(zip(SCHEMAS[name].names, row, strict=True)) for row in rows], SCHEMAS[name])
+
+
+def frame(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    """Rows as a DataFrame with the schema of the named table."""
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def cleaned(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Typed raw lines, cleaned."""
+    return clean_lines(frame(spark, "invoice_lines", rows))
+
+
+def rfm_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Customers numbered from 0, given as (recency, frequency, monetary, segment_no)."""
+    numbered = [(str(number), *row) for number, row in enumerate(rows)]
+    return small_table(spark, numbered, "customer_id string, recency long, frequency long, monetary double, segment_no int")
+
+
+def planted_segments(each: int, numbers: tuple[int, ...] = (0, 1, 2)) -> list[tuple]:
+    """Rows for ``rfm_frame`` in well separated groups, from the highest spend down."""
+    rng = random.Random(1)
+    return [
+        (round(recency * rng.uniform(0.8, 1.2)), round(orders * rng.uniform(0.8, 1.2)), spend * rng.uniform(0.8, 1.2), no)
+        for no, (recency, orders, spend) in zip(numbers, [(5, 40, 9000), (40, 8, 900), (300, 1, 60)], strict=False)
+        for _ in range(each)
+    ]
+
+
 def line(invoice="1", product="Mug", quantity=1, at="2024-01-01", price=1.0, customer=1, country="France", code=None):
     """A typed raw invoice line."""
     moment = datetime.fromisoformat(at) if isinstance(at, str) else at

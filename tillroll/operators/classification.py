@@ -7,9 +7,9 @@ from functools import reduce
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel, ProbabilisticClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel, ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import map_concurrently
@@ -43,17 +43,10 @@ class Classifier:
 
     def predict(self, scaled: DataFrame) -> DataFrame:
         """Add the most probable class as ``predicted`` and its ``confidence``; both are null if none was learnt."""
-        scores = [vector_to_array(model.getProbabilityCol()) for model in self._models()]
-        if not scores:
-            per_class = array_literal([1.0] * len(self.classes), "double")
-        elif len(scores) == 1:
-            per_class = scores[0]
-        else:
-            per_class = F.array(*(against_rest[1] for against_rest in scores))
         best = F.array_max("per_class")
         predicted = F.get(array_literal(list(self.classes), "int"), F.array_position("per_class", best).cast("int") - 1)
         confidence = F.try_divide(best, F.aggregate("per_class", F.lit(0.0), lambda total, score: total + score))
-        scored = self.fitted.transform(scaled).withColumn("per_class", per_class)
+        scored = self.fitted.transform(scaled).withColumn("per_class", self._class_scores())
         return scored.select(*scaled.columns, predicted.alias("predicted"), confidence.alias("confidence"))
 
     def importances(self) -> np.ndarray:
@@ -75,6 +68,15 @@ class Classifier:
         classes = sorted(row.class_no for row in folder.read(f"{name}/classes").collect())
         return cls(tuple(classes), PipelineModel.load(folder.path(f"{name}/fitted")))
 
+    def _class_scores(self) -> Column:
+        models = self._models()
+        if not models:
+            return array_literal([1.0] * len(self.classes), "double")
+        probabilities = [vector_to_array(model.getProbabilityCol()) for model in models]
+        if isinstance(models[0], GBTClassificationModel) and len(models) > 1:
+            return F.array(*(against_rest[1] for against_rest in probabilities))
+        return reduce(lambda votes, more: F.zip_with(votes, more, lambda one, other: one + other), probabilities)
+
     def _models(self) -> list:
         return [stage for stage in self.fitted.stages if isinstance(stage, ProbabilisticClassificationModel)]
 

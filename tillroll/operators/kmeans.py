@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.literals import array_literal
+from tillroll.partitioning import fix_layout
 from tillroll.schema import RFM_FEATURES, require_columns
 from tillroll.settings import SEED, check_count
 from tillroll.sources.tables import small_table
-from tillroll.workspace import checkpoint
 
 STARTS = 10
 MAX_ITERATIONS = 300
@@ -92,7 +92,8 @@ def best_clusterings(
     for count in cluster_counts:
         check_count("clusters", count, 2)
     require_columns(scaled, "customer_id", *RFM_FEATURES)
-    points = checkpoint(scaled.select(F.xxhash64("customer_id", F.lit(seed)).alias("lot"), *RFM_FEATURES))
+    points = scaled.select(F.xxhash64("customer_id", F.lit(seed)).alias("lot"), *RFM_FEATURES)
+    points = fix_layout(points, points.count() * starts * len(cluster_counts), "lot")
     seeds = _draw_seeds(points, max(cluster_counts), starts)
     reachable = sorted({min(count, seeds.shape[1]) for count in cluster_counts} - {0})
 

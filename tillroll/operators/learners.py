@@ -13,23 +13,16 @@ from pyspark.sql import functions as F
 
 from tillroll.concurrency import map_concurrently
 from tillroll.functions.literals import array_literal
+from tillroll.partitioning import fix_layout
 from tillroll.schema import RFM_FEATURES, require_columns
 from tillroll.settings import SEED
 from tillroll.sources.tables import collect_at_most
-from tillroll.workspace import checkpoint
 
 MAX_CLASSES = 100
 BOOSTING_BINS = 64
-
-
-def fix_layout(rows: DataFrame, count: int, *keys: str) -> DataFrame:
-    """Store training rows in partitions and an order that depend on the rows alone.
-
-    MLlib's seeds repeat a fit only for the same layout. A fit is hundreds of short jobs, so partitions grow in size as
-    well as in number: one for ten thousand rows, about three hundred for a billion.
-    """
-    partitions = max(1, round(math.sqrt(count / 10_000)))
-    return checkpoint(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))
+FOREST_BINS = 32
+FINE_FOREST_BINS = 256
+FOREST_GROVES = 5
 
 
 @dataclass(frozen=True)
@@ -55,7 +48,7 @@ class Learner(Protocol):
     """Anything that can train a classifier on two or more classes."""
 
     def fit(self, training: TrainingSet) -> list[Transformer]:
-        """Feature stages, followed by one model for all classes or by one binary model per class."""
+        """Feature stages, followed by models whose votes add up, or by one boosted model per class."""
 
 
 @dataclass(frozen=True)
@@ -78,22 +71,34 @@ class Logistic:
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees on bootstrap samples that try one random feature per split; 30 is the greatest depth MLlib allows."""
+    """Trees on bootstrap samples that try one random feature per split; 30 is the greatest depth MLlib allows.
+
+    MLlib tends all nodes of a forest in one thread, so the trees are grown as a few groves at the same time.
+    """
 
     trees: int = 100
     max_depth: int = 30
 
     def fit(self, training: TrainingSet) -> list[Transformer]:
-        estimator = RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            featureSubsetStrategy="1",
-            # Otherwise the whole growing forest is shipped to the tasks again at every level.
-            cacheNodeIds=True,
-            seed=SEED,
-        )
-        assembler = _assembler(RFM_FEATURES)
-        return [assembler, estimator.fit(assembler.transform(training.rows))]
+        assembler, groves = _assembler(RFM_FEATURES), math.gcd(self.trees, FOREST_GROVES)
+        rows = assembler.transform(training.rows)
+        # An unpruned tree has up to a leaf per row or per cell of bins, whichever are fewer, and must fit in memory.
+        bins = FINE_FOREST_BINS if training.size <= FOREST_BINS ** len(RFM_FEATURES) else FOREST_BINS
+
+        def grow(grove: int) -> Transformer:
+            estimator = RandomForestClassifier(
+                numTrees=self.trees // groves,
+                maxDepth=self.max_depth,
+                featureSubsetStrategy="1",
+                maxBins=bins,
+                # Otherwise the whole growing grove is shipped to the tasks again at every level.
+                cacheNodeIds=True,
+                # MLlib adds the partition number to the seed, so neighbouring seeds would share their draws.
+                seed=SEED + (grove << 32),
+            )
+            return estimator.fit(rows)
+
+        return [assembler, *map_concurrently(rows.sparkSession, grow, range(groves))]
 
 
 @dataclass(frozen=True)

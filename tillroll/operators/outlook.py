@@ -4,51 +4,89 @@ Both models are validated in time order. The last 90 days are hidden; a model le
 days before the end led to the 90 days that followed, and is then applied to their standing 90 days before the end.
 """
 
-from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import as_doubles, sum_where
 from tillroll.functions.dates import invoice_day
 from tillroll.operators.cleaning import dated, purchases
-from tillroll.operators.learners import fix_layout
 from tillroll.operators.sales import revenue_by
 from tillroll.operators.series import last_day
+from tillroll.partitioning import fix_layout
 from tillroll.settings import check_count
 from tillroll.workspace import checkpoint
 
 OUTLOOK_DAYS = 90
 YEAR_DAYS = 365
-# With fewer past customers than this on either side, buying or not, a regression would only fit noise.
+SILENCE_HALF_LIFE_DAYS = 180
+# With fewer past customers than this among those who bought again or those who did not, a regression would fit noise.
 LEAST_EXAMPLES = 10
 
-CHURN_INPUTS = ("days_silent", "days_known", "buying_days", "buying_days_last_year")
-SPEND_INPUTS = (*CHURN_INPUTS, "spend_per_buying_day")
+
+class _Standings(NamedTuple):
+    """Customers at the earlier cutoff to learn from, and at the later one to predict for."""
+
+    past: DataFrame
+    present: DataFrame
+    examples: int
+    churners: int
+    mean_pace: float | None
+
+    def fit(self, stages: list, rule_of_thumb: SQLTransformer) -> PipelineModel:
+        if min(self.churners, self.examples - self.churners) < LEAST_EXAMPLES:
+            return PipelineModel([rule_of_thumb])
+        return Pipeline(stages=stages).fit(fix_layout(self.past, self.examples, "customer_id"))
 
 
 def predict_churn(lines: DataFrame, days: int = OUTLOOK_DAYS) -> tuple[DataFrame, PipelineModel]:
-    """Each customer's ``churn_probability`` beside whether they ``churned``, and the logistic model behind it."""
-    settings = {"family": "binomial", "regParam": 1e-3}
-    scored, model = _learn_and_apply(lines, days, CHURN_INPUTS, "churned", "churn_probability", settings)
-    return scored.select("customer_id", "days_silent", "churned", "churn_probability"), model
+    """Each customer's ``churn_probability`` beside whether they ``churned``, and the logistic model behind it.
+
+    With too little to learn from, everyone gets the smoothed past churn rate.
+    """
+    standings = _standings(lines, days)
+    inputs = ("days_silent", "days_known", "buying_days", "buying_days_last_year")
+    stages = [
+        _add_columns("double(churned) AS label", *(f"log1p({name}) AS log_{name}" for name in inputs)),
+        VectorAssembler(inputCols=[f"log_{name}" for name in inputs], outputCol="features"),
+        GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4, predictionCol="churn_probability"),
+    ]
+    past_rate = (standings.churners + 0.5) / (standings.examples + 1)
+    model = standings.fit(stages, _add_columns(f"{past_rate}D AS churn_probability"))
+    return model.transform(standings.present).select("customer_id", "days_silent", "churned", "churn_probability"), model
 
 
 def predict_spend(lines: DataFrame, days: int = OUTLOOK_DAYS) -> tuple[DataFrame, PipelineModel]:
     """Each customer's ``predicted_spend`` beside their previous and actual spend, and the model behind it.
 
-    A Tweedie regression suits spend, which is 0 for many customers and has a long tail for the rest.
+    The model is a weighted sum of past amounts, so it scales to a wholesale account without running away as a log
+    link would. Large customers vary more and weigh less in the fit. With too little to learn from, spend is expected
+    to stay as it was.
     """
-    settings = {"family": "tweedie", "variancePower": 1.3, "linkPower": 0.0, "regParam": 1e-3}
-    scored, model = _learn_and_apply(lines, days, SPEND_INPUTS, "actual_spend", "predicted_spend", settings)
-    return scored.select("customer_id", "previous_spend", "actual_spend", "predicted_spend"), model
+    standings = _standings(lines, days)
+    stages = [
+        _add_columns(
+            f"pace * pow(0.5, days_silent / {SILENCE_HALF_LIFE_DAYS}) AS faded_pace",
+            f"1 / (pace + {standings.mean_pace or 0:.6e}) AS weight",
+        ),
+        VectorAssembler(inputCols=["previous_spend", "spend_last_year", "pace", "faded_pace"], outputCol="features"),
+        LinearRegression(labelCol="actual_spend", weightCol="weight", fitIntercept=False, solver="normal", regParam=1e-3),
+        _add_columns("greatest(prediction, 0) AS predicted_spend"),
+    ]
+    model = standings.fit(stages, _add_columns("previous_spend AS predicted_spend"))
+    predictions = model.transform(standings.present)
+    return predictions.select("customer_id", "previous_spend", "actual_spend", "predicted_spend"), model
 
 
 def standing_at(buying_days: DataFrame, cutoff: Column, days: int = OUTLOOK_DAYS) -> DataFrame:
-    """From spend per customer and day: what was known of each customer on the cutoff day, and what followed."""
+    """From spend per customer and day: what was known of each customer on the cutoff day, and what followed.
+
+    ``pace`` is the spend per period of ``days`` since the first purchase, with one period added to steady newcomers.
+    """
     age = F.datediff(cutoff, "ds")
     known = age >= 0
     standing = buying_days.groupBy("customer_id").agg(
@@ -57,35 +95,23 @@ def standing_at(buying_days: DataFrame, cutoff: Column, days: int = OUTLOOK_DAYS
         F.count_if(known).alias("buying_days"),
         F.count_if(age.between(0, YEAR_DAYS - 1)).alias("buying_days_last_year"),
         sum_where(known, "total_sales").alias("lifetime_spend"),
+        sum_where(age.between(0, YEAR_DAYS - 1), "total_sales").alias("spend_last_year"),
         sum_where(age.between(0, days - 1), "total_sales").alias("previous_spend"),
         sum_where(age.between(-days, -1), "total_sales").alias("actual_spend"),
     )
-    return as_doubles(standing.where(F.col("buying_days") > 0)).withColumns(
-        {"churned": F.col("actual_spend") == 0, "spend_per_buying_day": F.col("lifetime_spend") / F.col("buying_days")}
-    )
+    pace = F.col("lifetime_spend") * days / (F.col("days_known") + days)
+    customers = as_doubles(standing.where(F.col("buying_days") > 0))
+    return customers.withColumns({"pace": pace, "churned": F.col("actual_spend") == 0})
 
 
-def _learn_and_apply(
-    lines: DataFrame, days: int, inputs: tuple[str, ...], outcome: str, estimate: str, settings: Mapping
-) -> tuple[DataFrame, PipelineModel]:
+def _standings(lines: DataFrame, days: int) -> _Standings:
     check_count("days", days, 1)
     buying_days = checkpoint(revenue_by(dated(purchases(lines)), "customer_id", invoice_day()))
     cutoff = F.date_sub(last_day(buying_days), days)
-    past = standing_at(buying_days, F.date_sub(cutoff, days), days)
-    past = checkpoint(past.select("customer_id", *inputs, "churned", F.col(outcome).cast("double").alias("label")))
-    examples, churners, mean_outcome = past.agg(F.count("*"), F.count_if("churned"), F.avg("label")).first()
-
-    if min(churners, examples - churners) < LEAST_EXAMPLES:
-        # Everyone gets the past mean. Without any past, churn is a toss-up and spend stays as it was.
-        uninformed = "0.5" if outcome == "churned" else "previous_spend"
-        guess = repr(mean_outcome) if examples else uninformed
-        model = PipelineModel([SQLTransformer(statement=f"SELECT *, double({guess}) AS {estimate} FROM __THIS__")])
-    else:
-        logs = ", ".join(f"log1p({name}) AS log_{name}" for name in inputs)
-        stages = [
-            SQLTransformer(statement=f"SELECT *, {logs} FROM __THIS__"),
-            VectorAssembler(inputCols=[f"log_{name}" for name in inputs], outputCol="features"),
-            GeneralizedLinearRegression(predictionCol=estimate, tol=1e-4, **settings),
-        ]
-        model = Pipeline(stages=stages).fit(fix_layout(past, examples, "customer_id"))
-    return model.transform(standing_at(buying_days, cutoff, days)), model
+    past = checkpoint(standing_at(buying_days, F.date_sub(cutoff, days), days))
+    summary = past.agg(F.count("*"), F.count_if("churned"), F.avg("pace")).first()
+    return _Standings(past, standing_at(buying_days, cutoff, days), *summary)
+
+
+def _add_columns(*expressions: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {', '.join(expressions)} FROM __THIS__")

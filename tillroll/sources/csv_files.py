@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from tillroll.functions.parsing import parse_timestamp
+from tillroll.partitioning import spread
 from tillroll.schema import LINE_COLUMNS, UPLOAD_HEADERS, require_columns
 from tillroll.sources.tables import OutputFolder
-from tillroll.sources.uploads import Ingest, spread_files
+from tillroll.sources.uploads import Ingest
 from tillroll.workspace import stage
 
 # The patterns never backtrack, so they take linear time and no stack on fields of any length.
@@ -36,7 +37,7 @@ def read_csv_uploads(uploads: DataFrame) -> Ingest:
     time, and empty ones are null.
     """
     require_columns(uploads, "upload_id", "file_name", "file_text")
-    records = stage(_judge_records(spread_files(uploads.select("upload_id", "file_name", "file_text"))))
+    records = stage(_judge_records(spread(uploads.select("upload_id", "file_name", "file_text"), "upload_id")))
     cells = {name: F.nullif(F.get("fields", at), F.lit("")) for at, name in enumerate(LINE_COLUMNS)}
     cells["invoice_date"] = parse_timestamp(cells["invoice_date"])
     rejected = F.col("error_text").isNotNull()

@@ -32,9 +32,3 @@ def files_as_uploads(spark: SparkSession, path: str) -> DataFrame:
         F.col("content").alias("file_bytes"),
         F.col("content").cast("string").alias("file_text"),
     )
-
-
-def spread_files(uploads: DataFrame) -> DataFrame:
-    """Use every core even when the files fill few input splits; parsing a file costs far more than moving it."""
-    cores = uploads.sparkSession.sparkContext.defaultParallelism
-    return uploads.repartition(cores, "upload_id") if uploads.rdd.getNumPartitions() < cores else uploads

@@ -13,9 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.functions.parsing import parse_timestamp
+from tillroll.partitioning import spread
 from tillroll.schema import UPLOAD_HEADERS, require_columns
 from tillroll.sources import xlsx
-from tillroll.sources.uploads import Ingest, spread_files
+from tillroll.sources.uploads import Ingest
 from tillroll.workspace import stage
 
 WORKBOOK_HEADERS = {**UPLOAD_HEADERS, "OrderNote": "order_note"}
@@ -58,7 +59,7 @@ def parse_workbooks(uploads: DataFrame) -> DataFrame:
                         pending = []
         yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
-    return spread_files(uploads.select("upload_id", "file_name", "file_bytes")).mapInArrow(parse, schema)
+    return spread(uploads.select("upload_id", "file_name", "file_bytes"), "upload_id").mapInArrow(parse, schema)
 
 
 def parsed_lines(parsed: DataFrame) -> DataFrame:
