@@ -41,7 +41,9 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected, strict=True):
         if got != wanted:
-            near = [pytest.approx(value, rel=1e-11, abs=1e-11) if isinstance(value, float) else value for value in wanted]
+            near = [
+                pytest.approx(value, rel=1e-11, abs=1e-11) if isinstance(value, float) else value for value in wanted
+            ]
             assert list(got) == near, f"{got} instead of {wanted}"
 
 

@@ -28,7 +28,9 @@ SCHEMAS = {
     "invoice_text": pa.schema([(name, pa.string()) for name, _ in [*LINE_FIELDS, ("order_note", None)]]),
     "workbook_files": pa.schema([*UPLOAD_FIELDS, ("file_bytes", pa.binary())]),
     "csv_files": pa.schema([*UPLOAD_FIELDS, ("file_text", pa.string())]),
-    "product_catalog": pa.schema([("stock_code", pa.string()), ("category", pa.string()), ("list_price", pa.float64())]),
+    "product_catalog": pa.schema(
+        [("stock_code", pa.string()), ("category", pa.string()), ("list_price", pa.float64())]
+    ),
     "segment_labels": pa.schema([("customer_id", pa.int64()), ("segment_no", pa.int32())]),
     "prediction_log": pa.schema(
         [
@@ -56,9 +58,9 @@ AWKWARD_NAMES = [
     "lone\rreturn",
     "#hash",
     '"',
-    "Crème",
-    "Crème",
-    "Ａ wide",
+    "Cr\N{LATIN SMALL LETTER E WITH GRAVE}me",
+    "Cre\N{COMBINING GRAVE ACCENT}me",
+    "\N{FULLWIDTH LATIN CAPITAL LETTER A} wide",
     "\U0001f381 gift",
     "long " * 300,
 ]
@@ -91,14 +93,20 @@ def cleaned(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 def rfm_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Customers numbered from 0, given as (recency, frequency, monetary, segment_no)."""
     numbered = [(str(number), *row) for number, row in enumerate(rows)]
-    return small_table(spark, numbered, "customer_id string, recency long, frequency long, monetary double, segment_no int")
+    return small_table(
+        spark, numbered, "customer_id string, recency long, frequency long, monetary double, segment_no int"
+    )
 
 
 def planted_segments(each: int, numbers: tuple[int, ...] = (0, 1, 2)) -> list[tuple]:
     """Rows for ``rfm_frame`` in well separated groups, from the highest spend down."""
     rng = random.Random(1)
+
+    def near(value: float) -> float:
+        return value * rng.uniform(0.8, 1.2)
+
     return [
-        (round(recency * rng.uniform(0.8, 1.2)), round(orders * rng.uniform(0.8, 1.2)), spend * rng.uniform(0.8, 1.2), no)
+        (round(near(recency)), round(near(orders)), near(spend), no)
         for no, (recency, orders, spend) in zip(numbers, [(5, 40, 9000), (40, 8, 900), (300, 1, 60)], strict=False)
         for _ in range(each)
     ]
@@ -116,7 +124,7 @@ def delivery(batch_no: int, lines: list[tuple]) -> list[tuple]:
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
-    """A small shop full of nulls, repeats, ties, odd numbers and odd text, with one customer on a third of the lines."""
+    """A small shop full of nulls, repeats, ties, odd numbers and odd text; one customer has a third of the lines."""
     rng = random.Random(seed)
     history = _awkward_lines(rng, 130, datetime(2022, 9, 20), 600)
     history += rng.sample(history, 40) + [
@@ -132,7 +140,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         line("last", at="2024-06-01 02:45:00.250000", price=-5.0, customer=94, country=None),
     ]
     later = _awkward_lines(rng, 30, datetime(2024, 4, 1), 120) + [line("early", at="2022-09-01", customer=91)]
-    later += [(history[0][0], *row[1:6], history[0][6], row[7]) for row in later[:3]] + [line("Cnine", "Mug", -60, customer=9000)]
+    later += [(history[0][0], *row[1:6], history[0][6], row[7]) for row in later[:3]]
+    later += [line("Cnine", quantity=-60, customer=9000)]
     feed = [row for batch in (1, 2, 4) for row in delivery(batch, rng.sample(later, 60) + rng.sample(history, 10))]
     log = [
         (run, model, customer, rng.choice([None, *range(run + 1)]), rng.choice([None, 7, *range(1, run + 1)]))
@@ -140,14 +149,14 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         for model in ("a", "B", "c")[:run]
         for customer in range(25)
     ]
+    list_prices = [2.5, 2.5, 4.0, 2.00004, None, NAN, INFINITY]
     twin = [(run, "twin", *rest) for run, model, *rest in log if model == "a"]
     return {
         "invoice_lines": history,
         "invoice_feed": feed + delivery(4, later[-5:]),
         "invoice_text": _awkward_text(rng),
         "product_catalog": [
-            (f"S{code}", rng.choice(["Home", "home", "", None]), [2.5, 2.5, 4.0, 2.00004, None, NAN, INFINITY][code % 7])
-            for code in range(2, 16)
+            (f"S{code}", rng.choice(["Home", "home", "", None]), list_prices[code % 7]) for code in range(2, 16)
         ],
         "segment_labels": [(customer, rng.choice([None, -1, 3, 3, 8, 20])) for customer in range(3, 100)],
         "prediction_log": log + twin + log[::7] + [(4, "blank", 1, None, 1)],
@@ -170,9 +179,15 @@ def _awkward_lines(rng: random.Random, invoices: int, start: datetime, days: int
 
 
 def _awkward_text(rng: random.Random) -> list[tuple]:
-    numbers = ["12", "12.0", " 12 ", "12e0", "-2.14285", "+.5", "5.", "0", "2,55", "3 pcs", "NaN", "inf", "1e14", "", None]
-    dates = ["2023-01-05 09:30:00", " 2023-01-05T09:30:00 ", "1/5/2023 9:30", "2023-01-05", "2023-02-30", "soon", "", None]
+    numbers = [
+        "12", "12.0", " 12 ", "12e0", "-2.14285", "+.5", "5.", "0", "2,55", "3 pcs", "NaN", "inf", "1e14", "", None
+    ]
+    dates = [
+        "2023-01-05 09:30:00", " 2023-01-05T09:30:00 ", "1/5/2023 9:30", "2023-01-05", "2023-02-30", "soon", "", None
+    ]
     customers = ["9821", "9821.0", " 9821", "009821.7", "WEB-9821", "NaN", "", None]
-    cells = [["1", None], ["A"], ["Unknown Description", None], numbers, dates, numbers, customers, [None], ["gift", None]]
+    cells = [
+        ["1", None], ["A"], ["Unknown Description", None], numbers, dates, numbers, customers, [None], ["gift", None]
+    ]
     rows = [tuple(rng.choice(choices) for choices in cells) for _ in range(300)]
     return rows + [(*row[:4], rng.choice(dates), row[5], rng.choice(customers), *row[7:]) for row in rows]

@@ -38,7 +38,9 @@ def workbook(rows: list, cut_sheet_at: int | None = None) -> bytes:
         return f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>'
 
     def links(*targets: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="r{no}" Type="{_LINK}/{kind}" Target="{to}"/>' for no, (kind, to) in enumerate(targets))
+        items = (
+            f'<Relationship Id="r{no}" Type="{_LINK}/{kind}" Target="{to}"/>' for no, (kind, to) in enumerate(targets)
+        )
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     tabs = '<sheet name="Lines" sheetId="2" r:id="r1"/><sheet name="Draft" sheetId="1" r:id="r0"/>'

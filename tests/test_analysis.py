@@ -16,7 +16,9 @@ from tillroll.settings import AnalysisSettings
 from tillroll.sources.tables import OutputFolder
 from tillroll.sources.uploads import BadUploadError, files_as_uploads
 
-LEARNERS = {"forest": QUICK_LEARNERS["random_forest"], "boosted": QUICK_LEARNERS["gradient_boosting"], "broken": BrokenLearner()}
+LEARNERS = {
+    "forest": QUICK_LEARNERS["random_forest"], "boosted": QUICK_LEARNERS["gradient_boosting"], "broken": BrokenLearner()
+}
 
 
 @pytest.fixture(scope="module")
@@ -26,14 +28,16 @@ def finished(spark, tmp_path_factory):
     # A sheet cannot hold empty text or numbers that are not finite.
     lines = [row for row in awkward_tables()["invoice_lines"] if "" not in row and math.isfinite(row[5] or 0)]
     (home / "in").mkdir()
-    for name, content in {"a": workbook([HEADER, *lines[:300]]), "b": workbook([HEADER, *lines[250:]]), "c": b"x"}.items():
+    files = {"a": workbook([HEADER, *lines[:300]]), "b": workbook([HEADER, *lines[250:]]), "c": b"not a workbook"}
+    for name, content in files.items():
         (home / "in" / f"{name}.xlsx").write_bytes(content)
 
     def run(horizon: int):
         uploads, folder = files_as_uploads(spark, str(home / "in")), OutputFolder(spark, str(home / "out"))
         return Analysis(uploads, folder, AnalysisSettings(horizon=horizon), LEARNERS).run().collect()
 
-    with stop_before_record(lambda record: record["finished"] and "clusters" in record["settings"]), pytest.raises(Stopped):
+    stop_after_clustering = stop_before_record(lambda record: record["finished"] and "clusters" in record["settings"])
+    with stop_after_clustering, pytest.raises(Stopped):
         run(horizon=5)
     left_by_first_run = set((home / "out").rglob("*.parquet"))
     summary = {row.output_name: (row.row_count, row.amount) for row in run(horizon=30)}

@@ -100,7 +100,11 @@ def test_full_size_models_keep_up_with_the_nearest_mean_on_held_out_customers(sp
         nearest = np.square(points[:, None] - means).sum(axis=2).argmin(axis=1)
         assert (found.predicted == found.actual)[test].mean() >= (nearest == found.actual)[test].mean() - 0.05, job
 
-    jobs = [classifiers.classify_logistic_regression, classifiers.classify_random_forest, classifiers.classify_gradient_boosting]
+    jobs = [
+        classifiers.classify_logistic_regression,
+        classifiers.classify_random_forest,
+        classifiers.classify_gradient_boosting,
+    ]
     map_concurrently(spark, check, jobs)
 
 
@@ -108,7 +112,8 @@ def test_tuning_ranks_the_fold_means_and_stores_a_model_that_can_score(spark, sa
     ranking = to_pandas(classifiers.classifier_tuning(spark, sample_shop, str(tmp_path)), "place")
     folds = pq.read_table(tmp_path / "fold_scores").to_pandas().groupby(["model_name", "setting"])
     assert list(ranking.place) == [1, 2, 3, 4, 5, 6] and ranking.mean_f1.is_monotonic_decreasing
-    assert ranking.mean_f1[0] > 0.8 and set(folds.test_rows.sum()) == set(ranking.train_rows) and set(folds.size()) == {3}
+    assert ranking.mean_f1[0] > 0.8
+    assert set(folds.test_rows.sum()) == set(ranking.train_rows) and set(folds.size()) == {3}
     np.testing.assert_allclose(ranking.sort_values(["model_name", "setting"]).mean_f1, folds.weighted_f1.mean())
 
     scored = classifiers.score_unlabelled_customers(spark, sample_shop, model_dir=str(tmp_path))

@@ -17,13 +17,14 @@ from tillroll.sources.csv_files import read_csv_uploads
 from tillroll.sources.uploads import BadUploadError
 
 HEAD = ",".join(HEADER)
+BOM = "\N{BYTE ORDER MARK}"
 
 
 def records_without_dates(uploads: list[tuple]) -> list[tuple]:
     rows = []
     for upload_id, _, text in uploads:
         # The added record swallows into any unclosed one, and is dropped either way.
-        records = [record for record in csv.reader(io.StringIO(text.removeprefix("﻿") + "\nend", "")) if record][:-1]
+        records = [record for record in csv.reader(io.StringIO(text.removeprefix(BOM) + "\nend", "")) if record][:-1]
         if records[:1] == [HEADER]:
             complete = (record[:4] + record[5:] for record in records[1:] if len(record) == len(HEADER))
             rows += [(upload_id, *(field or None for field in record)) for record in complete]
@@ -37,14 +38,31 @@ def test_sample_files(spark, larger_shop):
 
 def test_random_files(spark):
     rng = random.Random(3)
-    fields = ["", '""', "a", " é ", "\\", '"\\"', '12" wide', '"x,y"', '"1\n\n2"', '"1\r\n2"', '""""', '"a""b"', ' "a"', '"a"b']
+    fields = [
+        "",
+        '""',
+        "a",
+        " é ",
+        "\\",
+        '"\\"',
+        '12" wide',
+        '"x,y"',
+        '"1\n\n2"',
+        '"1\r\n2"',
+        '""""',
+        '"a""b"',
+        ' "a"',
+        '"a"b',
+    ]
 
     def text() -> str:
         end = rng.choice(["\n", "\r\n"])
         records = [",".join(rng.choices(fields, k=rng.choice([0, 1, 7, 8, 8, 8, 9]))) for _ in range(rng.randrange(8))]
-        header = rng.choice([HEAD, HEAD, end + HEAD, '"' + '","'.join(HEADER) + '"', HEAD.replace(",", ";"), HEAD + ","])
+        header = rng.choice(
+            [HEAD, HEAD, end + HEAD, '"' + '","'.join(HEADER) + '"', HEAD.replace(",", ";"), HEAD + ","]
+        )
         tail = rng.choice(["", end, end * 2, end + '1,2,3,4,5,6,7,"open' + end + "1,2,3,4,5,6,7,8"])
-        return rng.choice(["", "﻿"]) + end.join([header, *records]) + tail
+        return rng.choice(["", BOM]) + end.join([header, *records]) + tail
 
     uploads = [(number, f"{number}.csv", text()) for number in range(400)]
     lines = read_csv_uploads(frame(spark, "csv_files", uploads)).lines
@@ -56,13 +74,15 @@ def test_very_long_fields_are_read_whole(spark):
     quoted = long_text.replace('"', '""')
     uploads = [(1, "long.csv", f'{HEAD}\n1,lone\rreturn,"{quoted}",4,1/5/2023 9:30,6,7,8')]
     (row,) = read_csv_uploads(frame(spark, "csv_files", uploads)).lines.collect()
-    assert (row.stock_code, row.description, row.invoice_date) == ("lone\rreturn", long_text, datetime(2023, 1, 5, 9, 30))
+    assert (row.stock_code, row.description, row.invoice_date) == (
+        "lone\rreturn", long_text, datetime(2023, 1, 5, 9, 30)
+    )
 
 
 def test_rejects_are_quarantined_with_a_reason_or_halt_a_strict_run(spark, tmp_path):
     uploads = [
         (1, "a.csv", f'{HEAD}\n1,2,3,4,soon,6,7,8\n1,2\n1,2,3,4,5,6,7,"8\n'),
-        (2, "b.csv", "﻿\n"),
+        (2, "b.csv", BOM + "\n"),
         (3, "c.csv", "1,2,3,4,5,6,7,8\n1,2,3,4,5,6,7,8\n"),
         (4, "d.csv", HEAD),
     ]
@@ -83,8 +103,13 @@ def test_rejects_are_quarantined_with_a_reason_or_halt_a_strict_run(spark, tmp_p
 
 def test_another_tool_reads_the_export_back_and_a_rerun_replaces_it(spark, tmp_path):
     cleaned_csv_export(spark, write_tables(tmp_path / "old", invoice_lines=[line("old")]), str(tmp_path))
-    lines = [line(str(no), name, 10, "2024-03-10 02:30:00.900", 0.0001, 1, None, "S") for no, name in enumerate(AWKWARD_NAMES)]
-    cleaned_csv_export(spark, write_tables(tmp_path / "new", invoice_lines=[*lines, line("0", price=0.0)]), str(tmp_path))
+    lines = [
+        line(str(no), name, 10, "2024-03-10 02:30:00.900", 0.0001, 1, None, "S")
+        for no, name in enumerate(AWKWARD_NAMES)
+    ]
+    cleaned_csv_export(
+        spark, write_tables(tmp_path / "new", invoice_lines=[*lines, line("0", price=0.0)]), str(tmp_path)
+    )
 
     records = []
     for part in (tmp_path / "cleaned_csv_export").glob("*.csv"):
@@ -93,5 +118,7 @@ def test_another_tool_reads_the_export_back_and_a_rerun_replaces_it(spark, tmp_p
         assert header[0] == "invoice_no" and header[-1] == "total_sales"
         records += rest
     names = ["Unknown Description" if name is None else name for name in AWKWARD_NAMES]
-    expected = [(str(no), "S", name, "10", "2024-03-10 02:30:00", "0.0001", "1", "", "0.001") for no, name in enumerate(names)]
+    expected = [
+        (str(no), "S", name, "10", "2024-03-10 02:30:00", "0.0001", "1", "", "0.001") for no, name in enumerate(names)
+    ]
     assert_same_rows(records, [*expected, ("0", "Mug", "Mug", "1", "2024-01-01 00:00:00", "0", "1", "France", "0")])

@@ -39,7 +39,8 @@ def test_percentiles_are_values_close_to_their_rank(spark, shop):
     values = np.sort(run_sql(customers_sql.CUSTOMER_LIFETIME_VALUES, shop)["clv"].to_numpy())
     found = to_pandas(customers.approx_clv_percentiles(spark, shop), "percent_no")
     assert list(found.percent_no) == (list(range(101)) if len(values) else [])
-    assert found.clv.is_monotonic_increasing and set(found.clv) <= set(values) and (found.customers == len(values)).all()
+    assert found.clv.is_monotonic_increasing
+    assert set(found.clv) <= set(values) and (found.customers == len(values)).all()
     assert list(found.clv[::100]) == [*values[:1], *values[-1:]]
     rank, slack = len(values) * found.percent_no / 100, len(values) / 1000 + 1
     assert (np.searchsorted(values, found.clv, "left") + 1 <= rank + slack).all()

@@ -13,9 +13,13 @@ from tillroll.sources import journal as journal_module
 from tillroll.sources.journal import Journal
 from tillroll.sources.tables import OutputFolder, small_table
 
-HISTORY = [line("1", quantity=5), line("2", quantity=None, at="2024-01-03"), line("C3", quantity=-4, customer=2, at=None)]
+HISTORY = [
+    line("1", quantity=5), line("2", quantity=None, at="2024-01-03"), line("C3", quantity=-4, customer=2, at=None)
+]
 FEED = [
-    *delivery(1, [HISTORY[0], line("2", quantity=0, at="2024-01-03"), line("4", quantity=9, customer=2, at="2024-01-06")]),
+    *delivery(
+        1, [HISTORY[0], line("2", quantity=0, at="2024-01-03"), line("4", quantity=9, customer=2, at="2024-01-06")]
+    ),
     *delivery(2, [HISTORY[2], line("4", "Lamp", customer=2, at="2024-01-06"), line("C5", quantity=-5, at=None)]),
     *delivery(3, [line("4", "Lamp", customer=2, at="2024-01-06"), line("6", customer=3, at="2023-12-30")]),
 ]

@@ -44,6 +44,8 @@ def test_lines_after_the_cutoff_change_no_prediction(spark, sample_shop, predict
 def test_the_windows_and_the_fallback_for_a_tiny_shop(spark):
     purchases_by_age = [(1, 0), (1, 89), (1, 90), (1, 179), (1, 180), (2, 200), (3, 89)]
     end = datetime(2024, 12, 31, 23, 59)
-    lines = cleaned(spark, [line(customer=who, at=end - timedelta(age), quantity=age + 1) for who, age in purchases_by_age])
+    lines = cleaned(
+        spark, [line(customer=who, at=end - timedelta(age), quantity=age + 1) for who, age in purchases_by_age]
+    )
     assert_same_rows(predict_churn(lines)[0], [("1", 0, False, 0.5), ("2", 110, True, 0.5)])
     assert_same_rows(predict_spend(lines)[0], [("1", 271.0, 91.0, 271.0), ("2", 0.0, 0.0, 0.0)])

@@ -31,7 +31,9 @@ def test_running_sums_stay_exact_across_ranges(spark):
 
 
 def test_means_round_half_to_even_even_just_beside_a_tie(spark):
-    ties = [(Decimal(mean) * count, count) for mean in ("0.125", "0.135", "0", "1234567.005") for count in (1, 3, 10**9)]
+    ties = [
+        (Decimal(mean) * count, count) for mean in ("0.125", "0.135", "0", "1234567.005") for count in (1, 3, 10**9)
+    ]
     cases = [(max(total + Decimal(nudge).scaleb(-8), 0), count) for total, count in ties for nudge in (-1, 0, 1)]
     table = small_table(spark, cases, "total decimal(38, 8), count long")
     found = [mean for (mean,) in table.select(mean_to_cents(F.col("total"), F.col("count"))).collect()]
@@ -57,7 +59,10 @@ def test_folds_are_equal_in_size(spark):
 
 
 def test_a_group_sample_has_the_exact_size_and_ignores_partitioning(spark):
-    samples = [sample_per_group(customers(spark, 1005, parts).withColumn("few", F.col("id") < 5), "few", 200) for parts in (1, 6)]
+    samples = [
+        sample_per_group(customers(spark, 1005, parts).withColumn("few", F.col("id") < 5), "few", 200)
+        for parts in (1, 6)
+    ]
     assert_same_rows(*samples)
     drawn = to_pandas(samples[0], "id")
     assert drawn.few.value_counts().to_dict() == {False: 200, True: 5}

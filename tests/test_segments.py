@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import assert_same_rows, run_sql, to_pandas
+from tests.comparing import run_sql, to_pandas
 from tests.shops import line, planted_segments, rfm_frame, write_tables
 from tillroll.operators.projection import principal_directions
 from tillroll.operators.scaling import standardise
@@ -30,7 +30,9 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def lloyd(points: np.ndarray, centres: np.ndarray, tolerance: float) -> tuple[np.ndarray, int]:
     for iteration in range(1, 301):
         nearest = squared_distances(points, centres).argmin(axis=1)
-        means = np.array([points[nearest == at].mean(axis=0) if at in nearest else old for at, old in enumerate(centres)])
+        means = np.array(
+            [points[nearest == at].mean(axis=0) if at in nearest else old for at, old in enumerate(centres)]
+        )
         centres, shift = means, np.square(means - centres).sum()
         if shift <= tolerance:
             return centres, iteration
@@ -39,7 +41,9 @@ def lloyd(points: np.ndarray, centres: np.ndarray, tolerance: float) -> tuple[np
 
 def least_cost(points: np.ndarray, k: int) -> float:
     rng = np.random.default_rng(0)
-    return min(squared_distances(points, lloyd(points, rng.permutation(points)[:k], 0)[0]).min(axis=1).sum() for _ in range(10))
+    return min(
+        squared_distances(points, lloyd(points, rng.permutation(points)[:k], 0)[0]).min(axis=1).sum() for _ in range(10)
+    )
 
 
 def test_the_map_agrees_with_a_singular_value_decomposition(spark, awkward_shop):
@@ -95,7 +99,9 @@ def test_the_sweep_reports_the_true_cost_and_sizes_of_its_stored_centres(spark,
         nearest = squared_distances(points, stored[stored.k == row.k][list(RFM_FEATURES)].to_numpy()).argmin(axis=1)
         sizes = np.bincount(nearest)
         assert (row.customers, row.smallest_cluster, row.largest_cluster) == (len(points), min(sizes), max(sizes))
-        assert row.cost == pytest.approx(sum(size * points[nearest == no].var(axis=0).sum() for no, size in enumerate(sizes)))
+        assert row.cost == pytest.approx(
+            sum(size * points[nearest == no].var(axis=0).sum() for no, size in enumerate(sizes))
+        )
         assert row.cost <= 1.05 * least_cost(points, row.k)
 
 

@@ -29,7 +29,9 @@ C1005,C3,Lamp,-1,2024-01-31 10:00:00,30.00,3,Italy
 
 @pytest.fixture(scope="module")
 def raw(spark):
-    return frame(spark, "invoice_text", [(*(cell or None for cell in row.split(",")), None) for row in RAW.splitlines()])
+    return frame(
+        spark, "invoice_text", [(*(cell or None for cell in row.split(",")), None) for row in RAW.splitlines()]
+    )
 
 
 @pytest.fixture(scope="module")

@@ -1,5 +1,6 @@
 """Arithmetic on exact decimal amounts."""
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -46,8 +47,13 @@ def mean_to_cents(total: Column, count: Column) -> Column:
 
 def as_doubles(frame: DataFrame) -> DataFrame:
     """Show every decimal column as a double. Reports do this last, after all sums and comparisons."""
+    return convert_decimals(frame, lambda amount: amount.cast("double"))
+
+
+def convert_decimals(frame: DataFrame, convert: Callable[[Column], Column]) -> DataFrame:
+    """Apply one conversion to every decimal column."""
     decimals = [field.name for field in frame.schema if isinstance(field.dataType, DecimalType)]
-    return frame.withColumns({name: F.col(f"`{name}`").cast("double") for name in decimals})
+    return frame.withColumns({name: convert(F.col(f"`{name}`")) for name in decimals})
 
 
 def _column(value: Column | str) -> Column:

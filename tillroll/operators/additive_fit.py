@@ -4,6 +4,8 @@ The model is that of Taylor and Letham, "Forecasting at Scale" (2018): a piecewi
 the week and the year, with a Laplace prior that keeps most changes of slope at zero.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 
@@ -11,81 +13,111 @@ MAX_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 # Scale of the prior on a change of slope, with time and values both scaled to at most 1.
 CHANGE_PRIOR = 0.05
-# Per seasonality: its period in days, its harmonics, and how many days a history must span to get it.
+# Per seasonality, shortest first: its period in days, its harmonics, and how many days a history must span to get it.
 SEASONALITIES = {"weekly": (7.0, 3, 14), "yearly": (365.25, 10, 730)}
 REWEIGHTINGS = 30
 
-COEFFICIENTS_SCHEMA = (
-    "level double, slope double, changepoints array<double>, slope_changes array<double>, "
-    "weekly array<double>, yearly array<double>, noise_variance double"
-)
+# The columns of a model. Slopes are per day, and terms that a history is too short for have a weight of 0.
+CHANGEPOINTS = [f"changepoint_{at}" for at in range(MAX_CHANGEPOINTS)]
+SLOPE_CHANGES = [f"slope_change_{at}" for at in range(MAX_CHANGEPOINTS)]
+WAVES = {
+    f"{season}_{wave}_{harmonic}": (season, wave, 2 * np.pi * harmonic / period)
+    for season, (period, harmonics, _) in SEASONALITIES.items()
+    for harmonic in range(1, harmonics + 1)
+    for wave in ("sin", "cos")
+}
+COEFFICIENTS = ["level", "slope", *WAVES, *CHANGEPOINTS, *SLOPE_CHANGES, "noise_variance", "drift"]
+
+
+class _Regressions(NamedTuple):
+    """What least squares on line and seasons leaves to be explained by hinges; every field has a row per series."""
+
+    weights: np.ndarray
+    squared_error: np.ndarray
+    prior_scale: np.ndarray
+    changepoints: np.ndarray
+    hinge_weights: np.ndarray
+    hinge_gram: np.ndarray
+    hinge_overlap: np.ndarray
+    spare_days: np.ndarray
 
 
 def fit_batch(lengths: pd.Series, day_numbers: pd.Series, values: pd.Series) -> pd.DataFrame:
-    """One row of ``COEFFICIENTS_SCHEMA`` per series; a series of a single day gets nulls.
+    """One row of ``COEFFICIENTS`` per series; a series of a single day gets nulls.
 
-    A series is its length in days and its values on some of those days, counted from 0; the others are 0. Series of
-    equal length share their design matrix and are solved together.
+    A series is its length in days and its values on some of those days, counted from 0; the others are 0.
     """
-    fitted = [{}] * len(lengths)
-    for length, members in lengths.groupby(lengths).indices.items():
-        if length > 1:
-            dense = np.zeros((len(members), length))
-            for row, member in enumerate(members):
-                dense[row, day_numbers.iloc[member]] = values.iloc[member]
-            for member, coefficients in zip(members, _fit_equal_lengths(dense), strict=True):
-                fitted[member] = coefficients
-    names = [field.split()[0] for field in COEFFICIENTS_SCHEMA.split(", ")]
-    return pd.DataFrame({name: [coefficients.get(name) for coefficients in fitted] for name in names})
-
-
-def _fit_equal_lengths(series: np.ndarray) -> list[dict]:
-    length = series.shape[1]
-    span, day = length - 1, np.arange(length)
+    fitted = np.full((len(lengths), len(COEFFICIENTS)), np.nan)
+    groups = {length: members for length, members in lengths.groupby(lengths).indices.items() if length > 1}
+    if not groups:
+        return pd.DataFrame(fitted, columns=COEFFICIENTS)
+
+    waves = np.array([getattr(np, wave)(speed * np.arange(max(groups))) for _, wave, speed in WAVES.values()])
+    parts = []
+    for length, members in groups.items():
+        series = np.zeros((len(members), length))
+        for row, member in enumerate(members):
+            series[row, day_numbers.iat[member]] = values.iat[member]
+        parts.append(_regress(series, waves))
+
+    fits = _Regressions(*map(np.concatenate, zip(*parts, strict=True)))
+    changes, noise_variance = _most_probable_changes(fits)
+    weights = fits.weights - np.einsum("sc,scw->sw", changes, fits.hinge_weights)
+    rows = np.concatenate(list(groups.values()))
+    drift = _drift(fits.changepoints, changes, lengths.to_numpy()[rows])
+    fitted[rows] = np.c_[weights, fits.changepoints, changes, noise_variance, drift]
+    return pd.DataFrame(fitted, columns=COEFFICIENTS)
+
+
+def _regress(series: np.ndarray, waves: np.ndarray) -> _Regressions:
+    """Project line and seasons, which carry no penalty, out of equally long series and out of their hinges."""
+    count, length = series.shape
+    day, span = np.arange(length), length - 1
     last_candidate = int(CHANGEPOINT_RANGE * length) - 1
-    changepoints = np.linspace(0, last_candidate, min(MAX_CHANGEPOINTS, last_candidate) + 1).round()[1:]
-    hinges = np.maximum(day - changepoints[:, None], 0) / span
-    waves = {name: _waves(day, *shape) for name, shape in SEASONALITIES.items()}
-    free = np.vstack([np.ones(length), day / span, *waves.values()])
-
-    scale = np.abs(series).max(axis=1, keepdims=True)
-    scale[scale == 0] = 1
-    # Line and seasons are unpenalised, so they can be projected out before the slope changes are sought.
-    to_free = np.linalg.solve(free @ free.T, free).T
-    changes = scale * _sparse_changes(hinges - hinges @ to_free @ free, (series - series @ to_free @ free) / scale)
-    straightened = series - changes @ hinges
-    weights = straightened @ to_free
-    noise = np.square(straightened - weights @ free).sum(axis=1) / max(length - len(free), 1)
-
-    weekly_end = 2 + len(waves["weekly"])
-    return [
-        {
-            "level": weights[row, 0],
-            "slope": weights[row, 1] / span,
-            "changepoints": changepoints,
-            "slope_changes": changes[row] / span,
-            "weekly": weights[row, 2:weekly_end],
-            "yearly": weights[row, weekly_end:],
-            "noise_variance": noise[row],
-        }
-        for row in range(len(series))
-    ]
-
-
-def _waves(day: np.ndarray, period: float, harmonics: int, least_span: int) -> np.ndarray:
-    """Rows of sine and cosine for each harmonic in turn; none if the history is too short."""
-    angles = 2 * np.pi / period * np.outer(np.arange(1, harmonics + 1) if day[-1] >= least_span else [], day)
-    return np.stack([np.sin(angles), np.cos(angles)], axis=1).reshape(-1, len(day))
-
-
-def _sparse_changes(hinges: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-    """The most probable slope changes under the Laplace prior, by iteratively reweighted ridge regression."""
-    gram, overlap = hinges @ hinges.T, residuals @ hinges.T
-    unexplained = np.square(residuals).sum(axis=1)
-    changes, squared_error = np.full(overlap.shape, CHANGE_PRIOR), unexplained
+    evenly_spaced = np.linspace(0, last_candidate, min(MAX_CHANGEPOINTS, last_candidate) + 1)[1:].round()
+    changepoints = np.pad(evenly_spaced, (0, MAX_CHANGEPOINTS - len(evenly_spaced)))
+    hinges = np.maximum(day - changepoints[:, None], 0) * (changepoints[:, None] > 0)
+
+    usable_waves = sum(2 * harmonics for _, harmonics, least_span in SEASONALITIES.values() if span >= least_span)
+    free, targets = np.vstack([np.ones(length), day, waves[:usable_waves, :length]]), np.vstack([series, hinges])
+    weights = np.linalg.solve(free @ free.T, free @ targets.T).T
+    series_left, hinges_left = np.split(targets - weights @ free, [count])
+    weights = np.pad(weights, [(0, 0), (0, len(waves) - usable_waves)])
+
+    def for_each(shared) -> np.ndarray:
+        return np.broadcast_to(shared, (count, *np.shape(shared)))
+
+    return _Regressions(
+        weights=weights[:count],
+        squared_error=np.square(series_left).sum(axis=1),
+        prior_scale=CHANGE_PRIOR * np.abs(series).max(axis=1, keepdims=True) / span,
+        changepoints=for_each(changepoints),
+        hinge_weights=for_each(weights[count:]),
+        hinge_gram=for_each(hinges_left @ hinges_left.T),
+        hinge_overlap=series_left @ hinges_left.T,
+        spare_days=for_each(max(length - len(free), 1)),
+    )
+
+
+def _most_probable_changes(fits: _Regressions) -> tuple[np.ndarray, np.ndarray]:
+    """The slope changes under the Laplace prior, by iteratively reweighted ridge regression, and the noise variance."""
+    gram, overlap, identity = fits.hinge_gram, fits.hinge_overlap, np.eye(MAX_CHANGEPOINTS)
+    scale = np.where(fits.prior_scale > 0, fits.prior_scale, 1)
+    changes, noise = np.broadcast_to(scale, overlap.shape), fits.squared_error / fits.spare_days
     for _ in range(REWEIGHTINGS):
-        noise = np.maximum(squared_error / residuals.shape[1], 1e-12)
-        penalties = noise[:, None] / (CHANGE_PRIOR * np.maximum(np.abs(changes), 1e-12))
-        changes = np.linalg.solve(gram + penalties[:, :, None] * np.eye(len(gram)), overlap[:, :, None])[:, :, 0]
-        squared_error = unexplained - ((2 * overlap - changes @ gram) * changes).sum(axis=1)
-    return changes
+        # The floors keep the system solvable for a series without noise and for a change that has reached 0.
+        penalties = np.maximum(noise[:, None], 1e-6 * scale**2) / (scale * np.maximum(np.abs(changes), 1e-10 * scale))
+        changes = np.linalg.solve(gram + penalties[:, :, None] * identity, overlap[:, :, None])[:, :, 0]
+        explained = ((2 * overlap - np.einsum("sc,scd->sd", changes, gram)) * changes).sum(axis=1)
+        noise = np.maximum(fits.squared_error - explained, 0) / fits.spare_days
+    return changes, noise
+
+
+def _drift(changepoints: np.ndarray, changes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The trend's variance per cubed day ahead, if slopes keep changing as often and as much as in the history.
+
+    Laplace changes of scale b that arrive at rate r add up to a variance of 2 r b^2 h^3 / 3 after h days.
+    """
+    count = np.count_nonzero(changepoints, axis=1)
+    rate, scale = count / (lengths - 1), np.abs(changes).sum(axis=1) / np.maximum(count, 1)
+    return 2 * rate * scale**2 / 3

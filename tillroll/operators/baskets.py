@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import purchases
+from tillroll.operators.joins import look_up
 from tillroll.operators.ranking import top_rows_per_group
 from tillroll.schema import UNKNOWN_CODE, require_columns
 from tillroll.settings import check_count
-from tillroll.workspace import checkpoint, stage
+from tillroll.workspace import stage
 
 MIN_BASKETS = 5
 PARTNERS = 10
@@ -43,18 +44,15 @@ def frequent_pairs(
     require_columns(lines, "invoice_no", "description")
     bought = purchases(lines).where(F.col("invoice_no") != UNKNOWN_CODE)
     items = stage(bought.select("invoice_no", "description").distinct())
-    baskets = checkpoint(items.groupBy("invoice_no").agg(F.count("*").alias("size")))
+    baskets = stage(items.groupBy("invoice_no").agg(F.count("*").alias("size")))
     by_size = baskets.orderBy(F.desc("size"), "invoice_no")
     largest = [row.invoice_no for row in by_size.take(min(min_baskets - 1, MASK_BITS))]
     products = _code_products(items, largest, min_baskets)
 
+    laned = products.withColumn("lanes", F.ceil(F.col("baskets") / lane_baskets))
+    coded = items.where(~F.col("invoice_no").isin(largest)).join(laned, "description")
     sliced = baskets.select("invoice_no", F.ceil(F.col("size") / slice_products).alias("slices")).where("slices > 1")
-    members = (
-        items.where(~F.col("invoice_no").isin(largest))
-        .join(products.withColumn("lanes", F.ceil(F.col("baskets") / lane_baskets)), "description")
-        .join(sliced, "invoice_no", "left")
-        .fillna(1, "slices")
-    )
+    members = look_up(coded, sliced, "invoice_no", "left").fillna(1, "slices")
     counts = _count_neighbours(_neighbour_lists(members), min_baskets)
     return _describe_pairs(counts, products, baskets.count())
 
@@ -78,11 +76,11 @@ def best_offers(
         .groupBy("description")
         .agg(F.collect_list(_vote("partner", F.col("shared_baskets"), owned=False)).alias("votes"))
     )
-    owned = purchases(lines).select("customer_id", "description").distinct().join(customers, "customer_id", "left_semi")
+    owned = look_up(purchases(lines).select("customer_id", "description").distinct(), customers, "customer_id")
     # Every partner has partners itself, so the inner join loses no owned product that could be voted for.
     votes = F.array_append("votes", _vote("description", F.lit(0).cast("long"), owned=True))
     candidates = (
-        owned.join(ballots, "description")
+        look_up(owned, ballots, "description")
         .select("customer_id", F.inline(votes))
         .groupBy("customer_id", "description")
         .agg(F.sum("score").alias("score"), F.bool_or("owned").alias("owned"))
@@ -110,20 +108,17 @@ def _neighbour_lists(members: DataFrame) -> DataFrame:
     def slice_of(code: Column) -> Column:
         return F.pmod(F.xxhash64(code), F.col("slices"))
 
-    code = F.col("code")
+    code, tile = F.col("code"), F.col("tile")
+    low, high = F.least(slice_of(code), "other").alias("low"), F.greatest(slice_of(code), "other").alias("high")
     tiles = (
         members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .groupBy(
-            "invoice_no",
-            "slices",
-            F.least(slice_of(code), "other").alias("low"),
-            F.greatest(slice_of(code), "other").alias("high"),
-        )
+        # As one key, because rows that are already partitioned by invoice would otherwise be grouped where they are.
+        .groupBy(F.struct("invoice_no", low, high).alias("tile"), "slices")
         .agg(F.collect_list(F.struct("code", "lanes")).alias("members"))
     )
-    one_slice = F.col("low") == F.col("high")
+    one_slice = tile["low"] == tile["high"]
     neighbours = F.filter("codes", lambda other: (other > code) & (one_slice | (slice_of(other) != slice_of(code))))
-    lane = F.pmod(F.xxhash64("invoice_no"), F.col("lanes"))
+    lane = F.pmod(F.xxhash64(tile), F.col("lanes"))
     return (
         tiles.withColumn("codes", F.col("members.code"))
         .select("*", F.inline("members"))

@@ -4,8 +4,7 @@ Lines are summed per series and day first, so a series is bounded by the calenda
 sees each series once and returns a row of coefficients; the calendar and the predictions are Spark expressions.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from statistics import NormalDist
 
 from pyspark import cloudpickle
@@ -43,7 +42,7 @@ def fit_series(observed: DataFrame, until: Column, by: Sequence[str] = ()) -> Da
         .where(F.col("first_day").isNotNull())
         .withColumn("history_days", F.datediff(until, "first_day") + 1)
     )
-    fit = F.pandas_udf(additive_fit.fit_batch, additive_fit.COEFFICIENTS_SCHEMA)
+    fit = F.pandas_udf(additive_fit.fit_batch, ", ".join(f"{name} double" for name in additive_fit.COEFFICIENTS))
     day_numbers = F.transform("days.ds", lambda day: F.datediff(day, "first_day"))
     fitted = series.withColumn("model", fit("history_days", day_numbers, "days.y"))
     return fitted.select(*by, "first_day", "history_days", "history_total", "model.*")
@@ -63,7 +62,9 @@ def predict(
     day_numbers = F.sequence(F.lit(0) if with_history else history_days, history_days + horizon - 1)
     ahead = F.greatest(day_no - history_days + 1, F.lit(0))
     deviation = F.sqrt(F.col("noise_variance") + F.col("drift") * F.pow(ahead, 3))
-    parts = models.withColumn("drift", _drift()).withColumn("day_no", F.explode(day_numbers)).select(
+    # Without null checks on these terms the generated code is short enough for the JVM to compile it.
+    models = models.fillna(0.0, [*additive_fit.WAVES, *additive_fit.CHANGEPOINTS, *additive_fit.SLOPE_CHANGES])
+    parts = models.withColumn("day_no", F.explode(day_numbers)).select(
         *by,
         F.date_add("first_day", day_no).alias("ds"),
         (ahead > 0).alias("is_future"),
@@ -119,25 +120,16 @@ def backtest_accuracy(trials: DataFrame) -> DataFrame:
 
 
 def _trend() -> Column:
-    bends = (
-        f"nvl(get(slope_changes, {at}) * greatest(day_no - get(changepoints, {at}), 0), 0)"
-        for at in range(additive_fit.MAX_CHANGEPOINTS)
-    )
-    return F.expr(" + ".join(["level + slope * day_no", *bends]))
+    pairs = zip(additive_fit.SLOPE_CHANGES, additive_fit.CHANGEPOINTS, strict=True)
+    bends = _total(f"{change} * greatest(day_no - {changepoint}, 0)" for change, changepoint in pairs)
+    return F.col("level") + F.col("slope") * F.col("day_no") + bends
 
 
 def _season(name: str) -> Column:
-    period, harmonics, _ = additive_fit.SEASONALITIES[name]
-    angles = (f"{2 * math.pi * harmonic / period}D * day_no" for harmonic in range(1, harmonics + 1))
-    waves = (f"{name}[{2 * at}] * sin({angle}) + {name}[{2 * at + 1}] * cos({angle})" for at, angle in enumerate(angles))
-    return F.when(F.size(name) == 0, 0.0).otherwise(F.expr(" + ".join(waves)))
-
+    waves = additive_fit.WAVES.items()
+    terms = (f"{weight} * {wave}({speed}D * day_no)" for weight, (season, wave, speed) in waves if season == name)
+    return F.when(F.col("level").isNotNull(), _total(terms))
 
-def _drift() -> Column:
-    """The trend's variance per cubed day ahead, if slopes keep changing as often and as much as in the history.
 
-    Laplace changes of scale b that arrive at rate r add up to a variance of 2 r b^2 h^3 / 3 after h days.
-    """
-    total_change = F.aggregate("slope_changes", F.lit(0.0), lambda total, change: total + F.abs(change))
-    chances = F.size("slope_changes").cast("double") * (F.col("history_days") - 1)
-    return F.coalesce(F.try_divide(2 * F.pow(total_change, 2), 3 * chances), F.lit(0.0))
+def _total(terms: Iterable[str]) -> Column:
+    return F.expr(" + ".join(terms))

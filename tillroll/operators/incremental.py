@@ -31,7 +31,7 @@ Update = Callable[[Journal, DataFrame], None]
 
 def load_history(journal: Journal, raw: DataFrame, updates: Sequence[Update] = ()) -> None:
     """Store the history as the first step, unless an earlier run has done so."""
-    if not journal.has(LINES):
+    if not journal.has_steps:
         take_in(journal, raw.withColumn("batch_no", F.lit(None).cast("int")), updates)
         journal.commit()
 
@@ -64,8 +64,8 @@ def take_in(journal: Journal, delivered: DataFrame, updates: Sequence[Update] =
         .agg(F.min("batch_no").alias("first_batch"))
         .withColumn("month", F.coalesce(invoice_month().cast("string"), F.lit("undated")))
     )
-    if journal.has(LINES):
-        arrived = checkpoint(arrived)
+    if journal.has_steps:
+        arrived = stage(arrived)
         months = [row.month for row in arrived.select("month").distinct().collect()]
         arrived = not_yet_stored(arrived, journal.read(LINES).where(F.col("month").isin(months)), LINE_COLUMNS)
     new_lines = finish_lines(journal.append(LINES, arrived, partition_by="month"))
@@ -94,16 +94,17 @@ def update_customer_totals(journal: Journal, new_lines: DataFrame) -> None:
     invoice = ["customer_id", "invoice_no"]
     sums = [F.max("last_seen").alias("last_seen"), F.sum("monetary").alias("monetary")]
     renamed = new_lines.withColumnsRenamed({"invoice_date": "last_seen", "total_sales": "monetary"})
-    touched = checkpoint(renamed.groupBy(*invoice).agg(*sums))
+    touched = stage(renamed.groupBy(*invoice).agg(*sums))
 
     fresh = touched.select(*invoice)
-    if journal.has(CUSTOMER_INVOICES):
+    if journal.has_steps:
         fresh = not_yet_stored(fresh, journal.read(CUSTOMER_INVOICES), invoice)
     fresh = journal.append(CUSTOMER_INVOICES, fresh)
 
     parts = touched.unionByName(fresh.withColumn("frequency", F.lit(1)), allowMissingColumns=True)
-    if journal.has(CUSTOMER_TOTALS):
-        earlier = journal.read(CUSTOMER_TOTALS).join(touched.select("customer_id").distinct(), "customer_id", "left_semi")
+    if journal.has_steps:
+        customers = touched.select("customer_id").distinct()
+        earlier = journal.read(CUSTOMER_TOTALS).join(customers, "customer_id", "left_semi")
         parts = parts.unionByName(earlier, allowMissingColumns=True)
     totals = parts.groupBy("customer_id").agg(F.sum("frequency").alias("frequency"), *sums)
     journal.upsert(CUSTOMER_TOTALS, totals, ["customer_id"])
@@ -129,7 +130,7 @@ def update_daily_sales(journal: Journal, new_lines: DataFrame) -> None:
     days = dated(new_lines).select(
         invoice_day(), F.col("total_sales").alias("y"), F.lit(1).alias("line_count"), F.lit(True).alias("changed")
     )
-    if journal.has(DAILY_SALES):
+    if journal.has_steps:
         days = days.unionByName(journal.read(DAILY_SALES).withColumn("changed", F.lit(False)))
     days = checkpoint(
         days.groupBy("ds").agg(
@@ -151,7 +152,8 @@ def restated_days(journal: Journal) -> DataFrame:
 
 def rfm_before_and_after(history: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """RFM of the raw history alone and together with a raw feed, from one pass over both and without a journal."""
-    both = history.select(*LINE_COLUMNS, F.lit(True).alias("in_history")).union(feed.select(*LINE_COLUMNS, F.lit(False)))
+    flagged = history.select(*LINE_COLUMNS, F.lit(True).alias("in_history"))
+    both = flagged.union(feed.select(*LINE_COLUMNS, F.lit(False)))
     lines = finish_lines(comparable_lines(both).groupBy(*LINE_COLUMNS).agg(F.bool_or("in_history").alias("in_history")))
     orders = stage(
         lines.groupBy("customer_id", "invoice_no", "in_history").agg(

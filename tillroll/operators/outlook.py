@@ -19,7 +19,7 @@ from tillroll.operators.sales import revenue_by
 from tillroll.operators.series import last_day
 from tillroll.partitioning import fix_layout
 from tillroll.settings import check_count
-from tillroll.workspace import checkpoint
+from tillroll.workspace import checkpoint, stage
 
 OUTLOOK_DAYS = 90
 YEAR_DAYS = 365
@@ -57,7 +57,8 @@ def predict_churn(lines: DataFrame, days: int = OUTLOOK_DAYS) -> tuple[DataFrame
     ]
     past_rate = (standings.churners + 0.5) / (standings.examples + 1)
     model = standings.fit(stages, _add_columns(f"{past_rate}D AS churn_probability"))
-    return model.transform(standings.present).select("customer_id", "days_silent", "churned", "churn_probability"), model
+    predictions = model.transform(standings.present)
+    return predictions.select("customer_id", "days_silent", "churned", "churn_probability"), model
 
 
 def predict_spend(lines: DataFrame, days: int = OUTLOOK_DAYS) -> tuple[DataFrame, PipelineModel]:
@@ -74,7 +75,7 @@ def predict_spend(lines: DataFrame, days: int = OUTLOOK_DAYS) -> tuple[DataFrame
             f"1 / (pace + {standings.mean_pace or 0:.6e}) AS weight",
         ),
         VectorAssembler(inputCols=["previous_spend", "spend_last_year", "pace", "faded_pace"], outputCol="features"),
-        LinearRegression(labelCol="actual_spend", weightCol="weight", fitIntercept=False, solver="normal", regParam=1e-3),
+        LinearRegression(labelCol="actual_spend", weightCol="weight", fitIntercept=False, regParam=1e-3),
         _add_columns("greatest(prediction, 0) AS predicted_spend"),
     ]
     model = standings.fit(stages, _add_columns("previous_spend AS predicted_spend"))
@@ -106,7 +107,7 @@ def standing_at(buying_days: DataFrame, cutoff: Column, days: int = OUTLOOK_DAYS
 
 def _standings(lines: DataFrame, days: int) -> _Standings:
     check_count("days", days, 1)
-    buying_days = checkpoint(revenue_by(dated(purchases(lines)), "customer_id", invoice_day()))
+    buying_days = stage(revenue_by(dated(purchases(lines)), "customer_id", invoice_day()))
     cutoff = F.date_sub(last_day(buying_days), days)
     past = checkpoint(standing_at(buying_days, F.date_sub(cutoff, days), days))
     summary = past.agg(F.count("*"), F.count_if("churned"), F.avg("pace")).first()

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import ratio
-from tillroll.functions.dates import invoice_day
-from tillroll.operators.cleaning import dated, purchases
-from tillroll.operators.pricing import listed_products
-from tillroll.schema import UNKNOWN_CODE, require_columns
+from tillroll.operators.joins import look_up
+from tillroll.operators.pricing import listed_products, units_by_day_and_price
+from tillroll.schema import UNKNOWN_CODE
 from tillroll.settings import check_fraction
 from tillroll.workspace import checkpoint
 
@@ -62,9 +61,7 @@ def recommend_prices(
 
 def _price_responses(lines: DataFrame) -> DataFrame:
     """Per stock code, the sums of squares of log units against log price over its days and prices."""
-    require_columns(lines, "stock_code")
-    sold = dated(purchases(lines)).where(F.col("stock_code") != UNKNOWN_CODE)
-    days = sold.groupBy("stock_code", invoice_day(), "unit_price").agg(F.sum("quantity").cast("double").alias("units"))
+    days = units_by_day_and_price(lines).where(F.col("stock_code") != UNKNOWN_CODE)
     price = F.col("unit_price").cast("double")
     log_units, log_price = F.log("units"), F.log(price)
     return days.groupBy("stock_code").agg(
@@ -89,4 +86,5 @@ def _with_elasticity(products: DataFrame) -> DataFrame:
     own_variance = ratio(F.greatest(F.coalesce(noise, F.lit(1.0)), F.lit(LEAST_NOISE)), "price_variation")
     own_weight = F.coalesce(CATEGORY_SPREAD**2 / (CATEGORY_SPREAD**2 + own_variance), F.lit(0.0))
     elasticity = prior + own_weight * (F.coalesce(own, prior) - prior)
-    return products.join(categories, "category", "left").withColumns({"elasticity": elasticity, "own_weight": own_weight})
+    beside_category = look_up(products, categories, "category", "left")
+    return beside_category.withColumns({"elasticity": elasticity, "own_weight": own_weight})

@@ -7,7 +7,7 @@ from tillroll.functions.amounts import ratio, sum_where
 from tillroll.functions.dates import invoice_day
 from tillroll.operators.cleaning import dated, is_purchase, purchases
 from tillroll.schema import require_columns
-from tillroll.workspace import checkpoint
+from tillroll.workspace import checkpoint, stage
 
 NOVEMBER = 11
 
@@ -29,7 +29,7 @@ def returns_by_product(lines: DataFrame) -> DataFrame:
 def units_on_selling_days(lines: DataFrame) -> DataFrame:
     """Units ``y`` purchased of each product on each day ``ds`` on which it sold, computed once."""
     require_columns(lines, "description")
-    return checkpoint(dated(purchases(lines)).groupBy("description", invoice_day()).agg(F.sum("quantity").alias("y")))
+    return stage(dated(purchases(lines)).groupBy("description", invoice_day()).agg(F.sum("quantity").alias("y")))
 
 
 def november_uplift(lines: DataFrame) -> DataFrame:

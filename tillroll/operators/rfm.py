@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import invoice_month, month_number, whole_days_between
 from tillroll.operators.cleaning import dated
 from tillroll.operators.ranking import running_sums
-from tillroll.schema import MONEY, require_columns
-from tillroll.workspace import checkpoint
+from tillroll.schema import MONEY, RFM_MEASURES, require_columns
+from tillroll.workspace import checkpoint, stage
 
 SCORE_LEVELS = 5
 
@@ -26,16 +26,16 @@ def customer_totals(lines: DataFrame) -> DataFrame:
 
 
 def rfm_from_totals(totals: DataFrame) -> DataFrame:
-    """RFM and ``last_seen`` of the customers with a positive net spend. ``totals`` is read twice.
+    """RFM of the customers with a positive net spend, then the other columns of ``totals``, which is read twice.
 
     Recency counts whole days to an anchor one day after the latest line of any customer, so it is at least 1. A
     customer without a dated line gets 0, and therefore looks the most recent of all.
     """
     latest = totals.agg(F.max("last_seen")).scalar()
     recency = F.coalesce(_recency(F.col("last_seen"), latest), F.lit(0))
-    return totals.where(F.col("monetary") > 0).select(
-        "customer_id", recency.alias("recency"), "frequency", "monetary", "last_seen"
-    )
+    others = [name for name in totals.columns if name not in ("customer_id", *RFM_MEASURES)]
+    spenders = totals.where(F.col("monetary") > 0)
+    return spenders.select("customer_id", recency.alias("recency"), "frequency", "monetary", *others)
 
 
 def rfm_table(lines: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def monthly_snapshots(lines: DataFrame) -> DataFrame:
     Every window here runs over months, so its size is bounded by the calendar and not by a customer's lines.
     """
     first_month = F.min("invoice_month").over(Window.partitionBy("customer_id", "invoice_no"))
-    active_months = checkpoint(
+    active_months = stage(
         monthly_orders(dated(lines))
         .withColumn("is_new", F.col("invoice_month") == first_month)
         .groupBy("customer_id", "invoice_month")

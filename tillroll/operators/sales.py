@@ -75,10 +75,15 @@ def best_sellers_by_country(lines: DataFrame, n: int = TOP_N) -> DataFrame:
 
 def rank_months_of_year(monthly: DataFrame) -> DataFrame:
     """The twelve months of the year by their mean revenue over the years; equal means share a place."""
-    means = monthly.groupBy(F.month("invoice_month").alias("month_of_year")).agg(
-        F.count("*").alias("years_seen"), F.avg("total_sales").alias("avg_sales")
+    sums = monthly.groupBy(F.month("invoice_month").alias("month_of_year")).agg(
+        F.count("*").alias("years_seen"), F.sum("total_sales").alias("total_sales")
+    )
+    total, years = F.col("total_sales"), F.col("years_seen")
+    # A decimal quotient of this width keeps six places, so the whole part and the fraction are compared in turn.
+    highest_first = Window.orderBy(((total - total % years) / years).desc(), (total % years / years).desc())
+    return sums.select(
+        "month_of_year", years, ratio(total, years).alias("avg_sales"), F.rank().over(highest_first).alias("place")
     )
-    return means.withColumn("place", F.rank().over(Window.orderBy(F.desc("avg_sales"))))
 
 
 def growth_by_country(lines: DataFrame) -> DataFrame:

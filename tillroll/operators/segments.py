@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.amounts import mean_to_cents
 from tillroll.operators import kmeans
 from tillroll.operators.cleaning import dated
+from tillroll.operators.joins import look_up
 from tillroll.operators.kmeans import Centres
 from tillroll.operators.projection import COMPONENTS, with_map_coordinates
 from tillroll.operators.ranking import number_rows
@@ -127,8 +128,7 @@ def monthly_by_segment(lines: DataFrame, labels: DataFrame) -> DataFrame:
     orders = stage(monthly_orders(lines))
     names = with_segment_names(rfm_table(orders), labels).select("customer_id", "segment_name")
     return (
-        dated(orders)
-        .join(names, "customer_id", "left")
+        look_up(dated(orders), names, "customer_id", "left")
         .groupBy(F.coalesce("segment_name", F.lit(UNSEGMENTED)).alias("segment_name"), "invoice_month")
         .agg(
             F.sum("total_sales").alias("total_sales"),

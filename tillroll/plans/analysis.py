@@ -82,11 +82,11 @@ class Analysis:
         return self.folder.write("run_summary", reduce(DataFrame.union, map(self._measure, OUTPUTS)))
 
     def _customer_stages(self) -> None:
-        clusters, test_fraction = self.settings.clusters, self.settings.test_fraction
-        learners = {name: repr(learner) for name, learner in self.learners.items()}
+        clustering = {"clusters": self.settings.clusters}
+        training = {"test_fraction": self.settings.test_fraction, "learners": repr(self.learners)}
         self._stage("customer_rfm", self._score_customers)
-        self._stage("customer_segmentation", self._segment, clusters=clusters)
-        self._stage("classifier_comparison", self._compare, clusters=clusters, test_fraction=test_fraction, learners=learners)
+        self._stage("customer_segmentation", self._segment, **clustering)
+        self._stage("classifier_comparison", self._compare, **clustering, **training)
         self._stage("clv_summary", self._value_customers)
 
     def _forecast_stage(self) -> None:
@@ -128,7 +128,8 @@ class Analysis:
         publishing.publish_segmentation(self.folder.read("customer_rfm"), self.folder, self.settings.clusters)
 
     def _compare(self) -> None:
-        clustered = RfmScaler.from_table(self.folder.read("scaler")).transform(self.folder.read("customer_segmentation"))
+        scaler = RfmScaler.from_table(self.folder.read("scaler"))
+        clustered = scaler.transform(self.folder.read("customer_segmentation"))
         publishing.publish_comparison(clustered, self.folder, self.settings.test_fraction, self.learners)
 
     def _value_customers(self) -> None:

@@ -13,7 +13,8 @@ parsed AS (
     SELECT * REPLACE (
         CASE WHEN regexp_full_match(invoice_date, ' *[0-9]{{4}}(-[0-9]{{2}}){{2}}([ T][0-9]{{2}}(:[0-9]{{2}}){{2}})? *')
                OR regexp_full_match(invoice_date, ' *([0-9]{{1,2}}/){{2}}[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}} *')
-             THEN try_strptime(trim(invoice_date), ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%m/%d/%Y %H:%M'])
+             THEN try_strptime(trim(invoice_date),
+                               ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%m/%d/%Y %H:%M'])
         END AS invoice_date,
         coalesce(description, 'Unknown Description') AS description,
         coalesce(trunc({_number("customer_id", "DECIMAL(38, 24)")})::BIGINT::VARCHAR, customer_id) AS customer_id
@@ -47,7 +48,8 @@ FROM kept"""
 
 CLEANED_CSV_EXPORT = f"""
 WITH {LINES}
-SELECT nullif(invoice_no, '') AS invoice_no, nullif(stock_code, '') AS stock_code, nullif(description, '') AS description,
-       quantity::DOUBLE AS quantity, date_trunc('second', invoice_date) AS invoice_date,
-       unit_price::DOUBLE AS unit_price, customer_id, nullif(country, '') AS country, total_sales::DOUBLE AS total_sales
+SELECT nullif(invoice_no, '') AS invoice_no, nullif(stock_code, '') AS stock_code,
+       nullif(description, '') AS description, quantity::DOUBLE AS quantity,
+       date_trunc('second', invoice_date) AS invoice_date, unit_price::DOUBLE AS unit_price, customer_id,
+       nullif(country, '') AS country, total_sales::DOUBLE AS total_sales
 FROM lines"""

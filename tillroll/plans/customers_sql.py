@@ -46,7 +46,8 @@ habits AS (
     SELECT customer_id, count(DISTINCT category) AS categories, avg((unit_price < list_price)::INTEGER) AS promo_share
     FROM bought GROUP BY customer_id
 )
-SELECT customer_id, recency, frequency, monetary::DOUBLE AS monetary, least(recency // 30, 12)::INTEGER AS recency_bucket,
+SELECT customer_id, recency, frequency, monetary::DOUBLE AS monetary,
+       least(recency // 30, 12)::INTEGER AS recency_bucket,
        top_weekday, top_category, coalesce(categories, 0) AS categories, promo_share
 FROM rfm LEFT JOIN weekdays USING (customer_id) LEFT JOIN favourites USING (customer_id)
 LEFT JOIN habits USING (customer_id)"""

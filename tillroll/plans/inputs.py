@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.rfm import rfm_table
 from tillroll.sources.tables import read_table
+from tillroll.workspace import stage
 
 CLEANED_LINES_SETTING = "spark.tillroll.cleanedLines"
 
@@ -19,6 +20,12 @@ def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(stored) if stored else clean_lines(read_table(spark, data_dir, "invoice_lines"))
 
 
+def reusable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned lines for a job that reads them several times: stored first, unless they already are."""
+    lines = cleaned_lines(spark, data_dir)
+    return lines if spark.conf.get(CLEANED_LINES_SETTING, None) else stage(lines)
+
+
 def rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RFM table of the cleaned lines."""
     return rfm_table(cleaned_lines(spark, data_dir))

@@ -91,7 +91,8 @@ def _nearest(name: str, scaled: str) -> str:
 
 
 # Every customer's nearest frozen centre, without and with the feed.
-ASSIGNED = f"""{LABELLED}, {COMBINED_LINES}, {rfm_of("rfm_after", "combined")}, {scaled_of("scaled_after", "rfm_after")},
+ASSIGNED = f"""{LABELLED}, {COMBINED_LINES}, {rfm_of("rfm_after", "combined")},
+{scaled_of("scaled_after", "rfm_after")},
 centres AS (
     SELECT segment_no, avg(recency_z) AS r, avg(frequency_z) AS f, avg(monetary_z) AS m FROM labelled GROUP BY ALL
 ),

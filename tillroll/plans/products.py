@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.amounts import as_doubles
 from tillroll.operators import baskets, price_advice, pricing, products, segments
 from tillroll.operators.rfm import rfm_table
-from tillroll.plans.inputs import catalog, cleaned_lines, labels
-from tillroll.workspace import stage
+from tillroll.plans.inputs import catalog, cleaned_lines, labels, reusable_lines
 
 
 def price_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +33,8 @@ def price_optimization(
     spark: SparkSession, data_dir: str, max_change: float = price_advice.MAX_PRICE_CHANGE, cost_share: float = 0.0
 ) -> DataFrame:
     """Recommend a price for every product, with the change in units and revenue to expect from it."""
-    return price_advice.recommend_prices(cleaned_lines(spark, data_dir), catalog(spark, data_dir), max_change, cost_share)
+    lines = cleaned_lines(spark, data_dir)
+    return price_advice.recommend_prices(lines, catalog(spark, data_dir), max_change, cost_share)
 
 
 def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def cross_sell_pairs(spark: SparkSession, data_dir: str, min_baskets: int = bask
 
 def cross_sell_offers(spark: SparkSession, data_dir: str, offers: int = baskets.OFFERS) -> DataFrame:
     """Pick products to offer each loyal customer, from what others buy together with their past purchases."""
-    lines = stage(cleaned_lines(spark, data_dir).drop("stock_code", "country"))
+    lines = reusable_lines(spark, data_dir)
     named = segments.with_segment_names(rfm_table(lines), labels(spark, data_dir))
     loyal = named.where(F.col("segment_name") == segments.LOYAL).select("customer_id")
     return baskets.best_offers(lines, baskets.frequent_pairs(lines), loyal, offers=offers)

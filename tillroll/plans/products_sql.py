@@ -22,12 +22,15 @@ FROM ({PRICE_POINTS}) GROUP BY description"""
 
 CATEGORY_ELASTICITY = f"""
 WITH {PURCHASES},
-points AS (SELECT stock_code, ln(unit_price) AS x, ln(sum(quantity)) AS y FROM purchases GROUP BY stock_code, unit_price),
+points AS (
+    SELECT stock_code, ln(unit_price) AS x, ln(sum(quantity)) AS y FROM purchases GROUP BY stock_code, unit_price
+),
 centred AS (
     SELECT stock_code, x - avg(x) OVER product AS x, y - avg(y) OVER product AS y
     FROM points WINDOW product AS (PARTITION BY stock_code) QUALIFY count(*) OVER product > 1
 )
-SELECT category, count(DISTINCT stock_code) AS products, count(*) AS prices, round(sum(x * y) / sum(x * x), 6) AS elasticity,
+SELECT category, count(DISTINCT stock_code) AS products, count(*) AS prices,
+       round(sum(x * y) / sum(x * x), 6) AS elasticity,
        CASE WHEN elasticity < -1 THEN 'elastic' ELSE 'inelastic' END AS demand_class
 FROM centred JOIN product_catalog USING (stock_code) WHERE category IS NOT NULL GROUP BY category"""
 

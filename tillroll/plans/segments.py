@@ -38,7 +38,8 @@ def cluster_count_sweep(
     found = kmeans.best_clusterings(standardise(inputs.rfm(spark, data_dir)), range(2, most_clusters + 1))
     found.pop(1, None)
     centres = [(k, *centre) for k, clustering in found.items() for centre in clustering.numbered_by_spend().rows()]
-    OutputFolder(spark, output_dir).write("centres_by_k", small_table(spark, centres, f"k int, {kmeans.CENTRES_SCHEMA}"))
+    folder = OutputFolder(spark, output_dir)
+    folder.write("centres_by_k", small_table(spark, centres, f"k int, {kmeans.CENTRES_SCHEMA}"))
     return small_table(
         spark,
         [(k, best.sizes.sum(), best.cost, best.sizes.min(), best.sizes.max()) for k, best in found.items()],
@@ -65,7 +66,8 @@ def at_risk_customers(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def segment_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the revenue, customers and orders of each named segment from month to month."""
-    return as_doubles(segments.monthly_by_segment(inputs.cleaned_lines(spark, data_dir), inputs.labels(spark, data_dir)))
+    lines = inputs.cleaned_lines(spark, data_dir)
+    return as_doubles(segments.monthly_by_segment(lines, inputs.labels(spark, data_dir)))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:

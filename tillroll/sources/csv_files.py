@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import StructType
 
+from tillroll.functions.amounts import convert_decimals
 from tillroll.functions.parsing import parse_timestamp
 from tillroll.partitioning import spread
 from tillroll.schema import LINE_COLUMNS, UPLOAD_HEADERS, require_columns
@@ -50,8 +51,7 @@ def read_csv_uploads(uploads: DataFrame) -> Ingest:
 
 def export_csv(lines: DataFrame, folder: OutputFolder, name: str) -> None:
     """Write a table as CSV files with headers, in place of an earlier export. Null and empty text look alike."""
-    decimals = [field.name for field in lines.schema if isinstance(field.dataType, DecimalType) and field.dataType.scale]
-    plain = lines.withColumns({column: _plain_number(F.col(f"`{column}`")) for column in decimals})
+    plain = convert_decimals(lines, _plain_number)
     plain.write.options(**_DIALECT, emptyValue="").csv(folder.path(name), mode="overwrite")
 
 
@@ -69,7 +69,8 @@ def _judge_records(uploads: DataFrame) -> DataFrame:
         "file_error", F.when(F.size("records") == 0, "empty file").when(~has_header, "unexpected header")
     )
     wanted = F.when(F.col("file_error").isNull(), F.col("records")).otherwise(F.slice("records", 1, 1))
-    records = files.select("upload_id", "file_name", "file_error", F.posexplode_outer(wanted).alias("record_no", "text"))
+    numbered = F.posexplode_outer(wanted).alias("record_no", "text")
+    records = files.select("upload_id", "file_name", "file_error", numbered)
 
     field_count = F.size("raw_fields")
     record_error = F.when(F.get("raw_fields", field_count - 1).rlike(_UNCLOSED_FIELD), "unclosed quote").when(
@@ -109,4 +110,4 @@ def _plain_number(amount: Column) -> Column:
     text = amount.cast("string")
     trimmed = F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))
     # Outside ANSI mode Spark writes zero and other tiny amounts with an exponent.
-    return F.when(amount == 0, "0").when(text.contains("E"), text).otherwise(trimmed)
+    return F.when(amount == 0, "0").when(text.contains(".") & ~text.contains("E"), trimmed).otherwise(text)

@@ -29,12 +29,15 @@ class Journal:
         self.applied: list[int] = committed["applied"]
         self._tables: dict[str, dict] = committed["tables"]
 
-    def has(self, table: str) -> bool:
-        """Whether anything, even no rows, was ever written to a table."""
-        return table in self._tables
+    @property
+    def has_steps(self) -> bool:
+        """Whether any step has been committed."""
+        return self.step > 0
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table."""
+        if table not in self._tables:
+            raise ValueError(f"{self.folder.root} has no table {table}: nothing has arrived, or it is another job's")
         steps, keys = self._tables[table]["steps"], self._tables[table]["keys"]
         rows = self._read_steps(table, steps)
         if keys and len(steps) > 1:
@@ -67,7 +70,7 @@ class Journal:
         self.step, self.applied = self.step + 1, list(applied)
 
     def _steps_of(self, table: str) -> list[int]:
-        return self._tables[table]["steps"] if self.has(table) else []
+        return self._tables[table]["steps"] if table in self._tables else []
 
     def _write(
         self, table: str, rows: DataFrame, earlier: list[int], keys: Sequence[str] = (), partition_by: str | None = None

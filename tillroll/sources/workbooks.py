@@ -30,34 +30,34 @@ cloudpickle.register_pickle_by_value(xlsx)
 def parse_workbooks(uploads: DataFrame) -> DataFrame:
     """Open every workbook once. Gives a row per line, and for each file a row without ``row_no`` that describes it."""
     require_columns(uploads, "upload_id", "file_name", "file_bytes")
-    line_fields = ["upload_id bigint", "row_no int", *(f"{name} string" for name in CELL_COLUMNS)]
-    file_fields = ["file_name string", "headers array<string>", "data_rows bigint", "error_text string"]
-    schema = StructType.fromDDL(", ".join(line_fields + file_fields))
+    schema = StructType.fromDDL(
+        f"upload_id bigint, row_no int, {', '.join(f'{name} string' for name in CELL_COLUMNS)}, "
+        "file_name string, headers array<string>, data_rows bigint, error_text string"
+    )
     arrow_schema, read_sheet = to_arrow_schema(schema), xlsx.read_sheet
 
-    def records(upload_id: int, file_name: str, content: bytes) -> Iterator[dict]:
+    def batch_of(upload_id: int, names: tuple[str, ...], rows: list[tuple]) -> pa.RecordBatch:
+        columns = {field.name: pa.nulls(len(rows), field.type) for field in arrow_schema}
+        columns |= zip(names, zip(*rows, strict=True), strict=True)
+        return pa.RecordBatch.from_pydict({**columns, "upload_id": [upload_id] * len(rows)}, arrow_schema)
+
+    def parse_file(upload_id: int, file_name: str, content: bytes) -> Iterator[pa.RecordBatch]:
         try:
             headers, rows = read_sheet(content, list(WORKBOOK_HEADERS), date_header="InvoiceDate")
-        except (MemoryError, SystemError):
+        except MemoryError:
             raise
         except Exception as error:
-            # Damaged archives and XML fail in too many ways to list; only the machine's own troubles go on to Spark.
-            yield {"upload_id": upload_id, "file_name": file_name, "error_text": f"{type(error).__name__}: {error}"}
+            # Damaged archives and XML fail in too many ways to list; only a lack of memory is not the file's fault.
+            yield batch_of(upload_id, ("file_name", "error_text"), [(file_name, f"{type(error).__name__}: {error}")])
             return
-        yield {"upload_id": upload_id, "file_name": file_name, "headers": headers, "data_rows": len(rows)}
-        for row in rows:
-            yield dict(zip(("upload_id", "row_no", *CELL_COLUMNS), (upload_id, *row), strict=True))
+        yield batch_of(upload_id, ("file_name", "headers", "data_rows"), [(file_name, headers, len(rows))])
+        for start in range(0, len(rows), BATCH_ROWS):
+            yield batch_of(upload_id, ("row_no", *CELL_COLUMNS), rows[start : start + BATCH_ROWS])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
         for batch in batches:
             for upload in zip(*batch.columns, strict=True):
-                for record in records(*(field.as_py() for field in upload)):
-                    pending.append(record)
-                    if len(pending) == BATCH_ROWS:
-                        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-                        pending = []
-        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+                yield from parse_file(*(field.as_py() for field in upload))
 
     return spread(uploads.select("upload_id", "file_name", "file_bytes"), "upload_id").mapInArrow(parse, schema)
 

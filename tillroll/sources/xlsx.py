@@ -10,9 +10,11 @@ from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 
 # A date cell holds the days since this moment.
 DAY_ZERO = datetime(1899, 12, 30)
+CHUNK_BYTES = 16 * 1024
 
 
 def read_sheet(content: bytes, headers: Sequence[str], date_header: str) -> tuple[list[str], list[tuple]]:
@@ -20,34 +22,35 @@ def read_sheet(content: bytes, headers: Sequence[str], date_header: str) -> tupl
 
     Of repeated headers the leftmost counts. Damage anywhere in the sheet raises, so no file is loaded in part.
     """
-    columns, rows = {}, []
+    columns, wanted, rows = {}, [], []
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         for row_no, cells in _first_sheet_rows(archive):
             if row_no == 1:
                 columns = {cells[column]: column for column in sorted(cells, reverse=True)}
+                wanted = [(columns.get(name), _date_text if name == date_header else _number_text) for name in headers]
                 continue
-            texts = [_as_text(cells.get(columns.get(header)), header == date_header) for header in headers]
+            texts = [as_text(cell) if type(cell := cells.get(at)) is float else cell or None for at, as_text in wanted]
             if any(texts):
                 rows.append((row_no, *texts))
     return [header for header in headers if header in columns], rows
 
 
 def _first_sheet_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, str | float | None]]]:
-    workbook = _links(archive, "")["officeDocument"]
+    names = archive.namelist()
+    workbook = _links(archive, "")["officeDocument"] if "_rels/.rels" in names else "xl/workbook.xml"
     parts = _links(archive, workbook)
     first_tab = ElementTree.fromstring(archive.read(workbook)).find("{*}sheets/{*}sheet")
     namespace = first_tab.tag.removesuffix("sheet")
     sheet = next(parts[value] for name, value in first_tab.attrib.items() if name.endswith("}id"))
-    shared = []
-    if "sharedStrings" in parts:
-        shared = [_text_of(item, namespace) for item in _elements(archive, parts["sharedStrings"], namespace + "si")]
+    strings = parts.get("sharedStrings", "xl/sharedStrings.xml")
+    shared = [_text_of(item, namespace) for item in _children(archive, strings, "{*}sst")] if strings in names else []
 
     row_no = 0
-    for row in _elements(archive, sheet, namespace + "row"):
+    for row in _children(archive, sheet, "{*}worksheet/{*}sheetData"):
         row_no, column, cells = int(row.get("r", row_no + 1)), 0, {}
         if not 0 < row_no < 2**31:
             raise ValueError(f"row number {row_no} is out of range")
-        for cell in row.iterfind(namespace + "c"):
+        for cell in row.findall(namespace + "c"):
             column = _column_number(cell.get("r", "")) or column + 1
             cells[column] = _cell_value(cell, shared, namespace)
         yield row_no, cells
@@ -63,22 +66,29 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return paths
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+def _children(archive: zipfile.ZipFile, part: str, parent_path: str) -> Iterator[Element]:
+    """The children of one element, parsed a chunk at a time and then let go, so that memory stays flat."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == tag:
-                yield element
-                element.clear()
+        while chunk := stream.read(CHUNK_BYTES):
+            parser.feed(chunk)
+            for parent in document.iterfind(parent_path):
+                # The last child may still be growing.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{parent_path}/*")
 
 
 def _column_number(address: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
+    for letter in address.rstrip("0123456789").encode():
+        number = number * 26 + letter % 32
     return number
 
 
-def _cell_value(cell: ElementTree.Element, shared: list[str], namespace: str) -> str | float | None:
+def _cell_value(cell: Element, shared: list[str], namespace: str) -> str | float | None:
     kind, stored = cell.get("t", "n"), cell.findtext(namespace + "v")
     if kind == "inlineStr":
         return "".join(_text_of(item, namespace) for item in cell.findall(namespace + "is"))
@@ -89,18 +99,19 @@ def _cell_value(cell: ElementTree.Element, shared: list[str], namespace: str) ->
     return float(stored) if kind == "n" else shared[int(stored)] if kind == "s" else stored
 
 
-def _text_of(item: ElementTree.Element, namespace: str) -> str:
+def _text_of(item: Element, namespace: str) -> str:
     """Plain or rich text, without phonetic hints."""
     return "".join(piece.findtext(namespace + "t", "") for piece in [item, *item.findall(namespace + "r")])
 
 
-def _as_text(value: str | float | None, is_date: bool) -> str | None:
-    """Equal numbers must give equal text, or repeated lines would go unnoticed."""
-    if not isinstance(value, float):
-        return value or None
-    if is_date:
-        try:
-            return (DAY_ZERO + timedelta(seconds=round(value * 86_400))).isoformat(" ")
-        except (OverflowError, ValueError):
-            return repr(value)
-    return format(Decimal(repr(value + 0.0)).normalize(), "f")
+def _number_text(number: float) -> str:
+    """The shortest plain decimal. Equal numbers must give equal text, or repeated lines would go unnoticed."""
+    shortest = repr(number + 0.0)
+    return format(Decimal(shortest), "f") if "e" in shortest else shortest.removesuffix(".0")
+
+
+def _date_text(days: float) -> str:
+    try:
+        return (DAY_ZERO + timedelta(seconds=round(days * 86_400))).isoformat(" ")
+    except (OverflowError, ValueError):
+        return repr(days)

@@ -72,7 +72,7 @@ def best_sellers_writer(feed: DataFrame, folder: OutputFolder, n: int = TOP_N) -
         months = [row.invoice_month for row in changed.select("invoice_month").distinct().collect()]
         touched = F.col("invoice_month").isin(months)
         ranking = best_sellers_within(journal.read(PRODUCT_MONTHS).where(touched), "invoice_month", n)
-        if journal.has(BEST_SELLERS):
+        if journal.has_steps:
             ranking = ranking.unionByName(journal.read(BEST_SELLERS).where(~touched))
         journal.replace(BEST_SELLERS, ranking)
 

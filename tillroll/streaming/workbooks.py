@@ -1,4 +1,4 @@
-"""Loading workbooks as they are uploaded. A file is known by a digest of its bytes, and opened once whatever its name."""
+"""Loading workbooks as they are uploaded. A file is known by a digest of its bytes, whatever its name."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +20,10 @@ def raw_lines_writer(uploads: DataFrame, folder: OutputFolder) -> DataStreamWrit
     """Log every upload, append the lines of files not seen before, and quarantine the unreadable ones."""
 
     def load(journal: Journal, batch: DataFrame) -> None:
-        logged = journal.append(UPLOADS, batch.select("upload_id", "file_name", F.sha2("file_bytes", 256).alias("digest")))
+        digest = F.sha2("file_bytes", 256).alias("digest")
+        logged = journal.append(UPLOADS, batch.select("upload_id", "file_name", digest))
         fresh = logged.groupBy("digest").agg(F.min("upload_id").alias("upload_id"))
-        if journal.has(OPENED_FILES):
+        if journal.has_steps:
             fresh = not_yet_stored(fresh, journal.read(OPENED_FILES), ["digest"])
         ingest = read_workbooks(batch.join(journal.append(OPENED_FILES, fresh), "upload_id", "left_semi"))
         journal.append(RAW_LINES, ingest.lines)
@@ -33,7 +34,8 @@ def raw_lines_writer(uploads: DataFrame, folder: OutputFolder) -> DataStreamWrit
 
 def loaded_files(journal: Journal) -> DataFrame:
     """Per distinct file: its smallest upload id, how often it came, whether it was readable and its stored rows."""
-    copies = journal.read(UPLOADS).groupBy("digest").agg(F.min("upload_id").alias("first_id"), F.count("*").alias("uploads"))
+    uploads = journal.read(UPLOADS)
+    copies = uploads.groupBy("digest").agg(F.min("upload_id").alias("first_id"), F.count("*").alias("uploads"))
     stored = journal.read(RAW_LINES).groupBy("upload_id").count()
     return (
         journal.read(OPENED_FILES)
