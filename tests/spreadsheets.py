@@ -56,7 +56,8 @@ def workbook(rows: list, cut_sheet_at: int | None = None) -> bytes:
         "xl/worksheets/sheet2.xml": sheet(rows)[:cut_sheet_at],
     }
     texts = (escape(text).replace("\r", "&#13;") for text in shared)
-    parts["xl/sharedStrings.xml"] = f'<sst xmlns="{_MAIN}">{"".join(f"<si><t>{text}</t></si>" for text in texts)}</sst>'
+    items = "".join(f"<si><t>{text}</t></si>" for text in texts)
+    parts["xl/sharedStrings.xml"] = f'<sst xmlns="{_MAIN}">{items}</sst>'
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, xml in parts.items():

@@ -1,13 +1,15 @@
-"""The command line, and where jobs keep their intermediate results."""
+"""The command line, and how jobs keep their outputs and intermediate results."""
 
 from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import ArithmeticException
 
 from tests.shops import line, write_tables
 from tillroll.cli import build_parser, main
 from tillroll.plans.catalogue import JOBS
+from tillroll.sources.records import RecordLog
 from tillroll.sources.tables import OutputFolder
 from tillroll.workspace import CHECKPOINT_SETTING, shared_folder, stage
 
@@ -28,6 +30,25 @@ def test_a_bad_setting_gives_a_message(spark, capsys):
     assert "test_fraction" in capsys.readouterr().err
 
 
+def test_an_output_is_replaced_only_by_a_whole_one_and_is_then_kept(spark, tmp_path):
+    folder = OutputFolder(spark, str(tmp_path))
+    folder.write("table", spark.range(1))
+    with pytest.raises(ArithmeticException):
+        folder.write("table", spark.range(3).selectExpr("1 / id AS id"))
+    assert folder.read("table").count() == 1
+    assert folder.write("table", spark.range(2)).count() == 2
+    assert [pq.read_table(kept).num_rows for kept in (tmp_path / "_earlier" / "table").iterdir()] == [1]
+
+
+def test_a_log_finds_its_last_record_and_refuses_a_writer_that_has_fallen_behind(spark, tmp_path):
+    behind = RecordLog(spark, str(tmp_path))
+    for number in range(9):
+        RecordLog(spark, str(tmp_path)).add({"number": number})
+        assert RecordLog(spark, str(tmp_path)).latest() == {"number": number}
+    with pytest.raises(OSError, match="could not move"):
+        behind.add({})
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING)
     assert shared in OutputFolder(spark).root and all(shared in path for path in stage(spark.range(3)).inputFiles())

@@ -63,9 +63,8 @@ def test_a_batch_that_dies_before_it_is_published_is_done_again(spark, tmp_path)
 def test_each_distinct_workbook_is_loaded_once(spark, tmp_path):
     # Made-up uploads; the third is not a workbook.
     one, two, bad = workbook([HEADER, line()]), workbook([HEADER, line(), line()]), b"not a workbook"
-    shop, output = write_tables(
-        tmp_path, workbook_files=[(5, "a", one), (6, "b", one), (7, "c", bad)]
-    ), tmp_path / "out"
+    shop = write_tables(tmp_path, workbook_files=[(5, "a", one), (6, "b", one), (7, "c", bad)])
+    output = tmp_path / "out"
     streams.stream_workbook_ingest(spark, shop, str(output))
     forget_commit(output, 0)
     write_tables(tmp_path, workbook_files=[(1, "d", one), (2, "a", two), (9, "e", bad)])

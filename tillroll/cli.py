@@ -7,11 +7,12 @@ import sys
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.analysis import Analysis
 from tillroll.plans.catalogue import JOBS
-from tillroll.session import session_builder
+from tillroll.session import open_session
 from tillroll.settings import CLUSTERS, HORIZON_DAYS, TEST_FRACTION, AnalysisSettings
 from tillroll.sources.tables import OutputFolder
 from tillroll.sources.uploads import files_as_uploads
@@ -38,10 +39,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, result_dir, shown_rows = options.pop("job"), options.pop("result_dir"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+    spark = SparkSession.getActiveSession() or open_session()
     try:
         result = job(spark, **options)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         print(f"tillroll: {error}", file=sys.stderr)
         return 2
     if result_dir is not None:

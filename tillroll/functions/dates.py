@@ -14,9 +14,9 @@ def invoice_month() -> Column:
     return F.trunc(invoice_day(), "month").alias("invoice_month")
 
 
-def invoice_weekday() -> Column:
-    """A line's day of the week from 1 (Monday) to 7 (Sunday), as ``weekday_no``."""
-    return (F.weekday(invoice_day()) + 1).alias("weekday_no")
+def weekday_no(moment: str) -> Column:
+    """The day of the week of a date or time column from 1 (Monday) to 7 (Sunday), as ``weekday_no``."""
+    return (F.weekday(F.col(moment).cast("date")) + 1).alias("weekday_no")
 
 
 def month_number(day: Column | str) -> Column:

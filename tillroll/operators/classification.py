@@ -59,8 +59,12 @@ class Classifier:
 
     def save(self, folder: OutputFolder, name: str = "model") -> None:
         """Write the classes and the stages under one name, in place of an earlier model of that name."""
-        folder.write(f"{name}/classes", small_table(folder.spark, zip(self.classes), "class_no int"))
-        self.fitted.write().overwrite().save(folder.path(f"{name}/fitted"))
+
+        def save_to(path: str) -> None:
+            self.fitted.save(f"{path}/fitted")
+            small_table(folder.spark, zip(self.classes), "class_no int").write.parquet(f"{path}/classes")
+
+        folder.replace(name, save_to)
 
     @classmethod
     def load(cls, folder: OutputFolder, name: str = "model") -> "Classifier":

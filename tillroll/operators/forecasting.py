@@ -55,7 +55,7 @@ def predict(
     with_history: bool = True,
     interval_width: float = INTERVAL_WIDTH,
 ) -> DataFrame:
-    """Each model's ``yhat``, its interval and its parts, on its history and on ``horizon`` further days."""
+    """Each model's ``yhat`` with its parts, ``deviation`` and interval, on its history and ``horizon`` more days."""
     check_count("horizon", horizon, 1)
     check_fraction("interval_width", interval_width)
     history_days, day_no = F.col("history_days"), F.col("day_no")
@@ -72,10 +72,11 @@ def predict(
         "history_total",
         _trend().alias("trend"),
         *(_season(name).alias(name) for name in additive_fit.SEASONALITIES),
-        (deviation * NormalDist().inv_cdf((1 + interval_width) / 2)).alias("margin"),
+        deviation.alias("deviation"),
     )
-    yhat, margin = F.col("trend") + F.col("weekly") + F.col("yearly"), F.col("margin")
-    return parts.withColumns({"yhat": yhat, "yhat_lower": yhat - margin, "yhat_upper": yhat + margin}).drop("margin")
+    yhat = F.col("trend") + F.col("weekly") + F.col("yearly")
+    margin = F.col("deviation") * NormalDist().inv_cdf((1 + interval_width) / 2)
+    return parts.withColumns({"yhat": yhat, "yhat_lower": yhat - margin, "yhat_upper": yhat + margin})
 
 
 def forecast(observed: DataFrame, by: Sequence[str] = (), horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -90,16 +91,21 @@ def last_rows(forecast_table: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
     return forecast_table.orderBy(F.desc("ds")).limit(days).orderBy("ds").select("ds", *ESTIMATES)
 
 
-def backtest(observed: DataFrame, horizon: int = HORIZON_DAYS, cutoffs: int = BACKTEST_CUTOFFS) -> DataFrame:
-    """Forecast one series from cutoffs 1, 2, ... horizons before its end, and compare with what happened."""
+def backtest(
+    observed: DataFrame, by: Sequence[str] = (), horizon: int = HORIZON_DAYS, cutoffs: int = BACKTEST_CUTOFFS
+) -> DataFrame:
+    """Forecast from cutoffs 1, 2, ... horizons before the last day, and compare each day with what happened.
+
+    A cutoff is skipped for a series that has fewer than two days by then.
+    """
     check_count("cutoffs", cutoffs, 1)
-    end = last_day(observed)
+    end, trial = last_day(observed), [*by, "cutoff"]
     cutoff_days = F.array(*(F.date_sub(end, horizon * steps) for steps in range(1, cutoffs + 1)))
-    models = fit_series(observed.withColumn("cutoff", F.explode(cutoff_days)), F.col("cutoff"), ["cutoff"])
-    predicted = predict(models.where(F.col("history_days") > 1), ["cutoff"], horizon, with_history=False)
+    models = fit_series(observed.withColumn("cutoff", F.explode(cutoff_days)), F.col("cutoff"), trial)
+    predicted = predict(models.where(F.col("history_days") > 1), trial, horizon, with_history=False)
     y = F.coalesce(F.col("y").cast("double"), F.lit(0.0))
-    return predicted.join(observed, "ds", "left").select(
-        "cutoff",
+    return predicted.join(observed, [*by, "ds"], "left").select(
+        *trial,
         "ds",
         y.alias("y"),
         *ESTIMATES,
@@ -108,9 +114,9 @@ def backtest(observed: DataFrame, horizon: int = HORIZON_DAYS, cutoffs: int = BA
     )
 
 
-def backtest_accuracy(trials: DataFrame) -> DataFrame:
-    """Per cutoff of a ``backtest``: the mean absolute and root-mean-square errors, the bias and the coverage."""
-    return trials.groupBy("cutoff").agg(
+def backtest_accuracy(trials: DataFrame, key: str) -> DataFrame:
+    """A ``backtest`` per value of one column: mean absolute and root-mean-square error, bias and coverage."""
+    return trials.groupBy(key).agg(
         F.count("*").alias("days"),
         F.avg("abs_error").alias("mean_abs_error"),
         F.sqrt(F.avg(F.pow("abs_error", 2))).alias("rms_error"),

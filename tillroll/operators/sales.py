@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import difference, ratio, sum_or_zero
-from tillroll.functions.dates import invoice_day, invoice_month, invoice_weekday, month_number
+from tillroll.functions.dates import invoice_day, invoice_month, month_number, weekday_no
 from tillroll.operators.cleaning import dated
 from tillroll.operators.ranking import top_rows, top_rows_per_group
 from tillroll.operators.series import last_day, on_calendar
@@ -105,7 +105,7 @@ def weekly_rhythm(lines: DataFrame) -> DataFrame:
     require_columns(lines, "invoice_no", "invoice_date", "total_sales")
     busy = (
         dated(lines)
-        .groupBy(invoice_weekday(), F.hour("invoice_date").alias("hour_no"))
+        .groupBy(weekday_no("invoice_date"), F.hour("invoice_date").alias("hour_no"))
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("invoice_no").alias("total_orders"),

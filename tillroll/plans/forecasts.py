@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import as_doubles
-from tillroll.operators import forecasting
+from tillroll.operators import forecasting, planning
 from tillroll.operators.products import units_on_selling_days
 from tillroll.operators.sales import revenue_on_trading_days
 from tillroll.operators.series import last_day, on_calendar
@@ -31,12 +31,12 @@ def forecast_components(spark: SparkSession, data_dir: str, horizon: int = HORIZ
 
 def forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Forecast revenue from three earlier cutoffs and compare each day with what happened."""
-    return forecasting.backtest(_revenue(spark, data_dir), horizon)
+    return forecasting.backtest(_revenue(spark, data_dir), horizon=horizon)
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Sum up the backtest per cutoff: how far off the forecast was, to which side, and how often its interval held."""
-    return forecasting.backtest_accuracy(forecast_backtest(spark, data_dir, horizon))
+    return forecasting.backtest_accuracy(forecast_backtest(spark, data_dir, horizon), "cutoff")
 
 
 def forecast_calendar(spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -66,6 +66,24 @@ def product_demand_forecast(
     return OutputFolder(spark, output_dir).write("demand_forecasts", demand)
 
 
+def demand_forecast_accuracy(spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Backtest every product's demand forecast from three earlier cutoffs, to show which ones can be trusted."""
+    trials = forecasting.backtest(units_on_selling_days(cleaned_lines(spark, data_dir)), ["description"], horizon)
+    return forecasting.backtest_accuracy(trials, "description")
+
+
+def stock_plan(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS, service_level: float = planning.SERVICE_LEVEL
+) -> DataFrame:
+    """Say how many units of each product to hold for the coming days, safety stock included."""
+    return planning.stock_levels(units_on_selling_days(cleaned_lines(spark, data_dir)), horizon, service_level)
+
+
+def staffing_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Forecast the orders in each hour of the coming days, for planning shifts."""
+    return planning.orders_by_hour(cleaned_lines(spark, data_dir), horizon)
+
+
 def _revenue(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
     return revenue_on_trading_days(cleaned_lines(spark, data_dir), by)
 

@@ -2,13 +2,13 @@
 
 from pyspark.sql import SparkSession
 
+STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 DEFAULTS = {
-    "spark.ui.enabled": "false",
     # Joins rely on adaptive execution to broadcast a side that proves small and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every line they have seen, which needs state on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -17,6 +17,14 @@ DEFAULTS = {
 }
 
 
-def session_builder() -> SparkSession.Builder:
-    """A builder with the recommended settings; master, memory and shared folder come from ``spark-submit``."""
-    return SparkSession.builder.appName("tillroll").config(map=DEFAULTS)
+def open_session(builder: SparkSession.Builder | None = None) -> SparkSession:
+    """A session with ``DEFAULTS`` wherever neither the builder nor ``spark-submit`` says otherwise."""
+    spark = (builder or SparkSession.builder).appName("tillroll").config(map=STARTUP_SETTINGS).getOrCreate()
+    context, defaults = spark.sparkContext, dict(DEFAULTS)
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    given = context.getConf()
+    for key, value in defaults.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark

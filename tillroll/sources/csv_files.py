@@ -52,7 +52,7 @@ def read_csv_uploads(uploads: DataFrame) -> Ingest:
 def export_csv(lines: DataFrame, folder: OutputFolder, name: str) -> None:
     """Write a table as CSV files with headers, in place of an earlier export. Null and empty text look alike."""
     plain = convert_decimals(lines, _plain_number)
-    plain.write.options(**_DIALECT, emptyValue="").csv(folder.path(name), mode="overwrite")
+    folder.replace(name, plain.write.options(**_DIALECT, emptyValue="").csv)
 
 
 def read_export(folder: OutputFolder, name: str, schema: StructType) -> DataFrame:

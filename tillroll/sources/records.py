@@ -1,44 +1,38 @@
-"""Small JSON records, such as progress notes, on any file system that Spark can reach."""
+"""Small JSON records, such as notes of which steps have finished."""
 
 import json
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
+from tillroll.sources.files import Files
+
 
 class RecordLog:
-    """A folder of numbered JSON records. A record appears whole or not at all, and is never changed."""
+    """A folder of JSON records numbered from 0. A record appears whole or not at all, and is never changed."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._path(folder)
-        self._files = self._folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files, self._folder = Files(spark, folder), folder
+        self._count = self._first_free_number()
 
     def latest(self) -> dict | None:
         """The record added last, or None if there is none."""
-        count = self._count()
-        if count == 0:
-            return None
-        stream = self._files.open(self._record_path(count - 1))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return json.loads(self._files.read(self._path(self._count - 1))) if self._count else None
 
     def add(self, record: dict) -> None:
-        """Write a record under a draft name, then publish it by renaming."""
-        target = self._record_path(self._count())
-        draft = self._path(self._folder, f"{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
-        if not self._files.rename(draft, target):
-            raise OSError(f"could not publish {target.toString()}")
-
-    def _count(self) -> int:
-        return len(self._files.globStatus(self._path(self._folder, "*.json")) or [])
-
-    def _record_path(self, number: int):
-        return self._path(self._folder, f"{number:09d}.json")
+        """Publish a record by renaming a draft. This fails if another writer has added one in the meantime."""
+        draft = f"{self._folder}/{uuid.uuid4().hex}.draft"
+        self._files.create(draft, json.dumps(record).encode())
+        self._files.move(draft, self._path(self._count))
+        self._count += 1
+
+    def _first_free_number(self) -> int:
+        """Found by bisection, since a long-running stream leaves too many records to list each time."""
+        free = 0
+        while self._files.exists(self._path(free)):
+            free = 2 * free + 1
+        return bisect_left(range(free), True, key=lambda number: not self._files.exists(self._path(number)))
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:09d}.json"

@@ -1,12 +1,14 @@
 """Parquet tables: the named inputs of a job and the folder that takes its outputs."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillroll.sources.files import Files
 from tillroll.workspace import new_folder
 
 
@@ -44,11 +46,27 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = new_folder(spark) if root is None else str(root).rstrip("/")
+        self._files = Files(spark, self.root)
 
     def path(self, name: str) -> str:
         """Where the output of that name goes."""
         return f"{self.root}/{name}"
 
+    def replace(self, name: str, save: Callable[[str], None]) -> None:
+        """Have ``save`` write to a new path, and make the result the output of that name.
+
+        Nothing is deleted. An earlier output stays in place until the new one is whole, and is then kept under
+        ``_earlier``.
+        """
+        target = self.path(name)
+        if not self._files.exists(target):
+            save(target)
+            return
+        version = f"{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}"
+        save(self.path(f"_drafts/{version}"))
+        self._files.move(target, self.path(f"_earlier/{version}"))
+        self._files.move(self.path(f"_drafts/{version}"), target)
+
     def write(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a table in place of its earlier version, and return what was written."""
         if partition_by is None:
@@ -56,7 +74,7 @@ class OutputFolder:
         else:
             # Rebalancing gives each value a few full files and splits the values that are hot.
             writer = frame.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        writer.option("partitionOverwriteMode", "static").parquet(self.path(name), mode="overwrite")
+        self.replace(name, writer.parquet)
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:

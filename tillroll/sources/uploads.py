@@ -24,7 +24,10 @@ class Ingest(NamedTuple):
 
 
 def files_as_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """One file, or all files below a folder, with the content as ``file_bytes`` and, for text, as ``file_text``."""
+    """One file, or all files below a folder, with the content as ``file_bytes`` and, for text, as ``file_text``.
+
+    Spark leaves out files of zero bytes and those whose name starts with a dot or an underscore.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.select(
         F.xxhash64("path").alias("upload_id"),
