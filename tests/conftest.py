@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import shops
+from tillroll.session import STARTUP_SETTINGS
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
         .config("spark.driver.memory", "4g")
@@ -45,6 +46,11 @@ def awkward_shop(tmp_path_factory) -> str:
     return shops.write_tables(tmp_path_factory.mktemp("awkward"), **shops.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def planted_shop(tmp_path_factory) -> str:
+    return shops.write_tables(tmp_path_factory.mktemp("planted"), **shops.planted_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory) -> str:
     return shops.write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in shops.SCHEMAS})

@@ -123,6 +123,24 @@ def delivery(batch_no: int, lines: list[tuple]) -> list[tuple]:
     return [(batch_no, datetime(2025, 1, 1) + timedelta(weeks=batch_no), *row) for row in lines]
 
 
+def planted_tables() -> dict[str, list[tuple]]:
+    """150 customers whose segment is their id modulo 3: weekly buyers, occasional ones, and ones who came once.
+
+    Every tenth has no usable label, and there are repeated, anonymous and undated lines.
+    """
+    rng, end = random.Random(2), datetime(2024, 12, 31)
+    habits = [(range(0, 360, 7), 30.0), (range(30, 360, 75), 10.0), ([300], 5.0)]
+    lines = [
+        line(f"{customer}-{age}", "Mug", rng.randint(4, 6), end - timedelta(age + rng.random() * 5), price, customer)
+        for customer in range(150)
+        for ages, price in [habits[customer % 3]]
+        for age in ages
+    ]
+    lines += [*lines[::9], line(customer=None), line(None, None, None, None, NAN, 3), line(quantity=-1, customer=500)]
+    labels = [(customer, None if customer % 10 == 0 else customer % 3) for customer in range(10, 600)]
+    return {"invoice_lines": lines, "segment_labels": labels}
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """A small shop full of nulls, repeats, ties, odd numbers and odd text; one customer has a third of the lines."""
     rng = random.Random(seed)

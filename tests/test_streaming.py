@@ -2,17 +2,20 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql, assert_same_rows, configured
-from tests.shops import awkward_tables, line, write_tables
+from tests.shops import arrow_table, awkward_tables, delivery, line, write_tables
 from tests.spreadsheets import HEADER, workbook
 from tests.stopping import stop_before_record
 from tillroll.plans import streams, streams_sql
 from tillroll.session import DEFAULTS
 from tillroll.sources.journal import Journal
-from tillroll.sources.tables import OutputFolder
+from tillroll.sources.tables import OutputFolder, table_path
+from tillroll.streaming.feeds import FEED_SCHEMA, follow_table
+from tillroll.streaming.sales import HEADLINE_FIGURES, headline_figures_writer
 from tillroll.streaming.workbooks import QUARANTINE
 
 
@@ -50,6 +53,24 @@ def test_shuffled_arrival_with_a_replayed_batch(spark, tmp_path, name):
     assert_matches_sql(job(spark, shop, str(output)), getattr(streams_sql, name.upper()), shop)
 
 
+def test_a_running_stream_publishes_figures_as_files_arrive(spark, tmp_path):
+    shop, folder = write_tables(tmp_path, invoice_feed=[]), OutputFolder(spark, str(tmp_path / "out"))
+    feed = follow_table(spark, table_path(shop, "invoice_feed"), FEED_SCHEMA, files_per_batch=1)
+    query = headline_figures_writer(feed, folder).start()
+    try:
+        for number, (lines, revenue) in enumerate([([line()], 1), ([line(), line("C2", quantity=-3)], -2)], 1):
+            # Written under a hidden name first, so that the stream cannot see half a file.
+            hidden = tmp_path / "invoice_feed.parquet" / ".arriving"
+            pq.write_table(arrow_table("invoice_feed", delivery(number, lines)), hidden)
+            hidden.rename(hidden.with_name(f"{number}.parquet"))
+            # The first call may return on a listing that began before the file appeared.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert Journal(folder).read(HEADLINE_FIGURES).first().total_revenue == revenue
+    finally:
+        query.stop()
+
+
 def test_a_batch_that_dies_before_it_is_published_is_done_again(spark, tmp_path):
     feed, output = awkward_tables()["invoice_feed"], str(tmp_path / "out")
     shop = write_tables(tmp_path, invoice_feed=feed[100:])

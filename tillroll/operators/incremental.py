@@ -39,7 +39,10 @@ def load_history(journal: Journal, raw: DataFrame, updates: Sequence[Update] = (
 def apply_deliveries(
     journal: Journal, feed: DataFrame, updates: Sequence[Update] = (), per_step: int | None = None
 ) -> None:
-    """Take in the deliveries that are not recorded yet, by ``batch_no``: all together, or ``per_step`` at a time."""
+    """Take in the deliveries that are not recorded yet, by ``batch_no``: all together, or ``per_step`` at a time.
+
+    A delivery must be complete when it first appears, because rows that it gains later are not looked at.
+    """
     require_columns(feed, "batch_no")
     if per_step is not None:
         check_count("per_step", per_step, 1)

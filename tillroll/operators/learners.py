@@ -22,7 +22,6 @@ MAX_CLASSES = 100
 BOOSTING_BINS = 64
 FOREST_BINS = 32
 FINE_FOREST_BINS = 256
-FOREST_GROVES = 5
 
 
 @dataclass(frozen=True)
@@ -73,14 +72,15 @@ class Logistic:
 class Forest:
     """Trees on bootstrap samples that try one random feature per split; 30 is the greatest depth MLlib allows.
 
-    MLlib tends all nodes of a forest in one thread, so the trees are grown as a few groves at the same time.
+    MLlib tends all nodes of a forest in one thread, so deep trees are grown as a few equal groves at the same time.
     """
 
     trees: int = 100
     max_depth: int = 30
+    groves: int = 5
 
     def fit(self, training: TrainingSet) -> list[Transformer]:
-        assembler, groves = _assembler(RFM_FEATURES), math.gcd(self.trees, FOREST_GROVES)
+        assembler, groves = _assembler(RFM_FEATURES), math.gcd(self.trees, self.groves)
         rows = assembler.transform(training.rows)
         # An unpruned tree has up to a leaf per row or per cell of bins, whichever are fewer, and must fit in memory.
         bins = FINE_FOREST_BINS if training.size <= FOREST_BINS ** len(RFM_FEATURES) else FOREST_BINS

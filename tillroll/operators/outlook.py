@@ -64,7 +64,7 @@ def predict_churn(lines: DataFrame, days: int = OUTLOOK_DAYS) -> tuple[DataFrame
 def predict_spend(lines: DataFrame, days: int = OUTLOOK_DAYS) -> tuple[DataFrame, PipelineModel]:
     """Each customer's ``predicted_spend`` beside their previous and actual spend, and the model behind it.
 
-    The model is a weighted sum of past amounts, so it scales to a wholesale account without running away as a log
+    The model is a weighted sum of past paces, so it scales to a wholesale account without running away as a log
     link would. Large customers vary more and weigh less in the fit. With too little to learn from, spend is expected
     to stay as it was.
     """
@@ -74,7 +74,7 @@ def predict_spend(lines: DataFrame, days: int = OUTLOOK_DAYS) -> tuple[DataFrame
             f"pace * pow(0.5, days_silent / {SILENCE_HALF_LIFE_DAYS}) AS faded_pace",
             f"1 / (pace + {standings.mean_pace or 0:.6e}) AS weight",
         ),
-        VectorAssembler(inputCols=["previous_spend", "spend_last_year", "pace", "faded_pace"], outputCol="features"),
+        VectorAssembler(inputCols=["previous_spend", "pace_last_year", "pace", "faded_pace"], outputCol="features"),
         LinearRegression(labelCol="actual_spend", weightCol="weight", fitIntercept=False, regParam=1e-3),
         _add_columns("greatest(prediction, 0) AS predicted_spend"),
     ]
@@ -86,7 +86,7 @@ def predict_spend(lines: DataFrame, days: int = OUTLOOK_DAYS) -> tuple[DataFrame
 def standing_at(buying_days: DataFrame, cutoff: Column, days: int = OUTLOOK_DAYS) -> DataFrame:
     """From spend per customer and day: what was known of each customer on the cutoff day, and what followed.
 
-    ``pace`` is the spend per period of ``days`` since the first purchase, with one period added to steady newcomers.
+    A pace is spend per period of ``days``. Unlike a total, it does not grow merely because the cutoff is later.
     """
     age = F.datediff(cutoff, "ds")
     known = age >= 0
@@ -100,9 +100,14 @@ def standing_at(buying_days: DataFrame, cutoff: Column, days: int = OUTLOOK_DAYS
         sum_where(age.between(0, days - 1), "total_sales").alias("previous_spend"),
         sum_where(age.between(-days, -1), "total_sales").alias("actual_spend"),
     )
-    pace = F.col("lifetime_spend") * days / (F.col("days_known") + days)
-    customers = as_doubles(standing.where(F.col("buying_days") > 0))
-    return customers.withColumns({"pace": pace, "churned": F.col("actual_spend") == 0})
+    days_covered = F.greatest(F.col("days_known") + 1, F.lit(days))
+    return as_doubles(standing.where(F.col("buying_days") > 0)).withColumns(
+        {
+            "pace": F.col("lifetime_spend") * days / days_covered,
+            "pace_last_year": F.col("spend_last_year") * days / F.least(days_covered, F.lit(YEAR_DAYS)),
+            "churned": F.col("actual_spend") == 0,
+        }
+    )
 
 
 def _standings(lines: DataFrame, days: int) -> _Standings:

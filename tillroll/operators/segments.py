@@ -57,8 +57,7 @@ class SegmentModel:
 
     def save(self, folder: OutputFolder) -> None:
         """Write the tables ``scaler`` and ``centres``."""
-        folder.write("scaler", self.scaler.to_table(folder.spark))
-        folder.write("centres", self.centres.to_table(folder.spark))
+        folder.write_all(scaler=self.scaler.to_table(folder.spark), centres=self.centres.to_table(folder.spark))
 
     @classmethod
     def load(cls, folder: OutputFolder) -> "SegmentModel":

@@ -21,7 +21,7 @@ FOLDS = 3
 Candidate = tuple[str, float]
 CANDIDATES: dict[Candidate, Learner] = {
     **{("logistic_regression", weight): Logistic(loss_weight=weight) for weight in (0.01, 0.1, 1.0, 10.0)},
-    **{("random_forest", float(depth)): Forest(max_depth=depth) for depth in (4, 8)},
+    **{("random_forest", float(depth)): Forest(max_depth=depth, groves=1) for depth in (4, 8)},
 }
 
 

@@ -1,4 +1,4 @@
-"""Dividing tables for work that costs far more than their size suggests, which Spark's own sizing cannot know."""
+"""Laying out the rows that an iterative fit reads again and again."""
 
 import math
 
@@ -7,12 +7,6 @@ from pyspark.sql import DataFrame
 from tillroll.workspace import checkpoint
 
 
-def spread(stored: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a file-backed table that has fewer partitions than there are cores."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores, *keys) if stored.rdd.getNumPartitions() < cores else stored
-
-
 def fix_layout(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     """Store training rows in partitions and an order that depend on the rows alone.
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,8 @@ from tillroll.schema import MONEY, RFM_MEASURES
 from tillroll.settings import CLUSTERS, HORIZON_DAYS, TEST_FRACTION, AnalysisSettings
 from tillroll.sources.csv_files import export_csv, read_export
 from tillroll.sources.records import RecordLog
-from tillroll.sources.tables import OutputFolder, read_table
-from tillroll.sources.uploads import BadUploadError
+from tillroll.sources.tables import OutputFolder
+from tillroll.sources.uploads import BadUploadError, read_uploads
 from tillroll.sources.workbooks import CELL_COLUMNS, read_workbooks
 
 RAW_PREVIEW_ROWS = 100
@@ -52,7 +52,7 @@ def full_analysis_run(
 ) -> DataFrame:
     """Analyse the uploaded workbooks from end to end, and report the size and summed amount of every output."""
     settings = AnalysisSettings(clusters, test_fraction, horizon)
-    return Analysis(read_table(spark, data_dir, "workbook_files"), OutputFolder(spark, output_dir), settings).run()
+    return Analysis(read_uploads(spark, data_dir, "workbook_files"), OutputFolder(spark, output_dir), settings).run()
 
 
 class Analysis:
@@ -70,8 +70,12 @@ class Analysis:
         learners: Mapping[str, Learner] = LEARNERS,
     ) -> None:
         self.uploads, self.folder, self.settings, self.learners = uploads, folder, settings, learners
+
+    @cached_property
+    def files(self) -> dict:
+        """The number of workbooks, and a digest that changes with any of them."""
         digest = F.bit_xor(F.xxhash64("upload_id", "file_name", "file_bytes"))
-        self.files = uploads.agg(F.count("*").alias("count"), digest.alias("digest")).first().asDict()
+        return self.uploads.agg(F.count("*").alias("count"), digest.alias("digest")).first().asDict()
 
     def run(self) -> DataFrame:
         """Bring all outputs up to date, and return the rows and the summed amount that each holds."""

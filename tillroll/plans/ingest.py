@@ -6,7 +6,8 @@ from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.sales import overview
 from tillroll.plans.publishing import publish_ingest, publish_quarantine
 from tillroll.sources.csv_files import read_csv_uploads
-from tillroll.sources.tables import OutputFolder, read_table
+from tillroll.sources.tables import OutputFolder
+from tillroll.sources.uploads import read_uploads
 from tillroll.sources.workbooks import CELL_COLUMNS, file_statuses, parse_workbooks, read_workbooks
 from tillroll.workspace import stage
 
@@ -15,24 +16,24 @@ def workbook_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the uploaded workbooks into one raw table; unreadable ones are quarantined, or halt a strict run."""
-    ingest = read_workbooks(read_table(spark, data_dir, "workbook_files"))
+    ingest = read_workbooks(read_uploads(spark, data_dir, "workbook_files"))
     return publish_ingest(ingest, OutputFolder(spark, output_dir), strict)
 
 
 def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every uploaded workbook whether it can be read and has the columns that the reports need."""
-    return file_statuses(parse_workbooks(read_table(spark, data_dir, "workbook_files")))
+    return file_statuses(parse_workbooks(read_uploads(spark, data_dir, "workbook_files")))
 
 
 def workbook_sales_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the uploaded workbooks into the sales overview; a line found in several files counts once."""
     folder = OutputFolder(spark, output_dir)
-    ingest = read_workbooks(read_table(spark, data_dir, "workbook_files"))
+    ingest = read_workbooks(read_uploads(spark, data_dir, "workbook_files"))
     publish_quarantine(ingest.quarantine, folder)
     return folder.write("sales_overview", overview(stage(clean_lines(ingest.lines.select(*CELL_COLUMNS)))))
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Load the delivered CSV files into one raw table; what is malformed is quarantined, or halts a strict run."""
-    ingest = read_csv_uploads(read_table(spark, data_dir, "csv_files"))
+    ingest = read_csv_uploads(read_uploads(spark, data_dir, "csv_files"))
     return publish_ingest(ingest, OutputFolder(spark, output_dir), strict)

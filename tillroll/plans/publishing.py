@@ -59,10 +59,12 @@ def publish_comparison(
     by = ["model_name"]
     outcomes = checkpoint(evaluation.count_outcomes(folder.write("held_out_predictions", predictions), by))
 
-    folder.write("confusion_matrices", evaluation.confusion_matrix(outcomes, by))
-    folder.write("class_reports", evaluation.class_report(outcomes, by))
-    folder.write("feature_importances", classification.importance_table(folder.spark, classifiers))
-    folder.write("failed_models", small_table(folder.spark, failures.items(), "model_name string, error_text string"))
+    folder.write_all(
+        confusion_matrices=evaluation.confusion_matrix(outcomes, by),
+        class_reports=evaluation.class_report(outcomes, by),
+        feature_importances=classification.importance_table(folder.spark, classifiers),
+        failed_models=small_table(folder.spark, failures.items(), "model_name string, error_text string"),
+    )
     ranking = evaluation.leaderboard(outcomes)
     train_rows = F.lit(training.size).cast("long").alias("train_rows")
     return folder.write("classifier_comparison", ranking.select("model_name", train_rows, *ranking.columns[1:]))

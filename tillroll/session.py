@@ -2,7 +2,12 @@
 
 from pyspark.sql import SparkSession
 
-STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression is a large part of planning an iterative job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 DEFAULTS = {
     # Joins rely on adaptive execution to broadcast a side that proves small and to split hot keys.

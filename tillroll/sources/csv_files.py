@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.amounts import convert_decimals
 from tillroll.functions.parsing import parse_timestamp
-from tillroll.partitioning import spread
 from tillroll.schema import LINE_COLUMNS, UPLOAD_HEADERS, require_columns
 from tillroll.sources.tables import OutputFolder
 from tillroll.sources.uploads import Ingest
@@ -38,7 +37,7 @@ def read_csv_uploads(uploads: DataFrame) -> Ingest:
     time, and empty ones are null.
     """
     require_columns(uploads, "upload_id", "file_name", "file_text")
-    records = stage(_judge_records(spread(uploads.select("upload_id", "file_name", "file_text"), "upload_id")))
+    records = stage(_judge_records(uploads))
     cells = {name: F.nullif(F.get("fields", at), F.lit("")) for at, name in enumerate(LINE_COLUMNS)}
     cells["invoice_date"] = parse_timestamp(cells["invoice_date"])
     rejected = F.col("error_text").isNotNull()

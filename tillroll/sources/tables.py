@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillroll.concurrency import map_concurrently
 from tillroll.sources.files import Files
 from tillroll.workspace import new_folder
 
@@ -77,6 +78,10 @@ class OutputFolder:
         self.replace(name, writer.parquet)
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
+    def write_all(self, **frames: DataFrame) -> None:
+        """Write several independent tables at the same time."""
+        map_concurrently(self.spark, lambda name: self.write(name, frames[name]), frames)
+
     def read(self, name: str) -> DataFrame:
         """A table that this or an earlier run wrote."""
         return self.spark.read.parquet(self.path(name))

@@ -5,6 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sources.tables import read_table
+
 
 class BadUploadError(ValueError):
     """An uploaded file cannot be used, and the job may not go on without it."""
@@ -23,15 +25,27 @@ class Ingest(NamedTuple):
             raise BadUploadError(f"cannot load {first.file_name}: {first.error_text}")
 
 
+def read_uploads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table of uploads, ready to be parsed."""
+    return spread_files(read_table(spark, data_dir, name))
+
+
 def files_as_uploads(spark: SparkSession, path: str) -> DataFrame:
     """One file, or all files below a folder, with the content as ``file_bytes`` and, for text, as ``file_text``.
 
     Spark leaves out files of zero bytes and those whose name starts with a dot or an underscore.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select(
+    uploads = files.select(
         F.xxhash64("path").alias("upload_id"),
         F.col("path").alias("file_name"),
         F.col("content").alias("file_bytes"),
         F.col("content").cast("string").alias("file_text"),
     )
+    return spread_files(uploads)
+
+
+def spread_files(uploads: DataFrame) -> DataFrame:
+    """Use every core even if the files fill only a few input splits; parsing one costs far more than moving it."""
+    cores = uploads.sparkSession.sparkContext.defaultParallelism
+    return uploads.repartition(cores, "upload_id") if uploads.rdd.getNumPartitions() < cores else uploads

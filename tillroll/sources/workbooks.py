@@ -13,7 +13,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.functions.parsing import parse_timestamp
-from tillroll.partitioning import spread
 from tillroll.schema import UPLOAD_HEADERS, require_columns
 from tillroll.sources import xlsx
 from tillroll.sources.uploads import Ingest
@@ -59,7 +58,7 @@ def parse_workbooks(uploads: DataFrame) -> DataFrame:
             for upload in zip(*batch.columns, strict=True):
                 yield from parse_file(*(field.as_py() for field in upload))
 
-    return spread(uploads.select("upload_id", "file_name", "file_bytes"), "upload_id").mapInArrow(parse, schema)
+    return uploads.select("upload_id", "file_name", "file_bytes").mapInArrow(parse, schema)
 
 
 def parsed_lines(parsed: DataFrame) -> DataFrame:

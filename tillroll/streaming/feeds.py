@@ -14,15 +14,13 @@ FEED_SCHEMA = (
     "quantity bigint, invoice_date timestamp_ntz, unit_price double, customer_id bigint, country string"
 )
 UPLOADS_SCHEMA = "upload_id bigint, file_name string, file_bytes binary"
+FILES_PER_BATCH = 1000
 
 
-def follow_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet table, one file or a folder that gains files, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def follow_table(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A Parquet table, one file or a folder that gains files, as a stream; a backlog is worked off in portions."""
     # By default a file is ignored if it is a week older than the newest; no delivery is too late here.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # Spark streams a single file only through a pattern, so the last letter becomes a class that matches just itself.
     return reader.parquet(re.sub(r"(\w)/*$", r"[\1]", path))
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillroll.operators.incremental import not_yet_stored
 from tillroll.sources.journal import Journal
 from tillroll.sources.tables import OutputFolder
+from tillroll.sources.uploads import spread_files
 from tillroll.sources.workbooks import read_workbooks
 from tillroll.streaming.feeds import into_journal
 
@@ -25,7 +26,8 @@ def raw_lines_writer(uploads: DataFrame, folder: OutputFolder) -> DataStreamWrit
         fresh = logged.groupBy("digest").agg(F.min("upload_id").alias("upload_id"))
         if journal.has_steps:
             fresh = not_yet_stored(fresh, journal.read(OPENED_FILES), ["digest"])
-        ingest = read_workbooks(batch.join(journal.append(OPENED_FILES, fresh), "upload_id", "left_semi"))
+        fresh = journal.append(OPENED_FILES, fresh)
+        ingest = read_workbooks(spread_files(batch).join(fresh, "upload_id", "left_semi"))
         journal.append(RAW_LINES, ingest.lines)
         journal.append(QUARANTINE, ingest.quarantine)
 
