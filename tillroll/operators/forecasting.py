@@ -104,7 +104,8 @@ def backtest(
     models = fit_series(observed.withColumn("cutoff", F.explode(cutoff_days)), F.col("cutoff"), trial)
     predicted = predict(models.where(F.col("history_days") > 1), trial, horizon, with_history=False)
     y = F.coalesce(F.col("y").cast("double"), F.lit(0.0))
-    return predicted.join(observed, [*by, "ds"], "left").select(
+    happened = observed.where(F.col("ds") > F.array_min(cutoff_days))
+    return predicted.join(happened, [*by, "ds"], "left").select(
         *trial,
         "ds",
         y.alias("y"),

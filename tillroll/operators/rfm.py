@@ -76,6 +76,7 @@ def monthly_snapshots(lines: DataFrame) -> DataFrame:
     customers = _until_next_active_month(standings, final_month, "customer_id").where(F.col("monetary") > 0)
     latest_lines = active_months.groupBy("invoice_month").agg(F.max("last_seen").alias("latest"))
     anchors = _until_next_active_month(latest_lines, final_month).select("snapshot_month", "latest")
+    # The anchors are one row per calendar month, however large the data.
     return customers.join(F.broadcast(anchors), "snapshot_month").select(
         "snapshot_month",
         "customer_id",

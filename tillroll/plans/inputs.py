@@ -1,5 +1,7 @@
 """The inputs that many jobs share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import clean_lines
@@ -20,9 +22,9 @@ def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(stored) if stored else clean_lines(read_table(spark, data_dir, "invoice_lines"))
 
 
-def reusable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def reusable_lines(spark: SparkSession, data_dir: str, without: Sequence[str] = ()) -> DataFrame:
     """The cleaned lines for a job that reads them several times: stored first, unless they already are."""
-    lines = cleaned_lines(spark, data_dir)
+    lines = cleaned_lines(spark, data_dir).drop(*without)
     return lines if spark.conf.get(CLEANED_LINES_SETTING, None) else stage(lines)
 
 

@@ -54,7 +54,7 @@ def cross_sell_pairs(spark: SparkSession, data_dir: str, min_baskets: int = bask
 
 def cross_sell_offers(spark: SparkSession, data_dir: str, offers: int = baskets.OFFERS) -> DataFrame:
     """Pick products to offer each loyal customer, from what others buy together with their past purchases."""
-    lines = reusable_lines(spark, data_dir)
+    lines = reusable_lines(spark, data_dir, without=["stock_code", "country"])
     named = segments.with_segment_names(rfm_table(lines), labels(spark, data_dir))
     loyal = named.where(F.col("segment_name") == segments.LOYAL).select("customer_id")
     return baskets.best_offers(lines, baskets.frequent_pairs(lines), loyal, offers=offers)
