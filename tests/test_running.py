@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import ArithmeticException
 
+from tests.comparing import assert_matches_sql
 from tests.shops import line, write_tables
 from tillroll.cli import build_parser, main
 from tillroll.plans.catalogue import JOBS
+from tillroll.plans.customers_sql import CUSTOMER_VALUE_RANKING
 from tillroll.sources.records import RecordLog
 from tillroll.sources.tables import OutputFolder
 from tillroll.workspace import CHECKPOINT_SETTING, shared_folder, stage
@@ -54,6 +56,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared in OutputFolder(spark).root and all(shared in path for path in stage(spark.range(3)).inputFiles())
 
 
+def test_a_result_survives_losing_all_that_executors_hold(spark, awkward_shop):
+    result = JOBS["customer_value_ranking"](spark, awkward_shop)
+    engine = spark._jvm.org.apache.spark.SparkEnv.get()
+    engine.mapOutputTracker().removeOutputsOnExecutor(engine.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs():
+        engine.blockManager().master().removeRdd(cached, True)
+    assert_matches_sql(result, CUSTOMER_VALUE_RANKING, awkward_shop)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock(conf={})
     cluster.sparkContext.master = "yarn"
