@@ -58,7 +58,8 @@ def test_a_running_stream_publishes_figures_as_files_arrive(spark, tmp_path):
     feed = follow_table(spark, table_path(shop, "invoice_feed"), FEED_SCHEMA, files_per_batch=1)
     query = headline_figures_writer(feed, folder).start()
     try:
-        for number, (lines, revenue) in enumerate([([line()], 1), ([line(), line("C2", quantity=-3)], -2)], 1):
+        arrivals = [([line()], 1), ([line(), line("C2", quantity=-3)], -2), ([line()] * 50, -2)]
+        for number, (lines, revenue) in enumerate(arrivals, 1):
             # Written under a hidden name first, so that the stream cannot see half a file.
             hidden = tmp_path / "invoice_feed.parquet" / ".arriving"
             pq.write_table(arrow_table("invoice_feed", delivery(number, lines)), hidden)

@@ -17,7 +17,7 @@ def stream_clean_transactions(spark: SparkSession, data_dir: str, output_dir: st
     """Clean the feed's lines as they arrive and append them to a table, dropping those sent again."""
     folder = OutputFolder(spark, output_dir)
     catch_up(sales.cleaned_lines_writer(_feed(spark, data_dir), folder))
-    return as_doubles(folder.read(sales.CLEANED_LINES))
+    return as_doubles(Journal(folder).read(sales.CLEANED_LINES))
 
 
 def stream_sales_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Both ends of a stream: tables read as files arrive in them, and a sink that applies each micro-batch once."""
+"""What all streams share: following a table, dropping rows seen before, and applying each micro-batch once."""
 
 import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.sources.journal import Journal
@@ -25,10 +26,24 @@ def follow_table(spark: SparkSession, path: str, schema: str, files_per_batch: i
     return reader.parquet(re.sub(r"(\w)/*$", r"[\1]", path))
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch that first brings it; nulls are equal.
+
+    A streaming ``distinct`` would send every copy of a row to one task. An aggregate merges copies before the shuffle,
+    and a row is new if all its sightings so far carry the time of one and the same micro-batch.
+    """
+    sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    judged = sightings.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return judged.where("_is_new").drop("_is_new")
+
+
 def into_journal(
-    stream: DataFrame, folder: OutputFolder, output_mode: str, apply: Callable[[Journal, DataFrame], None]
+    stream: DataFrame, folder: OutputFolder, apply: Callable[[Journal, DataFrame], object]
 ) -> DataStreamWriter:
-    """A writer that makes each micro-batch one step of a journal, and skips it if it is replayed after a stop."""
+    """A writer that makes each micro-batch one step of a journal, and skips it if it is replayed after a stop.
+
+    The stream's progress and state lie beside its tables, so a restart with the same folder resumes.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         journal = Journal(folder)
@@ -41,12 +56,8 @@ def into_journal(
         apply(journal, batch)
         journal.commit([batch_id])
 
-    return with_checkpoint(stream, folder).outputMode(output_mode).foreachBatch(write_batch)
-
-
-def with_checkpoint(stream: DataFrame, folder: OutputFolder) -> DataStreamWriter:
-    """A writer whose progress and state lie beside its tables, so that a restart with the same folder resumes."""
-    return stream.writeStream.option("checkpointLocation", folder.path("_checkpoint"))
+    writer = stream.writeStream.option("checkpointLocation", folder.path("_checkpoint"))
+    return writer.outputMode("update").foreachBatch(write_batch)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -1,7 +1,7 @@
 """Cleaned lines and sales figures kept current from a stream of raw invoice lines.
 
 A line may be sent again months later and must still count once, so there is no watermark and the state holds every
-distinct line. It is keyed on the whole line and therefore spreads evenly; keep it in RocksDB on a cluster.
+distinct line; keep it in RocksDB on a cluster. Each micro-batch adds the lines that are new to the stored figures.
 """
 
 from pyspark.sql import DataFrame
@@ -10,13 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.functions.amounts import sum_or_zero
 from tillroll.functions.dates import invoice_day, invoice_month
-from tillroll.operators.cleaning import clean_lines, comparable_lines, dated, finish_lines
+from tillroll.operators.cleaning import comparable_lines, dated, finish_lines
 from tillroll.operators.sales import best_sellers_within, revenue_by
 from tillroll.schema import LINE_COLUMNS
 from tillroll.settings import TOP_N
 from tillroll.sources.journal import Journal
 from tillroll.sources.tables import OutputFolder
-from tillroll.streaming.feeds import into_journal, with_checkpoint
+from tillroll.streaming.feeds import first_arrivals, into_journal
 from tillroll.workspace import checkpoint
 
 CLEANED_LINES = "cleaned_lines"
@@ -27,37 +27,45 @@ BEST_SELLERS = "best_sellers"
 
 
 def cleaned_lines_writer(feed: DataFrame, folder: OutputFolder) -> DataStreamWriter:
-    """Append each distinct cleaned line to a Parquet table exactly once."""
-    return with_checkpoint(_cleaned(feed), folder).format("parquet").option("path", folder.path(CLEANED_LINES))
+    """Append each distinct cleaned line to a table exactly once."""
+    return into_journal(_new_lines(feed), folder, lambda journal, lines: journal.append(CLEANED_LINES, lines))
 
 
 def headline_figures_writer(feed: DataFrame, folder: OutputFolder) -> DataStreamWriter:
     """Publish revenue, customers, orders and date range after every micro-batch.
 
-    A stream cannot count distinct values, so lines, customers and invoices are each let through once and then counted.
+    Beside the lines, each customer and each invoice is let through once, which keeps the distinct counts exact.
     """
-    with_repeats = finish_lines(comparable_lines(feed))
-    firsts = (
-        _cleaned(feed)
-        .select("total_sales", invoice_day())
-        .unionByName(with_repeats.select("customer_id").distinct(), allowMissingColumns=True)
-        .unionByName(with_repeats.select("invoice_no").distinct(), allowMissingColumns=True)
-    )
-    figures = firsts.agg(
-        sum_or_zero("total_sales").alias("total_revenue"),
-        F.count("customer_id").alias("unique_customers"),
-        F.count("invoice_no").alias("total_orders"),
-        F.min("ds").alias("first_date"),
-        F.max("ds").alias("last_date"),
-    )
-    return into_journal(figures, folder, "complete", lambda journal, row: journal.replace(HEADLINE_FIGURES, row))
+    lines = comparable_lines(feed.select(*LINE_COLUMNS))
+    customers = lines.select("customer_id", F.lit(1).alias("unique_customers"))
+    orders = finish_lines(lines).select("invoice_no", F.lit(1).alias("total_orders"))
+    facts = lines.unionByName(customers, allowMissingColumns=True).unionByName(orders, allowMissingColumns=True)
+
+    def publish(journal: Journal, firsts: DataFrame) -> None:
+        parts = finish_lines(firsts).select(
+            F.col("total_sales").alias("total_revenue"),
+            "unique_customers",
+            "total_orders",
+            invoice_day().alias("first_date"),
+            invoice_day().alias("last_date"),
+        )
+        if journal.has_steps:
+            parts = parts.unionByName(journal.read(HEADLINE_FIGURES))
+        sums = (sum_or_zero(name).alias(name) for name in ("total_revenue", "unique_customers", "total_orders"))
+        figures = parts.agg(*sums, F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
+        journal.replace(HEADLINE_FIGURES, figures)
+
+    return into_journal(first_arrivals(facts), folder, publish)
 
 
 def daily_sales_writer(feed: DataFrame, folder: OutputFolder) -> DataStreamWriter:
     """Upsert the lines and revenue of every invoice day that a micro-batch changes."""
-    days = dated(_cleaned(feed)).groupBy(invoice_day())
-    totals = days.agg(F.count("*").alias("line_count"), F.sum("total_sales").alias("y"))
-    return into_journal(totals, folder, "update", lambda journal, changed: journal.upsert(DAILY_SALES, changed, ["ds"]))
+
+    def restate(journal: Journal, lines: DataFrame) -> None:
+        gains = lines.groupBy(invoice_day()).agg(F.count("*").alias("line_count"), F.sum("total_sales").alias("y"))
+        _add_to_totals(journal, DAILY_SALES, checkpoint(gains), ["ds"])
+
+    return into_journal(dated(_new_lines(feed)), folder, restate)
 
 
 def best_sellers_writer(feed: DataFrame, folder: OutputFolder, n: int = TOP_N) -> DataStreamWriter:
@@ -66,18 +74,26 @@ def best_sellers_writer(feed: DataFrame, folder: OutputFolder, n: int = TOP_N) -
     The totals of all products are kept, because a return can bring back one that had dropped out.
     """
 
-    def rerank(journal: Journal, changed: DataFrame) -> None:
-        changed = checkpoint(changed)
-        journal.upsert(PRODUCT_MONTHS, changed, ["invoice_month", "description"])
-        months = [row.invoice_month for row in changed.select("invoice_month").distinct().collect()]
+    def rerank(journal: Journal, lines: DataFrame) -> None:
+        gains = checkpoint(revenue_by(lines, invoice_month(), "description"))
+        _add_to_totals(journal, PRODUCT_MONTHS, gains, ["invoice_month", "description"])
+        months = [row.invoice_month for row in gains.select("invoice_month").distinct().collect()]
         touched = F.col("invoice_month").isin(months)
         ranking = best_sellers_within(journal.read(PRODUCT_MONTHS).where(touched), "invoice_month", n)
         if journal.has_steps:
             ranking = ranking.unionByName(journal.read(BEST_SELLERS).where(~touched))
         journal.replace(BEST_SELLERS, ranking)
 
-    return into_journal(revenue_by(dated(_cleaned(feed)), invoice_month(), "description"), folder, "update", rerank)
+    return into_journal(dated(_new_lines(feed)), folder, rerank)
+
+
+def _new_lines(feed: DataFrame) -> DataFrame:
+    return finish_lines(first_arrivals(comparable_lines(feed.select(*LINE_COLUMNS))))
 
 
-def _cleaned(feed: DataFrame) -> DataFrame:
-    return clean_lines(feed.select(*LINE_COLUMNS))
+def _add_to_totals(journal: Journal, table: str, gains: DataFrame, keys: list[str]) -> None:
+    totals = gains
+    if journal.has_steps:
+        sums = (F.sum(name).alias(name) for name in gains.columns if name not in keys)
+        totals = journal.read(table).join(gains, keys, "left_semi").unionByName(gains).groupBy(*keys).agg(*sums)
+    journal.upsert(table, totals, keys)

@@ -40,4 +40,4 @@ def customer_segments_writer(feed: DataFrame, folder: OutputFolder) -> DataStrea
         assigned = model.assign(followed, "segment_no").select("customer_id", *RFM_MEASURES, "segment_no")
         journal.replace(CUSTOMER_SEGMENTS, assigned)
 
-    return into_journal(feed, folder, "append", reassign)
+    return into_journal(feed, folder, reassign)

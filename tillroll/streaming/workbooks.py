@@ -31,7 +31,7 @@ def raw_lines_writer(uploads: DataFrame, folder: OutputFolder) -> DataStreamWrit
         journal.append(RAW_LINES, ingest.lines)
         journal.append(QUARANTINE, ingest.quarantine)
 
-    return into_journal(uploads, folder, "append", load)
+    return into_journal(uploads, folder, load)
 
 
 def loaded_files(journal: Journal) -> DataFrame:
