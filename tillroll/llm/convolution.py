@@ -2,6 +2,9 @@
 
 A word's embedding is the sum of three rows of one table: two chosen by independent hashes of the word, so that one
 collision cannot make it pass for another word, and one by its first letters, which inflected forms share.
+
+Max pooling passes gradients to one window for each filter, so a rare telling word would seldom be found by chance. The
+first two dimensions are therefore counted instead of trained: how much likelier the word and its stem are in class 1.
 """
 
 from dataclasses import dataclass
@@ -29,18 +32,22 @@ class Training:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
-    steps: int = 500
+    steps: int = 1000
     batch_size: int = 32
     learning_rate: float = 0.02
-    embedding_rate: float = 0.05
-    word_dropout: float = 0.2
+    embedding_rate: float = 0.02
+    word_dropout: float = 0.1
 
 
 @dataclass(frozen=True)
 class Network:
-    """``kernels[p, f]`` weighs the word at place ``p`` of a window for filter ``f``, and is 0 beyond its width."""
+    """``kernels[p, f]`` weighs the word at place ``p`` of a window for filter ``f``, and is 0 beyond its width.
+
+    ``usage[r, c]`` is the logarithm of the smoothed number of texts of class ``c`` that use table row ``r``.
+    """
 
     embeddings: np.ndarray
+    usage: np.ndarray
     kernels: np.ndarray
     biases: np.ndarray
     output: np.ndarray
@@ -50,14 +57,17 @@ class Network:
         """The probability of class 1 for each text, from all its words, and 0 for a text without any."""
         offsets, margins = offsets_of(counts), np.zeros(len(counts))
         for part in slices(offsets, _WORDS_AT_ONCE):
-            vectors = self.embed(_table_rows(codes[offsets[part.start] : offsets[part.stop]]))
-            _, responses, starts = self.convolve(vectors, counts[part])
+            rows = _table_rows(codes[offsets[part.start] : offsets[part.stop]])
+            _, responses, starts = self.convolve(self.embed(rows, self.usage.take(rows, axis=0)), counts[part])
             margins[part] = self.pool(responses, starts) @ self.output + self.intercept
         return sigmoid(margins) * (counts > 0)
 
-    def embed(self, table_rows: np.ndarray) -> np.ndarray:
-        """The vector of each word."""
-        return sum(self.embeddings.take(rows, axis=0) for rows in table_rows)
+    def embed(self, table_rows: np.ndarray, usage: np.ndarray) -> np.ndarray:
+        """The vector of each word. Collisions only add to a row's usage, so the lower of a word's two is the truer."""
+        vectors = sum(self.embeddings.take(rows, axis=0) for rows in table_rows)
+        for dimension, counted in enumerate([usage[0], np.minimum(usage[1], usage[2])]):
+            vectors[:, dimension] = counted[:, 1] - counted[:, 0]
+        return vectors
 
     def convolve(self, vectors: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words with zeros after each text, each filter's response at each place, and where the texts start."""
@@ -87,9 +97,8 @@ def word_codes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 def fit_network(codes: np.ndarray, counts: np.ndarray, labels: np.ndarray, settings: Training, seed: int) -> Network:
     """Train on texts with at least one word each. Without both classes, every probability is 0.
 
-    Max pooling passes gradients to one window for each filter, so a rare telling word would seldom be found by chance.
-    The first dimension of the table therefore holds, fixed, how much likelier each row is in class 1. A text is trained
-    with that figure as it would be without the text, or else its own rare words would give its label away.
+    A text is trained with the usage that there would be without it, or else its own rare words would give its label
+    away. Output weights are kept from going negative, so that no amount of other text can outweigh a telling passage.
     """
     random = np.random.default_rng(seed)
     network, in_width = _untrained(settings, random)
@@ -98,8 +107,9 @@ def fit_network(codes: np.ndarray, counts: np.ndarray, labels: np.ndarray, setti
         return network
 
     holders = _holders_by_class(codes, counts, labels)
-    without_own = np.array([_evidence(np.maximum(holders - own[:, None], 0), holders) for own in np.eye(2)])
-    trained = holders.sum(axis=0) >= _LEAST_DOCUMENTS_TO_TRAIN_A_ROW
+    prior = _PRIOR_DOCUMENTS * holders.sum(axis=0) / holders.sum()
+    network.usage[:] = np.log1p(holders / prior)
+    trained = holders.sum(axis=1) >= _LEAST_DOCUMENTS_TO_TRAIN_A_ROW
     network.embeddings[trained] = random.normal(0, 0.05, (trained.sum(), settings.dimensions))
 
     adam = _Adam([network.kernels, network.biases, network.output, network.intercept])
@@ -107,17 +117,17 @@ def fit_network(codes: np.ndarray, counts: np.ndarray, labels: np.ndarray, setti
     for step in range(settings.steps):
         batch = random.integers(len(labels), size=settings.batch_size)
         rows = _table_rows(codes[ranges(offsets[batch], counts[batch])])
-        vectors = network.embed(rows)
-        vectors[:, 0] = without_own[np.repeat(labels[batch], counts[batch]), rows].sum(axis=0)
-        shown = random.random(len(vectors)) >= settings.word_dropout
-        (by_kernel, *others), words, by_word = gradients(network, vectors * shown[:, None], counts[batch], labels[batch])
+        own = np.repeat(np.eye(2, dtype=np.float32)[labels[batch]], counts[batch], axis=0)
+        shown = random.random(len(own)) >= settings.word_dropout
+        vectors = network.embed(rows, np.log1p((holders.take(rows, axis=0) - own) / prior)) * shown[:, None]
+        (by_kernel, *others), words, by_word = gradients(network, vectors, counts[batch], labels[batch])
 
         pace = 1 - step / settings.steps
         adam.step([by_kernel * in_width, *others], pace * settings.learning_rate)
+        np.maximum(network.output, 0, out=network.output)
         change = -pace * settings.embedding_rate * by_word * shown[words, None]
         for touched in rows[:, words]:
             np.add.at(network.embeddings, touched[trained[touched]], change[trained[touched]].astype(np.float32))
-    network.embeddings[:, 0] = _evidence(holders, holders)
     return network
 
 
@@ -161,9 +171,9 @@ def _untrained(settings: Training, random: np.random.Generator) -> tuple[Network
     widths = np.repeat(settings.widths, settings.filters)
     in_width = (np.arange(widths.max())[:, None] < widths)[:, :, None]
     kernels = random.normal(0, 0.3, (widths.max(), len(widths), settings.dimensions)) * in_width
-    embeddings = np.zeros((1 << TABLE_BITS, settings.dimensions), np.float32)
+    tables = (np.zeros((1 << TABLE_BITS, columns), np.float32) for columns in (settings.dimensions, 2))
     output = random.uniform(0, 0.2, len(widths))
-    return Network(embeddings, kernels.astype(np.float32), np.zeros(len(widths)), output, np.zeros(1)), in_width
+    return Network(*tables, kernels.astype(np.float32), np.zeros(len(widths)), output, np.zeros(1)), in_width
 
 
 def _table_rows(codes: np.ndarray) -> np.ndarray:
@@ -171,17 +181,10 @@ def _table_rows(codes: np.ndarray) -> np.ndarray:
 
 
 def _holders_by_class(codes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """For each class and table row, the number of texts that use the row."""
+    """For each table row and class, the number of texts that use the row."""
     offsets, holders = offsets_of(counts), np.zeros(2 << TABLE_BITS, np.int64)
     for part in slices(offsets, _WORDS_AT_ONCE):
         used = _table_rows(codes[offsets[part.start] : offsets[part.stop]]).T.ravel()
         rows, _, distinct = tally(used, 3 * counts[part])
         np.add.at(holders, (np.repeat(labels[part], distinct) << TABLE_BITS) + rows, 1)
-    return holders.reshape(2, -1)
-
-
-def _evidence(holders: np.ndarray, all_holders: np.ndarray) -> np.ndarray:
-    """A third of each row's log odds ratio for class 1, drawn towards 0 where few texts use the row."""
-    prior = _PRIOR_DOCUMENTS * all_holders.sum(axis=1, keepdims=True) / all_holders.sum()
-    against, in_favour = np.log1p(holders / prior)
-    return (in_favour - against) / 3
+    return np.ascontiguousarray(holders.reshape(2, -1).T, np.float32)
