@@ -36,7 +36,6 @@ class Training:
     batch_size: int = 32
     learning_rate: float = 0.02
     embedding_rate: float = 0.02
-    word_dropout: float = 0.1
 
 
 @dataclass(frozen=True)
@@ -118,14 +117,13 @@ def fit_network(codes: np.ndarray, counts: np.ndarray, labels: np.ndarray, setti
         batch = random.integers(len(labels), size=settings.batch_size)
         rows = _table_rows(codes[ranges(offsets[batch], counts[batch])])
         own = np.repeat(np.eye(2, dtype=np.float32)[labels[batch]], counts[batch], axis=0)
-        shown = random.random(len(own)) >= settings.word_dropout
-        vectors = network.embed(rows, np.log1p((holders.take(rows, axis=0) - own) / prior)) * shown[:, None]
+        vectors = network.embed(rows, np.log1p((holders.take(rows, axis=0) - own) / prior))
         (by_kernel, *others), words, by_word = gradients(network, vectors, counts[batch], labels[batch])
 
         pace = 1 - step / settings.steps
         adam.step([by_kernel * in_width, *others], pace * settings.learning_rate)
         np.maximum(network.output, 0, out=network.output)
-        change = -pace * settings.embedding_rate * by_word * shown[words, None]
+        change = -pace * settings.embedding_rate * by_word
         for touched in rows[:, words]:
             np.add.at(network.embeddings, touched[trained[touched]], change[trained[touched]].astype(np.float32))
     return network
