@@ -17,6 +17,8 @@ from tillroll.workspace import stage
 
 WILDCARD = "*"
 
+_UUID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+_HASH = "(?=[a-f]*+[0-9])(?=[0-9]*+[a-f])[0-9a-f]{12,}"
 _NODE = ["host", "template"]
 _BRANCH = ["host", "template", "segment"]
 _COUNTS = ("urls", "labelled", "bad")
@@ -26,10 +28,12 @@ _COUNTS = ("urls", "labelled", "bad")
 class Growth:
     """How a tree is grown.
 
-    A segment seen in fewer than ``least_urls`` URLs is a variable. A branch is like its siblings unless its share of bad
-    labels is ``deviations`` standard errors from theirs; those that do stand out are like each other if their shares
-    fall in the same of ``bands`` equal bands. A template's share is smoothed with ``smoothing`` labels' worth of its
-    parent's. Segments from ``levels`` on form one last segment together.
+    A segment seen in fewer than ``least_urls`` URLs is a variable. A branch is like its siblings unless its share of
+    bad labels is ``deviations`` standard errors from theirs; those that do stand out are like each other if their
+    shares fall in the same of ``bands`` equal bands. Segments from ``levels`` on form one last segment together.
+
+    A template's share is smoothed with ``smoothing`` labels' worth of the rest of its parent, and a host's with that of
+    all hosts. Leaving its own labels out of that prior keeps a single bad page from counting again at every level.
     """
 
     least_urls: int = 5
@@ -41,7 +45,7 @@ class Growth:
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """``nodes`` gives each template's smoothed share of bad labels; ``branches`` leads from a template to a ``child``."""
+    """``nodes`` has each template's smoothed share of bad labels; ``branches`` lead from a template to a ``child``."""
 
     nodes: DataFrame
     branches: tuple[DataFrame, ...]
@@ -50,7 +54,7 @@ class TemplateTree:
 
     @classmethod
     def fit(cls, examples: DataFrame, growth: Growth | None = None) -> "TemplateTree":
-        """Learn from all rows of ``url`` and ``bad``, a boolean. A row with a null label only shows what paths exist."""
+        """Learn from all rows of ``url`` and ``bad``, a boolean. One with a null label only shows what paths exist."""
         growth = growth or Growth()
         url, bad = F.col("url").cast("string"), F.col("bad").cast("boolean")
         routes = stage(
@@ -63,7 +67,7 @@ class TemplateTree:
         overall = overall or 0.0
 
         roots = routes.groupBy(*_NODE).agg(*_sums())
-        nodes, branches = [stage(roots.select(*_NODE, _purity(F.lit(overall), growth)))], []
+        nodes, branches = [stage(roots.select(*_NODE, *_smoothed(F.lit(overall), growth)))], []
         for level in range(depth or 0):
             if branches:
                 routes = routes.join(branches[-1], _BRANCH).withColumn("template", F.col("child")).drop("child")
@@ -71,7 +75,7 @@ class TemplateTree:
             level_branches, level_nodes = _grow(routes, nodes[-1], growth)
             branches.append(level_branches)
             nodes.append(level_nodes)
-        return cls(reduce(DataFrame.unionByName, nodes), tuple(branches), overall, growth.levels)
+        return cls(reduce(DataFrame.unionByName, nodes).drop("evidence"), tuple(branches), overall, growth.levels)
 
     def classify(self, pages: DataFrame) -> DataFrame:
         """Add ``template`` and ``purity``, its smoothed share of bad labels, to rows with a ``host`` and a ``path``.
@@ -101,8 +105,7 @@ class TemplateTree:
 def route_of(path: Column, levels: int) -> Column:
     """The segments of a path, with ``{id}`` for hashes and UUIDs and ``{n}`` for other numbers."""
     literal = F.replace(F.replace(path, F.lit("{"), F.lit("{{")), F.lit(WILDCARD), F.lit(f"{{{WILDCARD}}}"))
-    identifier = r"(?i)\b(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|(?=[a-f]*+[0-9])(?=[0-9]*+[a-f])[0-9a-f]{12,})\b"
-    shaped = F.regexp_replace(F.regexp_replace(literal, identifier, "{id}"), "[0-9]+", "{n}")
+    shaped = F.regexp_replace(F.regexp_replace(literal, rf"(?i)\b(?:{_UUID}|{_HASH})\b", "{id}"), "[0-9]+", "{n}")
     tidy = F.btrim(F.regexp_replace(shaped, "/+", "/"), F.lit("/"))
     return let(tidy, lambda segments: F.array_remove(F.split(segments, "/", levels), "")).alias("route")
 
@@ -111,7 +114,7 @@ def _grow(routes: DataFrame, parents: DataFrame, growth: Growth) -> tuple[DataFr
     """One level: which child each segment under each template leads to, and those children with their purity."""
     families = routes.groupBy(*_NODE).agg(*_sums("family_")).join(parents, _NODE)
     counted = look_up(routes.groupBy(*_BRANCH).agg(*_sums()), families, _NODE)
-    grouped = stage(counted.select(*_BRANCH, *_COUNTS, "purity", _group(growth).alias("group")))
+    grouped = stage(counted.select(*_BRANCH, *_COUNTS, "purity", "evidence", _group(growth).alias("group")))
 
     first, last, members = F.col("first"), F.col("last"), F.col("members")
     name = (
@@ -119,13 +122,14 @@ def _grow(routes: DataFrame, parents: DataFrame, growth: Growth) -> tuple[DataFr
         .when(F.col("group") < 0, WILDCARD)
         .otherwise(F.concat(F.lit("{"), first, F.when(members > 2, "|..|").otherwise("|"), last, F.lit("}")))
     )
+    rest_of_parent = F.try_divide(F.expr("greatest(purity * evidence - bad, 0)"), F.expr("evidence - labelled"))
     children = stage(
-        grouped.groupBy(*_NODE, "group", F.col("purity").alias("inherited"))
+        grouped.groupBy(*_NODE, "group", "purity", "evidence")
         .agg(F.min("segment").alias("first"), F.max("segment").alias("last"), F.count("*").alias("members"), *_sums())
-        .select(*_NODE, "group", F.concat_ws("/", "template", name).alias("child"), _purity(F.col("inherited"), growth))
+        .select(*_NODE, "group", F.concat_ws("/", "template", name).alias("child"), *_smoothed(rest_of_parent, growth))
     )
     branches = stage(grouped.drop("purity").join(children, [*_NODE, "group"]).select(*_BRANCH, "child"))
-    return branches, children.select("host", F.col("child").alias("template"), "purity")
+    return branches, children.select("host", F.col("child").alias("template"), "purity", "evidence")
 
 
 def _group(growth: Growth) -> Column:
@@ -138,9 +142,11 @@ def _group(growth: Growth) -> Column:
     return F.when(stands_out, F.least(F.floor(share * growth.bands), F.lit(growth.bands - 1))).otherwise(-1)
 
 
-def _purity(inherited: Column, growth: Growth) -> Column:
-    smoothed = F.try_divide(F.col("bad") + growth.smoothing * inherited, F.col("labelled") + growth.smoothing)
-    return F.coalesce(smoothed, inherited).alias("purity")
+def _smoothed(prior: Column, growth: Growth) -> list[Column]:
+    """The ``purity``, and the ``evidence`` behind it: the real labels and the imagined ones."""
+    evidence = F.col("labelled") + growth.smoothing
+    purity = F.try_divide(F.col("bad") + growth.smoothing * F.coalesce(prior, F.lit(0.0)), evidence)
+    return [purity.alias("purity"), evidence.alias("evidence")]
 
 
 def _sums(prefix: str = "") -> list[Column]:
