@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Spark repeats a common part wherever a lambda or a branch uses it."""
+    """``body(value)`` with the value computed once. Spark repeats a common part in every lambda and branch."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -96,13 +96,13 @@ SENTENCES = {
     "as_is": "(?:provided|distributed)(?: [a-z0-9]+){0,12} as is(?: [a-z]+){0,12} warrant(?:y|ies)",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice shall be included in all copies",
-    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
     "zlib_grant": "permission is granted to anyone to use this software for any purpose including commercial",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain the above copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice",
     "bsd_advertising": "all advertising materials mentioning features or use of this software must display",
-    "bsd_endorsement": "endorse or promote products derived from this software without specific prior written permission",
+    "bsd_endorsement": "endorse or promote products derived from this software without [a-z ]{0,30}permission",
     "mpl_notice": rf"is subject to the terms of the mozilla public license {_VERSION}2\.0",
     "unlicense_grant": "free and unencumbered software released into the public domain",
     "dedication": "(?<!not )(?:dedicated to|released into|placed in) the public domain",

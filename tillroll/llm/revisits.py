@@ -88,17 +88,15 @@ def merge_headers(stored: Column, fresh: Column) -> Column:
     def name_of(line: Column) -> Column:
         return F.lower(F.trim(F.substring_index(line, ":", 1)))
 
-    def permitted(refused: Column) -> Column:
-        return F.filter(F.split(fresh, "\r\n"), lambda line: line.contains(":") & ~F.array_contains(refused, name_of(line)))
+    def without(headers: Column, names: Column) -> Column:
+        lines = F.filter(F.split(headers, "\r\n"), lambda line: line.contains(":"))
+        return let(names, lambda unwanted: F.filter(lines, lambda line: ~F.array_contains(unwanted, name_of(line))))
 
     def replace(updates: Column) -> Column:
-        def without(names: Column) -> Column:
-            return F.filter(F.split(stored, "\r\n"), lambda line: (line != "") & ~F.array_contains(names, name_of(line)))
-
-        return F.array_join(F.concat(let(F.transform(updates, name_of), without), updates), "\r\n")
+        return F.array_join(F.concat(without(stored, F.transform(updates, name_of)), updates), "\r\n")
 
     of_connection = F.split(F.lower(F.coalesce(header(fresh, "Connection"), F.lit(""))), r"\s*,\s*")
-    return let(let(F.concat(F.lit(list(PROTECTED_HEADERS)), of_connection), permitted), replace)
+    return let(without(fresh, F.concat(F.lit(list(PROTECTED_HEADERS)), of_connection)), replace)
 
 
 def _captures(records: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def text_function(compute: Callable[[Texts], pa.Array], result_type: str) -> Cal
             for _, texts in Texts.of(batch).in_slices():
                 yield compute(texts)
 
-    return lambda text: over_slices(F.make_valid_utf8(text))
+    return lambda text: over_slices(F.make_valid_utf8((F.col(text) if isinstance(text, str) else text).cast("string")))
 
 
 def is_blank(data: np.ndarray) -> np.ndarray:

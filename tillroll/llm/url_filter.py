@@ -46,7 +46,7 @@ def filter_urls(
 def label_by_words(pages: DataFrame, words: Sequence[str] = SPAM_WORDS) -> DataFrame:
     """Examples for a tree where nobody has judged pages: ``url``, and ``bad`` if the ``html`` holds one of the words.
 
-    One such label proves little, which is why only templates with mostly bad pages are blocked. Null HTML is unlabelled.
+    One such label proves little, so only templates with mostly bad pages are blocked. Null HTML is unlabelled.
     """
     any_word = "|".join(rf"\Q{word}\E" for word in words) or "(?!)"
     return pages.select("url", F.col("html").rlike(rf"(?i)\b(?:{any_word})\b").alias("bad"))

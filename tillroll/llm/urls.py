@@ -12,7 +12,7 @@ TRACKING_PARAMETERS = ("utm_[a-z_]+", "gclid", "fbclid", "msclkid")
 
 
 def host_of(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case; else, or for null, empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case; otherwise empty."""
     host = F.regexp_extract(url, "://([^/?#]*)", 1)
     return F.coalesce(F.translate(host, string.ascii_uppercase, string.ascii_lowercase), F.lit(""))
 

@@ -25,7 +25,7 @@ _SUPPORTED = {
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``tokens[i]`` holds the bytes of id ``i``. The merge of rank ``r`` joins the ids ``pairs[r]`` to ``merged[r]``."""
+    """``tokens[i]`` holds the bytes of id ``i``. The merge of rank ``r`` joins ``pairs[r]`` to ``merged[r]``."""
 
     tokens: pa.Array
     byte_ids: np.ndarray
@@ -35,7 +35,7 @@ class Vocabulary:
 
     @classmethod
     def parse(cls, content: bytes | str) -> "Vocabulary":
-        """Read a file's content, and refuse one that is not plain byte-level BPE. Truncation and padding are ignored."""
+        """Read a file's content, refusing what is not plain byte-level BPE. Truncation and padding are ignored."""
         file = json.loads(content)
         for (section, key), allowed in _SUPPORTED.items():
             if (value := (file.get(section) or {}).get(key)) not in allowed:

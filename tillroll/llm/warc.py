@@ -28,7 +28,8 @@ def split_records(files: DataFrame) -> DataFrame:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"], strict=True):
                 for records in _in_batches(_records_of(content.as_py() or b"")):
-                    yield pa.record_batch({"path": pa.repeat(path, len(records)), "record": pa.array(records, "binary")})
+                    paths = pa.repeat(path, len(records))
+                    yield pa.record_batch({"path": paths, "record": pa.array(records, pa.binary())})
 
     return files.select("path", "content").mapInArrow(split, "path string, record binary")
 
