@@ -5,11 +5,13 @@ thus follow the number of vectors while the centres, which every task needs, gro
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
 MAX_CENTRES = 8192
+SAMPLE_PER_CENTRE = 40
 
 _PASSES = 5
 _DISTANCES_AT_ONCE = 1 << 21
@@ -23,14 +25,16 @@ class Cells:
     probes: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, vectors: int, cell_rows: int) -> "Cells":
-        """Cells that hold about ``cell_rows`` of so many vectors each, by k-means on a sample in random order.
+    def fit(cls, draw: Callable[[int], np.ndarray], vectors: int, cell_rows: int) -> "Cells":
+        """Cells that hold about ``cell_rows`` of so many vectors each, by k-means on a sample.
 
-        Finer cells part neighbours more often, so the probes grow with the logarithm of the number of vectors.
+        ``draw(n)`` gives up to ``n`` vectors in random order. Finer cells part neighbours more often, so the probes
+        grow with the logarithm of the number of vectors.
         """
         probes = max(1, math.ceil(0.75 * math.log2(vectors)))
-        count = min(math.ceil(math.sqrt(vectors * probes / cell_rows)), len(sample), MAX_CENTRES)
-        halves = np.split(sample.astype(np.float32), 2, axis=1)
+        wanted = min(math.ceil(math.sqrt(vectors * probes / cell_rows)), MAX_CENTRES)
+        halves = np.split(draw(SAMPLE_PER_CENTRE * wanted).astype(np.float32), 2, axis=1)
+        count = min(wanted, len(halves[0]))
         return cls(np.array([_k_means(half, count) for half in halves]), min(probes, count**2))
 
     def nearest(self, vectors: np.ndarray) -> np.ndarray:

@@ -69,10 +69,11 @@ def cosine_groups(
     summaries = small_table(vectors.sparkSession, [], LINKS_SCHEMA)
     if count:
         rotation = random_rotation(dimensions, seed)
-        drawn = distinct.select("id").orderBy(F.xxhash64(F.lit(seed), "id"))
-        sample = distinct.join(F.broadcast(drawn.limit(max(1, max_sample_values // len(rotation)))), "id")
-        sample = sample.select(F.xxhash64(F.lit(seed), "id").alias("draw"), "vector").toArrow().sort_by("draw")
-        cells = Cells.fit(_directions(sample["vector"], rotation), count, cell_rows)
+
+        def draw(wanted: int) -> np.ndarray:
+            return _directions(_sample(distinct, min(wanted, max_sample_values // len(rotation)), seed), rotation)
+
+        cells = Cells.fit(draw, count, cell_rows)
         summaries = _find_links(distinct, _Matcher(rotation, cells, threshold, deviations), 3 * cell_rows)
     return with_groups(rows.drop("vector"), distinct, summaries).select(
         F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
@@ -107,7 +108,7 @@ class _Matcher:
         left, right, doubtful = self._doubtful(tile)
         cells = as_matrix(tile["cells"], self.cells.probes)
         earlier = cells < tile["cell"][0].as_py()
-        ours, theirs = (Block(len(side), earlier[side].nonzero()[0], cells[side][earlier[side]]) for side in (left, right))
+        ours, theirs = (Block(len(at), earlier[at].nonzero()[0], cells[at][earlier[at]]) for at in (left, right))
         doubtful &= overlaps(ours, theirs, np.ones(len(ours.rows))) == 0
 
         rows, columns = doubtful.any(axis=1), doubtful.any(axis=0)
@@ -124,6 +125,12 @@ class _Matcher:
         return left, right, judged & may_reach(codes[left], codes[right], self.threshold, self.deviations)
 
 
+def _sample(distinct: DataFrame, size: int, seed: int) -> pa.ChunkedArray:
+    """Vectors in a seeded random order. Their ids are chosen first, so no others are moved."""
+    drawn = distinct.select("id", F.xxhash64(F.lit(seed), "id").alias("draw")).orderBy("draw").limit(max(1, size))
+    return distinct.join(F.broadcast(drawn), "id").select("draw", "vector").toArrow().sort_by("draw")["vector"]
+
+
 def _find_links(distinct: DataFrame, matcher: _Matcher, part_rows: int) -> DataFrame:
     index = stage(distinct.select("id", "vector").mapInArrow(matcher.index, "id long, code binary, cells array<int>"))
     members = index.select("id", "code", F.explode("cells").alias("cell"))
