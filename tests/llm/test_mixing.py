@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from tests.comparing import AS_IF_LARGE, assert_same_rows, configured, to_pandas
 from tests.llm.corpora import DOCUMENTS, table
 from tillroll.llm.jobs import standard_mix
-from tillroll.llm.mixing import apply_mix, plan_mix, rotating_weights
+from tillroll.llm.mixing import Mix, rotating_weights
+from tillroll.sources.tables import read_table
 
 SIZED, WEIGHTS = "doc_id long, source string, size long, quality double", "source string, weight double"
 
 
+def plan_mix(docs, weights, *settings, **named_settings):
+    return Mix.of(docs, F.struct("size", "quality"), weights, *settings, **named_settings).plan()
+
+
 def share_out(sizes: dict, weights: dict, total: float, max_epochs: float) -> dict:
     level = total / sum(weights[source] for source in sizes) if sizes else 0
     full = {source: max_epochs * size for source, size in sizes.items() if level * weights[source] > max_epochs * size}
@@ -69,17 +74,23 @@ def test_odd_rows(spark):
         (4, "word " * 400_000, None, None),
         (None, "no id", None, "0"),
     ]
-    docs = table(spark, rows, DOCUMENTS).withColumns(dict.fromkeys(["size", "copies", "document"], F.lit("clash")))
-    plan = standard_mix(docs)
+    docs = table(spark, rows, DOCUMENTS).withColumns(dict.fromkeys(["size", "copies", "row"], F.lit("clash")))
+    mix = standard_mix(docs)
     expected = [
         (1, 4, 4, 8.0, 8, 2, "a"),
         (2, 0, 4, 8.0, 0, 0, "a"),
         (3, 0, 0, 0.0, 0, 0, "b"),
         (4, 400_000, 400_000, 599_998.0, 400_000, 1, None),
     ]
-    assert_same_rows(plan, expected)
-    assert_same_rows(apply_mix(docs, plan), docs.where("doc_id in (1, 4)"))
+    assert_same_rows(mix.plan(), expected)
+    assert_same_rows(mix.rows(), docs.where("doc_id in (1, 4)"))
+
+
+def test_texts_are_not_shuffled_however_many_documents_there_are(spark, larger_shop):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        rows = standard_mix(read_table(spark, larger_shop, "documents")).rows()
+        assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
 def test_no_documents(spark):
-    assert standard_mix(table(spark, [], DOCUMENTS)).collect() == []
+    assert standard_mix(table(spark, [], DOCUMENTS)).plan().collect() == []

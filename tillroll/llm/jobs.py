@@ -61,7 +61,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes."""
-    return standard_mix(read_table(spark, data_dir, "documents"))
+    return standard_mix(read_table(spark, data_dir, "documents")).plan()
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,10 +115,10 @@ def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFram
     return read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col(column).alias("label"))
 
 
-def standard_mix(docs: DataFrame) -> DataFrame:
-    """The plan that shares ``EPOCHS`` of the documents' words among their sources by ``SOURCE_WEIGHTS``."""
-    measured = mixing.measure(docs)
-    return mixing.plan_mix(measured, mixing.rotating_weights(measured, SOURCE_WEIGHTS), EPOCHS, MAX_EPOCHS)
+def standard_mix(docs: DataFrame) -> mixing.Mix:
+    """The mix that shares ``EPOCHS`` times the documents' words among their sources by ``SOURCE_WEIGHTS``."""
+    weights = mixing.rotating_weights(docs.where(F.col("doc_id").isNotNull()), SOURCE_WEIGHTS)
+    return mixing.Mix.of(docs, mixing.measure_words("text"), weights, EPOCHS, MAX_EPOCHS)
 
 
 def standard_vocabulary(spark: SparkSession, path: str | None = None) -> Vocabulary:

@@ -1,5 +1,7 @@
 """Mixing sources to target weights: whole epochs first, then a weighted sample without replacement."""
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,11 +16,11 @@ from tillroll.settings import SEED
 from tillroll.workspace import stage
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """The input of ``plan_mix`` for documents that have no token counts or quality scores yet.
+def measure_words(text: Column | str) -> Column:
+    """Measures for documents that have no token counts or quality scores yet.
 
     ``size`` is the number of words between spaces, tabs and line ends, and ``quality`` the share of the text that is
-    not punctuation or symbols. Both are 0 for a null or empty text. Of rows that share an id, the least text counts.
+    not punctuation or symbols. Both are 0 for a null or empty text.
     """
 
     def compute(texts: Texts) -> pa.Array:
@@ -27,61 +29,73 @@ def measure(docs: DataFrame) -> DataFrame:
         values = [find_words(texts).counts, (lengths - symbols) / np.maximum(lengths, 1)]
         return pa.StructArray.from_arrays([pa.array(column) for column in values], ["size", "quality"])
 
-    measures = text_function(compute, "size long, quality double")("text").alias("measures")
-    unique = one_row_per_id(docs, "doc_id", "text")
-    return unique.select("doc_id", "source", measures).select("doc_id", "source", "measures.*")
-
+    return text_function(compute, "size long, quality double")(text)
 
-def plan_mix(docs: DataFrame, weights: DataFrame, epochs: float, max_epochs: float, seed: int = SEED) -> DataFrame:
-    """Decide how often each document is taken, so that each source's tokens come near its target.
 
-    ``docs`` has ``doc_id``, ``source``, ``size`` in tokens and ``quality``; ``weights`` has ``source`` and ``weight``.
-    The sources share ``epochs`` times all tokens by weight. None gets more than ``max_epochs`` times its own, and what
-    it cannot take is shared among the others.
+@dataclass(frozen=True)
+class Mix:
+    """How often each document is taken, so that each source's tokens come near its target.
 
     A source is first taken whole as often as its target allows. For the remainder its documents are sorted by an
     exponential key divided by their quality (Efraimidis and Spirakis, 2006) and taken from the front, each one whole,
     for as long as that brings the sum nearer. A source therefore misses its target by half a document at most. Keys
     come from a seeded hash of the id, so reruns agree, and ties go to the smaller id.
 
-    The result has ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (tokens, repeats counted), ``copies``
-    and ``source``. Null is a source like any other, and one without a positive weight gets nothing. A null or negative
-    size is 0, and such a document is never taken. One without a positive quality comes last. Rows without an id are
-    left out, rows that share one count once, other columns are ignored, and no documents give no rows.
+    ``quotas`` has all that was decided: for each source, its whole epochs and the last key that is taken once more.
     """
-    if not (epochs >= 0 and max_epochs >= 0):
-        raise ValueError(f"epochs and max_epochs must not be negative, got {epochs!r} and {max_epochs!r}")
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2**52
-    keyed = docs.select(
-        "doc_id",
-        _origin(),
-        F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size"),
-        F.when(_is_positive("quality"), -F.ln(uniform) / F.col("quality")).otherwise(float("inf")).alias("key"),
-    )
-    keyed = one_row_per_id(stage(keyed), "doc_id", "size")
-    targets = _targets(keyed, weights, epochs, max_epochs)
-    ordered = over_earlier_rows(keyed, "origin", ["key", "doc_id"], F.sum, before=F.col("size"))
-
-    whole = F.floor(F.try_divide("target", "source_size"))
-    remainder = F.col("target") - whole * F.col("source_size")
-    sampled = F.coalesce("before", F.lit(0)) + F.col("size") / 2 <= remainder
-    copies = F.when(F.col("size") > 0, whole + sampled.cast("long")).otherwise(0)
-    return look_up(ordered, targets, "origin").select(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        (copies * F.col("size")).alias("taken"),
-        copies.alias("copies"),
-        "origin.source",
-    )
-
-
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each document, with all its columns, in as many rows as the plan has ``copies`` of it."""
-    packed = one_row_per_id(docs, "doc_id", "text").select("doc_id", F.struct("*").alias("document"))
-    taken = look_up(packed, plan.where("copies > 0").select("doc_id", "copies"), "doc_id")
-    return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+
+    documents: DataFrame
+    keys: DataFrame
+    quotas: DataFrame
+
+    @classmethod
+    def of(
+        cls, docs: DataFrame, measures: Column, weights: DataFrame, epochs: float, max_epochs: float, seed: int = SEED
+    ) -> "Mix":
+        """Share ``epochs`` times all tokens among the sources of ``docs`` (``doc_id``, ``source``).
+
+        ``measures`` gives each document a struct of its ``size`` in tokens and its ``quality``, and ``weights`` has
+        ``source`` and ``weight``. No source gets more than ``max_epochs`` times its own tokens; what it cannot take is
+        shared among the others by weight.
+
+        Null is a source like any other, and one without a positive weight gets nothing. A null or negative size is 0,
+        and such a document is never taken. One without a positive quality comes last. Rows without an id are left out,
+        and of rows that share one the smallest counts. Other columns play no part, and no documents give no rows.
+        """
+        if not (epochs >= 0 and max_epochs >= 0):
+            raise ValueError(f"epochs and max_epochs must not be negative, got {epochs!r} and {max_epochs!r}")
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2**52
+        key = F.when(_is_positive("measures.quality"), -F.ln(uniform) / F.col("measures.quality"))
+        documents = docs.select("doc_id", _origin(), measures.alias("measures"), F.struct("*").alias("row")).select(
+            "doc_id",
+            "origin",
+            F.greatest(F.col("measures.size").cast("long"), F.lit(0)).alias("size"),
+            key.otherwise(float("inf")).alias("key"),
+            "row",
+        )
+        documents = one_row_per_id(documents, "doc_id", "size")
+        keys = stage(documents.drop("row"))
+        return cls(documents, keys, stage(_quotas(keys, _targets(keys, weights, epochs, max_epochs))))
+
+    def plan(self) -> DataFrame:
+        """``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (repeats counted), ``copies`` and ``source``."""
+        taken = (F.col("copies") * F.col("size")).alias("taken")
+        decided = self._with_copies(self.keys)
+        return decided.select("doc_id", "size", "source_size", "target", taken, "copies", "origin.source")
+
+    def rows(self) -> DataFrame:
+        """Each document, with all its columns, as often as it is taken.
+
+        A document finds that out from its own key and its source's quota. Texts are therefore only shuffled if the
+        sources are too many to broadcast.
+        """
+        taken = self._with_copies(self.documents).where("copies > 0")
+        return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+    def _with_copies(self, keyed: DataFrame) -> DataFrame:
+        sampled = F.coalesce(F.struct("key", "doc_id") <= F.col("last_sampled"), F.lit(False))
+        copies = F.when(F.col("size") > 0, F.col("whole_epochs") + sampled.cast("long")).otherwise(0)
+        return keyed.join(self.quotas, "origin").withColumn("copies", copies)
 
 
 def rotating_weights(docs: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
@@ -113,6 +127,16 @@ def _targets(keyed: DataFrame, weights: DataFrame, epochs: float, max_epochs: fl
     return sources.select("origin", "source_size", F.least("ceiling", level * F.col("weight")).alias("target"))
 
 
+def _quotas(keyed: DataFrame, targets: DataFrame) -> DataFrame:
+    targets = targets.withColumn("whole_epochs", F.floor(F.try_divide("target", "source_size")))
+    remainder = F.col("target") - F.col("whole_epochs") * F.col("source_size")
+    in_order = over_earlier_rows(keyed, "origin", ["key", "doc_id"], F.sum, before=F.col("size")).fillna(0, "before")
+    sampled = look_up(in_order, targets, "origin").where(F.col("before") + F.col("size") / 2 <= remainder)
+    # Grouped by the field, because Spark splits a hot source in the join only if nothing relies on its partitions.
+    last = sampled.groupBy(F.col("origin.source").alias("source")).agg(F.max(F.struct("key", "doc_id")).alias("last"))
+    return targets.join(last.select(_origin(), F.col("last").alias("last_sampled")), "origin", "left")
+
+
 def _origin() -> Column:
     """The source inside a struct, where null equals null in joins."""
     return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
