@@ -7,7 +7,7 @@ read ``labels``. All but the last return their input's columns, whatever those a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, jaccard, jobs, mixing
+from tillroll.llm import bpe, jaccard, jobs
 from tillroll.llm.quality import QualityClassifier
 from tillroll.llm.toxicity import ToxicityClassifier
 from tillroll.sources.tables import read_table
@@ -32,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as many rows as the mix takes of it: none, one or two. Those without words or an id go."""
-    return mixing.apply_mix(docs, jobs.standard_mix(docs))
+    return jobs.standard_mix(docs).rows()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
