@@ -53,10 +53,8 @@ class ToxicityClassifier:
         allowed = max_training_words // 2
         so_far = F.sum("words").over(Window.partitionBy("label").orderBy("draw", "doc_id"))
         drawn = coded.where(F.col("words").between(1, allowed)).select("doc_id", so_far.alias("so_far"))
-        sample = coded.join(F.broadcast(drawn.where(F.col("so_far") <= allowed)), "doc_id").toArrow().sort_by("doc_id")
-        codes = sample["codes"].combine_chunks().flatten().to_numpy()
-        counts, classes = (sample[name].to_numpy().astype(np.int64) for name in ("words", "label"))
-        return cls(fit_network(codes, counts, classes, training or Training(), seed))
+        sample = _collect(coded.join(F.broadcast(drawn.where(F.col("so_far") <= allowed)), "doc_id"))
+        return cls(fit_network(*sample, training or Training(), seed))
 
     def score(self, text: Column | str) -> Column:
         """A double from 0 to 1 for a text of any length, and 0 for one that is null or has no word."""
@@ -117,3 +115,11 @@ def language_thresholds(scored: DataFrame, labels: DataFrame, least_rows: int =
 def _coded(texts: Texts) -> pa.Array:
     codes, counts = word_codes(texts)
     return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), codes)
+
+
+def _collect(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes, word counts and labels in the order of the ids. The codes, which are the bulk, are copied only once."""
+    table = sample.toArrow()
+    order = np.argsort(table["doc_id"].to_numpy())
+    codes = np.concatenate([np.empty(0, np.int64), *(table["codes"][row].values.to_numpy() for row in order)])
+    return codes, *(table[name].to_numpy().astype(np.int64)[order] for name in ("words", "label"))
