@@ -1,17 +1,20 @@
 """Training, storing, tuning and comparing segment classifiers."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, run_sql, to_pandas
+from tests.comparing import assert_same_rows, configured, run_sql, to_pandas
 from tests.quick_learners import QUICK_LEARNERS, BrokenLearner
 from tests.shops import planted_segments, rfm_frame
 from tillroll.concurrency import map_concurrently
 from tillroll.operators.classification import AllModelsFailedError, Classifier, importance_table, train_all
-from tillroll.operators.learners import Logistic, TrainingSet
+from tillroll.operators.learners import LEARNERS, Logistic, TrainingSet
 from tillroll.operators.scaling import standardise
+from tillroll.partitioning import ROWS_PER_TASK_SETTING
 from tillroll.plans import classifiers, customers_sql
 from tillroll.schema import RFM_FEATURES
 from tillroll.sources.tables import OutputFolder
@@ -100,12 +103,47 @@ def test_full_size_models_keep_up_with_the_nearest_mean_on_held_out_customers(sp
         nearest = np.square(points[:, None] - means).sum(axis=2).argmin(axis=1)
         assert (found.predicted == found.actual)[test].mean() >= (nearest == found.actual)[test].mean() - 0.05, job
 
-    jobs = [
-        classifiers.classify_logistic_regression,
-        classifiers.classify_random_forest,
-        classifiers.classify_gradient_boosting,
-    ]
-    map_concurrently(spark, check, jobs)
+    map_concurrently(spark, check, [getattr(classifiers, f"classify_{name}") for name in LEARNERS])
+
+
+@pytest.mark.parametrize("customers", [15_000, 32_768, 32_769, 120_000])
+def test_trees_learn_a_class_of_the_top_one_percent_at_any_size(spark, customers):
+    # The class starts eight deviations above the mean of a long tail.
+    scaled = spark.range(customers).selectExpr(
+        "string(id) AS customer_id",
+        "randn(1) AS recency_z",
+        "randn(2) AS frequency_z",
+        f"0.8 * pow((id + 1) / {customers}, -0.5) AS monetary_z",
+        f"int(id < {customers // 100}) AS segment_no",
+    )
+    trees = {name: learner for name, learner in QUICK_LEARNERS.items() if name != "logistic_regression"}
+    fitted, failures = train_all(trees, TrainingSet.of(scaled, "segment_no"))
+    assert not failures
+    for name, classifier in fitted.items():
+        flagged = dict(classifier.predict(scaled).groupBy("segment_no").avg("predicted").collect())
+        assert flagged[1] > 0.8 and flagged[0] < 0.003, name
+
+
+def test_any_number_of_classes(spark):
+    scaled = spark.range(505).selectExpr(
+        "string(id) AS customer_id", *(f"double(id % 101) AS {name}" for name in RFM_FEATURES), "int(id % 101) AS no"
+    )
+    learners = {
+        "logistic": Logistic(max_iterations=2),
+        "forest": QUICK_LEARNERS["random_forest"],
+        "boosted": replace(LEARNERS["gradient_boosting"], trees=1, max_depth=2),
+    }
+    fitted, failures = train_all(learners, TrainingSet.of(scaled, "no"))
+    assert not failures and len(fitted["logistic"].classes) == 101
+    assert all(fitted[name].predict(scaled).where("predicted != no").isEmpty() for name in ("forest", "boosted"))
+
+
+def test_the_sample_is_bounded_and_tasks_follow_the_rows(spark, planted):
+    with configured(spark, {ROWS_PER_TASK_SETTING: "20"}):
+        training = TrainingSet.of(planted, "segment_no")
+        sample = training.sample(50)
+    assert (training.size, training.rows.rdd.getNumPartitions()) == (180, 9)
+    assert (sample.count(), sample.rdd.getNumPartitions()) == (50, 3)
 
 
 def test_tuning_ranks_the_fold_means_and_stores_a_model_that_can_score(spark, sample_shop, tmp_path):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.literals import array_literal
-from tillroll.partitioning import fix_layout
+from tillroll.partitioning import fix_layout, in_memory
 from tillroll.schema import RFM_FEATURES, require_columns
 from tillroll.settings import SEED, check_count
 from tillroll.sources.tables import small_table
@@ -94,14 +94,13 @@ def best_clusterings(
         check_count("clusters", count, 2)
     require_columns(scaled, "customer_id", *RFM_FEATURES)
     points = scaled.select(F.xxhash64("customer_id", F.lit(seed)).alias("lot"), *RFM_FEATURES)
-    points = fix_layout(points, points.count() * starts * len(cluster_counts), "lot")
-    seeds = _draw_seeds(points, max(cluster_counts), starts)
-    reachable = sorted({min(count, seeds.shape[1]) for count in cluster_counts} - {0})
-
-    # Seeds are customers, so each start begins without an empty cluster; its last state of that kind competes.
     finished = {}
-    for clusterings in iterate(points, [start[:count] for count in reachable for start in seeds], tolerance, STRIDE):
-        finished |= {start: clustering for start, clustering in clusterings.items() if clustering.sizes.all()}
+    with in_memory(fix_layout(points, points.count() * starts * len(cluster_counts), "lot")) as points:
+        seeds = _draw_seeds(points, max(cluster_counts), starts)
+        reachable = sorted({min(count, seeds.shape[1]) for count in cluster_counts} - {0})
+        # Seeds are customers, so each start begins without an empty cluster; its last state of that kind competes.
+        for states in iterate(points, [start[:count] for count in reachable for start in seeds], tolerance, STRIDE):
+            finished |= {start: clustering for start, clustering in states.items() if clustering.sizes.all()}
     return {
         count: min((found for found in finished.values() if len(found.sizes) == count), key=lambda found: found.cost)
         for count in reachable

@@ -1,13 +1,17 @@
-"""The five ways of training a segment classifier, as settings of MLlib estimators."""
+"""The five ways of training a segment classifier, as settings of MLlib estimators.
+
+The regression learns from all training customers. Trees take thousands of passes, and an unpruned one grows with its
+rows, so each tree learner has a ``max_training_rows`` and is fitted on a seeded uniform sample of at most that many.
+That also bounds the model, which the driver holds and every scoring task receives. Nothing else depends on size.
+"""
 
 import math
 from dataclasses import dataclass
-from statistics import NormalDist
 from typing import Protocol
 
 from pyspark.ml import Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +19,11 @@ from tillroll.concurrency import map_concurrently
 from tillroll.functions.literals import array_literal
 from tillroll.partitioning import fix_layout
 from tillroll.schema import RFM_FEATURES, require_columns
-from tillroll.settings import SEED
-from tillroll.sources.tables import collect_at_most
+from tillroll.settings import SEED, check_count
 
-MAX_CLASSES = 100
-BOOSTING_BINS = 64
-FOREST_BINS = 32
-FINE_FOREST_BINS = 256
+MAX_TRAINING_ROWS = 20_000
+# Thresholds lie at quantiles of the training rows, so a class of one customer in a hundred spans several bins.
+TREE_BINS = 256
 
 
 @dataclass(frozen=True)
@@ -36,12 +38,20 @@ class TrainingSet:
     def of(cls, customers: DataFrame, target: str) -> "TrainingSet":
         """Prepare scaled customers whose class is in the column ``target``."""
         require_columns(customers, "customer_id", *RFM_FEATURES, target)
-        sizes = dict(collect_at_most(customers.groupBy(target).count(), MAX_CLASSES, "classes"))
+        sizes = dict(customers.groupBy(target).count().collect())
         classes, size = sorted(sizes), sum(sizes.values())
         label = F.array_position(array_literal(classes, "int"), F.col(target)) - 1
-        rows = customers.select("customer_id", *RFM_FEATURES, label.cast("double").alias("label"))
+        # Told the number of classes, MLlib accepts any, and keeps a place for one that a sample happens to lack.
+        metadata = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
+        rows = customers.select("customer_id", *RFM_FEATURES, label.cast("double").alias("label", metadata=metadata))
         return cls(fix_layout(rows, size, "customer_id"), tuple(classes), size)
 
+    def sample(self, max_rows: int) -> DataFrame:
+        """The ``max_rows`` rows whose ids have the lowest seeded hashes, which may be all."""
+        check_count("max_training_rows", max_rows, 1)
+        drawn = self.rows.orderBy(F.xxhash64(F.lit(SEED), F.lit("training"), "customer_id"), "customer_id")
+        return fix_layout(drawn.limit(max_rows), min(self.size, max_rows), "customer_id")
+
 
 class Learner(Protocol):
     """Anything that can train a classifier on two or more classes."""
@@ -64,7 +74,7 @@ class Logistic:
             regParam=1 / (self.loss_weight * training.size),
             standardization=False,
         )
-        assembler = _assembler(RFM_FEATURES)
+        assembler = _assembler()
         return [assembler, estimator.fit(assembler.transform(training.rows))]
 
 
@@ -78,19 +88,18 @@ class Forest:
     trees: int = 100
     max_depth: int = 30
     groves: int = 5
+    max_training_rows: int = MAX_TRAINING_ROWS
 
     def fit(self, training: TrainingSet) -> list[Transformer]:
-        assembler, groves = _assembler(RFM_FEATURES), math.gcd(self.trees, self.groves)
-        rows = assembler.transform(training.rows)
-        # An unpruned tree has up to a leaf per row or per cell of bins, whichever are fewer, and must fit in memory.
-        bins = FINE_FOREST_BINS if training.size <= FOREST_BINS ** len(RFM_FEATURES) else FOREST_BINS
+        assembler, groves = _assembler(), math.gcd(self.trees, self.groves)
+        rows = assembler.transform(training.sample(self.max_training_rows))
 
         def grow(grove: int) -> Transformer:
             estimator = RandomForestClassifier(
                 numTrees=self.trees // groves,
                 maxDepth=self.max_depth,
                 featureSubsetStrategy="1",
-                maxBins=bins,
+                maxBins=TREE_BINS,
                 # Otherwise the whole growing grove is shipped to the tasks again at every level.
                 cacheNodeIds=True,
                 # MLlib adds the partition number to the seed, so neighbouring seeds would share their draws.
@@ -112,13 +121,11 @@ class Boosting:
     learning_rate: float
     row_share: float = 1.0
     trees: int = 100
+    max_training_rows: int = MAX_TRAINING_ROWS
 
     def fit(self, training: TrainingSet) -> list[Transformer]:
-        if self.row_share < 1:
-            stages, rows = [_assembler(RFM_FEATURES)], training.rows.withColumn("weight", F.lit(1))
-        else:
-            stages, rows = _pool_into_cells(training)
-        rows = stages[-1].transform(rows)
+        assembler = _assembler()
+        rows = assembler.transform(training.sample(self.max_training_rows))
 
         def boost(label: int) -> Transformer:
             estimator = GBTClassifier(
@@ -126,15 +133,14 @@ class Boosting:
                 maxDepth=self.max_depth,
                 stepSize=self.learning_rate,
                 subsamplingRate=self.row_share,
-                maxBins=BOOSTING_BINS,
-                weightCol="weight",
+                maxBins=TREE_BINS,
                 checkpointInterval=5,
                 seed=SEED,
             )
             return estimator.fit(rows.withColumn("label", (F.col("label") == label).cast("double")))
 
         labels = [1] if len(training.classes) == 2 else range(len(training.classes))
-        return stages + map_concurrently(rows.sparkSession, boost, labels)
+        return [assembler, *map_concurrently(rows.sparkSession, boost, labels)]
 
 
 LEARNERS: dict[str, Learner] = {
@@ -146,24 +152,5 @@ LEARNERS: dict[str, Learner] = {
 }
 
 
-def _assembler(columns: tuple[str, ...]) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(columns), outputCol="features")
-
-
-def _pool_into_cells(training: TrainingSet) -> tuple[list[Transformer], DataFrame]:
-    """Bin the features and merge the rows that share all bins and the label into one weighted row.
-
-    Trees only ever see bins, so nothing more is lost, and the hundreds of passes of a boosting run read at most
-    ``BOOSTING_BINS ** 3`` rows per class however many customers there are. The features are standardised, which lets
-    the bin edges be quantiles of a wide normal distribution instead of estimates from the data.
-    """
-    edges = [NormalDist(sigma=1.5).inv_cdf(step / BOOSTING_BINS) for step in range(1, BOOSTING_BINS)]
-    bins = tuple(f"{feature}_bin" for feature in RFM_FEATURES)
-    binning = Bucketizer(
-        splitsArray=[[-math.inf, *edges, math.inf]] * len(bins), inputCols=list(RFM_FEATURES), outputCols=list(bins)
-    )
-    # Without the bucket metadata, trees split the bins by threshold instead of treating them as unordered categories.
-    ordered_bins = [(F.col(name) + 0).alias(name) for name in bins]
-    cells = binning.transform(training.rows).groupBy(*ordered_bins, "label").agg(F.count("*").alias("weight"))
-    most_cells = min(training.size, BOOSTING_BINS ** len(bins) * len(training.classes))
-    return [binning, _assembler(bins)], fix_layout(cells, most_cells, *bins, "label")
+def _assembler() -> VectorAssembler:
+    return VectorAssembler(inputCols=list(RFM_FEATURES), outputCol="features")

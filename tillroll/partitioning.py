@@ -1,17 +1,31 @@
 """Laying out the rows that an iterative fit reads again and again."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from tillroll.settings import session_count
 from tillroll.workspace import checkpoint
 
+ROWS_PER_TASK_SETTING = "spark.tillroll.rowsPerTask"
+ROWS_PER_TASK = 50_000
+
 
 def fix_layout(rows: DataFrame, count: int, *keys: str) -> DataFrame:
-    """Store training rows in partitions and an order that depend on the rows alone.
+    """Store training rows in partitions and an order that depend only on the rows and ``spark.tillroll.rowsPerTask``.
 
-    MLlib's seeds repeat a fit only for the same layout. A fit is hundreds of short jobs, so partitions grow in size as
-    well as in number: one for ten thousand rows, about three hundred for a billion.
+    MLlib's seeds repeat a fit only for the same layout.
     """
-    partitions = max(1, round(math.sqrt(count / 10_000)))
-    return checkpoint(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))
+    partitions = math.ceil(count / session_count(rows.sparkSession, ROWS_PER_TASK_SETTING, ROWS_PER_TASK))
+    return checkpoint(rows.repartition(max(1, partitions), *keys).sortWithinPartitions(*keys))
+
+
+@contextmanager
+def in_memory(stored: DataFrame) -> Iterator[DataFrame]:
+    """Cache stored rows for the length of a block. What a lost executor held is read from the store again."""
+    try:
+        yield stored.persist()
+    finally:
+        stored.unpersist()

@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
 SEED = 42
 TOP_N = 10
 CLUSTERS = 3
@@ -21,6 +23,13 @@ def check_fraction(name: str, value: float) -> None:
         raise ValueError(f"{name} must lie strictly between 0 and 1, got {value!r}")
 
 
+def session_count(spark: SparkSession, setting: str, default: int) -> int:
+    """A positive whole number from the session's settings."""
+    value = int(spark.conf.get(setting, str(default)))
+    check_count(setting, value, 1)
+    return value
+
+
 @dataclass(frozen=True)
 class AnalysisSettings:
     """Settings of a whole analysis. Invalid ones are refused here, before any data is read."""
