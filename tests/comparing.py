@@ -1,5 +1,6 @@
 """Running SQL in DuckDB over a folder of tables, and comparing results whatever their row order."""
 
+import json
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -18,6 +19,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def current_version(output: Path) -> Path:
+    """The folder of an output's current version, found as a tool without this library would."""
+    return output / json.loads(max((output / "_current").glob("*.json")).read_text())["version"]
+
+
 def rows_of(result: DataFrame | pa.Table | list[tuple]) -> list[tuple]:
     """The rows as plain tuples in a fixed order that rounding noise does not disturb."""
     if isinstance(result, DataFrame):

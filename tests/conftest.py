@@ -30,15 +30,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_shop() -> str:
+def samples() -> Path:
+    """The folder that holds the sample tables at each size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_shop(samples) -> str:
     """The smallest set of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(samples / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def larger_shop() -> str:
+def larger_shop(samples) -> str:
     """Sample tables with enough customers to judge a model by."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")

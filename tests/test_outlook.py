@@ -2,12 +2,15 @@
 
 from datetime import datetime, timedelta
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, to_pandas
+from tests.comparing import assert_same_rows, current_version, to_pandas
 from tests.shops import cleaned, line
+from tillroll.concurrency import map_concurrently
 from tillroll.operators.cleaning import dated, purchases
 from tillroll.operators.outlook import predict_churn, predict_spend
 from tillroll.plans import customers, inputs
@@ -23,7 +26,11 @@ def test_churn_is_ranked_and_calibrated(spark, larger_shop, tmp_path):
     assert area_under_curve(found.churn_probability, found.churned) >= by_silence - 0.02
     assert found.churn_probability.between(0, 1).all()
     assert found.churn_probability.mean() == pytest.approx(found.churned.mean(), abs=0.05)
-    assert PipelineModel.load(str(tmp_path / "churn_model")).stages[-1].numFeatures == 4
+    longer_silence = spark.range(200).selectExpr(
+        "id AS days_silent", "200 AS days_known", "3 AS buying_days", "3 AS buying_days_last_year"
+    )
+    scored = PipelineModel.load(str(current_version(tmp_path / "churn_model"))).transform(longer_silence)
+    assert (to_pandas(scored, "days_silent").churn_probability.diff()[1:] > 0).all()
 
 
 def test_predicted_spend_beats_repeating_the_previous_period(spark, larger_shop):
@@ -41,11 +48,54 @@ def test_lines_after_the_cutoff_change_no_prediction(spark, sample_shop, predict
     assert_same_rows(*(found.select("customer_id", found.columns[-1]) for found in (whole, thinned)))
 
 
-def test_the_windows_and_the_fallback_for_a_tiny_shop(spark):
+def test_the_windows_of_a_tiny_shop_and_that_its_silent_customer_looks_worse(spark):
     purchases_by_age = [(1, 0), (1, 89), (1, 90), (1, 179), (1, 180), (2, 200), (3, 89)]
     end = datetime(2024, 12, 31, 23, 59)
     lines = cleaned(
         spark, [line(customer=who, at=end - timedelta(age), quantity=age + 1) for who, age in purchases_by_age]
     )
-    assert_same_rows(predict_churn(lines)[0], [("1", 0, False, 0.5), ("2", 110, True, 0.5)])
-    assert_same_rows(predict_spend(lines)[0], [("1", 271.0, 91.0, 271.0), ("2", 0.0, 0.0, 0.0)])
+    churn, spend = (to_pandas(predict(lines)[0], "customer_id") for predict in (predict_churn, predict_spend))
+    assert churn.values[:, :3].tolist() == [["1", 0, False], ["2", 110, True]]
+    assert spend.values[:, :3].tolist() == [["1", 271.0, 91.0], ["2", 0.0, 0.0]]
+    assert 0 < churn.churn_probability[0] < churn.churn_probability[1] < 1
+    assert spend.predicted_spend.between(0, 1000).all()
+
+
+def test_a_shop_whose_known_history_is_one_day(spark):
+    lines = cleaned(spark, [line(at="2024-01-01"), line(at="2024-03-31")])
+    assert 0 < predict_churn(lines)[0].first().churn_probability < 1
+    assert 0 < predict_spend(lines)[0].first().predicted_spend <= 90
+
+
+def made_up_purchases(days: int, unevenness: float, leaving: float) -> pd.DataFrame:
+    """1,500 customers who buy at random, each at a rate of their own, until the share that is ``leaving`` has left."""
+    rng = np.random.default_rng(days)
+    rates, sizes = np.exp(rng.normal([[-2.7], [3]], unevenness, (2, 1500)))
+    last_days = np.where(rng.random(1500) < leaving, rng.integers(days, size=1500), days)
+    customer, day = np.nonzero((rng.random((1500, days)) < rates[:, None]) & (np.arange(days) <= last_days[:, None]))
+    spend = (sizes[customer] * rng.uniform(0.5, 1.5, len(day))).round(2)
+    return pd.DataFrame({"customer": customer, "age": days - 1 - day, "spend": spend})
+
+
+@pytest.mark.parametrize("days", [120, 170, 200, 400])
+@pytest.mark.parametrize(("unevenness", "leaving"), [(0.0, 0.0), (0.0, 0.5), (0.8, 0.4)])
+def test_young_and_old_shops_do_no_worse_than_rules_of_thumb(spark, days, unevenness, leaving):
+    bought, end = made_up_purchases(days, unevenness, leaving), datetime(2024, 12, 31)
+    rows = [line(customer=who, at=end - timedelta(age), price=spend) for who, age, spend in bought.itertuples(False)]
+    lines, models = cleaned(spark, rows), [predict_churn, predict_spend]
+    churn, spend = map_concurrently(spark, lambda predict: to_pandas(predict(lines)[0], "customer_id"), models)
+    assert len(churn) >= 1000 and churn.churn_probability.between(0, 1).all()
+    if leaving:
+        by_silence = area_under_curve(churn.days_silent, churn.churned)
+        assert area_under_curve(churn.churn_probability, churn.churned) >= by_silence - 0.04
+    if earlier := set(bought.customer[bought.age >= 180]):
+        last_rate = len(earlier - set(bought.customer[bought.age.between(90, 179)])) / len(earlier)
+        assert churn.churn_probability.mean() == pytest.approx(last_rate, abs=0.1)
+
+    spend = spend.drop(columns="customer_id").assign(everyone_alike=spend.previous_spend.mean())
+    errors, agreement = spend.sub(spend.actual_spend, axis=0).abs().mean(), spend.rank().corr().actual_spend
+    assert spend.predicted_spend.between(0, 1e9).all()
+    assert agreement.predicted_spend >= agreement.previous_spend - 0.1
+    if not (unevenness or leaving) and 1 < errors.predicted_spend / errors.everyone_alike < 1.002:
+        pytest.xfail("where all customers are alike their mean is the truth, and any fit can lose to it by chance")
+    assert errors.predicted_spend <= errors.everyone_alike

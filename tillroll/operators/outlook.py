@@ -1,14 +1,20 @@
 """What each customer will do in the next 90 days: stop buying, or spend how much.
 
 Both models are validated in time order. The last 90 days are hidden; a model learns how the standing of customers 180
-days before the end led to the 90 days that followed, and is then applied to their standing 90 days before the end.
+days before the end led to the 90 days that followed, and is then applied to their standing 90 days before the end. The
+period that it learns from never takes more than half of the known history, so a young shop has a shorter one. Two
+imagined customers stand beside the real ones as a prior, which defines a fit however few those are.
 """
 
+import math
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.linalg import Matrices
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,44 +25,69 @@ from tillroll.operators.sales import revenue_by
 from tillroll.operators.series import last_day
 from tillroll.partitioning import fix_layout
 from tillroll.settings import check_count
+from tillroll.sources.tables import small_table
 from tillroll.workspace import checkpoint, stage
 
 OUTLOOK_DAYS = 90
 YEAR_DAYS = 365
 SILENCE_HALF_LIFE_DAYS = 180
-# With fewer past customers than this among those who bought again or those who did not, a regression would fit noise.
-LEAST_EXAMPLES = 10
+# How far the mean churn probability may lie from the churn rate of the last whole period.
+MAX_RATE_CHANGE = 0.09
+
+# The least and the most that the logarithm of each input may weigh: silence always tells against a customer, and
+# buying never does.
+_CHURN_WEIGHTS = {
+    "days_silent": (0.25, math.inf),
+    "days_known": (0.0, math.inf),
+    "buying_days": (-math.inf, 0.0),
+    "buying_days_last_year": (-math.inf, 0.0),
+}
 
 
 class _Standings(NamedTuple):
-    """Customers at the earlier cutoff to learn from, and at the later one to predict for."""
+    """Customers at the earlier cutoff, ``period`` days before the later one at which they are predicted for."""
 
     past: DataFrame
     present: DataFrame
-    examples: int
-    churners: int
-    mean_pace: float | None
+    a_whole_period_ago: DataFrame
+    period: int
+    spend_per_buying_day: float
 
-    def fit(self, stages: list, rule_of_thumb: SQLTransformer) -> PipelineModel:
-        if min(self.churners, self.examples - self.churners) < LEAST_EXAMPLES:
-            return PipelineModel([rule_of_thumb])
-        return Pipeline(stages=stages).fit(fix_layout(self.past, self.examples, "customer_id"))
+    def fit(self, stages: list, imagined: list[tuple], schema: str) -> list:
+        prior = small_table(self.past.sparkSession, imagined, schema)
+        rows = self.past.unionByName(prior, allowMissingColumns=True)
+        return Pipeline(stages=stages).fit(fix_layout(rows, rows.count(), "customer_id", *prior.columns)).stages
 
 
 def predict_churn(lines: DataFrame, days: int = OUTLOOK_DAYS) -> tuple[DataFrame, PipelineModel]:
     """Each customer's ``churn_probability`` beside whether they ``churned``, and the logistic model behind it.
 
-    With too little to learn from, everyone gets the smoothed past churn rate.
+    A period shorter than ``days`` takes slow buyers for lost ones. The odds, and the weight of every input but silence,
+    are therefore lowered in proportion to its length. All odds are then shifted alike, no further than needed, to keep
+    the mean within ``MAX_RATE_CHANGE`` of the last whole period's rate, if there was one.
     """
     standings = _standings(lines, days)
-    inputs = ("days_silent", "days_known", "buying_days", "buying_days_last_year")
+    least, most = (Matrices.dense(1, len(bounds), bounds) for bounds in zip(*_CHURN_WEIGHTS.values(), strict=True))
     stages = [
-        _add_columns("double(churned) AS label", *(f"log1p({name}) AS log_{name}" for name in inputs)),
-        VectorAssembler(inputCols=[f"log_{name}" for name in inputs], outputCol="features"),
-        GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4, predictionCol="churn_probability"),
+        _add_columns("double(churned) AS label", *(f"log1p({name}) AS log_{name}" for name in _CHURN_WEIGHTS)),
+        VectorAssembler(inputCols=[f"log_{name}" for name in _CHURN_WEIGHTS], outputCol="features"),
+        LogisticRegression(regParam=1e-3, lowerBoundsOnCoefficients=least, upperBoundsOnCoefficients=most),
     ]
-    past_rate = (standings.churners + 0.5) / (standings.examples + 1)
-    model = standings.fit(stages, _add_columns(f"{past_rate}D AS churn_probability"))
+    imagined = [(0, 1, 2, 2, False), (days, days, 1, 1, True)]
+    schema = "".join(f"{name} int, " for name in _CHURN_WEIGHTS) + "churned boolean"
+    fitted = standings.fit(stages, imagined, schema)[-1]
+
+    share = standings.period / days
+    means = standings.past.agg(*(F.avg(F.log1p(name)).alias(name) for name in _CHURN_WEIGHTS)).fillna(0).first()
+    terms = (
+        f"{weight if name == 'days_silent' else share * weight}D * (log1p({name}) - {means[name]}D)"
+        for name, weight in zip(_CHURN_WEIGHTS, fitted.coefficients, strict=True)
+    )
+    at_the_means = fitted.intercept + fitted.coefficients.dot(list(means)) + math.log(share)
+    odds = _add_columns(f"{' + '.join(terms)} + {at_the_means}D AS log_odds")
+    last_rate = standings.a_whole_period_ago.agg(F.avg(F.col("churned").cast("int"))).first()[0]
+    shift = 0.0 if last_rate is None else _shift_towards(last_rate, odds.transform(standings.present))
+    model = PipelineModel([odds, _add_columns(f"1 / (1 + exp(-(log_odds + {shift}D))) AS churn_probability")])
     predictions = model.transform(standings.present)
     return predictions.select("customer_id", "days_silent", "churned", "churn_probability"), model
 
@@ -64,29 +95,34 @@ def predict_churn(lines: DataFrame, days: int = OUTLOOK_DAYS) -> tuple[DataFrame
 def predict_spend(lines: DataFrame, days: int = OUTLOOK_DAYS) -> tuple[DataFrame, PipelineModel]:
     """Each customer's ``predicted_spend`` beside their previous and actual spend, and the model behind it.
 
-    The model is a weighted sum of past paces, so it scales to a wholesale account without running away as a log
-    link would. Large customers vary more and weigh less in the fit. With too little to learn from, spend is expected
-    to stay as it was.
+    The expected spend is a constant plus a weighted sum of past paces. That draws each pace towards the shop's mean as
+    far as paces have proved unreliable, and scales to a wholesale account without running away as a log link would.
+    Large customers vary more and weigh less in the fit. Spend is skewed, so the prediction is nearer to its median,
+    which lies at least a sixth of a buying day's spend below the mean.
     """
     standings = _standings(lines, days)
+    usual = float(f"{standings.past.agg(F.avg('pace')).first()[0] or standings.spend_per_buying_day:.6e}")
     stages = [
         _add_columns(
-            f"pace * pow(0.5, days_silent / {SILENCE_HALF_LIFE_DAYS}) AS faded_pace",
-            f"1 / (pace + {standings.mean_pace or 0:.6e}) AS weight",
+            f"pace * pow(0.5, days_silent / {SILENCE_HALF_LIFE_DAYS}) AS faded_pace", f"1 / (pace + {usual}D) AS weight"
         ),
-        VectorAssembler(inputCols=["previous_spend", "pace_last_year", "pace", "faded_pace"], outputCol="features"),
-        LinearRegression(labelCol="actual_spend", weightCol="weight", fitIntercept=False, regParam=1e-3),
-        _add_columns("greatest(prediction, 0) AS predicted_spend"),
+        VectorAssembler(inputCols=["recent_pace", "pace_last_year", "pace", "faded_pace"], outputCol="features"),
+        LinearRegression(labelCol="next_pace", weightCol="weight", regParam=0.01 * usual),
+        _add_columns("greatest(prediction, 0) AS mean"),
+        _add_columns(f"mean * mean / (mean + {standings.spend_per_buying_day / 6}D) AS predicted_spend"),
     ]
-    model = standings.fit(stages, _add_columns("previous_spend AS predicted_spend"))
+    imagined = [(0, *[pace] * 4) for pace in (usual / 2, usual * 2)]
+    schema = "days_silent int, recent_pace double, pace_last_year double, pace double, next_pace double"
+    model = PipelineModel(standings.fit(stages, imagined, schema))
     predictions = model.transform(standings.present)
     return predictions.select("customer_id", "previous_spend", "actual_spend", "predicted_spend"), model
 
 
-def standing_at(buying_days: DataFrame, cutoff: Column, days: int = OUTLOOK_DAYS) -> DataFrame:
-    """From spend per customer and day: what was known of each customer on the cutoff day, and what followed.
+def standing_at(buying_days: DataFrame, cutoff: Column, shop_days: int, period: int, days: int) -> DataFrame:
+    """From spend per customer and day: what was known of each on the cutoff day, and what followed in ``period`` days.
 
-    A pace is spend per period of ``days``. Unlike a total, it does not grow merely because the cutoff is later.
+    A pace is spend per ``days`` days. Unlike a total, it does not grow merely because the cutoff is later, or because
+    the shop, which is ``shop_days`` old by then, is older.
     """
     age = F.datediff(cutoff, "ds")
     known = age >= 0
@@ -98,13 +134,16 @@ def standing_at(buying_days: DataFrame, cutoff: Column, days: int = OUTLOOK_DAYS
         sum_where(known, "total_sales").alias("lifetime_spend"),
         sum_where(age.between(0, YEAR_DAYS - 1), "total_sales").alias("spend_last_year"),
         sum_where(age.between(0, days - 1), "total_sales").alias("previous_spend"),
-        sum_where(age.between(-days, -1), "total_sales").alias("actual_spend"),
+        sum_where(age.between(-period, -1), "total_sales").alias("actual_spend"),
     )
-    days_covered = F.greatest(F.col("days_known") + 1, F.lit(days))
+    recent_days = max(1, min(days, shop_days))
+    days_covered = F.greatest(F.col("days_known") + 1, F.lit(recent_days))
     return as_doubles(standing.where(F.col("buying_days") > 0)).withColumns(
         {
             "pace": F.col("lifetime_spend") * days / days_covered,
             "pace_last_year": F.col("spend_last_year") * days / F.least(days_covered, F.lit(YEAR_DAYS)),
+            "recent_pace": F.col("previous_spend") * days / recent_days,
+            "next_pace": F.col("actual_spend") * days / period,
             "churned": F.col("actual_spend") == 0,
         }
     )
@@ -114,9 +153,25 @@ def _standings(lines: DataFrame, days: int) -> _Standings:
     check_count("days", days, 1)
     buying_days = stage(revenue_by(dated(purchases(lines)), "customer_id", invoice_day()))
     cutoff = F.date_sub(last_day(buying_days), days)
-    past = checkpoint(standing_at(buying_days, F.date_sub(cutoff, days), days))
-    summary = past.agg(F.count("*"), F.count_if("churned"), F.avg("pace")).first()
-    return _Standings(past, standing_at(buying_days, cutoff, days), *summary)
+    known = buying_days.where(F.col("ds") <= cutoff)
+    summary = known.agg((F.datediff(cutoff, F.min("ds")) + 1).alias("age"), F.avg("total_sales").alias("spend"))
+    shop_days, spend_per_buying_day = summary.fillna(1).first()
+    period = max(1, min(days, shop_days // 2))
+
+    def days_back(length: int) -> DataFrame:
+        return standing_at(buying_days, F.date_sub(cutoff, length), shop_days - length, length, days)
+
+    present = checkpoint(standing_at(buying_days, cutoff, shop_days, days, days))
+    return _Standings(checkpoint(days_back(period)), present, days_back(days), period, float(spend_per_buying_day))
+
+
+def _shift_towards(rate: float, scored: DataFrame) -> float:
+    """The least change of all ``log_odds`` that brings their mean probability near the rate, from their histogram."""
+    log_odds, customers = np.array(sorted(scored.groupBy(F.round("log_odds", 2)).count().collect())).T
+    shifts = np.arange(-1000, 1001) / 50
+    means = np.array([np.average(1 + np.tanh((log_odds + shift) / 2), weights=customers) / 2 for shift in shifts])
+    too_far_by = np.maximum(np.abs(means - rate) - MAX_RATE_CHANGE, 0)
+    return float(shifts[np.lexsort([np.abs(shifts), too_far_by])[0]])
 
 
 def _add_columns(*expressions: str) -> SQLTransformer:
