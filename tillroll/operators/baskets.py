@@ -4,9 +4,9 @@ Joining every basket with itself would be quadratic in the largest one. Four mea
 changing a count:
 
 * A product in fewer than ``min_baskets`` baskets cannot be in a qualifying pair and is left out.
-* The ``min_baskets - 1`` largest baskets are never expanded. A qualifying pair also shares some other basket and is
-  found there; a bit mask per product then adds the large baskets that hold both.
-* Other large baskets are cut into tiles of bounded size, which spread over the cluster.
+* Among the large baskets, each product sits out its own ``min_baskets - 1`` largest. The smallest basket that a
+  qualifying pair shares is never one of those, so the pair is still found, and only then looked up in the others.
+* What remains of large baskets is cut into tiles of bounded size, which spread over the cluster.
 * Pairs are not shuffled. Each product receives its basket neighbours as arrays and counts them in place, in several
   lanes if it is a best seller, and only counts that can still qualify move on.
 """
@@ -26,8 +26,6 @@ PARTNERS = 10
 OFFERS = 3
 SLICE_PRODUCTS = 512
 LANE_BASKETS = 100_000
-# The lowest bits of a product's code say which of the largest baskets hold it.
-MASK_BITS = 8
 
 
 def frequent_pairs(
@@ -38,23 +36,26 @@ def frequent_pairs(
 ) -> DataFrame:
     """Every pair of descriptions purchased together on ``min_baskets`` invoices or more, with its lift.
 
-    ``slice_products`` and ``lane_baskets`` only size the units of work.
+    ``slice_products``, above which a basket is large, and ``lane_baskets`` only size the units of work.
     """
     check_count("min_baskets", min_baskets, 1)
     require_columns(lines, "invoice_no", "description")
     bought = purchases(lines).where(F.col("invoice_no") != UNKNOWN_CODE)
     items = stage(bought.select("invoice_no", "description").distinct())
     baskets = stage(items.groupBy("invoice_no").agg(F.count("*").alias("size")))
-    by_size = baskets.orderBy(F.desc("size"), "invoice_no")
-    largest = [row.invoice_no for row in by_size.take(min(min_baskets - 1, MASK_BITS))]
-    products = _code_products(items, largest, min_baskets)
-
-    laned = products.withColumn("lanes", F.ceil(F.col("baskets") / lane_baskets))
-    coded = items.where(~F.col("invoice_no").isin(largest)).join(laned, "description")
-    sliced = baskets.select("invoice_no", F.ceil(F.col("size") / slice_products).alias("slices")).where("slices > 1")
-    members = look_up(coded, sliced, "invoice_no", "left").fillna(1, "slices")
-    counts = _count_neighbours(_neighbour_lists(members), min_baskets)
-    return _describe_pairs(counts, products, baskets.count())
+    items = look_up(items, baskets.where(F.col("size") > slice_products), "invoice_no", "left")
+    products = _code_products(items, min_baskets)
+
+    members = items.join(products, "description")
+    expanded = members.where(~F.array_contains("sits_out", F.col("invoice_no"))).select(
+        "invoice_no",
+        "code",
+        F.ceil(F.col("baskets") / lane_baskets).alias("lanes"),
+        F.coalesce(F.ceil(F.col("size") / slice_products), F.lit(1)).alias("slices"),
+    )
+    candidates = _candidate_pairs(_neighbour_lists(expanded), products, min_baskets)
+    counts = _add_baskets_sat_out(stage(candidates), members.where(F.col("size").isNotNull()))
+    return _describe_pairs(counts.where(F.col("shared_baskets") >= min_baskets), baskets.count())
 
 
 def best_offers(
@@ -94,12 +95,18 @@ def _vote(product: str, score: Column, owned: bool) -> Column:
     return F.struct(F.col(product).alias("description"), score.alias("score"), F.lit(owned).alias("owned"))
 
 
-def _code_products(items: DataFrame, largest: list[str], min_baskets: int) -> DataFrame:
-    """The frequent products with their number of baskets and a unique numeric ``code``, stored so that it stays put."""
-    bits = (F.when(F.col("invoice_no") == invoice, 1 << bit).otherwise(0) for bit, invoice in enumerate(largest))
-    counted = items.groupBy("description").agg(F.count("*").alias("baskets"), F.sum(sum(bits, F.lit(0))).alias("mask"))
-    code = F.shiftleft(F.monotonically_increasing_id(), MASK_BITS) + F.col("mask")
-    return stage(counted.where(F.col("baskets") >= min_baskets).select("description", "baskets", code.alias("code")))
+def _code_products(items: DataFrame, min_baskets: int) -> DataFrame:
+    """The frequent products with their number of baskets, those that they sit out, and a unique numeric ``code``.
+
+    The code modulo ``min_baskets`` is the number of baskets sat out. It is stored so that it stays put.
+    """
+    large = items.where(F.col("size").isNotNull())
+    largest = top_rows_per_group(large, "description", [F.desc("size"), "invoice_no"], min_baskets)
+    sat_out = largest.where(F.col("place") < min_baskets).groupBy("description")
+    frequent = items.groupBy("description").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
+    products = frequent.join(sat_out.agg(F.collect_list("invoice_no").alias("sits_out")), "description", "left")
+    products = products.withColumn("sits_out", F.coalesce("sits_out", F.array()))
+    return stage(products.withColumn("code", F.monotonically_increasing_id() * min_baskets + F.size("sits_out")))
 
 
 def _neighbour_lists(members: DataFrame) -> DataFrame:
@@ -126,24 +133,49 @@ def _neighbour_lists(members: DataFrame) -> DataFrame:
     )
 
 
-def _count_neighbours(lists: DataFrame, min_baskets: int) -> DataFrame:
-    in_largest = F.bit_count(F.col("code").bitwiseAND(F.col("neighbour")).bitwiseAND((1 << MASK_BITS) - 1))
+def _candidate_pairs(lists: DataFrame, products: DataFrame, min_baskets: int) -> DataFrame:
+    """The products ``one`` and ``other`` that may qualify, and the ``shared_baskets`` that neither sits out.
+
+    They share no more of the rest than the lesser number that either sits out.
+    """
+    may_qualify = F.col("count") + F.least(F.col("code") % min_baskets, F.col("neighbour") % min_baskets) >= min_baskets
     per_lane = (
         lists.repartition("code", "lane")
         .select("code", "lanes", "lane", F.explode_outer("neighbours").alias("neighbour"))
         .groupBy("code", "lanes", "lane", "neighbour")
         .count()
-        .where((F.col("lanes") > 1) | (F.col("count") + in_largest >= min_baskets))
+        .where((F.col("lanes") > 1) | may_qualify)
     )
-    totals = per_lane.groupBy("code", "neighbour").agg((F.sum("count") + in_largest).alias("shared_baskets"))
-    return totals.where(F.col("shared_baskets") >= min_baskets)
+    totals = per_lane.groupBy("code", "neighbour").agg(F.sum("count").alias("count")).where(may_qualify)
+    product = F.struct("description", "baskets", "code", "sits_out")
+    return (
+        totals.join(products.select("code", product.alias("one")), "code")
+        .join(products.select(F.col("code").alias("neighbour"), product.alias("other")), "neighbour")
+        .select("one", "other", F.col("count").alias("shared_baskets"))
+    )
+
+
+def _add_baskets_sat_out(candidates: DataFrame, large_members: DataFrame) -> DataFrame:
+    """Complete the counts by looking up, in each basket that one of a pair sat out, whether the other is there."""
 
+    def questions(baskets: Column, product: str) -> Column:
+        return F.transform(baskets, lambda basket: F.struct(basket.alias("invoice_no"), F.col(f"{product}.code")))
 
-def _describe_pairs(counts: DataFrame, products: DataFrame, all_baskets: int) -> DataFrame:
-    product = F.struct("description", "baskets")
-    named = counts.join(products.select("code", product.alias("one")), "code").join(
-        products.select(F.col("code").alias("neighbour"), product.alias("other")), "neighbour"
+    pairs = candidates.withColumn("pair", F.array("one.code", "other.code"))
+    only_by_other = F.array_except("other.sits_out", "one.sits_out")
+    asked = F.concat(questions(F.col("one.sits_out"), "other"), questions(only_by_other, "one"))
+    found = (
+        pairs.where(F.least(F.size("one.sits_out"), F.size("other.sits_out")) > 0)
+        .select("pair", F.inline(asked))
+        .join(large_members, ["invoice_no", "code"], "left_semi")
+        .groupBy("pair")
+        .count()
     )
+    shared = F.col("shared_baskets") + F.coalesce("count", F.lit(0))
+    return pairs.join(found, "pair", "left").select("one", "other", shared.alias("shared_baskets"))
+
+
+def _describe_pairs(named: DataFrame, all_baskets: int) -> DataFrame:
     first, second = F.least("one", "other"), F.greatest("one", "other")
     by_chance = first["baskets"].cast("double") * second["baskets"]
     return named.select(
