@@ -4,11 +4,15 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import to_pandas
 from tests.shops import line, write_tables
+from tillroll.concurrency import map_concurrently
 from tillroll.operators.planning import stock_levels
+from tillroll.operators.products import units_on_selling_days
 from tillroll.plans import forecasts
+from tillroll.plans.inputs import cleaned_lines
 from tillroll.sources.tables import small_table
 
 MONDAY = datetime(2024, 1, 1)
@@ -23,12 +27,27 @@ def test_stock_covers_unseen_demand_about_as_often_as_promised(spark):
     assert (plan.stock_units >= needed).mean() == pytest.approx(0.95, abs=0.03)
 
 
+def test_stock_covers_held_out_months_of_the_sample_shop_november_included(spark, samples):
+    units = units_on_selling_days(cleaned_lines(spark, str(samples / "sf0.1")))
+    sold = to_pandas(units, "ds")
+    end = sold.ds.max()
+
+    def coverage(cutoff: date) -> float:
+        plan = to_pandas(stock_levels(units.where(F.col("ds") <= cutoff)), "description").set_index("description")
+        demand = sold[(sold.ds > cutoff) & (sold.ds <= cutoff + timedelta(30))].groupby("description").y.sum()
+        return (plan.stock_units >= demand.reindex(plan.index, fill_value=0)).mean()
+
+    cutoffs = [*(end - timedelta(days) for days in (30, 60, 90)), date(end.year - 1, 10, 31)]
+    assert map_concurrently(spark, coverage, cutoffs) == pytest.approx([0.95] * 4, abs=0.02)
+
+
 def test_plans_and_accuracy_of_steady_fading_and_new_products(spark, tmp_path):
     lines = [line(product="Steady", quantity=2, at=MONDAY + timedelta(day)) for day in range(100)]
     lines += [line(product="Fading", quantity=100 - day, at=MONDAY + timedelta(day)) for day in range(100)]
     shop = write_tables(tmp_path, invoice_lines=[*lines, line(product="New", at=MONDAY + timedelta(99)), line(at=None)])
-    plan = forecasts.stock_plan(spark, shop).select("description", "stock_units")
-    assert dict(plan.collect()) == {"Steady": 60, "Fading": 0, "New": None}
+    plan = to_pandas(forecasts.stock_plan(spark, shop), "description").set_index("description")
+    assert plan.expected_units.to_dict() == pytest.approx({"Steady": 60, "Fading": 0, "New": 1})
+    assert plan.stock_units[["Steady", "Fading"]].tolist() == [60, 0] and plan.stock_units["New"] >= 1
     accuracy = to_pandas(forecasts.demand_forecast_accuracy(spark, shop), "description")
     assert accuracy[["description", "days"]].values.tolist() == [["Fading", 90], ["Steady", 90]]
     np.testing.assert_allclose(accuracy.rms_error, 0, atol=1e-6)
@@ -45,5 +64,16 @@ def test_orders_are_shared_out_over_the_hours_of_their_weekday(spark, tmp_path):
     shop = write_tables(tmp_path, invoice_lines=[*lines, line("C1", quantity=-1), line(None), line(at=None)])
     found = to_pandas(forecasts.staffing_forecast(spark, shop, horizon=7), "ds", "hour_no")
     saturday, monday = date(2024, 3, 2), date(2024, 3, 4)
-    assert found[["ds", "hour_no"]].values.tolist() == [[saturday, 11], [monday, 9], [monday, 15]]
-    np.testing.assert_allclose(found.expected_orders, [1, 3, 1], atol=1e-6)
+    staffed = found[found.expected_orders > 0]
+    assert len(found) == 7 * 24
+    assert staffed[["ds", "hour_no"]].values.tolist() == [[saturday, 11], [monday, 9], [monday, 15]]
+    np.testing.assert_allclose(staffed.expected_orders, [1, 3, 1], atol=1e-6)
+
+
+def test_every_hour_has_a_row_and_a_busy_day_is_rarely_exceeded(spark, tmp_path):
+    orders = np.random.default_rng(0).poisson(36, 400)
+    moments = [MONDAY + timedelta(day, hours=10) for day, count in enumerate(orders) for _ in range(count)]
+    shop = write_tables(tmp_path, invoice_lines=[line(str(no), at=moment) for no, moment in enumerate(moments)])
+    found = to_pandas(forecasts.staffing_forecast(spark, shop), "ds", "hour_no")
+    assert len(found) == 720 and (found[found.hour_no != 10][["expected_orders", "busy_orders"]] == 0).all(axis=None)
+    assert found.busy_orders[found.hour_no == 10].mean() == pytest.approx(36 + 1.96 * 6, abs=2)

@@ -5,39 +5,51 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.amounts import sum_where
 from tillroll.functions.dates import invoice_day, weekday_no
 from tillroll.operators import forecasting
 from tillroll.operators.cleaning import dated, purchases
 from tillroll.operators.series import last_day
 from tillroll.schema import UNKNOWN_CODE, require_columns
 from tillroll.settings import HORIZON_DAYS, check_fraction
-from tillroll.workspace import checkpoint
+from tillroll.workspace import checkpoint, stage
 
 SERVICE_LEVEL = 0.95
+# A year in whole weeks, so that weekdays line up.
+YEAR_DAYS = 364
 
 
 def stock_levels(units: DataFrame, horizon: int = HORIZON_DAYS, service_level: float = SERVICE_LEVEL) -> DataFrame:
     """From units per product and day, the stock that meets the demand of the horizon with the given probability.
 
-    The errors of single days are taken as independent. A product with one day of history has no plan.
+    Every product is also planned for the horizon that has just ended, and for the coming one a year earlier. Safety
+    stock is as many of a product's deviations as would have covered that share of products then, so it allows for
+    skewed demand, for errors in the trend, and for a season that young products have not yet seen. Only a shop with no
+    such past is planned as if errors were normal.
     """
     check_fraction("service_level", service_level)
-    by = ["description"]
-    days = forecasting.predict(forecasting.fit_series(units, last_day(units), by), by, horizon, with_history=False)
-    demand, deviation = F.sum("yhat"), F.sqrt(F.sum(F.pow("deviation", 2)))
-    needs = days.groupBy(*by, "history_days").agg(
-        F.when(demand < 0, 0.0).otherwise(demand).alias("expected_units"),
-        (deviation * max(NormalDist().inv_cdf(service_level), 0)).alias("safety_units"),
+    end = last_day(units)
+    cutoffs = F.array_distinct(F.array(*(F.date_sub(end, back) for back in (0, horizon, max(horizon, YEAR_DAYS)))))
+    plans = stage(_horizon_demand(units.withColumn("cutoff", F.explode(cutoffs)), horizon))
+
+    shortfall = F.try_divide(F.col("sold_units") - F.col("expected_units"), "deviation")
+    measured = plans.where(F.col("cutoff") < end).agg(F.percentile_approx(shortfall, service_level)).first()[0]
+    deviations = max(NormalDist().inv_cdf(service_level) if measured is None else measured, 0.0)
+    safety = deviations * F.col("deviation")
+    return plans.where(F.col("cutoff") == end).select(
+        "description",
+        "history_days",
+        "expected_units",
+        safety.alias("safety_units"),
+        F.round(F.col("expected_units") + safety).cast("long").alias("stock_units"),
     )
-    # Rounded first, so that noise in the last digit does not cost a whole unit.
-    return needs.withColumn("stock_units", F.ceil(F.round(F.col("expected_units") + F.col("safety_units"), 6)))
 
 
 def orders_by_hour(lines: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """The orders expected in each hour of the coming days, and those of a busy day at the top of the interval.
 
     Orders per day are forecast and then shared out as on past days of the same weekday; an hour of the week that has
-    never had an order has no row. An order is a numbered invoice, placed at the time of its first purchase line.
+    never had an order gets 0. An order is a numbered invoice, placed at the time of its first purchase line.
     """
     require_columns(lines, "invoice_no")
     numbered = dated(purchases(lines)).where(F.col("invoice_no") != UNKNOWN_CODE)
@@ -48,7 +60,8 @@ def orders_by_hour(lines: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     days = forecasting.predict(models, horizon=horizon, with_history=False).withColumn("weekday_no", weekday_no("ds"))
     week = hourly.groupBy(weekday_no("ds"), "hour_no").agg(F.sum("count").alias("orders"))
     shares = week.withColumn("share", F.col("orders") / F.sum("orders").over(Window.partitionBy("weekday_no")))
-    return days.join(shares, "weekday_no").select(
+    hours = days.withColumn("hour_no", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    return hours.join(shares, ["weekday_no", "hour_no"], "left").fillna(0, "share").select(
         "ds",
         "hour_no",
         *(
@@ -56,3 +69,35 @@ def orders_by_hour(lines: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
             for estimate, name in (("yhat", "expected_orders"), ("yhat_upper", "busy_orders"))
         ),
     )
+
+
+def _horizon_demand(units: DataFrame, horizon: int) -> DataFrame:
+    """Per product and ``cutoff``: the units expected in the horizon after it, their deviation, and those then sold.
+
+    A trend drawn from a few days runs wild. Up to one horizon of history a product is therefore expected to sell again
+    what it has sold so far, and its own forecast takes over gradually until it has three. The deviation includes the
+    error of a rate taken from that history, which at the end of a fitted line has four times the variance.
+    """
+    by, y = ["description", "cutoff"], F.col("y").cast("double")
+    days = forecasting.predict(forecasting.fit_series(units, F.col("cutoff"), by), by, horizon, with_history=False)
+    forecast = days.groupBy(*by, "history_days").agg(
+        F.greatest(F.sum("yhat"), F.lit(0.0)).alias("own_units"),
+        F.coalesce(F.sqrt(F.sum(F.pow("deviation", 2))), F.lit(0.0)).alias("own_deviation"),
+    )
+    ahead = F.datediff("ds", "cutoff")
+    sums = units.groupBy(*by).agg(
+        sum_where(ahead <= 0, y).alias("total"),
+        sum_where(ahead <= 0, y * y).alias("squares"),
+        sum_where(ahead.between(1, horizon), y).alias("sold_units"),
+    )
+    span = F.greatest("history_days", F.lit(horizon))
+    trust, rate = F.least((span - horizon) / (2 * horizon), F.lit(1.0)), F.col("total") / span
+    flat_deviation = F.sqrt(horizon * F.greatest(F.col("squares") / span - rate**2, F.lit(0.0)))
+    noise = trust * F.col("own_deviation") + (1 - trust) * flat_deviation
+    return forecast.join(sums, by).select(
+        *by,
+        "history_days",
+        "sold_units",
+        (trust * F.col("own_units") + (1 - trust) * rate * horizon).alias("expected_units"),
+        (noise * F.sqrt(1 + (1 + 3 * trust) * horizon / span)).alias("deviation"),
+    )

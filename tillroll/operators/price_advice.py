@@ -1,16 +1,19 @@
 """A recommended selling price for every product, from how its daily demand has responded to its price.
 
 Demand is measured per selling day, because the total units at a price mostly tell how long that price was in force.
-A product's own elasticity is blended with that of its category in proportion to how precisely each is known.
+A product's own elasticity is blended with that of its category in proportion to how precisely each is known. A
+price moves only where that elasticity is credibly negative.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import ratio
+from tillroll.functions.dates import invoice_day
+from tillroll.operators.cleaning import purchases
 from tillroll.operators.joins import look_up
-from tillroll.operators.pricing import listed_products, units_by_day_and_price
-from tillroll.schema import UNKNOWN_CODE
+from tillroll.operators.pricing import listed_products
+from tillroll.schema import UNKNOWN_CODE, require_columns
 from tillroll.settings import check_fraction
 from tillroll.workspace import checkpoint
 
@@ -19,6 +22,8 @@ MAX_PRICE_CHANGE = 0.2
 CATEGORY_SPREAD = 0.5
 # The least variance assumed for log daily units, so that a few days that happen to line up do not look certain.
 LEAST_NOISE = 0.05
+# An elasticity counts as negative from this many standard errors below 0, which is 95% certainty.
+CREDIBLE_ERRORS = 1.645
 
 
 def recommend_prices(
@@ -28,20 +33,28 @@ def recommend_prices(
 
     Demand is taken as linear around the current price, which is the list price or else the mean price paid. A unit
     costs ``cost_share`` of that price, so the default maximises revenue. The advice moves a price by at most
-    ``max_change``, and never beyond the prices at which the product has sold.
+    ``max_change``, and never beyond the prices at which the product has sold. It holds the price, and ``basis`` says
+    why, of a code that is 'unlisted', such as postage, and of one with 'no clear response'.
     """
     check_fraction("max_change", max_change)
     if cost_share != 0:
         check_fraction("cost_share", cost_share)
-    products = checkpoint(_price_responses(lines).join(listed_products(catalog), "stock_code", "full"))
+    listed = listed_products(catalog).withColumn("listed", F.lit(True))
+    products = checkpoint(_price_responses(lines).join(listed, "stock_code", "full"))
     list_price = F.when(F.col("list_price") > 0, F.col("list_price").cast("double"))
     products = _with_elasticity(products).withColumn("current_price", F.coalesce(list_price, F.round("mean_price", 4)))
 
     current, elasticity = F.col("current_price"), F.col("elasticity")
     lowest = F.greatest(F.least("lowest_price", current), current * (1 - max_change))
     highest = F.least(F.greatest("highest_price", current), current * (1 + max_change))
-    ideal = F.when(elasticity < 0, current * (1 + cost_share - 1 / elasticity) / 2).when(elasticity >= 0, highest)
-    recommended = F.round(F.greatest(lowest, F.least(F.coalesce(ideal, current), highest)), 4)
+    basis = (
+        F.when(F.col("listed").isNull(), "unlisted")
+        .when(elasticity + CREDIBLE_ERRORS * F.col("elasticity_error") < 0, "measured")
+        .otherwise("no clear response")
+    )
+    ideal = current * (1 + cost_share - F.try_divide(F.lit(1), elasticity)) / 2
+    reachable = F.round(F.greatest(lowest, F.least(ideal, highest)), 4)
+    recommended = F.when(basis == "measured", reachable).otherwise(current)
 
     change = F.col("recommended_price") / current - 1
     units_change = F.greatest(F.coalesce(elasticity * change, F.lit(0.0)), F.lit(-1.0))
@@ -51,6 +64,7 @@ def recommend_prices(
         F.coalesce("observations", F.lit(0)).alias("observations"),
         "elasticity",
         "own_weight",
+        basis.alias("basis"),
         "current_price",
         "recommended_price",
         F.when(change < 0, "lower").when(change > 0, "raise").otherwise("hold").alias("advice"),
@@ -60,31 +74,50 @@ def recommend_prices(
 
 
 def _price_responses(lines: DataFrame) -> DataFrame:
-    """Per stock code, the sums of squares of log units against log price over its days and prices."""
-    days = units_by_day_and_price(lines).where(F.col("stock_code") != UNKNOWN_CODE)
+    """Per stock code, the sums of squares of log units against log price over its days and prices.
+
+    Undated purchases show which prices were paid, but not how much sells in a day.
+    """
+    require_columns(lines, "stock_code", "invoice_date")
+    sold = purchases(lines).where(F.col("stock_code") != UNKNOWN_CODE)
+    days = sold.groupBy("stock_code", invoice_day(), "unit_price").agg(F.sum("quantity").alias("units"))
     price = F.col("unit_price").cast("double")
-    log_units, log_price = F.log("units"), F.log(price)
+    log_units, log_price = F.log("units"), F.when(F.col("ds").isNotNull(), F.log(price))
     return days.groupBy("stock_code").agg(
-        F.count("*").alias("observations"),
+        F.count("ds").alias("observations"),
         F.min(price).alias("lowest_price"),
         F.max(price).alias("highest_price"),
         ratio(F.sum(price * F.col("units")), F.sum("units")).alias("mean_price"),
-        F.when(F.min(price) < F.max(price), F.regr_sxx(log_units, log_price)).alias("price_variation"),
+        F.when(F.min(log_price) < F.max(log_price), F.regr_sxx(log_units, log_price)).alias("price_variation"),
         F.regr_sxy(log_units, log_price).alias("covariation"),
         F.regr_syy(log_units, log_price).alias("units_variation"),
     )
 
 
 def _with_elasticity(products: DataFrame) -> DataFrame:
-    """Add ``elasticity`` and the ``own_weight`` in it; the whole shop stands in for a missing category."""
-    pooled = ratio(F.sum("covariation"), F.sum("price_variation"))
-    categories = products.groupBy("category").agg(pooled.alias("category_slope"))
-    prior = F.coalesce("category_slope", F.lit(products.agg(pooled).first()[0]))
+    """Add ``elasticity``, its standard error and the ``own_weight`` in it.
 
+    The whole shop stands in for a category that is missing or whose prices never changed.
+    """
     own = ratio("covariation", "price_variation")
     noise = ratio(F.col("units_variation") - own * F.col("covariation"), F.col("observations") - 2)
     own_variance = ratio(F.greatest(F.coalesce(noise, F.lit(1.0)), F.lit(LEAST_NOISE)), "price_variation")
+
+    variation = F.col("price_variation")
+    pooled = {
+        "slope": ratio(F.sum("covariation"), F.sum(variation)),
+        "variance": ratio(F.sum(own_variance * variation**2), F.sum(variation) ** 2),
+    }
+    estimates = [estimate.alias(name) for name, estimate in pooled.items()]
+    of_shop = products.agg(*estimates).first()
+    prior, prior_variance = (F.coalesce(name, F.lit(of_shop[name])) for name in pooled)
+
     own_weight = F.coalesce(CATEGORY_SPREAD**2 / (CATEGORY_SPREAD**2 + own_variance), F.lit(0.0))
-    elasticity = prior + own_weight * (F.coalesce(own, prior) - prior)
-    beside_category = look_up(products, categories, "category", "left")
-    return beside_category.withColumns({"elasticity": elasticity, "own_weight": own_weight})
+    borrowed = 1 - own_weight
+    return look_up(products, products.groupBy("category").agg(*estimates), "category", "left").withColumns(
+        {
+            "elasticity": prior + own_weight * (F.coalesce(own, prior) - prior),
+            "elasticity_error": F.sqrt(borrowed * CATEGORY_SPREAD**2 + borrowed**2 * prior_variance),
+            "own_weight": own_weight,
+        }
+    )
