@@ -8,7 +8,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, current_version
 from tests.shops import AWKWARD_NAMES, frame, line, write_tables
 from tests.spreadsheets import HEADER
 from tillroll.plans.cleaning import cleaned_csv_export
@@ -112,7 +112,7 @@ def test_another_tool_reads_the_export_back_and_a_rerun_replaces_it(spark, tmp_p
     )
 
     records = []
-    for part in (tmp_path / "cleaned_csv_export").glob("*.csv"):
+    for part in current_version(tmp_path / "cleaned_csv_export").glob("*.csv"):
         with part.open(encoding="utf-8", newline="") as text:
             header, *rest = csv.reader(text)
         assert header[0] == "invoice_no" and header[-1] == "total_sales"

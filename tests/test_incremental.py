@@ -6,10 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.shops import delivery, line, write_tables
+from tests.shops import delivery, frame, line, write_tables
 from tests.stopping import Stopped, stop_before_record
+from tillroll.operators.incremental import DELIVERIES, apply_deliveries, update_customer_totals
 from tillroll.plans import updates, updates_sql
-from tillroll.sources import journal as journal_module
 from tillroll.sources.journal import Journal
 from tillroll.sources.tables import OutputFolder, small_table
 
@@ -29,9 +29,9 @@ FEED = [
 def test_a_job_stopped_in_mid_step_resumes_and_then_has_nothing_left_to_do(spark, tmp_path, name):
     job, sql = getattr(updates, name), getattr(updates_sql, name.upper())
     shop, output = write_tables(tmp_path, invoice_lines=HISTORY, invoice_feed=FEED), tmp_path / "out"
-    with stop_before_record(lambda record: record["applied"] == [1, 2]), pytest.raises(Stopped):
+    with stop_before_record(lambda record: record["step"] == 2), pytest.raises(Stopped):
         job(spark, shop, str(output), per_step=1)
-    assert Journal(OutputFolder(spark, str(output))).applied == [1]
+    assert_same_rows(Journal(OutputFolder(spark, str(output))).read(DELIVERIES).select("batch_no", "rows"), [(1, 3)])
 
     assert_matches_sql(job(spark, shop, str(output)), sql, shop)
     files = set(output.rglob("*"))
@@ -46,12 +46,43 @@ def test_only_changed_days_are_written(spark, tmp_path):
     assert sorted(written) == [date(2024, 1, day) for day in (3, 4, 5, 6)]
 
 
-def test_upserts_keep_the_latest_row_through_a_rewrite(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(journal_module, "MAX_UPSERT_STEPS", 2)
-    folder, expected = OutputFolder(spark, str(tmp_path)), {}
-    for changes in ({"a": 0, "b": 0}, {"b": 1, "c": 1}, {"c": 2}, {"a": None}):
-        journal = Journal(folder)
-        journal.upsert("table", small_table(spark, changes.items(), "key string, value int"), ["key"])
-        journal.commit()
-        expected |= changes
-        assert_same_rows(Journal(folder).read("table"), list(expected.items()))
+@pytest.mark.parametrize("name", ["cleaned_table_merge", "rfm_upsert", "daily_sales_restatement"])
+def test_a_delivery_that_gains_a_file_between_runs_gives_what_a_fresh_run_gives(spark, tmp_path, name):
+    job, shop = getattr(updates, name), write_tables(tmp_path, invoice_lines=HISTORY, invoice_feed=FEED)
+    job(spark, shop, f"{shop}/out")
+    # One line is new, and the other was first seen in a later delivery.
+    write_tables(tmp_path, invoice_feed=delivery(1, [line("7", customer=4, at="2024-01-09"), FEED[-1][2:]]))
+    assert_matches_sql(job(spark, shop, f"{shop}/out"), getattr(updates_sql, name.upper()), shop)
+
+
+def test_a_delivery_for_one_customer_reads_and_writes_only_that_customers_part(spark, tmp_path):
+    history, output = [line(str(no), customer=no) for no in range(300)], tmp_path / "out"
+    shop = write_tables(tmp_path, invoice_lines=history, invoice_feed=delivery(1, [line("7", "Lamp", customer=7)]))
+    updates.rfm_upsert(spark, shop, str(output))
+    written = {step.parent.name: pq.read_table(step) for step in output.glob("*/step=1")}
+    assert written["customer_totals"]["customer_id"].to_pylist() == ["7"] and max(map(len, written.values())) == 1
+
+    # Every other part is deliberately damaged, so that reading one would fail.
+    for path in output.glob("customer_*/step=0/*/part=*/*.parquet"):
+        if "7" not in pq.ParquetFile(path).read()["customer_id"].to_pylist():
+            path.write_bytes(b"damaged")
+    journal = Journal(OutputFolder(spark, str(output)))
+    feed = frame(spark, "invoice_feed", delivery(2, [line("7", "Tray", customer=7)]))
+    apply_deliveries(journal, feed, [update_customer_totals])
+    assert pq.read_table(output / "customer_totals" / "step=2")["monetary"].to_pylist() == [3]
+
+
+def test_after_fifty_steps_tables_are_whole_and_lie_in_few_folders(spark, tmp_path):
+    journal, logged = Journal(OutputFolder(spark, str(tmp_path))), []
+    for step in range(50):
+        logged.append((step * step % 17, step if step % 9 else None))
+        changes = small_table(spark, logged[-1:], "key int, value int")
+        journal.append("log", changes)
+        journal.upsert("latest", changes, ["key"])
+        journal.commit(batch_id=step)
+    reopened = Journal(journal.folder)
+    assert reopened.batch_id == 49
+    assert_same_rows(reopened.read("log"), logged)
+    assert_same_rows(reopened.read("latest"), list(dict(logged).items()))
+    assert_same_rows(reopened.read_opening("latest"), logged[:1])
+    assert len({path.rpartition("/")[0] for path in reopened.read("log").inputFiles()}) == 5

@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 
 from tests.comparing import AS_IF_LARGE, configured
 from tillroll.operators.joins import look_up
+from tillroll.operators.pricing import promotion_effects
 from tillroll.plans import customers, sales
 from tillroll.plans.catalogue import JOBS
 from tillroll.plans.cleaning import clean_transactions
 from tillroll.plans.inputs import CLEANED_LINES_SETTING
 
+AS_IF_SKEWED = AS_IF_LARGE | {
+    "spark.sql.shuffle.partitions": "20",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
 
 def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
@@ -71,8 +78,10 @@ def test_a_report_that_repeats_cannot_change_reads_only_its_columns(plans_of):
 
 def test_reports_on_the_stored_cleaned_table_read_only_their_columns(spark, sample_shop, plans_of, tmp_path):
     clean_transactions(spark, sample_shop, str(tmp_path))
-    with configured(spark, {CLEANED_LINES_SETTING: str(tmp_path / "cleaned_lines")}):
+    with configured(spark, {CLEANED_LINES_SETTING: str(tmp_path)}):
         assert "ReadSchema: struct<country:string,total_sales:decimal(37,8)>" in plans_of(sales.top_countries)
+        with pytest.raises(ValueError, match="cleaned from .*, not from .*elsewhere"):
+            sales.top_countries(spark, str(tmp_path / "elsewhere"))
 
 
 def test_ranking_all_customers_never_gathers_them(plans_of):
@@ -90,12 +99,18 @@ def test_a_lookup_is_broadcast_if_small_and_otherwise_splits_the_hot_key(spark):
     table = rows.groupBy("key").count()
     assert "BroadcastHashJoin" in plan_of(look_up(rows, table, "key"))
 
-    small_skew = {
-        "spark.sql.shuffle.partitions": "20",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with configured(spark, AS_IF_LARGE | small_skew):
+    with configured(spark, AS_IF_SKEWED):
         total = look_up(rows, table, "key").agg(F.count("count"), F.sum("id"))
         assert tuple(total.collect()[0]) == (60_000, sum(range(60_000)))
         assert "skew=true" in plan_of(total)
+
+
+def test_a_best_seller_is_split_when_promotions_are_measured_in_any_session(spark):
+    lines = spark.range(60_000, numPartitions=6).selectExpr(
+        "string(if(id % 3 = 0, 0, id)) AS stock_code", "1 AS quantity", "id + 1 AS unit_price", "now() AS invoice_date"
+    )
+    catalog = spark.range(60_000).selectExpr("string(id) AS stock_code", "'Home' AS category", "5.0D AS list_price")
+    with configured(spark, AS_IF_SKEWED):
+        total = promotion_effects(lines, catalog).agg(F.sum("promo_units"), F.sum("regular_units"))
+        assert tuple(total.collect()[0]) == (4, 59_996)
+        assert "skew=true" in plan_of(total)

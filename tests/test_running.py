@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import ArithmeticException
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, current_version
 from tests.shops import line, write_tables
+from tests.stopping import Stopped, stop_before_record
 from tillroll.cli import build_parser, main
 from tillroll.plans.catalogue import JOBS
 from tillroll.plans.customers_sql import CUSTOMER_VALUE_RANKING
@@ -35,11 +36,22 @@ def test_a_bad_setting_gives_a_message(spark, capsys):
 def test_an_output_is_replaced_only_by_a_whole_one_and_is_then_kept(spark, tmp_path):
     folder = OutputFolder(spark, str(tmp_path))
     folder.write("table", spark.range(1))
+    first = folder.location("table")
     with pytest.raises(ArithmeticException):
         folder.write("table", spark.range(3).selectExpr("1 / id AS id"))
     assert folder.read("table").count() == 1
     assert folder.write("table", spark.range(2)).count() == 2
-    assert [pq.read_table(kept).num_rows for kept in (tmp_path / "_earlier" / "table").iterdir()] == [1]
+    assert pq.read_table(first).num_rows == 1 and pq.read_table(current_version(tmp_path / "table")).num_rows == 2
+
+
+def test_a_stop_before_the_switch_leaves_the_earlier_output_in_force(spark, tmp_path):
+    folder = OutputFolder(spark, str(tmp_path))
+    folder.write("table", spark.range(1))
+    with stop_before_record(lambda record: True), pytest.raises(Stopped):
+        folder.write("table", spark.range(2))
+    assert folder.read("table").count() == 1
+    with pytest.raises(ValueError, match="no output named other"):
+        folder.read("other")
 
 
 def test_a_log_finds_its_last_record_and_refuses_a_writer_that_has_fallen_behind(spark, tmp_path):

@@ -1,14 +1,17 @@
 """Scaling, the customer map and k-means against plain NumPy versions."""
 
+from unittest import mock
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import run_sql, to_pandas
+from tests.comparing import configured, run_sql, to_pandas
 from tests.shops import line, planted_segments, rfm_frame, write_tables
+from tillroll.operators import kmeans
 from tillroll.operators.projection import principal_directions
 from tillroll.operators.scaling import standardise
-from tillroll.operators.segments import SegmentModel, segment_table
+from tillroll.operators.segments import MAX_CENTRES_SETTING, SegmentModel, refit, segment_table, with_segment_names
 from tillroll.plans import customers, inputs_sql, segments
 from tillroll.schema import RFM_FEATURES
 from tillroll.sources.tables import OutputFolder
@@ -134,3 +137,28 @@ def test_the_map_sample_keeps_the_coordinates_of_the_whole_map(spark, awkward_sh
         assert set(drawn.segment_size) == {(labels == number).sum()} and len(drawn) == min(6, (labels == number).sum())
     whole = to_pandas(customers.pca_projection(spark, awkward_shop), "customer_id").set_index("customer_id")
     np.testing.assert_allclose(sample[["pc1", "pc2"]], whole.loc[sample.customer_id], atol=1e-12)
+
+
+def test_any_number_of_segments_can_be_named_and_the_guard_on_centres_is_a_setting(spark):
+    customers = rfm_frame(spark, [(1, 1, 1.0 + no, no) for no in range(1500)])
+    rfm = customers.drop("segment_no")
+    with configured(spark, {MAX_CENTRES_SETTING: "100"}):
+        names = with_segment_names(rfm, customers).groupBy("segment_name").min("segment_no")
+        assert dict(names.collect()) == {"Champions": 1499, "Loyal Customers": 1, "At Risk": 0}
+        with pytest.raises(ValueError, match=MAX_CENTRES_SETTING):
+            SegmentModel.from_labels(rfm, customers)
+    assigned = SegmentModel.from_labels(rfm, customers).assign(customers, "nearest_no")
+    assert assigned.where("nearest_no != segment_no").isEmpty()
+
+
+def test_points_are_cached_while_centres_move_and_released_afterwards(spark):
+    customers, scanned, cluster = rfm_frame(spark, planted_segments(5)), [], kmeans._cluster
+
+    def noting_cluster(points, starts):
+        scanned.append((points, points.storageLevel.useMemory))
+        return cluster(points, starts)
+
+    with mock.patch.object(kmeans, "_cluster", noting_cluster):
+        SegmentModel.by_clustering(customers)
+        refit(standardise(customers), customers)
+    assert scanned and all(was_cached and not points.storageLevel.useMemory for points, was_cached in scanned)

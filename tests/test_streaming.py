@@ -11,6 +11,7 @@ from tests.shops import arrow_table, awkward_tables, delivery, line, write_table
 from tests.spreadsheets import HEADER, workbook
 from tests.stopping import stop_before_record
 from tillroll.plans import streams, streams_sql
+from tillroll.plans.catalogue import JOBS
 from tillroll.session import DEFAULTS
 from tillroll.sources.journal import Journal
 from tillroll.sources.tables import OutputFolder, table_path
@@ -53,6 +54,19 @@ def test_shuffled_arrival_with_a_replayed_batch(spark, tmp_path, name):
     assert_matches_sql(job(spark, shop, str(output)), getattr(streams_sql, name.upper()), shop)
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_a_stream_starts_on_a_folder_without_files_and_then_takes_the_first(spark, tmp_path, name):
+    shop, output = write_tables(tmp_path, invoice_lines=[line()], segment_labels=[(1, 0)]), str(tmp_path / "out")
+    for table in ("invoice_feed", "workbook_files"):
+        (tmp_path / f"{table}.parquet").mkdir()
+    empty = JOBS[name](spark, shop, output)
+    assert_same_rows(empty, [(0.0, 0, 0, None, None)] if name == "stream_sales_kpis" else [])
+
+    write_tables(tmp_path, invoice_feed=delivery(1, [line("2")]), workbook_files=[(1, "a", workbook([HEADER, line()]))])
+    filled = JOBS[name](spark, shop, output)
+    assert filled.dtypes == empty.dtypes and filled.count() == 1 and None not in filled.first()
+
+
 def test_a_running_stream_publishes_figures_as_files_arrive(spark, tmp_path):
     shop, folder = write_tables(tmp_path, invoice_feed=[]), OutputFolder(spark, str(tmp_path / "out"))
     feed = follow_table(spark, table_path(shop, "invoice_feed"), FEED_SCHEMA, files_per_batch=1)

@@ -1,5 +1,7 @@
 """Lenient readers of raw cells. None of them raises: a cell that cannot be read gives null."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType
@@ -13,13 +15,16 @@ _YEAR_FIRST = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-
 _MONTH_FIRST = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}:[0-9]{2})\z"
 
 
-def parse_timestamp(text: Column) -> Column:
-    """Read ``yyyy-MM-dd``, with or without ``HH:mm:ss``, or ``M/d/yyyy H:mm`` as a zone-less time."""
+def parse_timestamp(text: Column, further_formats: Sequence[str] = ()) -> Column:
+    """Read ``yyyy-MM-dd``, with or without ``HH:mm:ss``, or ``M/d/yyyy H:mm`` as a zone-less time.
+
+    A text that is no such time is tried against each of the further Spark patterns in turn.
+    """
     text = F.trim(text)
     year_first = F.when(text.rlike(_YEAR_FIRST), text).when(
         text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2 $4:00")
     )
-    return year_first.try_cast("timestamp_ntz")
+    return F.coalesce(year_first.try_cast("timestamp_ntz"), *(_in_format(text, pattern) for pattern in further_formats))
 
 
 def to_timestamp(cell: Column, cell_type: DataType) -> Column:
@@ -46,6 +51,12 @@ def to_customer_id(cell: Column, cell_type: DataType) -> Column:
     return F.coalesce(whole.cast("string"), text)
 
 
+def _in_format(text: Column, pattern: str) -> Column:
+    """Parsed as UTC, because in the session's zone a time that its clocks skip would be moved."""
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def _number_text(text: Column) -> Column:
     """The text if it spells a number in range. Vanishing ones become '0', since casting '1e-999999' is very slow."""
     size = F.abs(text.try_cast("double"))

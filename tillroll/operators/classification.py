@@ -69,8 +69,9 @@ class Classifier:
     @classmethod
     def load(cls, folder: OutputFolder, name: str = "model") -> "Classifier":
         """The inverse of ``save``."""
-        classes = sorted(row.class_no for row in folder.read(f"{name}/classes").collect())
-        return cls(tuple(classes), PipelineModel.load(folder.path(f"{name}/fitted")))
+        path = folder.location(name)
+        classes = sorted(row.class_no for row in folder.spark.read.parquet(f"{path}/classes").collect())
+        return cls(tuple(classes), PipelineModel.load(f"{path}/fitted"))
 
     def _class_scores(self) -> Column:
         models = self._models()

@@ -1,14 +1,16 @@
 """Keeping stored tables current as lines are delivered, late, out of order or more than once.
 
 Each step finds the delivered lines that the journal does not hold yet. Derived tables are then corrected from those
-lines alone, so the history is never cleaned or summed again.
+lines alone, so the history is never cleaned or summed again. The large tables are partitioned, lines by month and the
+others by a hash of their key, and a step reads only the partitions that it touches. Whatever changes for everyone at
+once, such as recency, is derived on reading.
 """
 
 import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import invoice_day, invoice_month
@@ -20,11 +22,16 @@ from tillroll.sources.journal import Journal
 from tillroll.workspace import checkpoint, stage
 
 LINES = "lines"
+DELIVERIES = "deliveries"
+EARLIER_BATCHES = "earlier_batches"
 CUSTOMER_INVOICES = "customer_invoices"
 CUSTOMER_TOTALS = "customer_totals"
-CUSTOMER_RFM = "customer_rfm"
+LATEST_LINE = "latest_line"
 DAILY_SALES = "daily_sales"
 
+# Part of the stored layout: a journal must be read with the number that it was written with.
+KEY_PARTS = 32
+
 # Brings one derived table up to date, given the cleaned lines that are new in this step.
 Update = Callable[[Journal, DataFrame], None]
 
@@ -39,19 +46,29 @@ def load_history(journal: Journal, raw: DataFrame, updates: Sequence[Update] = (
 def apply_deliveries(
     journal: Journal, feed: DataFrame, updates: Sequence[Update] = (), per_step: int | None = None
 ) -> None:
-    """Take in the deliveries that are not recorded yet, by ``batch_no``: all together, or ``per_step`` at a time.
+    """Take in the deliveries that are new or have changed, by ``batch_no``: all together, or ``per_step`` at a time.
 
-    A delivery must be complete when it first appears, because rows that it gains later are not looked at.
+    A delivery is recorded with its number of rows and a digest of them. One that differs from its record is taken in
+    again, which adds just the lines that it has gained. Lines are never taken back.
     """
-    require_columns(feed, "batch_no")
+    require_columns(feed, *LINE_COLUMNS, "batch_no")
     if per_step is not None:
         check_count("per_step", per_step, 1)
-    pending = sorted({row.batch_no for row in feed.select("batch_no").distinct().collect()} - set(journal.applied))
-    while pending:
-        deliveries = pending[:per_step]
-        take_in(journal, feed.where(F.col("batch_no").isin(deliveries)), updates)
-        journal.commit(journal.applied + deliveries)
-        pending = pending[len(deliveries) :]
+    digest = F.sum(F.xxhash64(F.to_json(F.struct(*LINE_COLUMNS))).cast("decimal(20,0)"))
+    deliveries = stage(feed.groupBy("batch_no").agg(F.count("*").alias("rows"), digest.alias("digest")))
+    while True:
+        recorded = journal.read(DELIVERIES) if DELIVERIES in journal else deliveries.limit(0)
+        pending = deliveries.join(recorded, deliveries.columns, "left_anti")
+        first = pending.agg(F.min("batch_no")).first()[0]
+        if first is None:
+            return
+        taken = pending if per_step is None else pending.orderBy("batch_no").limit(per_step)
+        taken = journal.upsert(DELIVERIES, taken, ["batch_no"])
+        delivered = feed.where(F.col("batch_no") >= first).join(taken, "batch_no", "left_semi")
+        if not recorded.where(F.col("batch_no") > first).isEmpty():
+            _note_earlier_batches(journal, delivered, first)
+        take_in(journal, delivered, updates)
+        journal.commit()
 
 
 def take_in(journal: Journal, delivered: DataFrame, updates: Sequence[Update] = ()) -> None:
@@ -61,16 +78,10 @@ def take_in(journal: Journal, delivered: DataFrame, updates: Sequence[Update] =
     that it repeats, so only the months that a delivery touches are read.
     """
     require_columns(delivered, *LINE_COLUMNS, "batch_no")
-    arrived = (
-        comparable_lines(delivered)
-        .groupBy(*LINE_COLUMNS)
-        .agg(F.min("batch_no").alias("first_batch"))
-        .withColumn("month", F.coalesce(invoice_month().cast("string"), F.lit("undated")))
-    )
+    arrived = _distinct_lines(delivered)
     if journal.has_steps:
         arrived = stage(arrived)
-        months = [row.month for row in arrived.select("month").distinct().collect()]
-        arrived = not_yet_stored(arrived, journal.read(LINES).where(F.col("month").isin(months)), LINE_COLUMNS)
+        arrived = not_yet_stored(arrived, _touched_by(arrived, journal.read(LINES), "month"), LINE_COLUMNS)
     new_lines = finish_lines(journal.append(LINES, arrived, partition_by="month"))
     for update in updates:
         update(journal, new_lines)
@@ -82,49 +93,59 @@ def not_yet_stored(arrived: DataFrame, stored: DataFrame, keys: Sequence[str]) -
     The large side is first narrowed to the matches. If Spark finds the arrivals small enough to broadcast, that side
     is only scanned, and otherwise both joins share one shuffle.
     """
-    same = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"stored_{key}")) for key in keys))
-    matches = stored.select(*(F.col(key).alias(f"stored_{key}") for key in keys)).join(arrived, same, "left_semi")
+    same = _same_as_stored(keys)
+    matches = _as_stored(stored.select(*keys)).join(arrived, same, "left_semi")
     return arrived.join(matches, same, "left_anti")
 
 
 def stored_lines(journal: Journal) -> DataFrame:
     """The cleaned table, with the first delivery that carried each line, null for the history."""
-    return finish_lines(journal.read(LINES)).select(*LINE_COLUMNS, "total_sales", "first_batch")
+    lines = journal.read(LINES)
+    if EARLIER_BATCHES in journal:
+        lines = lines.join(_as_stored(journal.read(EARLIER_BATCHES)), _same_as_stored(LINE_COLUMNS), "left")
+        lines = lines.withColumn("first_batch", F.least("first_batch", "stored_first_batch"))
+    return finish_lines(lines).select(*LINE_COLUMNS, "total_sales", "first_batch")
 
 
 def update_customer_totals(journal: Journal, new_lines: DataFrame) -> None:
-    """Upsert the totals of the customers with new lines. An invoice counts in the step that first brings it."""
+    """Upsert the totals of the customers with new lines, and keep the time of the latest line of all.
+
+    An invoice counts in the step that first brings it.
+    """
     invoice = ["customer_id", "invoice_no"]
-    sums = [F.max("last_seen").alias("last_seen"), F.sum("monetary").alias("monetary")]
+    last_seen, monetary = F.max("last_seen").alias("last_seen"), F.sum("monetary").alias("monetary")
     renamed = new_lines.withColumnsRenamed({"invoice_date": "last_seen", "total_sales": "monetary"})
-    touched = stage(renamed.groupBy(*invoice).agg(*sums))
+    touched = stage(renamed.groupBy(*invoice).agg(last_seen, monetary))
 
-    fresh = touched.select(*invoice)
+    fresh = touched.select(*invoice, _part_of(*invoice))
     if journal.has_steps:
-        fresh = not_yet_stored(fresh, journal.read(CUSTOMER_INVOICES), invoice)
-    fresh = journal.append(CUSTOMER_INVOICES, fresh)
+        fresh = not_yet_stored(fresh, _touched_by(fresh, journal.read(CUSTOMER_INVOICES), "part"), invoice)
+    fresh = journal.append(CUSTOMER_INVOICES, fresh, partition_by="part")
 
-    parts = touched.unionByName(fresh.withColumn("frequency", F.lit(1)), allowMissingColumns=True)
+    terms = touched.unionByName(fresh.withColumn("frequency", F.lit(1)), allowMissingColumns=True)
+    times = touched.select("last_seen")
     if journal.has_steps:
-        customers = touched.select("customer_id").distinct()
-        earlier = journal.read(CUSTOMER_TOTALS).join(customers, "customer_id", "left_semi")
-        parts = parts.unionByName(earlier, allowMissingColumns=True)
-    totals = parts.groupBy("customer_id").agg(F.sum("frequency").alias("frequency"), *sums)
-    journal.upsert(CUSTOMER_TOTALS, totals, ["customer_id"])
+        customers = touched.select("customer_id", _part_of("customer_id")).distinct()
+        earlier = _touched_by(customers, journal.read(CUSTOMER_TOTALS), "part")
+        terms = terms.unionByName(earlier.join(customers, "customer_id", "left_semi"), allowMissingColumns=True)
+        times = times.union(journal.read(LATEST_LINE))
+    totals = terms.groupBy("customer_id").agg(F.sum("frequency").alias("frequency"), last_seen, monetary)
+    journal.upsert(CUSTOMER_TOTALS, totals.select("*", _part_of("customer_id")), ["part", "customer_id"], "part")
+    journal.replace(LATEST_LINE, times.agg(last_seen))
 
 
-def update_customer_rfm(journal: Journal, new_lines: DataFrame) -> None:
-    """Update the totals and publish RFM from them. It is rewritten whole, as a new anchor moves every recency."""
-    update_customer_totals(journal, new_lines)
-    journal.replace(CUSTOMER_RFM, rfm_from_totals(journal.read(CUSTOMER_TOTALS)))
+def stored_rfm(journal: Journal) -> DataFrame:
+    """The current RFM table. Customers enter and leave it as their stored spend crosses 0."""
+    return rfm_from_totals(journal.read(CUSTOMER_TOTALS).drop("part"), journal.read(LATEST_LINE))
 
 
 def rfm_changes(journal: Journal) -> DataFrame:
     """The current RFM table, with each customer marked 'new', 'updated' or 'same' against that of the history."""
     standing = F.struct("frequency", "monetary", "last_seen")
-    opening = journal.read_opening(CUSTOMER_RFM).select("customer_id", standing.alias("opening"))
+    spenders = journal.read_opening(CUSTOMER_TOTALS).where(F.col("monetary") > 0)
+    opening = spenders.select("customer_id", standing.alias("opening"))
     change = F.when(F.col("opening").isNull(), "new").when(F.col("opening") == standing, "same").otherwise("updated")
-    compared = journal.read(CUSTOMER_RFM).join(opening, "customer_id", "left")
+    compared = stored_rfm(journal).join(opening, "customer_id", "left")
     return compared.select("customer_id", *RFM_MEASURES, change.alias("change_kind"))
 
 
@@ -164,3 +185,40 @@ def rfm_before_and_after(history: DataFrame, feed: DataFrame) -> tuple[DataFrame
         )
     )
     return rfm_table(orders.where("in_history")), rfm_table(orders)
+
+
+def _note_earlier_batches(journal: Journal, delivered: DataFrame, first: int) -> None:
+    """Deliveries from number ``first`` on come after later ones, so note the stored lines that they carried sooner."""
+    arrived = stage(_distinct_lines(delivered))
+    later = _touched_by(arrived, journal.read(LINES), "month").where(F.col("first_batch") > first)
+    sooner = _same_as_stored(LINE_COLUMNS) & (F.col("first_batch") < F.col("stored_first_batch"))
+    notes = arrived.join(_as_stored(later), sooner, "left_semi").drop("month")
+    if EARLIER_BATCHES in journal:
+        notes = notes.unionByName(journal.read(EARLIER_BATCHES))
+    journal.replace(EARLIER_BATCHES, notes.groupBy(*LINE_COLUMNS).agg(F.min("first_batch").alias("first_batch")))
+
+
+def _distinct_lines(delivered: DataFrame) -> DataFrame:
+    return (
+        comparable_lines(delivered)
+        .groupBy(*LINE_COLUMNS)
+        .agg(F.min("batch_no").alias("first_batch"))
+        .withColumn("month", F.coalesce(invoice_month().cast("string"), F.lit("undated")))
+    )
+
+
+def _touched_by(arrived: DataFrame, stored: DataFrame, partition: str) -> DataFrame:
+    """The stored rows in the partitions in which rows have arrived."""
+    return stored.where(F.col(partition).isin([row[0] for row in arrived.select(partition).distinct().collect()]))
+
+
+def _part_of(*keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_PARTS)).alias("part")
+
+
+def _as_stored(stored: DataFrame) -> DataFrame:
+    return stored.toDF(*(f"stored_{name}" for name in stored.columns))
+
+
+def _same_as_stored(keys: Sequence[str]) -> Column:
+    return reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"stored_{key}")) for key in keys))

@@ -25,13 +25,14 @@ def customer_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def rfm_from_totals(totals: DataFrame) -> DataFrame:
-    """RFM of the customers with a positive net spend, then the other columns of ``totals``, which is read twice.
+def rfm_from_totals(totals: DataFrame, latest_line: DataFrame | None = None) -> DataFrame:
+    """RFM of the customers with a positive net spend, then the other columns of ``totals``.
 
     Recency counts whole days to an anchor one day after the latest line of any customer, so it is at least 1. A
-    customer without a dated line gets 0, and therefore looks the most recent of all.
+    customer without a dated line gets 0, and therefore looks the most recent of all. Unless ``latest_line`` has that
+    line's time as its ``last_seen``, the totals are read a second time to find it.
     """
-    latest = totals.agg(F.max("last_seen")).scalar()
+    latest = (totals if latest_line is None else latest_line).agg(F.max("last_seen")).scalar()
     recency = F.coalesce(_recency(F.col("last_seen"), latest), F.lit(0))
     others = [name for name in totals.columns if name not in ("customer_id", *RFM_MEASURES)]
     spenders = totals.where(F.col("monetary") > 0)

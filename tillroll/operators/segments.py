@@ -15,9 +15,10 @@ from tillroll.operators.ranking import number_rows
 from tillroll.operators.rfm import monthly_orders, rfm_table
 from tillroll.operators.sampling import sample_per_group
 from tillroll.operators.scaling import RfmScaler, standardise
+from tillroll.partitioning import in_memory
 from tillroll.schema import RFM_FEATURES, RFM_MEASURES, require_columns
-from tillroll.settings import CLUSTERS
-from tillroll.sources.tables import OutputFolder, collect_at_most, small_table
+from tillroll.settings import CLUSTERS, session_count
+from tillroll.sources.tables import OutputFolder
 from tillroll.workspace import checkpoint, stage
 
 # The business names of segments, from best to worst, and what to do with their customers.
@@ -25,7 +26,9 @@ CHAMPIONS, LOYAL, AT_RISK = "Champions", "Loyal Customers", "At Risk"
 ADVICE = {CHAMPIONS: "Retain & Reward", LOYAL: "Upsell & Cross-sell", AT_RISK: "Re-activate"}
 UNSEGMENTED = "Unsegmented"
 
-MAX_SEGMENTS = 1000
+# Centres are held by the driver and measured against every customer, so labels that are really ids should fail early.
+MAX_CENTRES_SETTING = "spark.tillroll.maxCentres"
+MAX_CENTRES = 10_000
 MAP_SAMPLE_SIZE = 200
 # Tighter than usual, so that next to no customer ends nearer to the mean of another cluster.
 SEGMENTATION_TOLERANCE = 1e-5
@@ -85,7 +88,10 @@ def labelled(customers: DataFrame, labels: DataFrame) -> DataFrame:
 def segment_centres(members: DataFrame) -> Centres:
     """The mean features of each non-null ``segment_no``."""
     means = members.groupBy("segment_no").avg(*RFM_FEATURES).where(F.col("segment_no").isNotNull())
-    return Centres.from_rows(collect_at_most(means, MAX_SEGMENTS, "segments"))
+    most = session_count(members.sparkSession, MAX_CENTRES_SETTING, MAX_CENTRES)
+    if len(rows := means.take(most + 1)) > most:
+        raise ValueError(f"there are more than {most} segments; raise {MAX_CENTRES_SETTING} if that is intended")
+    return Centres.from_rows(rows)
 
 
 def profiles(members: DataFrame, key: str) -> DataFrame:
@@ -95,25 +101,35 @@ def profiles(members: DataFrame, key: str) -> DataFrame:
     return members.groupBy(key).agg(F.count("*").alias("customers"), *means)
 
 
-def with_segment_names(rfm: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled customers with the score, business name and advice of their segment.
+def segment_names(scaled: DataFrame, key: str) -> DataFrame:
+    """The score, business name and advice of each segment of the scaled customers, however many there are.
 
-    A segment scores its mean frequency plus monetary minus recency, scaled over all customers. The best one are the
-    champions, the worst is at risk, and all between are loyal.
+    A segment scores its mean frequency plus monetary minus recency. The best one are the champions, the worst is at
+    risk, and all between are loyal.
     """
+    silence, often, spend = (F.avg(feature) for feature in RFM_FEATURES)
+    scores = checkpoint(scaled.groupBy(key).agg((often + spend - silence).alias("segment_score")))
+    standing = F.struct(-F.round("segment_score", 12), key)
+    best, worst = scores.agg(F.min_by(key, standing), F.max_by(key, standing)).first()
+    name = F.when(F.col(key) == best, CHAMPIONS).when(F.col(key) == worst, AT_RISK).otherwise(LOYAL)
+    advice = F.map_from_arrays(F.lit(list(ADVICE)), F.lit(list(ADVICE.values())))
+    return scores.withColumns({"segment_name": name, "advice": advice[name]})
+
+
+def with_segment_names(rfm: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labelled customers with their ``segment_names``, by features that are scaled over all customers."""
     members = labelled(standardise(rfm), labels)
-    scores = {no: often + spend - silence for no, silence, often, spend in segment_centres(members).rows()}
-    best_first = sorted(scores, key=lambda no: (-round(scores[no], 12), no))
+    return look_up(members, segment_names(members, "segment_no"), "segment_no")
 
-    def name_of(no: int) -> str:
-        return CHAMPIONS if no == best_first[0] else AT_RISK if no == best_first[-1] else LOYAL
 
-    names = small_table(
-        rfm.sparkSession,
-        [(no, score, name_of(no), ADVICE[name_of(no)]) for no, score in scores.items()],
-        "segment_no int, segment_score double, segment_name string, advice string",
-    )
-    return members.join(F.broadcast(names), "segment_no")
+def action_lists(clustered: DataFrame) -> DataFrame:
+    """Scaled customers with the ``segment_names`` of their cluster, and a ``place`` by value within each name."""
+    named = look_up(clustered.drop(*RFM_FEATURES), segment_names(clustered, "cluster_no"), "cluster_no")
+    numbered, _ = number_rows(named, ["segment_name", F.desc("monetary"), "customer_id"])
+    sizes = named.groupBy("segment_name").count().collect()
+    in_earlier_lists = sum(F.when(F.col("segment_name") > name, size).otherwise(0).cast("long") for name, size in sizes)
+    place = (F.col("place") - in_earlier_lists).alias("place")
+    return numbered.select("customer_id", *RFM_MEASURES, "cluster_no", "segment_score", "segment_name", "advice", place)
 
 
 def reactivation_list(named: DataFrame) -> DataFrame:
@@ -151,8 +167,9 @@ def refit(scaled: DataFrame, labels: DataFrame) -> tuple[DataFrame, Centres]:
     Returns every customer's old and new segment, and the final centres.
     """
     customers = checkpoint(with_labels(scaled.select("customer_id", *RFM_FEATURES), labels))
-    centres = segment_centres(customers)
-    history = list(kmeans.iterate(customers, [centres.points] if centres.numbers else []))
+    with in_memory(customers):
+        centres = segment_centres(customers)
+        history = list(kmeans.iterate(customers, [centres.points] if centres.numbers else []))
     if history:
         centres = Centres(centres.numbers, history[-1][0].means)
     moves = centres.assign(customers, "new_segment").select(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.rfm import rfm_table
-from tillroll.sources.tables import read_table
+from tillroll.sources.files import Files
+from tillroll.sources.tables import OutputFolder, read_table, table_path
 from tillroll.workspace import stage
 
 CLEANED_LINES_SETTING = "spark.tillroll.cleanedLines"
@@ -16,10 +17,22 @@ def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned ``invoice_lines``.
 
     Dropping repeats shuffles every line, which is most of the cost of a report. To pay it once, run
-    ``clean_transactions`` and name the table that it wrote in the setting ``spark.tillroll.cleanedLines``.
+    ``clean_transactions`` and name its output folder in the setting ``spark.tillroll.cleanedLines``. Lines that were
+    cleaned from another table than this folder's are refused.
     """
     stored = spark.conf.get(CLEANED_LINES_SETTING, None)
-    return spark.read.parquet(stored) if stored else clean_lines(read_table(spark, data_dir, "invoice_lines"))
+    if not stored:
+        return clean_lines(read_table(spark, data_dir, "invoice_lines"))
+    folder, wanted = OutputFolder(spark, stored), source_of(spark, data_dir, "invoice_lines")
+    if (source := folder.record("cleaned_lines").get("source")) != wanted:
+        raise ValueError(f"{CLEANED_LINES_SETTING} names lines that were cleaned from {source}, not from {wanted}")
+    return folder.read("cleaned_lines")
+
+
+def source_of(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The full path of an input table, by which stored lines say where they came from."""
+    path = table_path(data_dir, name)
+    return Files(spark, path).qualified(path)
 
 
 def reusable_lines(spark: SparkSession, data_dir: str, without: Sequence[str] = ()) -> DataFrame:

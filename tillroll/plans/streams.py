@@ -1,60 +1,54 @@
 """Jobs that run a stream until it has caught up with its input, and return the table that it maintains.
 
-Run one again with the same ``output_dir`` to resume after a stop or to pick up files that have arrived since.
+Run one again with the same ``output_dir`` to resume after a stop or to pick up files that have arrived since. Before
+the first file, each gives the result for no lines.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.amounts import as_doubles
 from tillroll.plans import inputs
-from tillroll.sources.journal import Journal
 from tillroll.sources.tables import OutputFolder, read_table, table_path
 from tillroll.streaming import sales, segments, workbooks
-from tillroll.streaming.feeds import FEED_SCHEMA, UPLOADS_SCHEMA, catch_up, follow_table
+from tillroll.streaming.feeds import FEED_SCHEMA, UPLOADS_SCHEMA, follow_table
 
 
 def stream_clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the feed's lines as they arrive and append them to a table, dropping those sent again."""
-    folder = OutputFolder(spark, output_dir)
-    catch_up(sales.cleaned_lines_writer(_feed(spark, data_dir), folder))
-    return as_doubles(Journal(folder).read(sales.CLEANED_LINES))
+    journal = sales.cleaned_lines_writer(_feed(spark, data_dir), OutputFolder(spark, output_dir)).catch_up()
+    return as_doubles(journal.read(sales.CLEANED_LINES))
 
 
 def stream_sales_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the headline figures of the feed current."""
-    folder = OutputFolder(spark, output_dir)
-    catch_up(sales.headline_figures_writer(_feed(spark, data_dir), folder))
-    return as_doubles(Journal(folder).read(sales.HEADLINE_FIGURES))
+    journal = sales.headline_figures_writer(_feed(spark, data_dir), OutputFolder(spark, output_dir)).catch_up()
+    return as_doubles(journal.read(sales.HEADLINE_FIGURES))
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the feed's revenue per invoice day current, however late its lines arrive."""
-    folder = OutputFolder(spark, output_dir)
-    catch_up(sales.daily_sales_writer(_feed(spark, data_dir), folder))
-    return as_doubles(Journal(folder).read(sales.DAILY_SALES))
+    journal = sales.daily_sales_writer(_feed(spark, data_dir), OutputFolder(spark, output_dir)).catch_up()
+    return as_doubles(journal.read(sales.DAILY_SALES))
 
 
 def stream_top_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each month's ten best-selling products current while sales and returns arrive."""
-    folder = OutputFolder(spark, output_dir)
-    catch_up(sales.best_sellers_writer(_feed(spark, data_dir), folder))
-    return as_doubles(Journal(folder).read(sales.BEST_SELLERS))
+    journal = sales.best_sellers_writer(_feed(spark, data_dir), OutputFolder(spark, output_dir)).catch_up()
+    return as_doubles(journal.read(sales.BEST_SELLERS))
 
 
 def stream_segment_assignment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the RFM and segment of the feed's customers current, with a scaler and centres frozen on the history."""
     folder = OutputFolder(spark, output_dir)
     segments.prepare_history(read_table(spark, data_dir, "invoice_lines"), inputs.labels(spark, data_dir), folder)
-    catch_up(segments.customer_segments_writer(_feed(spark, data_dir), folder))
-    return as_doubles(Journal(folder).read(segments.CUSTOMER_SEGMENTS))
+    journal = segments.customer_totals_writer(_feed(spark, data_dir), folder).catch_up()
+    return as_doubles(segments.customer_segments(journal))
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load workbooks as they are uploaded, each distinct file once, and report on every distinct file."""
-    folder = OutputFolder(spark, output_dir)
     uploads = follow_table(spark, table_path(data_dir, "workbook_files"), UPLOADS_SCHEMA)
-    catch_up(workbooks.raw_lines_writer(uploads, folder))
-    return workbooks.loaded_files(Journal(folder))
+    return workbooks.loaded_files(workbooks.raw_lines_writer(uploads, OutputFolder(spark, output_dir)).catch_up())
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs that store the history once and then take in the deliveries of the feed.
 
-Run one again with the same ``output_dir`` to resume after a stop or to pick up new deliveries. ``per_step`` limits how
-many deliveries are committed together.
+Run one again with the same ``output_dir`` to resume after a stop or to pick up deliveries that are new or have grown.
+``per_step`` limits how many deliveries are committed together.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ def rfm_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, per_step: int | None = None
 ) -> DataFrame:
     """Keep the stored RFM table current, and say which customers are new or changed since the history."""
-    journal = _bring_up_to_date(spark, data_dir, output_dir, per_step, incremental.update_customer_rfm)
+    journal = _bring_up_to_date(spark, data_dir, output_dir, per_step, incremental.update_customer_totals)
     return as_doubles(incremental.rfm_changes(journal))
 
 

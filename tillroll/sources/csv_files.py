@@ -1,5 +1,7 @@
 """Invoice lines from and to CSV, in the dialect of RFC 4180: quotes are doubled and a backslash is ordinary."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,7 +32,7 @@ _DIALECT = {
 }
 
 
-def read_csv_uploads(uploads: DataFrame) -> Ingest:
+def read_csv_uploads(uploads: DataFrame, date_formats: Sequence[str] = ()) -> Ingest:
     """The well-formed records of delivered CSV files as raw lines, and all that was rejected, with the reason.
 
     A file whose first record is not the expected header is rejected whole. Fields stay text, except for the invoice
@@ -39,7 +41,7 @@ def read_csv_uploads(uploads: DataFrame) -> Ingest:
     require_columns(uploads, "upload_id", "file_name", "file_text")
     records = stage(_judge_records(uploads))
     cells = {name: F.nullif(F.get("fields", at), F.lit("")) for at, name in enumerate(LINE_COLUMNS)}
-    cells["invoice_date"] = parse_timestamp(cells["invoice_date"])
+    cells["invoice_date"] = parse_timestamp(cells["invoice_date"], date_formats)
     rejected = F.col("error_text").isNotNull()
     lines = records.where(~rejected & (F.col("record_no") > 0))
     return Ingest(
@@ -57,7 +59,7 @@ def export_csv(lines: DataFrame, folder: OutputFolder, name: str) -> None:
 def read_export(folder: OutputFolder, name: str, schema: StructType) -> DataFrame:
     """Read back what ``export_csv`` wrote; a header or record that does not fit the schema is an error."""
     reader = folder.spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(folder.path(name), schema)
+    return reader.csv(folder.location(name), schema)
 
 
 def _judge_records(uploads: DataFrame) -> DataFrame:

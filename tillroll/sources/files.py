@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -7,13 +9,31 @@ class Files:
     """The file system on which a path lies."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         self._system = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """One spelling of a path, absolute and with its file system."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def walk(self, path: str) -> Iterator[tuple[str, int]]:
+        """The qualified path and the size of every file at or below a path, whatever its name."""
+        for status in self._system.listStatus(self._path(path)):
+            if status.isDirectory():
+                yield from self.walk(status.getPath().toString())
+            else:
+                yield status.getPath().toString(), status.getLen()
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to a new path, which may be on another file system."""
+        settings, new = self._system.getConf(), self._path(target)
+        self._hadoop.FileUtil.copy(self._system, self._path(source), new.getFileSystem(settings), new, False, settings)
+
     def read(self, path: str) -> bytes:
         """The content of a small file."""
         stream = self._system.open(self._path(path))

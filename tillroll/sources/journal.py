@@ -1,10 +1,15 @@
 """Parquet tables that take in new data together, one all-or-nothing step at a time.
 
-A step writes only its new or changed rows, to ``<table>/step=<n>``, and then adds a record that lists the steps of
-every table. Readers follow the last record, so a step that was stopped is invisible and is simply written again.
-There must be one writer at a time.
+A step writes only its new or changed rows, to a new folder under ``<table>/step=<n>``, and then adds a record that
+lists the folders of every table. Readers follow the last record, so a step that was stopped is invisible and is simply
+written again. There must be one writer at a time.
+
+Whenever a table's newest folders are ``MERGED_TOGETHER`` of the same tier, they become one of the next tier. A reader
+therefore opens, and a row is rewritten, only logarithmically often in the number of steps. The first folder, which
+holds any history, is never rewritten.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -12,10 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sources.records import RecordLog
-from tillroll.sources.tables import OutputFolder
+from tillroll.sources.tables import OutputFolder, table_writer
 
-# A keyed table is rewritten whole once it has this many steps, which bounds the cost of reading it.
-MAX_UPSERT_STEPS = 16
+MERGED_TOGETHER = 6
 
 
 class Journal:
@@ -24,9 +28,9 @@ class Journal:
     def __init__(self, folder: OutputFolder) -> None:
         self.folder = folder
         self._log = RecordLog(folder.spark, folder.path("_steps"))
-        committed = self._log.latest() or {"step": -1, "applied": [], "tables": {}}
+        committed = self._log.latest() or {"step": -1, "batch_id": -1, "tables": {}}
         self.step: int = committed["step"] + 1
-        self.applied: list[int] = committed["applied"]
+        self.batch_id: int = committed["batch_id"]
         self._tables: dict[str, dict] = committed["tables"]
 
     @property
@@ -34,54 +38,77 @@ class Journal:
         """Whether any step has been committed."""
         return self.step > 0
 
+    def __contains__(self, table: str) -> bool:
+        return table in self._tables
+
     def read(self, table: str) -> DataFrame:
-        """The current rows of a table."""
-        if table not in self._tables:
+        """The current rows of a table. A filter on its partition column skips the other partitions."""
+        if table not in self:
             raise ValueError(f"{self.folder.root} has no table {table}: nothing has arrived, or it is another job's")
-        steps, keys = self._tables[table]["steps"], self._tables[table]["keys"]
-        rows = self._read_steps(table, steps)
-        if keys and len(steps) > 1:
-            age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("step")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.drop("step", "_age")
+        return self._read_folders(table, self._folders_of(table))
 
     def read_opening(self, table: str) -> DataFrame:
-        """A table as the very first step left it."""
-        return self._read_steps(table, [0]).drop("step")
+        """A table that is appended or upserted to, as its first step left it."""
+        return self._read_folders(table, self._folders_of(table)[:1])
 
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows to a table, and return them as written."""
-        return self._write(table, rows, self._steps_of(table), partition_by=partition_by)
+        return self._write(table, rows, self._folders_of(table), partition_by=partition_by)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make the given rows the whole table, and return them as written."""
         return self._write(table, rows, [])
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows, each in place of the stored row with the same keys, which must not be null."""
-        earlier = self._steps_of(table)
-        if len(earlier) >= MAX_UPSERT_STEPS:
-            rows, earlier = rows.unionByName(self.read(table).join(rows, list(keys), "left_anti")), []
-        self._write(table, rows, earlier, keys=keys)
-
-    def commit(self, applied: Sequence[int] = ()) -> None:
-        """Publish the step, noting which deliveries or micro-batches must not be applied again."""
-        self._log.add({"step": self.step, "applied": list(applied), "tables": self._tables})
-        self.step, self.applied = self.step + 1, list(applied)
-
-    def _steps_of(self, table: str) -> list[int]:
-        return self._tables[table]["steps"] if table in self._tables else []
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], partition_by: str | None = None) -> DataFrame:
+        """Insert rows, each in place of the stored row with the same keys, which must include any partition column."""
+        return self._write(table, rows, self._folders_of(table), keys, partition_by)
+
+    def commit(self, batch_id: int | None = None) -> None:
+        """Publish the step, noting the micro-batch that must not be applied again, and merge folders that are due."""
+        self.batch_id = self.batch_id if batch_id is None else batch_id
+        self._log.add({"step": self.step, "batch_id": self.batch_id, "tables": self._tables})
+        self.step += 1
+        if [table for table in self._tables if self._merge_newest(table)]:
+            self.commit()
+
+    def _merge_newest(self, table: str) -> bool:
+        layout = self._tables[table]
+        older, newest = layout["folders"][:-MERGED_TOGETHER], layout["folders"][-MERGED_TOGETHER:]
+        if not older or newest[0]["tier"] > newest[-1]["tier"]:
+            return False
+        rows = self._read_folders(table, newest)
+        self._write(table, rows, older, layout["keys"], layout["partition_by"], newest[-1]["tier"] + 1)
+        return True
+
+    def _folders_of(self, table: str) -> list[dict]:
+        return self._tables[table]["folders"] if table in self else []
 
     def _write(
-        self, table: str, rows: DataFrame, earlier: list[int], keys: Sequence[str] = (), partition_by: str | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        earlier: list[dict],
+        keys: Sequence[str] = (),
+        partition_by: str | None = None,
+        tier: int = 0,
     ) -> DataFrame:
-        if self.step in self._steps_of(table):
+        if any(folder["step"] == self.step for folder in self._folders_of(table)):
             raise ValueError(f"table {table} was already written in this step")
-        written = self.folder.write(f"{table}/step={self.step}", rows, partition_by)
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "keys": list(keys), "steps": [*earlier, self.step]}
-        return written
-
-    def _read_steps(self, table: str, steps: list[int]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[table]["schema"]).add("step", "integer")
+        new = {"step": self.step, "attempt": uuid.uuid4().hex[:8], "tier": tier}
+        table_writer(rows, partition_by).parquet(self._path(table, new))
+        layout = {"schema": rows.schema.jsonValue(), "keys": list(keys), "partition_by": partition_by}
+        self._tables[table] = {**layout, "folders": [*earlier, new]}
+        return self._read_folders(table, [new])
+
+    def _read_folders(self, table: str, folders: list[dict]) -> DataFrame:
+        layout = self._tables[table]
+        schema = StructType.fromJson(layout["schema"]).add("step", "integer").add("attempt", "string")
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path(table))
-        return reader.parquet(*(self.folder.path(f"{table}/step={step}") for step in steps))
+        rows = reader.parquet(*(self._path(table, folder) for folder in folders))
+        if layout["keys"] and len(folders) > 1:
+            age = F.row_number().over(Window.partitionBy(*layout["keys"]).orderBy(F.desc("step")))
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        return rows.drop("step", "attempt", "_age")
+
+    def _path(self, table: str, folder: dict) -> str:
+        return self.folder.path(f"{table}/step={folder['step']}/attempt={folder['attempt']}")

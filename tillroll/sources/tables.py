@@ -1,15 +1,16 @@
 """Parquet tables: the named inputs of a job and the folder that takes its outputs."""
 
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.concurrency import map_concurrently
-from tillroll.sources.files import Files
+from tillroll.sources.records import RecordLog
 from tillroll.workspace import new_folder
 
 
@@ -30,53 +31,50 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(fields)), fields).coalesce(1)
 
 
-def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
-    """Collect a table that should be model-sized, and fail instead of running out of memory if it is not."""
-    rows = frame.take(limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} {what} are not supported")
-    return rows
+def table_writer(frame: DataFrame, partition_by: str | None) -> DataFrameWriter:
+    """A writer of the rows. Rebalancing gives each partition value a few full files, and splits those that are hot."""
+    if partition_by is None:
+        return frame.write
+    return frame.hint("rebalance", partition_by).write.partitionBy(partition_by)
 
 
 class OutputFolder:
-    """The folder of one job, in which every output has a subfolder named after it.
+    """The folder of one job, in which every output has a subfolder named after it, and in that a folder per version.
 
-    Without a path, a new folder is taken in the cluster's shared folder.
+    A small record names the current version, so replacing an output moves and deletes nothing, and a stop at any moment
+    leaves the earlier one in force. Without a path, a new folder is taken in the cluster's shared folder.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = new_folder(spark) if root is None else str(root).rstrip("/")
-        self._files = Files(spark, self.root)
 
     def path(self, name: str) -> str:
-        """Where the output of that name goes."""
+        """The subfolder of that name."""
         return f"{self.root}/{name}"
 
-    def replace(self, name: str, save: Callable[[str], None]) -> None:
-        """Have ``save`` write to a new path, and make the result the output of that name.
-
-        Nothing is deleted. An earlier output stays in place until the new one is whole, and is then kept under
-        ``_earlier``.
-        """
-        target = self.path(name)
-        if not self._files.exists(target):
-            save(target)
-            return
-        version = f"{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}"
-        save(self.path(f"_drafts/{version}"))
-        self._files.move(target, self.path(f"_earlier/{version}"))
-        self._files.move(self.path(f"_drafts/{version}"), target)
-
-    def write(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, name: str, save: Callable[[str], None], **notes: str) -> str:
+        """Have ``save`` write to a new path, make that the current version of an output, and return the path."""
+        versions, version = self._versions(name), f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+        path = self.path(f"{name}/{version}")
+        save(path)
+        versions.add({"version": version, **notes})
+        return path
+
+    def record(self, name: str) -> dict:
+        """The current ``version`` of an output, and the notes that it was written with."""
+        if (record := self._versions(name).latest()) is None:
+            raise ValueError(f"{self.root} has no output named {name}")
+        return record
+
+    def location(self, name: str) -> str:
+        """Where the files of an output's current version are."""
+        return self.path(f"{name}/{self.record(name)['version']}")
+
+    def write(self, name: str, frame: DataFrame, partition_by: str | None = None, **notes: str) -> DataFrame:
         """Write a table in place of its earlier version, and return what was written."""
-        if partition_by is None:
-            writer = frame.write
-        else:
-            # Rebalancing gives each value a few full files and splits the values that are hot.
-            writer = frame.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        self.replace(name, writer.parquet)
-        return self.spark.read.schema(frame.schema).parquet(self.path(name))
+        path = self.replace(name, table_writer(frame, partition_by).parquet, **notes)
+        return self.spark.read.schema(frame.schema).parquet(path)
 
     def write_all(self, **frames: DataFrame) -> None:
         """Write several independent tables at the same time."""
@@ -84,4 +82,7 @@ class OutputFolder:
 
     def read(self, name: str) -> DataFrame:
         """A table that this or an earlier run wrote."""
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.location(name))
+
+    def _versions(self, name: str) -> RecordLog:
+        return RecordLog(self.spark, self.path(f"{name}/_current"))

@@ -2,10 +2,11 @@
 
 import re
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.sources.journal import Journal
 from tillroll.sources.tables import OutputFolder
@@ -37,33 +38,45 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return judged.where("_is_new").drop("_is_new")
 
 
-def into_journal(
-    stream: DataFrame, folder: OutputFolder, apply: Callable[[Journal, DataFrame], object]
-) -> DataStreamWriter:
-    """A writer that makes each micro-batch one step of a journal, and skips it if it is replayed after a stop.
+@dataclass(frozen=True)
+class JournalWriter:
+    """Makes each micro-batch of a stream one step of a journal, and skips it if it is replayed after a stop.
 
     The stream's progress and state lie beside its tables, so a restart with the same folder resumes.
     """
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        journal = Journal(folder)
-        if batch_id < max(journal.applied, default=0):
-            raise RuntimeError(f"the tables in {folder.root} are ahead of the stream's checkpoint")
-        if batch_id in journal.applied:
+    stream: DataFrame
+    folder: OutputFolder
+    apply: Callable[[Journal, DataFrame], object]
+
+    def start(self) -> StreamingQuery:
+        """Keep processing whatever arrives."""
+        return self._writer().start()
+
+    def catch_up(self) -> Journal:
+        """Process everything that has arrived, and return the journal. Its tables exist even if nothing has."""
+        query = self._writer().trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        journal = Journal(self.folder)
+        if journal.batch_id < 0:
+            self.apply(journal, self.folder.spark.createDataFrame([], self.stream.schema).limit(0))
+            journal.commit()
+        return journal
+
+    def _writer(self) -> DataStreamWriter:
+        writer = self.stream.writeStream.option("checkpointLocation", self.folder.path("_checkpoint"))
+        return writer.outputMode("update").foreachBatch(self._write_batch)
+
+    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        journal = Journal(self.folder)
+        if batch_id < journal.batch_id:
+            raise RuntimeError(f"the tables in {self.folder.root} are ahead of the stream's checkpoint")
+        if batch_id == journal.batch_id:
             # Stateful operators only save their state when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        apply(journal, batch)
-        journal.commit([batch_id])
-
-    writer = stream.writeStream.option("checkpointLocation", folder.path("_checkpoint"))
-    return writer.outputMode("update").foreachBatch(write_batch)
-
-
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived and stop. Call ``writer.start()`` instead to keep running."""
-    query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        self.apply(journal, batch)
+        journal.commit(batch_id)

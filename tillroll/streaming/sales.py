@@ -6,7 +6,6 @@ distinct line; keep it in RocksDB on a cluster. Each micro-batch adds the lines
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.functions.amounts import sum_or_zero
 from tillroll.functions.dates import invoice_day, invoice_month
@@ -16,7 +15,7 @@ from tillroll.schema import LINE_COLUMNS
 from tillroll.settings import TOP_N
 from tillroll.sources.journal import Journal
 from tillroll.sources.tables import OutputFolder
-from tillroll.streaming.feeds import first_arrivals, into_journal
+from tillroll.streaming.feeds import JournalWriter, first_arrivals
 from tillroll.workspace import checkpoint
 
 CLEANED_LINES = "cleaned_lines"
@@ -26,12 +25,12 @@ PRODUCT_MONTHS = "product_months"
 BEST_SELLERS = "best_sellers"
 
 
-def cleaned_lines_writer(feed: DataFrame, folder: OutputFolder) -> DataStreamWriter:
+def cleaned_lines_writer(feed: DataFrame, folder: OutputFolder) -> JournalWriter:
     """Append each distinct cleaned line to a table exactly once."""
-    return into_journal(_new_lines(feed), folder, lambda journal, lines: journal.append(CLEANED_LINES, lines))
+    return JournalWriter(_new_lines(feed), folder, lambda journal, lines: journal.append(CLEANED_LINES, lines))
 
 
-def headline_figures_writer(feed: DataFrame, folder: OutputFolder) -> DataStreamWriter:
+def headline_figures_writer(feed: DataFrame, folder: OutputFolder) -> JournalWriter:
     """Publish revenue, customers, orders and date range after every micro-batch.
 
     Beside the lines, each customer and each invoice is let through once, which keeps the distinct counts exact.
@@ -55,20 +54,20 @@ def headline_figures_writer(feed: DataFrame, folder: OutputFolder) -> DataStream
         figures = parts.agg(*sums, F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
         journal.replace(HEADLINE_FIGURES, figures)
 
-    return into_journal(first_arrivals(facts), folder, publish)
+    return JournalWriter(first_arrivals(facts), folder, publish)
 
 
-def daily_sales_writer(feed: DataFrame, folder: OutputFolder) -> DataStreamWriter:
+def daily_sales_writer(feed: DataFrame, folder: OutputFolder) -> JournalWriter:
     """Upsert the lines and revenue of every invoice day that a micro-batch changes."""
 
     def restate(journal: Journal, lines: DataFrame) -> None:
         gains = lines.groupBy(invoice_day()).agg(F.count("*").alias("line_count"), F.sum("total_sales").alias("y"))
         _add_to_totals(journal, DAILY_SALES, checkpoint(gains), ["ds"])
 
-    return into_journal(dated(_new_lines(feed)), folder, restate)
+    return JournalWriter(dated(_new_lines(feed)), folder, restate)
 
 
-def best_sellers_writer(feed: DataFrame, folder: OutputFolder, n: int = TOP_N) -> DataStreamWriter:
+def best_sellers_writer(feed: DataFrame, folder: OutputFolder, n: int = TOP_N) -> JournalWriter:
     """Publish each month's ``n`` best products, ranking anew only the months that a micro-batch changes.
 
     The totals of all products are kept, because a return can bring back one that had dropped out.
@@ -84,7 +83,7 @@ def best_sellers_writer(feed: DataFrame, folder: OutputFolder, n: int = TOP_N) -
             ranking = ranking.unionByName(journal.read(BEST_SELLERS).where(~touched))
         journal.replace(BEST_SELLERS, ranking)
 
-    return into_journal(dated(_new_lines(feed)), folder, rerank)
+    return JournalWriter(dated(_new_lines(feed)), folder, rerank)
 
 
 def _new_lines(feed: DataFrame) -> DataFrame:

@@ -1,43 +1,42 @@
 """RFM and segment of the customers in a stream of invoice lines, continuing from the stored history."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
-from tillroll.operators.incremental import CUSTOMER_TOTALS, load_history, take_in, update_customer_totals
-from tillroll.operators.rfm import rfm_from_totals
+from tillroll.operators.incremental import load_history, stored_rfm, take_in, update_customer_totals
 from tillroll.operators.segments import SegmentModel
 from tillroll.schema import RFM_MEASURES
 from tillroll.sources.journal import Journal
 from tillroll.sources.tables import OutputFolder
-from tillroll.streaming.feeds import into_journal
+from tillroll.streaming.feeds import JournalWriter
 
 FEED_CUSTOMERS = "feed_customers"
-CUSTOMER_SEGMENTS = "customer_segments"
 
 
 def prepare_history(history: DataFrame, labels: DataFrame, folder: OutputFolder) -> None:
     """Store the history's lines and customer totals, and the scaler and centres that stay frozen from then on."""
 
     def freeze_model(journal: Journal, _: DataFrame) -> None:
-        SegmentModel.from_labels(rfm_from_totals(journal.read(CUSTOMER_TOTALS)), labels).save(folder)
+        SegmentModel.from_labels(stored_rfm(journal), labels).save(folder)
 
     load_history(Journal(folder), history, [update_customer_totals, freeze_model])
 
 
-def customer_segments_writer(feed: DataFrame, folder: OutputFolder) -> DataStreamWriter:
-    """Upsert the totals of the customers in each micro-batch, and publish the segments of all seen in the feed.
+def customer_totals_writer(feed: DataFrame, folder: OutputFolder) -> JournalWriter:
+    """Upsert the totals of the customers in each micro-batch, and write no other customer's row.
 
     Lines are compared with the stored table instead of streaming state, which would have to hold the whole history.
     """
-    model = SegmentModel.load(folder)
 
-    def reassign(journal: Journal, batch: DataFrame) -> None:
+    def upsert(journal: Journal, batch: DataFrame) -> None:
         take_in(journal, batch, [update_customer_totals])
         customers = batch.select(batch.customer_id.cast("string")).dropna().distinct()
         journal.upsert(FEED_CUSTOMERS, customers, ["customer_id"])
-        rfm = rfm_from_totals(journal.read(CUSTOMER_TOTALS))
-        followed = rfm.join(journal.read(FEED_CUSTOMERS), "customer_id", "left_semi")
-        assigned = model.assign(followed, "segment_no").select("customer_id", *RFM_MEASURES, "segment_no")
-        journal.replace(CUSTOMER_SEGMENTS, assigned)
 
-    return into_journal(feed, folder, reassign)
+    return JournalWriter(feed, folder, upsert)
+
+
+def customer_segments(journal: Journal) -> DataFrame:
+    """The RFM and segment of everyone seen in the feed. A new line moves every recency, so neither is stored."""
+    followed = stored_rfm(journal).join(journal.read(FEED_CUSTOMERS), "customer_id", "left_semi")
+    assigned = SegmentModel.load(journal.folder).assign(followed, "segment_no")
+    return assigned.select("customer_id", *RFM_MEASURES, "segment_no")

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.operators.incremental import not_yet_stored
 from tillroll.sources.journal import Journal
 from tillroll.sources.tables import OutputFolder
 from tillroll.sources.uploads import spread_files
 from tillroll.sources.workbooks import read_workbooks
-from tillroll.streaming.feeds import into_journal
+from tillroll.streaming.feeds import JournalWriter
 
 UPLOADS = "uploads"
 OPENED_FILES = "opened_files"
@@ -17,7 +16,7 @@ RAW_LINES = "raw_lines"
 QUARANTINE = "quarantine"
 
 
-def raw_lines_writer(uploads: DataFrame, folder: OutputFolder) -> DataStreamWriter:
+def raw_lines_writer(uploads: DataFrame, folder: OutputFolder) -> JournalWriter:
     """Log every upload, append the lines of files not seen before, and quarantine the unreadable ones."""
 
     def load(journal: Journal, batch: DataFrame) -> None:
@@ -31,7 +30,7 @@ def raw_lines_writer(uploads: DataFrame, folder: OutputFolder) -> DataStreamWrit
         journal.append(RAW_LINES, ingest.lines)
         journal.append(QUARANTINE, ingest.quarantine)
 
-    return into_journal(uploads, folder, load)
+    return JournalWriter(uploads, folder, load)
 
 
 def loaded_files(journal: Journal) -> DataFrame:
