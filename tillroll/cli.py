@@ -33,9 +33,12 @@ def analyse(
     return Analysis(files_as_uploads(spark, workbooks), OutputFolder(spark, output_dir), settings).run()
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+COMMANDS = (analyse, *JOBS.values())
+
+
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable[..., DataFrame]] = COMMANDS) -> int:
     """Run one command and print the start of its result. Bad settings or input give a message and exit code 2."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, result_dir, shown_rows = options.pop("job"), options.pop("result_dir"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
@@ -51,11 +54,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable[..., DataFrame]] = COMMANDS) -> argparse.ArgumentParser:
     """A command per job, whose arguments are the parameters of the job's function."""
-    parser = argparse.ArgumentParser(prog="tillroll", description="Sales analytics on invoice lines with Spark.")
+    parser = argparse.ArgumentParser(prog="tillroll", description="Run a job on Spark and show its result.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in (analyse, *JOBS.values()):
+    for job in jobs:
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(job.__name__, help=summary, description=inspect.getdoc(job)), job)
     return parser
@@ -70,6 +73,8 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFram
             command.add_argument(parameter.name, type=kind)
         elif kind is bool:
             command.add_argument(flag, action="store_true")
+        elif parameter.default == ():
+            command.add_argument(flag, type=kind, nargs="+", default=())
         else:
             command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
     command.add_argument("--result-dir", help="also write the whole result, as Parquet, to a subfolder of this folder")

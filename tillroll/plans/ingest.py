@@ -1,11 +1,18 @@
-"""Jobs that load uploaded workbooks and delivered CSV files."""
+"""Jobs that load uploaded workbooks and delivered CSV files.
+
+Most read a table of uploads, or with ``plain_files`` every file below the folder that they are given.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.amounts import as_doubles
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.sales import overview
 from tillroll.plans.publishing import publish_ingest, publish_quarantine
 from tillroll.sources.csv_files import read_csv_uploads
+from tillroll.sources.folders import load_folder
 from tillroll.sources.tables import OutputFolder
 from tillroll.sources.uploads import read_uploads
 from tillroll.sources.workbooks import CELL_COLUMNS, file_statuses, parse_workbooks, read_workbooks
@@ -13,27 +20,44 @@ from tillroll.workspace import stage
 
 
 def workbook_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False, plain_files: bool = False
 ) -> DataFrame:
     """Load the uploaded workbooks into one raw table; unreadable ones are quarantined, or halt a strict run."""
-    ingest = read_workbooks(read_uploads(spark, data_dir, "workbook_files"))
+    ingest = read_workbooks(read_uploads(spark, data_dir, "workbook_files", plain_files))
     return publish_ingest(ingest, OutputFolder(spark, output_dir), strict)
 
 
-def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def workbook_validation(spark: SparkSession, data_dir: str, plain_files: bool = False) -> DataFrame:
     """Say of every uploaded workbook whether it can be read and has the columns that the reports need."""
-    return file_statuses(parse_workbooks(read_uploads(spark, data_dir, "workbook_files")))
+    return file_statuses(parse_workbooks(read_uploads(spark, data_dir, "workbook_files", plain_files)))
 
 
-def workbook_sales_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def workbook_sales_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, plain_files: bool = False
+) -> DataFrame:
     """Turn the uploaded workbooks into the sales overview; a line found in several files counts once."""
     folder = OutputFolder(spark, output_dir)
-    ingest = read_workbooks(read_uploads(spark, data_dir, "workbook_files"))
+    ingest = read_workbooks(read_uploads(spark, data_dir, "workbook_files", plain_files))
     publish_quarantine(ingest.quarantine, folder)
     return folder.write("sales_overview", overview(stage(clean_lines(ingest.lines.select(*CELL_COLUMNS)))))
 
 
-def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False, plain_files: bool = False
+) -> DataFrame:
     """Load the delivered CSV files into one raw table; what is malformed is quarantined, or halts a strict run."""
-    ingest = read_csv_uploads(read_uploads(spark, data_dir, "csv_files"))
+    ingest = read_csv_uploads(read_uploads(spark, data_dir, "csv_files", plain_files))
     return publish_ingest(ingest, OutputFolder(spark, output_dir), strict)
+
+
+def upload_folder_load(
+    spark: SparkSession,
+    upload_dir: str,
+    output_dir: str | None = None,
+    date_formats: Sequence[str] = (),
+    keep_extra_columns: bool = False,
+) -> DataFrame:
+    """Load a folder of workbooks and CSV files into one cleaned table, and report what every file contributed."""
+    folder, loaded = OutputFolder(spark, output_dir), load_folder(spark, upload_dir, date_formats, keep_extra_columns)
+    publish_quarantine(loaded.quarantine, folder)
+    return folder.write("file_account", as_doubles(loaded.account(folder.write("cleaned_lines", loaded.lines))))

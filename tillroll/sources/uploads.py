@@ -1,11 +1,14 @@
 """Uploaded files as tables with one row per file: ``upload_id``, ``file_name`` and the content."""
 
 from typing import NamedTuple
+from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.tables import read_table
+from tillroll.sources.files import Files
+from tillroll.sources.tables import read_table, small_table
+from tillroll.workspace import new_folder
 
 
 class BadUploadError(ValueError):
@@ -25,18 +28,33 @@ class Ingest(NamedTuple):
             raise BadUploadError(f"cannot load {first.file_name}: {first.error_text}")
 
 
-def read_uploads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table of uploads, ready to be parsed."""
-    return spread_files(read_table(spark, data_dir, name))
+def read_uploads(spark: SparkSession, data_dir: str, name: str, plain_files: bool = False) -> DataFrame:
+    """The uploads to parse: the input table of that name or, with ``plain_files``, the files in the folder itself."""
+    return files_as_uploads(spark, data_dir) if plain_files else spread_files(read_table(spark, data_dir, name))
 
 
 def files_as_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """One file, or all files below a folder, with the content as ``file_bytes`` and, for text, as ``file_text``.
+    """One file, or every file below a folder, with the content as ``file_bytes`` and, for text, as ``file_text``.
 
-    Spark leaves out files of zero bytes and those whose name starts with a dot or an underscore.
+    Spark's reader passes over files of zero bytes and names that start with a dot or an underscore. The former are
+    added from a listing, and the latter are read from copies in the shared folder.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    uploads = files.select(
+    files, reader = Files(spark, path), spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    found = reader.load(path)
+    seen = {unquote(urlsplit(uri).path) for uri in found.inputFiles()}
+    missed = [(name, size) for name, size in files.walk(path) if not size or _without_system(name) not in seen]
+
+    empty = small_table(spark, [(name, b"") for name, size in missed if not size], "path string, content binary")
+    contents = found.where(F.col("length") > 0).select("path", "content").union(empty)
+    if hidden := list(enumerate(name for name, size in missed if size)):
+        copies = new_folder(spark)
+        for number, name in hidden:
+            files.copy(name, f"{copies}/{number}")
+        copied = reader.load(copies).select(F.substring_index("path", "/", -1).cast("long").alias("number"), "content")
+        renamed = copied.join(small_table(spark, hidden, "number long, path string"), "number")
+        contents = contents.union(renamed.select("path", "content"))
+
+    uploads = contents.select(
         F.xxhash64("path").alias("upload_id"),
         F.col("path").alias("file_name"),
         F.col("content").alias("file_bytes"),
@@ -49,3 +67,7 @@ def spread_files(uploads: DataFrame) -> DataFrame:
     """Use every core even if the files fill only a few input splits; parsing one costs far more than moving it."""
     cores = uploads.sparkSession.sparkContext.defaultParallelism
     return uploads.repartition(cores, "upload_id") if uploads.rdd.getNumPartitions() < cores else uploads
+
+
+def _without_system(qualified: str) -> str:
+    return unquote(urlsplit(quote(qualified, safe="/:@")).path)

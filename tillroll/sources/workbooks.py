@@ -3,7 +3,7 @@
 A workbook cannot be split, so the work spreads over files; the format limits a sheet to about a million rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,17 +20,19 @@ from tillroll.workspace import stage
 
 WORKBOOK_HEADERS = {**UPLOAD_HEADERS, "OrderNote": "order_note"}
 CELL_COLUMNS = tuple(WORKBOOK_HEADERS.values())
+EXTRA_COLUMNS = "extra_columns"
 BATCH_ROWS = 10_000
 
 # The helper travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def parse_workbooks(uploads: DataFrame) -> DataFrame:
+def parse_workbooks(uploads: DataFrame, keep_extra_columns: bool = False) -> DataFrame:
     """Open every workbook once. Gives a row per line, and for each file a row without ``row_no`` that describes it."""
     require_columns(uploads, "upload_id", "file_name", "file_bytes")
+    cells = (*CELL_COLUMNS, EXTRA_COLUMNS) if keep_extra_columns else CELL_COLUMNS
     schema = StructType.fromDDL(
-        f"upload_id bigint, row_no int, {', '.join(f'{name} string' for name in CELL_COLUMNS)}, "
+        f"upload_id bigint, row_no int, {', '.join(f'{name} string' for name in cells)}, "
         "file_name string, headers array<string>, data_rows bigint, error_text string"
     )
     arrow_schema, read_sheet = to_arrow_schema(schema), xlsx.read_sheet
@@ -42,7 +44,7 @@ def parse_workbooks(uploads: DataFrame) -> DataFrame:
 
     def parse_file(upload_id: int, file_name: str, content: bytes) -> Iterator[pa.RecordBatch]:
         try:
-            headers, rows = read_sheet(content, list(WORKBOOK_HEADERS), date_header="InvoiceDate")
+            headers, rows = read_sheet(content, list(WORKBOOK_HEADERS), "InvoiceDate", keep_extra_columns)
         except MemoryError:
             raise
         except Exception as error:
@@ -51,7 +53,7 @@ def parse_workbooks(uploads: DataFrame) -> DataFrame:
             return
         yield batch_of(upload_id, ("file_name", "headers", "data_rows"), [(file_name, headers, len(rows))])
         for start in range(0, len(rows), BATCH_ROWS):
-            yield batch_of(upload_id, ("row_no", *CELL_COLUMNS), rows[start : start + BATCH_ROWS])
+            yield batch_of(upload_id, ("row_no", *cells), rows[start : start + BATCH_ROWS])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,10 +63,10 @@ def parse_workbooks(uploads: DataFrame) -> DataFrame:
     return uploads.select("upload_id", "file_name", "file_bytes").mapInArrow(parse, schema)
 
 
-def parsed_lines(parsed: DataFrame) -> DataFrame:
+def parsed_lines(parsed: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The lines of ``parse_workbooks``. Cells stay text, except for the invoice time."""
-    lines = parsed.where(F.col("row_no").isNotNull()).select("upload_id", "row_no", *CELL_COLUMNS)
-    return lines.withColumn("invoice_date", parse_timestamp(F.col("invoice_date")))
+    lines = parsed.where(F.col("row_no").isNotNull()).drop("file_name", "headers", "data_rows", "error_text")
+    return lines.withColumn("invoice_date", parse_timestamp(F.col("invoice_date"), date_formats))
 
 
 def file_statuses(parsed: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def unreadable_files(statuses: DataFrame) -> DataFrame:
     return statuses.where(F.col("status") == "unreadable").select("upload_id", "file_name", "error_text")
 
 
-def read_workbooks(uploads: DataFrame) -> Ingest:
+def read_workbooks(uploads: DataFrame, date_formats: Sequence[str] = (), keep_extra_columns: bool = False) -> Ingest:
     """The lines of all readable workbooks, repeats included, and the files that could not be read."""
-    parsed = stage(parse_workbooks(uploads))
-    return Ingest(parsed_lines(parsed), unreadable_files(file_statuses(parsed)))
+    parsed = stage(parse_workbooks(uploads, keep_extra_columns))
+    return Ingest(parsed_lines(parsed, date_formats), unreadable_files(file_statuses(parsed)))

@@ -4,6 +4,7 @@ Spark has no spreadsheet source. Only values are read; styles are ignored and a
 """
 
 import io
+import json
 import posixpath
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -17,10 +18,13 @@ DAY_ZERO = datetime(1899, 12, 30)
 CHUNK_BYTES = 16 * 1024
 
 
-def read_sheet(content: bytes, headers: Sequence[str], date_header: str) -> tuple[list[str], list[tuple]]:
+def read_sheet(
+    content: bytes, headers: Sequence[str], date_header: str, with_others: bool = False
+) -> tuple[list[str], list[tuple]]:
     """Which of ``headers`` row 1 has, and each later row with a value under them as (row number, text per header).
 
     Of repeated headers the leftmost counts. Damage anywhere in the sheet raises, so no file is loaded in part.
+    ``with_others`` ends each row with its values under any other headers, as JSON, or with None if it has none.
     """
     columns, wanted, rows = {}, [], []
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
@@ -31,10 +35,20 @@ def read_sheet(content: bytes, headers: Sequence[str], date_header: str) -> tupl
                 continue
             texts = [as_text(cell) if type(cell := cells.get(at)) is float else cell or None for at, as_text in wanted]
             if any(texts):
-                rows.append((row_no, *texts))
+                others = [_other_cells(cells, columns, headers)] if with_others else []
+                rows.append((row_no, *texts, *others))
     return [header for header in headers if header in columns], rows
 
 
+def _other_cells(cells: dict, columns: dict, headers: Sequence[str]) -> str | None:
+    def text(cell: str | float | None) -> str | None:
+        return _number_text(cell) if type(cell) is float else cell
+
+    others = {text(name): text(cells.get(at)) for name, at in columns.items() if name not in headers}
+    filled = {name: value for name, value in others.items() if name and value}
+    return json.dumps(filled, sort_keys=True, ensure_ascii=False) if filled else None
+
+
 def _first_sheet_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, str | float | None]]]:
     names = archive.namelist()
     workbook = _links(archive, "")["officeDocument"] if "_rels/.rels" in names else "xl/workbook.xml"
