@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import as_doubles
-from tillroll.operators import baskets, price_advice, pricing, products, segments
+from tillroll.operators import baskets, price_advice, pricing, products, returns, segments
 from tillroll.operators.rfm import rfm_table
 from tillroll.plans.inputs import catalog, cleaned_lines, labels, reusable_lines
+from tillroll.sources.tables import OutputFolder
 
 
 def price_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +43,13 @@ def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(products.returns_by_product(cleaned_lines(spark, data_dir)))
 
 
+def return_matching(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Trace every return to the purchases that it reverses, and store the purchases with the units really kept."""
+    matching = returns.match_returns(cleaned_lines(spark, data_dir))
+    OutputFolder(spark, output_dir).write("kept_purchases", matching.kept_purchases)
+    return as_doubles(matching.matches)
+
+
 def peak_season_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each product's daily demand rises in November, for stocking up in time."""
     return as_doubles(products.november_uplift(cleaned_lines(spark, data_dir)))
