@@ -126,7 +126,8 @@ def delivery(batch_no: int, lines: list[tuple]) -> list[tuple]:
 def planted_tables() -> dict[str, list[tuple]]:
     """150 customers whose segment is their id modulo 3: weekly buyers, occasional ones, and ones who came once.
 
-    Every tenth has no usable label, and there are repeated, anonymous and undated lines.
+    Every tenth has no usable label, and there are repeated, anonymous and undated lines. The feed brings one more
+    weekly buyer.
     """
     rng, end = random.Random(2), datetime(2024, 12, 31)
     habits = [(range(0, 360, 7), 30.0), (range(30, 360, 75), 10.0), ([300], 5.0)]
@@ -138,7 +139,8 @@ def planted_tables() -> dict[str, list[tuple]]:
     ]
     lines += [*lines[::9], line(customer=None), line(None, None, None, None, NAN, 3), line(quantity=-1, customer=500)]
     labels = [(customer, None if customer % 10 == 0 else customer % 3) for customer in range(10, 600)]
-    return {"invoice_lines": lines, "segment_labels": labels}
+    newcomer = [line(f"new-{week}", "Mug", 5, end - timedelta(weeks=week), 30.0, 900) for week in range(50)]
+    return {"invoice_lines": lines, "segment_labels": labels, "invoice_feed": delivery(1, newcomer + lines[:20])}
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:

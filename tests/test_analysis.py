@@ -5,11 +5,12 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import assert_matches_sql, run_sql
+from tests.comparing import assert_matches_sql, current_version, run_sql
 from tests.quick_learners import QUICK_LEARNERS, BrokenLearner
 from tests.shops import awkward_tables, write_tables
 from tests.spreadsheets import HEADER, workbook
 from tests.stopping import Stopped, stop_before_record
+from tillroll.operators.scoring import SegmentScorer
 from tillroll.plans import cleaning_sql, customers_sql, products_sql, sales_sql
 from tillroll.plans.analysis import OUTPUTS, Analysis, full_analysis_run
 from tillroll.settings import AnalysisSettings
@@ -36,7 +37,7 @@ def finished(spark, tmp_path_factory):
         uploads, folder = files_as_uploads(spark, str(home / "in")), OutputFolder(spark, str(home / "out"))
         return Analysis(uploads, folder, AnalysisSettings(horizon=horizon), LEARNERS).run().collect()
 
-    stop_after_clustering = stop_before_record(lambda record: record["finished"] and "clusters" in record["settings"])
+    stop_after_clustering = stop_before_record(lambda note: note.get("finished") and "clusters" in note["settings"])
     with stop_after_clustering, pytest.raises(Stopped):
         run(horizon=5)
     left_by_first_run = set((home / "out").rglob("*.parquet"))
@@ -60,7 +61,7 @@ def finished(spark, tmp_path_factory):
 )
 def test_written_reports(finished, name, sql):
     _, output, shop, _ = finished
-    assert_matches_sql(pq.read_table(output / name), sql, shop)
+    assert_matches_sql(pq.read_table(current_version(output / name)), sql, shop)
 
 
 def test_the_summary_measures_what_was_written(finished):
@@ -98,9 +99,26 @@ def test_what_went_wrong_is_reported_by_name(finished):
 
 def test_the_restart_redid_only_what_was_unfinished_or_out_of_date(finished):
     *_, left_by_first_run = finished
-    replaced = {path.parent.name for path in left_by_first_run if not path.exists()}
+    versions = {path.parent for path in left_by_first_run}
+    replaced = {version.parent.name for version in versions if version != current_version(version.parent)}
     clustering = {"customer_segmentation", "cluster_profiles", "scaler", "centres"}
-    assert replaced == clustering | {"sales_forecast", "forecast_report", "daily_sales"}
+    assert replaced == clustering | {"sales_forecast", "forecast_report", "forecast_components", "daily_sales"}
+
+
+def test_the_components_add_up_to_the_written_forecast(finished):
+    forecast, parts = (
+        pq.read_table(current_version(finished[1] / name)).to_pandas().set_index("ds").sort_index()
+        for name in ("sales_forecast", "forecast_components")
+    )
+    assert list(parts.trend + parts.weekly + parts.yearly) == pytest.approx(list(forecast.yhat))
+
+
+def test_the_saved_winner_repeats_its_held_out_predictions(spark, finished):
+    folder = OutputFolder(spark, str(finished[1]))
+    scorer, columns = SegmentScorer.load(folder), ["model_name", "customer_id", "predicted"]
+    assert scorer.model_name == folder.read("classifier_comparison").where("is_best").first().model_name
+    held_out = folder.read("held_out_predictions").where(f"model_name = '{scorer.model_name}'")[columns]
+    assert set(held_out.collect()) < set(scorer.score(folder.read("customer_rfm"))[columns].collect())
 
 
 @pytest.mark.parametrize("setting", [{"clusters": 1}, {"clusters": 2.5}, {"test_fraction": 1.0}, {"horizon": 0}])

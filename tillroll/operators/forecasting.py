@@ -20,6 +20,7 @@ INTERVAL_WIDTH = 0.95
 REPORT_DAYS = 30
 BACKTEST_CUTOFFS = 3
 ESTIMATES = ("yhat", "yhat_lower", "yhat_upper")
+PARTS = ("trend", "weekly", "yearly")
 
 # The helper travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(additive_fit)
@@ -79,11 +80,13 @@ def predict(
     return parts.withColumns({"yhat": yhat, "yhat_lower": yhat - margin, "yhat_upper": yhat + margin})
 
 
-def forecast(observed: DataFrame, by: Sequence[str] = (), horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Every series on a common calendar, with its true ``y`` on past days beside the estimates."""
+def forecast(
+    observed: DataFrame, by: Sequence[str] = (), horizon: int = HORIZON_DAYS, shown: Sequence[str] = ESTIMATES
+) -> DataFrame:
+    """Every series on a common calendar, with its true ``y`` on past days beside the ``shown`` predictions."""
     predicted = predict(fit_series(observed, last_day(observed), by), by, horizon)
     y = F.when(~F.col("is_future"), F.coalesce("y", F.lit(0)))
-    return predicted.join(observed, [*by, "ds"], "left").select(*by, "ds", "is_future", y.alias("y"), *ESTIMATES)
+    return predicted.join(observed, [*by, "ds"], "left").select(*by, "ds", "is_future", y.alias("y"), *shown)
 
 
 def last_rows(forecast_table: DataFrame, days: int = REPORT_DAYS) -> DataFrame:

@@ -134,7 +134,7 @@ class Analysis:
     def _compare(self) -> None:
         scaler = RfmScaler.from_table(self.folder.read("scaler"))
         clustered = scaler.transform(self.folder.read("customer_segmentation"))
-        publishing.publish_comparison(clustered, self.folder, self.settings.test_fraction, self.learners)
+        publishing.publish_comparison(clustered, scaler, self.folder, self.settings.test_fraction, self.learners)
 
     def _value_customers(self) -> None:
         values = self.folder.read("customer_rfm").select("customer_id", F.col("monetary").alias("clv"))

@@ -26,7 +26,7 @@ def forecast_components(spark: SparkSession, data_dir: str, horizon: int = HORIZ
     """Split the revenue forecast into its trend, weekly and yearly parts."""
     observed = _revenue(spark, data_dir)
     parts = forecasting.predict(forecasting.fit_series(observed, last_day(observed)), horizon=horizon)
-    return parts.select("ds", "is_future", "trend", "weekly", "yearly", "yhat")
+    return parts.select("ds", "is_future", *forecasting.PARTS, "yhat")
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS) -> DataFrame:

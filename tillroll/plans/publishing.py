@@ -10,6 +10,8 @@ from tillroll.functions.amounts import as_doubles
 from tillroll.operators import classification, customer_value, evaluation, forecasting, segments
 from tillroll.operators.learners import LEARNERS, Learner, TrainingSet
 from tillroll.operators.sampling import hold_out, split_part
+from tillroll.operators.scaling import RfmScaler
+from tillroll.operators.scoring import SegmentScorer
 from tillroll.sources.tables import OutputFolder, small_table
 from tillroll.sources.uploads import Ingest
 from tillroll.workspace import checkpoint
@@ -45,12 +47,17 @@ def publish_segmentation(rfm: DataFrame, folder: OutputFolder, clusters: int) ->
 
 
 def publish_comparison(
-    clustered: DataFrame, folder: OutputFolder, test_fraction: float, learners: Mapping[str, Learner] = LEARNERS
+    clustered: DataFrame,
+    scaler: RfmScaler,
+    folder: OutputFolder,
+    test_fraction: float,
+    learners: Mapping[str, Learner] = LEARNERS,
 ) -> DataFrame:
     """Train the learners to predict ``cluster_no`` from the features, and rank them on held-out customers.
 
     Writes the leaderboard as ``classifier_comparison``, and beside it ``held_out_predictions``,
-    ``confusion_matrices``, ``class_reports``, ``feature_importances`` and ``failed_models``.
+    ``confusion_matrices``, ``class_reports``, ``feature_importances`` and ``failed_models``. The winner is saved as
+    ``best_model``, with the scaler that made the features and the names of the clusters.
     """
     split = checkpoint(hold_out(clustered, test_fraction))
     training = TrainingSet.of(split_part(split, "train"), "cluster_no")
@@ -67,14 +74,23 @@ def publish_comparison(
     )
     ranking = evaluation.leaderboard(outcomes)
     train_rows = F.lit(training.size).cast("long").alias("train_rows")
-    return folder.write("classifier_comparison", ranking.select("model_name", train_rows, *ranking.columns[1:]))
+    ranking = folder.write("classifier_comparison", ranking.select("model_name", train_rows, *ranking.columns[1:]))
+    best = ranking.agg(F.min_by("model_name", "place")).first()[0] if training.size else None
+    winner = classifiers[best or min(classifiers)]
+    SegmentScorer(best, winner, scaler, segments.segment_names(split, "cluster_no")).save(folder)
+    return ranking
 
 
 def publish_forecast(observed: DataFrame, folder: OutputFolder, horizon: int) -> DataFrame:
-    """Forecast one series; write it as ``sales_forecast`` and its last 30 days as ``forecast_report``."""
-    written = folder.write("sales_forecast", as_doubles(forecasting.forecast(observed, horizon=horizon)))
-    folder.write("forecast_report", forecasting.last_rows(written))
-    return written
+    """Forecast one series; write ``sales_forecast``, ``forecast_components`` and 30 days as ``forecast_report``."""
+    shown = (*forecasting.ESTIMATES, *forecasting.PARTS)
+    days = checkpoint(as_doubles(forecasting.forecast(observed, horizon=horizon, shown=shown)))
+    folder.write_all(
+        sales_forecast=days.drop(*forecasting.PARTS),
+        forecast_components=days.select("ds", "is_future", *forecasting.PARTS, "yhat"),
+        forecast_report=forecasting.last_rows(days),
+    )
+    return folder.read("sales_forecast")
 
 
 def publish_lifetime_values(values: DataFrame, folder: OutputFolder) -> DataFrame:

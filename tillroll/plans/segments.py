@@ -30,6 +30,17 @@ def cluster_profiles(spark: SparkSession, data_dir: str, clusters: int = CLUSTER
     return as_doubles(segments.profiles(clustered, "cluster_no")).orderBy("cluster_no")
 
 
+def named_clusters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = CLUSTERS
+) -> DataFrame:
+    """Cluster the customers, name the clusters, and store an action list for each name, the most valuable first."""
+    check_count("clusters", clusters, 2)
+    rfm = inputs.rfm(spark, data_dir)
+    listed = segments.action_lists(segments.SegmentModel.by_clustering(rfm, clusters).assign(rfm, "cluster_no"))
+    written = OutputFolder(spark, output_dir).write("action_lists", as_doubles(listed), partition_by="segment_name")
+    return written.select(*listed.columns)
+
+
 def cluster_count_sweep(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, most_clusters: int = MOST_CLUSTERS
 ) -> DataFrame:
