@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, run_sql, to_pandas
+from tillroll.cli import main
 from tillroll.llm import jobs, jobs_sql
 from tillroll.llm.examples import is_held_out
 from tillroll.sources.tables import read_table, table_path
@@ -39,3 +40,8 @@ def test_the_mix_has_one_and_a_half_times_the_words(spark, larger_shop):
     sources = found.groupby("source").agg(target=("target", "max"), taken=("taken", "sum"), largest=("size", "max"))
     assert sources.target.sum() == pytest.approx(1.5 * found["size"].sum())
     assert ((sources.taken - sources.target).abs() <= sources.largest / 2).all() and found.copies.max() == 2
+
+
+def test_the_jobs_are_commands(spark, sample_shop, capsys):
+    assert main(["document_licenses", sample_shop], jobs.JOBS) == 0
+    assert "license_sentences" in capsys.readouterr().out

@@ -110,6 +110,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 
+JOBS = (
+    quality_scores,
+    toxicity_scores,
+    source_mix,
+    nearest_vectors,
+    embedding_duplicates,
+    token_digests,
+    document_licenses,
+    text_duplicates,
+    url_verdicts,
+)
+
+
 def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     """``doc_id`` and ``label`` from one column of the ``labels`` table, without the held-out documents."""
     return read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col(column).alias("label"))
