@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, to_pandas
 from tests.llm.corpora import DOCUMENTS, prose, table, texts_of, words
+from tillroll.llm import convolution
 from tillroll.llm.convolution import Network, Training, fit_network, gradients, word_codes
 from tillroll.llm.toxicity import ToxicityClassifier, language_thresholds
 
@@ -81,6 +82,14 @@ def test_odd_rows(spark, examples, classifier):
     assert classifier.judge(docs.limit(0), examples[1]).isEmpty()
 
 
+def test_scoring_in_stretches_changes_no_score(classifier, monkeypatch):
+    rng = random.Random(3)
+    coded = word_codes(texts_of([" ".join(words(rng, length) + ["grubnik"] * (length % 2)) for length in range(40)]))
+    at_once = classifier.network.probabilities(*coded)
+    monkeypatch.setattr(convolution, "_WORDS_AT_ONCE", 4)
+    np.testing.assert_allclose(classifier.network.probabilities(*coded), at_once, rtol=1e-4)
+
+
 def test_each_language_gets_the_threshold_that_parts_its_own_labels(spark):
     scores = {"shy": (0.05, 0.305), "loud": (0.705, 1.0), "plain": (0.1, 0.9), None: (0.05, 0.3)}
     rows = [(lang, pair[label], label) for lang, pair in scores.items() for label in (0, 1) for _ in range(20)]

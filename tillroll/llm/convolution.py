@@ -54,12 +54,14 @@ class Network:
 
     def probabilities(self, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The probability of class 1 for each text, from all its words, and 0 for a text without any."""
-        offsets, margins = offsets_of(counts), np.zeros(len(counts))
+        offsets, pooled = offsets_of(counts), np.zeros((len(counts), len(self.biases)))
         for part in slices(offsets, _WORDS_AT_ONCE):
-            rows = _table_rows(codes[offsets[part.start] : offsets[part.stop]])
-            _, responses, starts = self.convolve(self.embed(rows, self.usage.take(rows, axis=0)), counts[part])
-            margins[part] = self.pool(responses, starts) @ self.output + self.intercept
-        return sigmoid(margins) * (counts > 0)
+            words = codes[offsets[part.start] : offsets[part.stop]]
+            if len(words) <= _WORDS_AT_ONCE:
+                pooled[part] = self.pool(*self._respond(words, counts[part]))
+            else:
+                pooled[part] = self._pool_in_stretches(words)
+        return sigmoid(pooled @ self.output + self.intercept) * (counts > 0)
 
     def embed(self, table_rows: np.ndarray, usage: np.ndarray) -> np.ndarray:
         """The vector of each word. Collisions only add to a row's usage, so the lower of a word's two is the truer."""
@@ -81,6 +83,19 @@ class Network:
         """Each filter's highest rectified response in each text."""
         return np.maximum(np.maximum.reduceat(responses, starts, axis=1).T + self.biases, 0)
 
+    def _respond(self, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = _table_rows(codes)
+        return self.convolve(self.embed(rows, self.usage.take(rows, axis=0)), counts)[1:]
+
+    def _pool_in_stretches(self, codes: np.ndarray) -> np.ndarray:
+        """``pool`` of one very long text in bounded memory. A stretch reads on to fill its last window."""
+        pooled = []
+        for start in range(0, len(codes) + 1, _WORDS_AT_ONCE):
+            stretch = codes[start : start + _WORDS_AT_ONCE + len(self.kernels)]
+            responses, starts = self._respond(stretch, np.array([len(stretch)]))
+            pooled.append(self.pool(responses[:, :_WORDS_AT_ONCE], starts))
+        return np.max(pooled, axis=0)
+
 
 def word_codes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The three table rows of every word in one integer, and the words in each text. Case and punctuation go."""

@@ -60,7 +60,7 @@ def _number(version: str) -> str:
     return rf"{major}(?:\.{minor}){'?' if minor == '0' else ''}(?![.0-9])"
 
 
-def _references() -> list[tuple[str, str, str]]:
+def _short_notices() -> list[tuple[str, str, str]]:
     """Licence, terms and pattern of the notices that take one sentence, the more specific ones first."""
     found = [
         ("MIT", "permissive", "(?:mit|expat)"),
@@ -106,7 +106,7 @@ SENTENCES = {
     "mpl_notice": rf"is subject to the terms of the mozilla public license {_VERSION}2\.0",
     "unlicense_grant": "free and unencumbered software released into the public domain",
     "dedication": "(?<!not )(?:dedicated to|released into|placed in) the public domain",
-    **{f"under_{name}": f"(?:{_UNDER}|spdx license identifier ){pattern}" for name, _, pattern in _references()},
+    **{f"under_{name}": f"(?:{_UNDER}|spdx license identifier ){pattern}" for name, _, pattern in _short_notices()},
 }
 
 # Tried in this order. A rule uses up the sentences that it matches, so a longer notice hides the shorter ones in it.
@@ -121,6 +121,6 @@ RULES = (
     Rule("MPL-2.0", "copyleft", ("mpl_notice",)),
     Rule("Unlicense", "public_domain", ("unlicense_grant", "dedication")),
     Rule("Public-Domain", "public_domain", ("dedication",)),
-    *(Rule(name, terms, (f"under_{name}",)) for name, terms, _ in _references()),
+    *(Rule(name, terms, (f"under_{name}",)) for name, terms, _ in _short_notices()),
     Rule("All-Rights-Reserved", RESERVED, ("rights_reserved",)),
 )
