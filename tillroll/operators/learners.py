@@ -2,7 +2,7 @@
 
 The regression learns from all training customers. Trees take thousands of passes, and an unpruned one grows with its
 rows, so each tree learner has a ``max_training_rows`` and is fitted on a seeded uniform sample of at most that many.
-That also bounds the model, which the driver holds and every scoring task receives. Nothing else depends on size.
+That also bounds the model, which Spark's driver holds and every scoring task receives. Nothing else depends on size.
 """
 
 import math

@@ -26,7 +26,7 @@ CHAMPIONS, LOYAL, AT_RISK = "Champions", "Loyal Customers", "At Risk"
 ADVICE = {CHAMPIONS: "Retain & Reward", LOYAL: "Upsell & Cross-sell", AT_RISK: "Re-activate"}
 UNSEGMENTED = "Unsegmented"
 
-# Centres are held by the driver and measured against every customer, so labels that are really ids should fail early.
+# Centres are collected and measured against every customer, so labels that are really ids should fail early.
 MAX_CENTRES_SETTING = "spark.tillroll.maxCentres"
 MAX_CENTRES = 10_000
 MAP_SAMPLE_SIZE = 200
