@@ -55,12 +55,12 @@ def incidence_matrix(docs: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
     Entries travel to the stripe of their column in packed arrays, at about nine bytes each. Those of a hot n-gram would
     swamp its stripe, so they are dealt by document instead and stay a column of their own.
     """
-    survey = stage(
-        docs.mapInArrow(partial(_survey, n=n), "id long, size long, digest binary, ngram long, holders long")
+    census = stage(
+        docs.mapInArrow(partial(_census, n=n), "id long, size long, digest binary, ngram long, holders long")
     )
-    sets = survey.where(F.col("id").isNotNull()).select("id", "size", "digest")
+    sets = census.where(F.col("id").isNotNull()).select("id", "size", "digest")
     hot = (
-        survey.where(F.col("ngram").isNotNull())
+        census.where(F.col("ngram").isNotNull())
         .groupBy("ngram")
         .agg(F.sum("holders").alias("holders"))
         .where(F.col("holders") >= HOT_DOCUMENTS)
@@ -101,7 +101,7 @@ def _sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[_Sets]:
             yield _Sets(ids[rows], sizes, ngrams.view(np.int64))
 
 
-def _survey(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+def _census(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     """A row for each document, and a row for each n-gram that several documents of one slice hold."""
     names = ["id", "size", "digest", "ngram", "holders"]
     for sets in _sets(batches, n):
@@ -114,20 +114,19 @@ def _survey(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatc
 
 
 def _pack(batches: Iterator[pa.RecordBatch], n: int, hot: np.ndarray, stripes: int) -> Iterator[pa.RecordBatch]:
-    """One row for each stripe and few slices of text. Ids are stored as compressed differences."""
-    for group in batched((_deal(sets, hot, stripes) for sets in _sets(batches, n)), _SLICES_PER_PACKET):
-        stripe, ids, ngrams = map(np.concatenate, zip(*group, strict=True))
-        order = np.argsort(stripe, kind="stable")
-        firsts = run_starts(stripe[order])
-        packets = np.split(order, firsts)[1:]
-        packed_ids = [pa.compress(np.diff(ids[packet], prepend=0), "zstd", asbytes=True) for packet in packets]
-        yield pa.record_batch(
-            {
-                "stripe": stripe[order[firsts]].astype(np.int64),
-                "ids": pa.array(packed_ids, pa.binary()),
-                "ngrams": pa.array([ngrams[packet].tobytes() for packet in packets], pa.binary()),
-            }
-        )
+    dealt = (_deal(sets, hot, stripes) for sets in _sets(batches, n))
+    return map(_packets, batched(dealt, _SLICES_PER_PACKET))
+
+
+def _packets(slices: tuple[tuple[np.ndarray, ...], ...]) -> pa.RecordBatch:
+    """One row for each stripe that some slices of text have entries in. Ids are stored as compressed differences."""
+    order = np.argsort(np.concatenate([stripe for stripe, _, _ in slices]), kind="stable")
+    stripe, ids, ngrams = (np.concatenate(parts)[order] for parts in zip(*slices, strict=True))
+    firsts = run_starts(stripe)
+    packed_ids = [pa.compress(np.diff(part, prepend=0), "zstd", asbytes=True) for part in np.split(ids, firsts)[1:]]
+    packed_ngrams = Texts(ngrams.view(np.uint8), ngrams.itemsize * np.append(firsts, len(ngrams))).to_arrow()
+    columns = [stripe[firsts].astype(np.int64), pa.array(packed_ids, pa.binary()), packed_ngrams.cast(pa.binary())]
+    return pa.record_batch(columns, ["stripe", "ids", "ngrams"])
 
 
 def _deal(sets: _Sets, hot: np.ndarray, stripes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
