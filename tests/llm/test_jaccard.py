@@ -31,7 +31,7 @@ def brute_force(rows: list[tuple], n: int, threshold: str) -> list[tuple]:
 
 
 def tangled_corpus() -> list[tuple]:
-    """A third are near copies of one text; there are also chains, exact copies, and a passage that many texts share."""
+    """A third are near copies of one text; there are also chains, copies, twins and a passage that many texts share."""
     rng = random.Random(3)
 
     def edited(text: list[str], edits: int) -> list[str]:
@@ -45,6 +45,9 @@ def tangled_corpus() -> list[tuple]:
         chain.append(edited(chain[-1], 2))
     texts = [*chain, *(edited(popular, rng.randint(0, 3)) for _ in range(110))]
     texts += [words(rng, rng.randint(0, 14)) + passage + words(rng, rng.choice([0, 3, 80])) for _ in range(80)]
+    texts += [passage + [f"own{no}-{at}" for at in range(length)] for no, length in enumerate([0, *[2, 10, 14] * 4])]
+    lonely = words(rng, 60)
+    texts += [lonely + [f"own{no}-{at}" for at in range(10)] for no in (50, 50, 51, 52)]
     for _ in range(25):
         original = words(rng, rng.randint(1, 150))
         texts += [original, original, edited(original, 1), [word.upper() for word in original]]
@@ -86,6 +89,15 @@ def test_a_common_passage_and_a_crowd_of_copies_reach_no_tile(spark):
     assert jaccard._tiles(*tiles.call_args.args).isEmpty()
 
 
+def test_a_crowd_from_one_template_is_multiplied_as_a_few_rows(spark):
+    template = words(random.Random(1), 80)
+    filled = F.array_insert(F.lit(template), F.expr("int(doc_id % 3 + 1)"), F.col("doc_id").cast("string"))
+    pages = spark.range(20_000, numPartitions=4).toDF("doc_id").withColumn("text", F.array_join(filled, " "))
+    with mock.patch.object(jaccard, "_tiles", wraps=jaccard._tiles) as tiles:
+        assert_same_rows(jaccard_groups(pages).groupBy("component_id", "n_links").count(), [(0, 19_999, 20_000)])
+    assert tiles.call_args.args[0].count() == 3
+
+
 def test_no_documents(spark):
     assert jaccard_groups(table(spark, [], TEXTS)).collect() == []
 

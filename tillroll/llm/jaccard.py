@@ -5,6 +5,9 @@ dealt into blocks of bounded size, and each pair of blocks is a tile that one ta
 ``b`` reach the similarity ``t`` only with an overlap of ``t * (a + b) / (1 + t)``, and that bound discards, in turn,
 rows that share too little with the whole corpus, tiles in which a row can find no partner, and single pairs. None of
 the three loses a link.
+
+Exact copies are folded into one row. So are twins, which have the same size and differ only in n-grams that no other
+document has, as pages from one template do. A crowd of either therefore costs no more than other documents.
 """
 
 from fractions import Fraction
@@ -52,7 +55,9 @@ def jaccard_groups(
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     sets, entries = incidence_matrix(one_row_per_id(texts, "id", "text"), n)
     distinct = stage(representatives(sets, F.min("size").alias("size")))
-    rows = stage(_promising_rows(entries, distinct, least))
+    promising = stage(_promising_rows(entries, distinct, least))
+    twins = stage(promising.groupBy("pattern").agg(F.min("id").alias("id"), F.sum("copies").alias("copies")))
+    rows = stage(promising.drop("copies", "pattern").join(twins.drop("pattern"), "id"))
 
     def multiply(tile: pa.Table) -> pa.Table:
         return _links_of_tile(tile, least)
@@ -63,7 +68,7 @@ def jaccard_groups(
         .groupBy("left_block", "right_block")
         .applyInArrow(multiply, LINKS_SCHEMA)
     )
-    return with_groups(sets, distinct, summaries).select(
+    return with_groups(sets, distinct, _unfold_twins(stage(summaries), promising, twins)).select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
 
@@ -79,7 +84,8 @@ def _promising_rows(entries: DataFrame, distinct: DataFrame, least: Fraction) ->
     """The matrix rows of the representatives that share enough n-grams to have a partner at all.
 
     A row may miss only ``spare`` of its shared n-grams in a partner, so the rarest column that two linked rows have in
-    common is among the ``leading`` ones of both. No partner can be larger than ``largest``.
+    common is among the ``leading`` ones of both. No partner can be larger than ``largest``. Twins have the same
+    ``pattern``.
     """
     above, below = least.numerator, least.denominator
     ordered = F.sort_array(F.collect_list(F.struct("holders", "column", "weight")))
@@ -100,6 +106,7 @@ def _promising_rows(entries: DataFrame, distinct: DataFrame, least: Fraction) ->
         F.col("entries.weight").alias("weights"),
         F.slice("entries.column", 1, F.aggregate("entries", nothing, step)["leading"]).alias("leading"),
         F.ceil(F.size("entries") / ENTRIES_PER_ROW).alias("room"),
+        F.array(*(F.xxhash64(F.lit(half), "size", "entries") for half in range(2))).alias("pattern"),
     )
 
 
@@ -140,6 +147,15 @@ def _tiles(rows: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
+def _unfold_twins(summaries: DataFrame, promising: DataFrame, twins: DataFrame) -> DataFrame:
+    """Give every twin the links of the one that stood for it, and those to its own twins if they share enough."""
+    found = twins.join(summaries.groupBy("id").agg(F.sum("links").alias("outside")), "id", "left").fillna(0, "outside")
+    leaders = found.select("pattern", F.col("id").alias("reaches"), F.col("copies").alias("all_copies"), "outside")
+    among_twins = F.when(F.col("size") <= F.col("largest"), F.col("all_copies") - F.col("copies")).otherwise(0)
+    members = look_up(promising, leaders, "pattern").withColumn("links", F.col("outside") + among_twins)
+    return members.where("links > 0").select(*summaries.columns).union(summaries.withColumn("links", F.lit(0)))
+
+
 def _links_of_tile(tile: pa.Table, least: Fraction) -> pa.Table:
     left, right, judged = sides_of(tile)
     sizes, columns = tile["size"].to_numpy(), tile["columns"].combine_chunks()
