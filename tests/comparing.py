@@ -79,3 +79,9 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "5",
 }
+# The same, with a few kilobytes counting as a hot key.
+AS_IF_SKEWED = AS_IF_LARGE | {
+    "spark.sql.shuffle.partitions": "20",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}

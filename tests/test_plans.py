@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.comparing import AS_IF_LARGE, configured
+from tests.comparing import AS_IF_SKEWED, configured
 from tillroll.operators.joins import look_up
 from tillroll.operators.pricing import promotion_effects
 from tillroll.plans import customers, sales
@@ -15,12 +15,6 @@ from tillroll.plans.catalogue import JOBS
 from tillroll.plans.cleaning import clean_transactions
 from tillroll.plans.inputs import CLEANED_LINES_SETTING
 
-AS_IF_SKEWED = AS_IF_LARGE | {
-    "spark.sql.shuffle.partitions": "20",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
-
 
 def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
