@@ -10,10 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.comparing import AS_IF_LARGE, assert_same_rows, configured
+from tests.comparing import AS_IF_LARGE, AS_IF_SKEWED, assert_same_rows, configured
 from tests.llm.corpora import groups_of, table, texts_of
 from tillroll.llm import links, texts
 from tillroll.llm.identity import one_row_per_id
+from tillroll.llm.joins import join_to_totals
 from tillroll.llm.running import over_earlier_rows
 from tillroll.llm.sparse import Block, overlaps
 
@@ -51,7 +52,7 @@ def test_components_of_a_long_chain_a_hot_id_and_random_pairs_take_few_passes(sp
     expected = [(one, found) for one, (found, _) in groups_of(range(-99, 1000), pairs).items() if one != found]
     with mock.patch.object(links, "stage", wraps=links.stage) as stage:
         assert_same_rows(links.connected_components(table(spark, pairs * 2, "a long, b long")), expected)
-    assert stage.call_count <= 2 * 14
+    assert stage.call_count <= 14
 
 
 def test_running_sums_carry_over_the_ranges_of_a_hot_group(spark):
@@ -63,6 +64,14 @@ def test_running_sums_carry_over_the_ranges_of_a_hot_group(spark):
         assert_same_rows(found, [(group, place, sums[place]) for group, place in rows])
 
 
+def test_a_key_with_a_third_of_the_rows_is_split_when_joined_to_its_own_totals(spark):
+    rows = spark.range(60_000, numPartitions=6).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    with configured(spark, AS_IF_SKEWED):
+        total = join_to_totals(rows, rows.groupBy("key").count(), "key").agg(F.sum("count"), F.max("id"))
+        assert tuple(total.collect()[0]) == (20_000**2 + 40_000, 59_999)
+        assert "skew=true" in total._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rows_that_share_an_id_count_once_whatever_their_other_columns(spark):
     rows = [(1, "b", {"k": 1}), (1, "a", None), (1, None, None), (2, None, None), (2, None, None), (None, "c", None)]
     kept = one_row_per_id(table(spark, rows, "id long, row string, `a.b` map<string,int>"), "id", "row")

@@ -29,6 +29,6 @@ def training_examples(docs: DataFrame, labels: DataFrame, max_rows: int, seed: i
     """
     check_count("max_training_rows", max_rows, 2)
     labelled = known_labels(labels).join(docs.select("doc_id").distinct(), "doc_id")
-    drawn = stage(labelled.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")))
+    drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
     first, second = (drawn.where(F.col("label") == label).orderBy("draw").limit(max_rows // 2) for label in (0, 1))
     return docs.select("doc_id", "text").join(F.broadcast(stage(first.union(second))), "doc_id")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import owners
 from tillroll.llm.identity import one_row_per_id
 from tillroll.llm.incidence import incidence_matrix
+from tillroll.llm.joins import join_to_totals
 from tillroll.llm.links import LINKS_SCHEMA, representatives, sides_of, summarise_links, with_groups
 from tillroll.llm.sparse import Block, overlaps
 from tillroll.operators.joins import look_up
@@ -56,8 +57,7 @@ def jaccard_groups(
     sets, entries = incidence_matrix(one_row_per_id(texts, "id", "text"), n)
     distinct = stage(representatives(sets, F.min("size").alias("size")))
     promising = stage(_promising_rows(entries, distinct, least))
-    twins = stage(promising.groupBy("pattern").agg(F.min("id").alias("id"), F.sum("copies").alias("copies")))
-    rows = stage(promising.drop("copies", "pattern").join(twins.drop("pattern"), "id"))
+    rows = stage(_fold_twins(promising))
 
     def multiply(tile: pa.Table) -> pa.Table:
         return _links_of_tile(tile, least)
@@ -68,7 +68,7 @@ def jaccard_groups(
         .groupBy("left_block", "right_block")
         .applyInArrow(multiply, LINKS_SCHEMA)
     )
-    return with_groups(sets, distinct, _unfold_twins(stage(summaries), promising, twins)).select(
+    return with_groups(sets, distinct, _unfold_twins(stage(summaries), promising, rows)).select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
 
@@ -110,6 +110,11 @@ def _promising_rows(entries: DataFrame, distinct: DataFrame, least: Fraction) ->
     )
 
 
+def _fold_twins(promising: DataFrame) -> DataFrame:
+    alike = (F.any_value(name).alias(name) for name in promising.columns if name not in ("pattern", "id", "copies"))
+    return promising.groupBy("pattern").agg(F.min("id").alias("id"), F.sum("copies").alias("copies"), *alike)
+
+
 def _blocks(rows: DataFrame, block_rows: int) -> DataFrame:
     """The ``block`` of every row that has a leading column in common with another.
 
@@ -118,12 +123,10 @@ def _blocks(rows: DataFrame, block_rows: int) -> DataFrame:
     """
     leading = rows.select("id", "room", F.explode("leading").alias("column"))
     met = leading.groupBy("column").agg(F.min("id").alias("anchor"), F.count("*").alias("rows")).where("rows > 1")
-    anchored = stage(
-        look_up(leading, met.drop("rows"), "column").groupBy("id", "room").agg(F.min("anchor").alias("anchor"))
-    )
+    anchored = join_to_totals(leading, met, "column").groupBy("id", "room").agg(F.min("anchor").alias("anchor"))
     parts = anchored.groupBy("anchor").agg(F.ceil(F.sum("room") / block_rows).alias("parts"))
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("id"), "parts"))
-    return look_up(anchored, parts, "anchor").select("id", block.alias("block"))
+    return join_to_totals(anchored, parts, "anchor").select("id", block.alias("block"))
 
 
 def _tiles(rows: DataFrame, block_rows: int) -> DataFrame:
@@ -134,7 +137,7 @@ def _tiles(rows: DataFrame, block_rows: int) -> DataFrame:
         F.min("size").alias("other_size"), F.max("largest").alias("other_largest")
     )
     return (
-        look_up(leading, offers, "column")
+        join_to_totals(leading, offers, "column")
         .where("other_size <= largest and size <= other_largest")
         .select(
             "id",
@@ -152,7 +155,7 @@ def _unfold_twins(summaries: DataFrame, promising: DataFrame, twins: DataFrame)
     found = twins.join(summaries.groupBy("id").agg(F.sum("links").alias("outside")), "id", "left").fillna(0, "outside")
     leaders = found.select("pattern", F.col("id").alias("reaches"), F.col("copies").alias("all_copies"), "outside")
     among_twins = F.when(F.col("size") <= F.col("largest"), F.col("all_copies") - F.col("copies")).otherwise(0)
-    members = look_up(promising, leaders, "pattern").withColumn("links", F.col("outside") + among_twins)
+    members = join_to_totals(promising, leaders, "pattern").withColumn("links", F.col("outside") + among_twins)
     return members.where("links > 0").select(*summaries.columns).union(summaries.withColumn("links", F.lit(0)))
 
 

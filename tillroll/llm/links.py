@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import look_up
+from tillroll.llm.joins import join_to_totals
 from tillroll.workspace import stage
 
 LINKS_SCHEMA = "id long, links long, reaches long"
@@ -63,7 +63,7 @@ def with_groups(rows: DataFrame, distinct: DataFrame, summaries: DataFrame) -> D
         )
         .where(F.col("n_links") > 0)
     )
-    return look_up(rows, by_digest, "digest", "left").withColumns(
+    return join_to_totals(rows, by_digest, "digest", "left").withColumns(
         {"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("component_id", "id")}
     )
 
@@ -78,8 +78,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     ends = [F.col(name) for name in pairs.columns]
     edges = pairs.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high != low")
     while True:
-        parents = stage(edges.groupBy("high").agg(F.min("low").alias("parent")))
-        joined = edges.join(parents, "high").join(parents.toDF("low", "low_parent"), "low", "left")
+        parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
+        joined = join_to_totals(edges, parents, "high")
+        joined = join_to_totals(joined, parents.toDF("low", "low_parent"), "low", "left")
         start = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent"))
         end = F.coalesce("low_parent", "low")
         moved = joined.where(start != end).select(
