@@ -78,8 +78,8 @@ class Classifier:
         if not models:
             return array_literal([1.0] * len(self.classes), "double")
         probabilities = [vector_to_array(model.getProbabilityCol()) for model in models]
-        if isinstance(models[0], GBTClassificationModel) and len(models) > 1:
-            return F.array(*(against_rest[1] for against_rest in probabilities))
+        if isinstance(models[0], GBTClassificationModel):
+            return F.aggregate(F.array(*(pair[1] for pair in probabilities)), F.lit([1.0]), _decide_next_class)
         return reduce(lambda votes, more: F.zip_with(votes, more, lambda one, other: one + other), probabilities)
 
     def _models(self) -> list:
@@ -126,3 +126,13 @@ def importance_table(spark: SparkSession, classifiers: Mapping[str, Classifier])
             ranked = sorted(importances.items(), key=lambda item: (-item[1], item[0]))
             rows += [(name, feature, importance, place) for place, (feature, importance) in enumerate(ranked, 1)]
     return small_table(spark, rows, "model_name string, feature string, importance double, place int")
+
+
+def _decide_next_class(scores: Column, probability: Column) -> Column:
+    """Split the last score, which is that of all classes still undecided, between the next class and the rest.
+
+    A class scores the weakest decision on its way. A product would fade with every class before it, however clear.
+    """
+    rest = F.element_at(scores, -1)
+    decided = F.array(F.least(rest, probability), F.least(rest, 1 - probability))
+    return F.concat(F.slice(scores, 1, F.size(scores) - 1), decided)

@@ -57,7 +57,7 @@ class Learner(Protocol):
     """Anything that can train a classifier on two or more classes."""
 
     def fit(self, training: TrainingSet) -> list[Transformer]:
-        """Feature stages, followed by models whose votes add up, or by one boosted model per class."""
+        """Feature stages, followed by models whose votes add up, or by a boosted model for each class but the last."""
 
 
 @dataclass(frozen=True)
@@ -114,7 +114,8 @@ class Forest:
 class Boosting:
     """Gradient-boosted trees, each grown on a random ``row_share`` of the rows.
 
-    MLlib boosts two classes only, so with more of them each is boosted against the rest, all at the same time.
+    MLlib boosts two classes only, so each class is boosted against those after it, all at the same time. That takes
+    one ensemble fewer than boosting each against all others, and the later ones have fewer rows.
     """
 
     max_depth: int
@@ -137,9 +138,10 @@ class Boosting:
                 checkpointInterval=5,
                 seed=SEED,
             )
-            return estimator.fit(rows.withColumn("label", (F.col("label") == label).cast("double")))
+            remaining = rows.where(F.col("label") >= label)
+            return estimator.fit(remaining.withColumn("label", (F.col("label") == label).cast("double")))
 
-        labels = [1] if len(training.classes) == 2 else range(len(training.classes))
+        labels = range(max(1, int(rows.agg(F.max("label")).first()[0])))
         return [assembler, *map_concurrently(rows.sparkSession, boost, labels)]
 
 
