@@ -49,6 +49,17 @@ NOTICES = {
     "longest name": ("Licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA-4.0"], "non_commercial"),
     "in words": ("Available under a Creative Commons Attribution-ShareAlike licence.", ["CC-BY-SA"], "copyleft"),
     "strictest": ("Released under CC0. Licensed under CC BY-ND 3.0!", ["CC0-1.0", "CC-BY-ND-3.0"], "no_derivatives"),
+    "older words": ("Licence: Creative Commons Attribution-No Derivative Works", ["CC-BY-ND"], "no_derivatives"),
+    "older order": ("Licensed under CC BY-ND-NC 1.0.", ["CC-BY-NC-ND-1.0"], "non_commercial"),
+    "a plus": ("// SPDX-License-Identifier: GPL-2.0+", ["GPL-2.0-or-later"], "copyleft"),
+    "both": ("SPDX-License-Identifier: (GPL-3.0-only AND MIT)", ["GPL-3.0-only", "MIT"], "copyleft"),
+    "a choice": ("Dual licensed under the MIT or GPL Version 2 licenses.", ["MIT", "GPL-2.0-only"], "copyleft"),
+    "three": ("Available under either ISC, LGPLv3+ or MIT.", ["ISC", "LGPL-3.0-or-later", "MIT"], "copyleft"),
+    "an aside": ("Licensed under the MIT License, which goes well with the GPL.", ["MIT"], "permissive"),
+    "a list without a grant": ("We compare the MIT and GPL licenses.", [], "none"),
+    "governed": ("Use of this code is governed by the MIT license.", ["MIT"], "permissive"),
+    "withdrawn": ("It is no longer licensed under MIT or ISC. It isn't released under CC0.", [], "none"),
+    "forbidden": ("It may not be distributed under the GPL.", [], "none"),
     "said twice": ("All rights reserved. All rights reserved.", ["All-Rights-Reserved"], "reserved"),
     "denied": ("This is not licensed under the MIT License.", [], "none"),
     "other words": ("She was released under mitigating terms, and kept her driving license.", [], "none"),

@@ -1,9 +1,10 @@
 """Known licence sentences, and the sequences of them that make up a licence notice.
 
-Patterns apply to a normalised sentence: lower case, "license" spelt so, and one space in place of anything but letters,
-digits and the point inside a version number. They are found anywhere in the sentence, at word boundaries.
+Patterns apply to a normalised sentence: lower case, with the ``SPELLINGS``, and one space in place of anything but
+letters, digits and the point inside a version number. They are found anywhere in the sentence, at word boundaries.
 """
 
+from itertools import permutations
 from typing import NamedTuple
 
 
@@ -22,9 +23,13 @@ RESERVED = "reserved"
 # Every known sentence holds one of these, so other texts and sentences need not be looked up.
 CUES = ("licen", "right", "permi", "distribut", "warrant", "released", "published", "available", "domain", "advertis")
 
-_UNDER = (
-    "(?<!not )(?:licensed|released|distributed|published|available|redistribute it and or modify it)"
-    " (?:to you )?under (?:the terms (?:and conditions )?of )?(?:the |an? )?"
+# Other spellings, and punctuation that has a meaning, with the words that take their place.
+SPELLINGS = {"licenc": "licens", r"\blicense *:": "licensed under ", r"(?<=[0-9])\+": " or later", r"n['’]t\b": " not"}
+
+_GRANT = (
+    "(?<!not |not be |never |no longer )(?:spdx license identifier|governed by"
+    "|(?:licensed|released|distributed|published|available|redistribute it and or modify it) (?:to you )?under)"
+    " (?:either (?:of )?|both )?(?:the terms (?:and conditions )?of )?(?:the |an? )?"
 )
 _VERSION = "(?:as published by the free software foundation )?(?:either )?(?:version |v ?)?"
 _OR_LATER = "(?: of the license)? or (?:at your option )?(?:any )?later"
@@ -48,10 +53,10 @@ _COMMONS = {
 _ELEMENTS = {
     "BY": "(?:by|attribution)",
     "NC": "(?:nc|non ?commercial)",
-    "ND": "(?:nd|no ?deriv(?:s|atives))",
+    "ND": "(?:nd|no ?deriv(?:s|atives|ative works))",
     "SA": "(?:sa|share ?alike)",
 }
-_COMMONS_VERSIONS = ("2.0", "3.0", "4.0")
+_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 
 def _number(version: str) -> str:
@@ -82,7 +87,9 @@ def _short_notices() -> list[tuple[str, str, str]]:
             found.append((f"{family}-{version}-only", "copyleft", versioned))
         found.append((family, "copyleft", name))
     for elements, terms in _COMMONS.items():
-        name = "(?:cc|creative commons) " + " ".join(_ELEMENTS[element] for element in elements.split("-"))
+        attribution, *limits = (_ELEMENTS[element] for element in elements.split("-"))
+        any_order = "|".join(" ".join([attribution, *order]) for order in permutations(limits))
+        name = f"(?:cc|creative commons) (?:{any_order})"
         found += [(f"CC-{elements}-{version}", terms, f"{name} {_number(version)}") for version in _COMMONS_VERSIONS]
         found.append((f"CC-{elements}", terms, name))
     return found
@@ -106,9 +113,17 @@ SENTENCES = {
     "mpl_notice": rf"is subject to the terms of the mozilla public license {_VERSION}2\.0",
     "unlicense_grant": "free and unencumbered software released into the public domain",
     "dedication": "(?<!not )(?:dedicated to|released into|placed in) the public domain",
-    **{f"under_{name}": f"(?:{_UNDER}|spdx license identifier ){pattern}" for name, _, pattern in _short_notices()},
+    **{f"under_{name}": _GRANT + pattern for name, _, pattern in _short_notices()},
 }
 
+# A sentence that grants a licence by name, and the place in it where one name of a list is followed by the next.
+_ANY_NAME = rf"(?:{'|'.join(pattern for _, _, pattern in _short_notices())})\b"
+NAMED_GRANT = rf"\b{_GRANT}{_ANY_NAME}"
+BETWEEN_NAMES = (
+    rf"\b({_ANY_NAME})(?: only)?(?: license)? (?:and )?(?:or )?(?:at your option )?(?:under )?(?:the |an? )?"
+    f"(?={_ANY_NAME})"
+)
+
 # Tried in this order. A rule uses up the sentences that it matches, so a longer notice hides the shorter ones in it.
 RULES = (
     Rule("BSD-4-Clause", "permissive", ("bsd_grant", "bsd_source", "bsd_binary", "bsd_advertising", "bsd_endorsement")),

@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.literals import array_literal
 from tillroll.llm.expressions import let
-from tillroll.llm.license_rules import CUES, RESERVED, RULES, SENTENCES, TERMS, Rule
+from tillroll.llm.license_rules import (
+    BETWEEN_NAMES,
+    CUES,
+    NAMED_GRANT,
+    RESERVED,
+    RULES,
+    SENTENCES,
+    SPELLINGS,
+    TERMS,
+    Rule,
+)
 from tillroll.settings import check_count
 
 MAX_GAP = 2
@@ -26,7 +36,8 @@ def scan_licenses(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     place of any with the same names, are:
 
     - ``license_sentences``: the identifiers of the known sentences, in the order of the text;
-    - ``licenses``: the distinct licences in that order, by SPDX name where the notice gives a version;
+    - ``licenses``: the distinct licences in that order, by SPDX name where the notice gives a version. All those of
+      a list count, whether it offers a choice or not;
     - ``terms``: the strictest of ``TERMS`` among them; 'reserved' if rights are reserved and none is granted;
       'unclear' if there are licence sentences but no rule fits; and 'none' otherwise, as for a null or empty text.
     """
@@ -43,9 +54,17 @@ def scan_licenses(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
 
 
 def normalise(sentence: Column) -> Column:
-    """A sentence without case, punctuation, comment signs, line breaks or the spelling "licence"."""
-    plain = F.regexp_replace(F.lower(sentence), r"(?<![0-9])\.|\.(?![0-9])", " ")
-    return F.trim(F.replace(F.regexp_replace(plain, "[^a-z0-9.]+", " "), F.lit("licenc"), F.lit("licens")))
+    """A sentence with the ``SPELLINGS``, and without case, punctuation, comment signs or line breaks."""
+    plain = F.lower(sentence)
+    for variant, spelling in SPELLINGS.items():
+        plain = F.regexp_replace(plain, variant, spelling)
+    return F.trim(F.regexp_replace(F.regexp_replace(plain, r"(?<![0-9])\.|\.(?![0-9])", " "), "[^a-z0-9.]+", " "))
+
+
+def _one_grant_each(normalised: Column) -> Column:
+    """Repeat the grant before each further licence of a list such as "under MIT or GPL", so that all are looked up."""
+    repeated = F.regexp_replace(normalised, BETWEEN_NAMES, "$1 licensed under ")
+    return F.when(normalised.rlike(NAMED_GRANT), repeated).otherwise(normalised)
 
 
 def _identify(sentence: Column) -> Column:
@@ -60,7 +79,8 @@ def _identify(sentence: Column) -> Column:
         named = F.transform(F.sort_array(found), lambda place: names[F.array_position(places, place) - 1])
         return F.when(F.size(found) > 0, named)
 
-    return F.coalesce(F.when(sentence.rlike(_CUE), let(normalise(sentence), look_up)), F.lit([_UNKNOWN]))
+    identifiers = let(let(normalise(sentence), _one_grant_each), look_up)
+    return F.coalesce(F.when(sentence.rlike(_CUE), identifiers), F.lit([_UNKNOWN]))
 
 
 def _match_rules(identifiers: Column, max_gap: int) -> Column:
