@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.expressions import first_group
 
-_BLANK_LINE = "\r\n\r\n"
 _BATCH_BYTES = 8 << 20
 
 
@@ -39,7 +38,8 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     The columns are ``record_type``, ``record_id``, ``url``, ``fetched_at``, ``profile``, ``refers_to``,
     ``refers_to_url``, ``truncated`` (said so, or shorter than its stated length), and of the HTTP response inside,
-    ``status``, ``headers`` (its lines, unfolded and joined by CRLF) and ``payload``.
+    ``status``, ``headers`` (its lines, unfolded and joined by CRLF) and ``payload``. Lines may end in a bare LF, as
+    those of some servers do.
     """
     record, head, block, http = F.col("record"), F.col("head"), F.col("block"), F.col("http")
     length = header(head, "Content-Length").try_cast("int")
@@ -71,15 +71,19 @@ def header(lines: Column, name: str) -> Column:
 
 
 def _head_of(message: Column) -> Column:
-    return F.substring_index(message.cast("string"), _BLANK_LINE, 1)
+    """All before the LF that a blank line follows. A regular expression would alter bytes that are not UTF-8."""
+    return F.least(*(F.substring_index(message.cast("string"), end, 1) for end in ("\n\r\n", "\n\n")))
 
 
 def _after(message: Column, head: Column, length: Column) -> Column:
-    return F.substring(message, F.octet_length(head) + len(_BLANK_LINE) + 1, length)
+    blank_line = F.octet_length(head) + 2
+    width = F.when(F.substring(message, blank_line, 1) == F.lit(b"\r"), 2).otherwise(1)
+    return F.substring(message, blank_line + width, length)
 
 
 def _unfolded(head: Column) -> Column:
-    return F.regexp_replace(F.make_valid_utf8(head), r"\r\n[ \t]+", " ")
+    lines = F.regexp_replace(F.replace(F.make_valid_utf8(head), F.lit("\r")), r"\n[ \t]+", " ")
+    return F.replace(lines, F.lit("\n"), F.lit("\r\n"))
 
 
 def _records_of(content: bytes) -> Iterator[bytes | None]:
