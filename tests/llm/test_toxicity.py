@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, to_pandas
 from tests.llm.corpora import DOCUMENTS, prose, table, texts_of, words
 from tillroll.llm import convolution
-from tillroll.llm.convolution import Network, Training, fit_network, gradients, word_codes
+from tillroll.llm.convolution import Network, Training, draw_batch, fit_network, gradients, word_codes
 from tillroll.llm.toxicity import ToxicityClassifier, language_thresholds
 
 LABELS = "doc_id long, label int"
@@ -90,6 +90,20 @@ def test_scoring_in_stretches_changes_no_score(classifier, monkeypatch):
     np.testing.assert_allclose(classifier.network.probabilities(*coded), at_once, rtol=1e-4)
 
 
+def test_very_long_texts_are_trained_on_seldom_and_one_at_a_time():
+    rng, counts = np.random.default_rng(0), np.array([100] * 18 + [500_000] * 2)
+    long_texts = [(draw_batch(counts, 32, rng) >= 18).sum() for _ in range(1000)]
+    assert max(long_texts) == 1 and 100 < sum(long_texts) < 300
+
+
+def test_bulky_examples_do_not_crowd_the_others_out_of_the_sample(spark, examples, classifier):
+    (docs, labels), bulky = examples, range(600, 700)
+    docs = docs.union(table(spark, [(no, "ta " * 49_000, "en", "web") for no in bulky], DOCUMENTS))
+    labels = labels.union(table(spark, [(no, no % 2) for no in bulky], LABELS))
+    crowded = ToxicityClassifier.fit(docs, labels, max_training_words=100_000, training=QUICK)
+    np.testing.assert_array_equal(crowded.network.usage, classifier.network.usage)
+
+
 def test_each_language_gets_the_threshold_that_parts_its_own_labels(spark):
     scores = {"shy": (0.05, 0.305), "loud": (0.705, 1.0), "plain": (0.1, 0.9), None: (0.05, 0.3)}
     rows = [(lang, pair[label], label) for lang, pair in scores.items() for label in (0, 1) for _ in range(20)]

@@ -129,7 +129,8 @@ def fit_network(codes: np.ndarray, counts: np.ndarray, labels: np.ndarray, setti
     adam = _Adam([network.kernels, network.biases, network.output, network.intercept])
     offsets = offsets_of(counts)
     for step in range(settings.steps):
-        batch = random.integers(len(labels), size=settings.batch_size)
+        if not len(batch := draw_batch(counts, settings.batch_size, random)):
+            continue
         rows = _table_rows(codes[ranges(offsets[batch], counts[batch])])
         own = np.repeat(np.eye(2, dtype=np.float32)[labels[batch]], counts[batch], axis=0)
         vectors = network.embed(rows, np.log1p((holders.take(rows, axis=0) - own) / prior))
@@ -144,6 +145,18 @@ def fit_network(codes: np.ndarray, counts: np.ndarray, labels: np.ndarray, setti
     return network
 
 
+def draw_batch(counts: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
+    """The numbers of up to ``size`` random texts, given the words in each.
+
+    Texts are trained on whole. So that a very long one cannot take over time and memory, it comes up the more seldom
+    the longer it is, and no batch holds two.
+    """
+    batch = random.integers(len(counts), size=size)
+    is_long = counts[batch] > _WORDS_AT_ONCE
+    long = batch[is_long]
+    return np.append(batch[~is_long], long[random.random(len(long)) * counts[long] < _WORDS_AT_ONCE][:1])
+
+
 def gradients(
     network: Network, vectors: np.ndarray, counts: np.ndarray, labels: np.ndarray
 ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:

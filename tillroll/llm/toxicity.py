@@ -42,8 +42,9 @@ class ToxicityClassifier:
         """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``: 1 toxic, 0 clean).
 
         The sample holds whole documents, drawn until a class has half of ``max_training_rows`` or of
-        ``max_training_words``; it is collected at eight bytes a word. Documents without an id, a label or a word teach
-        nothing, and repeated rows count once. Without examples of both kinds, every text scores 0.
+        ``max_training_words``; it is collected at eight bytes a word. One that would take over a tenth of its class's
+        words is drawn last, lest it crowd out the others. Documents without an id, a label or a word teach nothing,
+        and repeated rows count once. Without examples of both kinds, every text scores 0.
         """
         check_count("max_training_words", max_training_words, 2)
         examples = training_examples(docs, labels, max_training_rows, seed)
@@ -51,7 +52,8 @@ class ToxicityClassifier:
         coded = one_row_per_id(stage(coded.withColumn("words", F.size("codes"))), "doc_id", "codes")
 
         allowed = max_training_words // 2
-        so_far = F.sum("words").over(Window.partitionBy("label").orderBy("draw", "doc_id"))
+        is_bulky = F.col("words") > allowed // 10
+        so_far = F.sum("words").over(Window.partitionBy("label").orderBy(is_bulky, "draw", "doc_id"))
         drawn = coded.where(F.col("words").between(1, allowed)).select("doc_id", so_far.alias("so_far"))
         sample = _collect(coded.join(F.broadcast(drawn.where(F.col("so_far") <= allowed)), "doc_id"))
         return cls(fit_network(*sample, training or Training(), seed))
