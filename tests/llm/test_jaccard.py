@@ -63,6 +63,14 @@ def test_blocks_bounds_and_hot_ngrams_lose_no_link(spark, n, threshold, block_ro
         assert_same_rows(found, brute_force(rows, n, threshold))
 
 
+def test_entries_that_travel_in_two_hops_give_the_same_links(spark, plans_until):
+    rows = tangled_corpus()
+    with mock.patch.multiple(incidence, MAX_FAN_OUT=15, HOT_DOCUMENTS=10, MAX_HOT_NGRAMS=150):
+        found = jaccard_groups(table(spark, rows, TEXTS))
+    assert "repack" in plans_until(found)
+    assert_same_rows(found, brute_force(rows, 5, "0.8"))
+
+
 def test_odd_rows(spark):
     long_text = " ".join(map(str, range(300_000)))
     rows = [

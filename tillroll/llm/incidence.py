@@ -22,6 +22,8 @@ from tillroll.workspace import stage
 
 ENTRIES_PER_STRIPE = 1_000_000
 LEAST_STRIPES = 256
+# A task packs about a million entries at a time. Dealt more ways than this, too few would share a packet.
+MAX_FAN_OUT = 16_384
 # An n-gram is hot once this many documents were seen to hold it. The list of hot n-grams goes to every task, so it is
 # bounded; one that does not fit is counted like any other, and the matrix is the same.
 HOT_DOCUMENTS = 256
@@ -29,6 +31,7 @@ MAX_HOT_NGRAMS = 1_000_000
 
 _LEAST_NEIGHBOURS = 3
 _SLICES_PER_PACKET = 8
+_PACKET_SCHEMA = "stripe long, ids binary, ngrams binary"
 _ENTRY_NAMES = ["id", "holders", "column", "weight"]
 
 
@@ -53,7 +56,8 @@ def incidence_matrix(docs: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
     column and orders the columns from rare to common.
 
     Entries travel to the stripe of their column in packed arrays, at about nine bytes each. Those of a hot n-gram would
-    swamp its stripe, so they are dealt by document instead and stay a column of their own.
+    swamp its stripe, so they are dealt by document instead and stay a column of their own. Beyond ``MAX_FAN_OUT``
+    stripes they travel in two hops, so that the arrays stay long; the overlaps are the same.
     """
     census = stage(
         docs.mapInArrow(partial(_census, n=n), "id long, size long, digest binary, ngram long, holders long")
@@ -70,7 +74,9 @@ def incidence_matrix(docs: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
         .sort_by("ngram")
     )
     documents, entries = sets.agg(F.count("*"), F.sum("size")).first()
-    stripes = max(LEAST_STRIPES, math.ceil((entries or 0) / ENTRIES_PER_STRIPE))
+    needed = max(LEAST_STRIPES, math.ceil((entries or 0) / ENTRIES_PER_STRIPE))
+    bundles = min(needed, MAX_FAN_OUT)
+    stripes = bundles * math.ceil(needed / bundles)
     # The counts of hot n-grams are lower bounds. The offset keeps them behind every column that is counted in full.
     hot_ngrams, hot_holders = hot["ngram"].to_numpy(), hot["holders"].to_numpy() + documents
 
@@ -81,8 +87,9 @@ def incidence_matrix(docs: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
         holders = hot_holders[np.searchsorted(hot_ngrams, ngrams)]
         return pa.table([ids, holders, ngrams, np.ones_like(ids)], _ENTRY_NAMES)
 
+    bundled = docs.mapInArrow(partial(_pack, n=n, hot=hot_ngrams, stripes=bundles), _PACKET_SCHEMA)
     matrix = (
-        docs.mapInArrow(partial(_pack, n=n, hot=hot_ngrams, stripes=stripes), "stripe long, ids binary, ngrams binary")
+        _split_bundles(bundled, bundles, stripes)
         .groupBy("stripe")
         .applyInArrow(reduce_stripe, "id long, holders long, column long, weight long")
         .groupBy("id", "holders", "column")
@@ -118,6 +125,23 @@ def _pack(batches: Iterator[pa.RecordBatch], n: int, hot: np.ndarray, stripes: i
     return map(_packets, batched(dealt, _SLICES_PER_PACKET))
 
 
+def _split_bundles(packets: DataFrame, bundles: int, stripes: int) -> DataFrame:
+    """Deal packets from a few wide stripes, the bundles, to a multiple of that number.
+
+    A bundle is repacked in as many lanes as it has stripes, so a lane holds no more entries than a stripe does.
+    """
+    if bundles == stripes:
+        return packets
+
+    def repack(lane: pa.Table) -> pa.Table:
+        ids, ngrams = _unpack(lane)
+        is_hot = np.full(len(ids), lane["stripe"][0].as_py() >= bundles)
+        return pa.table(_packets(((_stripe_of(ids, ngrams, is_hot, stripes), ids, ngrams),)))
+
+    in_lanes = packets.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(stripes // bundles)))
+    return in_lanes.groupBy("stripe", "lane").applyInArrow(repack, _PACKET_SCHEMA)
+
+
 def _packets(slices: tuple[tuple[np.ndarray, ...], ...]) -> pa.RecordBatch:
     """One row for each stripe that some slices of text have entries in. Ids are stored as compressed differences."""
     order = np.argsort(np.concatenate([stripe for stripe, _, _ in slices]), kind="stable")
@@ -130,7 +154,7 @@ def _packets(slices: tuple[tuple[np.ndarray, ...], ...]) -> pa.RecordBatch:
 
 
 def _deal(sets: _Sets, hot: np.ndarray, stripes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The stripe, document and n-gram of each entry. Hot entries have stripes of their own, after the others.
+    """The stripe, document and n-gram of each entry.
 
     Only the copy with the smallest id is ever compared, so other copies in the slice do without their hot entries.
     """
@@ -141,9 +165,14 @@ def _deal(sets: _Sets, hot: np.ndarray, stripes: int) -> tuple[np.ndarray, np.nd
         digests = sets.digests()
         smallest = {digests[row]: row for row in np.argsort(sets.ids)[::-1].tolist()}
         wanted = ~is_hot | np.repeat([smallest[digest] == row for row, digest in enumerate(digests)], sets.sizes)
-    stripe = (sets.ngrams.view(np.uint64) % stripes).astype(np.min_scalar_type(2 * stripes))
+    return _stripe_of(ids, sets.ngrams, is_hot, stripes)[wanted], ids[wanted], sets.ngrams[wanted]
+
+
+def _stripe_of(ids: np.ndarray, ngrams: np.ndarray, is_hot: np.ndarray, stripes: int) -> np.ndarray:
+    """Hot entries have stripes of their own, after the others."""
+    stripe = (ngrams.view(np.uint64) % stripes).astype(np.min_scalar_type(2 * stripes))
     stripe[is_hot] = stripes + scramble(ids[is_hot]) % stripes
-    return stripe[wanted], ids[wanted], sets.ngrams[wanted]
+    return stripe
 
 
 def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
