@@ -5,12 +5,12 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, configured
 from tests.shops import delivery, frame, line, write_tables
 from tests.stopping import Stopped, stop_before_record
 from tillroll.operators.incremental import DELIVERIES, apply_deliveries, update_customer_totals
 from tillroll.plans import updates, updates_sql
-from tillroll.sources.journal import Journal
+from tillroll.sources.journal import KEY_PARTS_SETTING, Journal
 from tillroll.sources.tables import OutputFolder, small_table
 
 HISTORY = [
@@ -72,6 +72,16 @@ def test_a_delivery_for_one_customer_reads_and_writes_only_that_customers_part(s
     assert pq.read_table(output / "customer_totals" / "step=2")["monetary"].to_pylist() == [3]
 
 
+def test_a_store_keeps_the_number_of_key_parts_that_it_was_started_with(spark, tmp_path):
+    history, output = [line(str(no), customer=no) for no in range(40)], tmp_path / "out"
+    shop = write_tables(tmp_path, invoice_lines=history, invoice_feed=[])
+    with configured(spark, {KEY_PARTS_SETTING: "3"}):
+        updates.rfm_upsert(spark, shop, str(output))
+    write_tables(tmp_path, invoice_feed=delivery(1, [line(str(no), "Lamp", customer=no) for no in range(40)]))
+    assert_matches_sql(updates.rfm_upsert(spark, shop, str(output)), updates_sql.RFM_UPSERT, shop)
+    assert {part.name for part in output.glob("customer_*/*/*/part=*")} == {"part=0", "part=1", "part=2"}
+
+
 def test_after_fifty_steps_tables_are_whole_and_lie_in_few_folders(spark, tmp_path):
     journal, logged = Journal(OutputFolder(spark, str(tmp_path))), []
     for step in range(50):

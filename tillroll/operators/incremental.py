@@ -29,9 +29,6 @@ CUSTOMER_TOTALS = "customer_totals"
 LATEST_LINE = "latest_line"
 DAILY_SALES = "daily_sales"
 
-# Part of the stored layout: a journal must be read with the number that it was written with.
-KEY_PARTS = 32
-
 # Brings one derived table up to date, given the cleaned lines that are new in this step.
 Update = Callable[[Journal, DataFrame], None]
 
@@ -117,7 +114,7 @@ def update_customer_totals(journal: Journal, new_lines: DataFrame) -> None:
     renamed = new_lines.withColumnsRenamed({"invoice_date": "last_seen", "total_sales": "monetary"})
     touched = stage(renamed.groupBy(*invoice).agg(last_seen, monetary))
 
-    fresh = touched.select(*invoice, _part_of(*invoice))
+    fresh = touched.select(*invoice, journal.part_of(*invoice))
     if journal.has_steps:
         fresh = not_yet_stored(fresh, _touched_by(fresh, journal.read(CUSTOMER_INVOICES), "part"), invoice)
     fresh = journal.append(CUSTOMER_INVOICES, fresh, partition_by="part")
@@ -125,12 +122,12 @@ def update_customer_totals(journal: Journal, new_lines: DataFrame) -> None:
     terms = touched.unionByName(fresh.withColumn("frequency", F.lit(1)), allowMissingColumns=True)
     times = touched.select("last_seen")
     if journal.has_steps:
-        customers = touched.select("customer_id", _part_of("customer_id")).distinct()
+        customers = touched.select("customer_id", journal.part_of("customer_id")).distinct()
         earlier = _touched_by(customers, journal.read(CUSTOMER_TOTALS), "part")
         terms = terms.unionByName(earlier.join(customers, "customer_id", "left_semi"), allowMissingColumns=True)
         times = times.union(journal.read(LATEST_LINE))
     totals = terms.groupBy("customer_id").agg(F.sum("frequency").alias("frequency"), last_seen, monetary)
-    journal.upsert(CUSTOMER_TOTALS, totals.select("*", _part_of("customer_id")), ["part", "customer_id"], "part")
+    journal.upsert(CUSTOMER_TOTALS, totals.select("*", journal.part_of("customer_id")), ["part", "customer_id"], "part")
     journal.replace(LATEST_LINE, times.agg(last_seen))
 
 
@@ -212,10 +209,6 @@ def _touched_by(arrived: DataFrame, stored: DataFrame, partition: str) -> DataFr
     return stored.where(F.col(partition).isin([row[0] for row in arrived.select(partition).distinct().collect()]))
 
 
-def _part_of(*keys: str) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_PARTS)).alias("part")
-
-
 def _as_stored(stored: DataFrame) -> DataFrame:
     return stored.toDF(*(f"stored_{name}" for name in stored.columns))
 

@@ -12,14 +12,17 @@ holds any history, is never rewritten.
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.settings import session_count
 from tillroll.sources.records import RecordLog
 from tillroll.sources.tables import OutputFolder, table_writer
 
 MERGED_TOGETHER = 6
+KEY_PARTS_SETTING = "spark.tillroll.keyParts"
+KEY_PARTS = 32
 
 
 class Journal:
@@ -32,6 +35,9 @@ class Journal:
         self.step: int = committed["step"] + 1
         self.batch_id: int = committed["batch_id"]
         self._tables: dict[str, dict] = committed["tables"]
+        self._key_parts: int = committed.get("key_parts", KEY_PARTS)
+        if not self.has_steps:
+            self._key_parts = session_count(folder.spark, KEY_PARTS_SETTING, KEY_PARTS)
 
     @property
     def has_steps(self) -> bool:
@@ -41,6 +47,10 @@ class Journal:
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
+    def part_of(self, *keys: str) -> Column:
+        """A row's hash partition. The first step fixes their number, from ``spark.tillroll.keyParts``."""
+        return F.pmod(F.xxhash64(*keys), F.lit(self._key_parts)).alias("part")
+
     def read(self, table: str) -> DataFrame:
         """The current rows of a table. A filter on its partition column skips the other partitions."""
         if table not in self:
@@ -66,7 +76,8 @@ class Journal:
     def commit(self, batch_id: int | None = None) -> None:
         """Publish the step, noting the micro-batch that must not be applied again, and merge folders that are due."""
         self.batch_id = self.batch_id if batch_id is None else batch_id
-        self._log.add({"step": self.step, "batch_id": self.batch_id, "tables": self._tables})
+        record = {"step": self.step, "batch_id": self.batch_id, "key_parts": self._key_parts, "tables": self._tables}
+        self._log.add(record)
         self.step += 1
         if [table for table in self._tables if self._merge_newest(table)]:
             self.commit()
