@@ -62,6 +62,18 @@ def test_a_crowd_cut_into_tiles_chains_and_copies_give_the_exact_groups(spark):
         assert_same_rows(cosine_groups(rows, cell_rows=40), expected)
 
 
+@pytest.mark.parametrize("closeness", [0.99, 0.95])
+def test_a_group_spread_over_many_cells_has_all_its_links_counted(spark, closeness):
+    rng = np.random.default_rng(3)
+    loners = unit(rng.normal(size=(2000, 64)))
+    crowd = at_cosine(rng, np.tile(loners[0], (1000, 1)), closeness)
+    vectors = np.vstack([loners, crowd, crowd[:50]])
+    expected = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    found = to_pandas(cosine_groups(table(spark, enumerate(vectors.tolist()), VECTORS), cell_rows=32), "vec_id")
+    np.testing.assert_array_equal(found.n_links, expected)
+    np.testing.assert_array_equal(found.component_id, np.where(expected > 0, 0, found.vec_id))
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     rng = np.random.default_rng(2)
     originals = unit(rng.normal(size=(4000, 100)) + 0.5)

@@ -3,6 +3,9 @@
 Every distinct vector joins a few cells, and a cell too large for one task is cut into tiles. Only codes go to the
 tiles at first. The vectors that have a partner there which the confidence bound cannot rule out, and no others, are
 then fetched in full. A pair that meets in several cells is judged in the first of them.
+
+Cells split a dense group along its own noise: they connect it, but most of its pairs meet in none. The links within
+each group are therefore counted again from all its pairs, also in tiles.
 """
 
 from collections.abc import Iterator
@@ -17,7 +20,14 @@ from tillroll.llm.arrays import offsets_of
 from tillroll.llm.binary_codes import code_type, encode, may_reach, random_rotation
 from tillroll.llm.cells import Cells
 from tillroll.llm.identity import one_row_per_id
-from tillroll.llm.links import LINKS_SCHEMA, representatives, sides_of, summarise_links, with_groups
+from tillroll.llm.links import (
+    LINKS_SCHEMA,
+    connected_components,
+    representatives,
+    sides_of,
+    summarise_links,
+    with_groups,
+)
 from tillroll.llm.sparse import Block, overlaps
 from tillroll.llm.vectors import as_matrix, is_finite
 from tillroll.operators.joins import look_up
@@ -47,8 +57,9 @@ def cosine_groups(
 
     The result has ``vec_id``, ``n_links`` (vectors linked directly), ``component_id`` (the smallest id that it reaches,
     its own included) and ``kept`` (that id is its own). Every link is confirmed in double precision, so none is false.
-    A link is missed if its ends share no cell, or if its estimate is more than ``deviations`` standard deviations too
-    low. The cells are fitted on a sample of at most ``max_sample_values`` components; all vectors are indexed.
+    Every link within a group is counted. One that alone would join two groups, or two lone vectors, is missed if its
+    ends share no cell, or if its estimate is more than ``deviations`` standard deviations too low. The cells are fitted
+    on a sample of at most ``max_sample_values`` components; all vectors are indexed.
 
     Equal vectors always link. One that is null, empty or zero, or holds a null or non-finite component, links with
     nothing and is kept. A shorter vector counts as padded with zeros. Rows without an id are left out, rows that share
@@ -73,8 +84,8 @@ def cosine_groups(
         def draw(wanted: int) -> np.ndarray:
             return _directions(_sample(distinct, min(wanted, max_sample_values // len(rotation)), seed), rotation)
 
-        cells = Cells.fit(draw, count, cell_rows)
-        summaries = _find_links(distinct, _Matcher(rotation, cells, threshold, deviations), 3 * cell_rows)
+        matcher, part_rows = _Matcher(rotation, Cells.fit(draw, count, cell_rows), threshold, deviations), 3 * cell_rows
+        summaries = _recount_groups(distinct, stage(_find_links(distinct, matcher, part_rows)), matcher, part_rows)
     return with_groups(rows.drop("vector"), distinct, summaries).select(
         F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
     )
@@ -113,11 +124,22 @@ class _Matcher:
 
         rows, columns = doubtful.any(axis=1), doubtful.any(axis=0)
         left, right, doubtful = left[rows], right[columns], doubtful[np.ix_(rows, columns)]
+        first, second = np.nonzero(doubtful & self._linked(tile, left, right))
+        return summarise_links(tile, left[first], right[second])
+
+    def recount(self, tile: pa.Table) -> pa.Table:
+        """How many rows each vector links with, among all the pairs of a tile of one group."""
+        left, right, judged = sides_of(tile)
+        linked = judged & self._linked(tile, left, right)
+        copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+        links[left] += linked @ copies[right]
+        links[right] += copies[left] @ linked
+        return pa.table({"id": tile["id"], "links": links, "reaches": tile["reaches"]}).filter(links > 0)
+
+    def _linked(self, tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         vectors = _rescaled(tile["vector"], len(self.rotation))
         squares = (vectors**2).sum(axis=1)
-        cosines = vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right]))
-        first, second = np.nonzero(doubtful & (cosines >= self.threshold))
-        return summarise_links(tile, left[first], right[second])
+        return vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right])) >= self.threshold
 
     def _doubtful(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         left, right, judged = sides_of(tile)
@@ -134,19 +156,44 @@ def _sample(distinct: DataFrame, size: int, seed: int) -> pa.ChunkedArray:
 def _find_links(distinct: DataFrame, matcher: _Matcher, part_rows: int) -> DataFrame:
     index = stage(distinct.select("id", "vector").mapInArrow(matcher.index, "id long, code binary, cells array<int>"))
     members = index.select("id", "code", F.explode("cells").alias("cell"))
-    crowded = members.groupBy("cell").agg(F.ceil(F.count("*") / part_rows).alias("parts")).where("parts > 1")
+    seats = _seated(members, "cell", part_rows).select(*_SEAT, "code")
+    doubtful = seats.groupBy(*_TILE).applyInArrow(lambda tile: matcher.screen(tile), _SEAT_SCHEMA)
+    fetched = doubtful.join(index, "id").join(distinct.select("id", "copies", "vector"), "id")
+    return fetched.groupBy(*_TILE).applyInArrow(lambda tile: matcher.confirm(tile), LINKS_SCHEMA)
+
+
+def _recount_groups(distinct: DataFrame, found: DataFrame, matcher: _Matcher, part_rows: int) -> DataFrame:
+    """Summaries of all links within the groups that those ``found`` connect.
+
+    A group in which every vector is already linked with all the others has none left to find, and keeps its counts.
+    """
+    members = stage(
+        found.groupBy("id")
+        .agg(F.sum("links").alias("links"))
+        .join(distinct.select("id", "copies"), "id")
+        .join(connected_components(found.select("id", "reaches")), "id", "left")
+        .select("id", "links", "copies", F.coalesce("component_id", "id").alias("reaches"))
+    )
+    is_complete = F.min(F.col("links") + F.col("copies")) == F.sum("copies")
+    members = stage(look_up(members, members.groupBy("reaches").agg(is_complete.alias("complete")), "reaches"))
+    fetched = members.where("not complete").join(distinct.select("id", "vector"), "id")
+    tile_key = ["reaches", "left_part", "right_part"]
+    seats = _seated(fetched, "reaches", part_rows).select(*tile_key, "id", "on_left", "on_right", "copies", "vector")
+    recounted = seats.groupBy(*tile_key).applyInArrow(lambda tile: matcher.recount(tile), LINKS_SCHEMA)
+    return recounted.unionByName(members.where("complete").select(recounted.columns))
+
+
+def _seated(members: DataFrame, key: str, part_rows: int) -> DataFrame:
+    """A row for each tile of each member. Those of one ``key`` are cut into parts, and a tile is a pair of parts."""
+    crowded = members.groupBy(key).agg(F.ceil(F.count("*") / part_rows).alias("parts")).where("parts > 1")
     part, other = F.pmod(F.xxhash64("id"), "parts"), F.col("other")
-    seats = (
-        look_up(members, crowded, "cell", "left")
+    return (
+        look_up(members, crowded, key, "left")
         .fillna(1, "parts")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumns({"left_part": F.least(part, other), "right_part": F.greatest(part, other)})
         .withColumns({"on_left": part <= other, "on_right": part >= other})
-        .select(*_SEAT, "code")
     )
-    doubtful = seats.groupBy(*_TILE).applyInArrow(lambda tile: matcher.screen(tile), _SEAT_SCHEMA)
-    fetched = doubtful.join(index, "id").join(distinct.select("id", "copies", "vector"), "id")
-    return fetched.groupBy(*_TILE).applyInArrow(lambda tile: matcher.confirm(tile), LINKS_SCHEMA)
 
 
 def _rescaled(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
