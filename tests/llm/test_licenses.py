@@ -30,6 +30,12 @@ ENDORSEMENT = """ * 4. Neither the name of Ann Author nor the names of others ma
 GNU = """# This program is free software: you can redistribute it and/or modify
 # it under the terms of the GNU {} Public License as published by
 # the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+GRANTS = (
+    "SPDX-License-Identifier:",
+    "This code is governed by the",
+    "You can redistribute it and/or modify it under the",
+    *(f"This code is {verb} under the" for verb in ("licensed", "released", "distributed", "published", "available")),
+)
 
 NOTICES = {
     "whole MIT": (f"{MIT_GRANT}\n\n{MIT_NOTICE}\n\n{AS_IS}", ["MIT"], "permissive"),
@@ -58,6 +64,8 @@ NOTICES = {
     "an aside": ("Licensed under the MIT License, which goes well with the GPL.", ["MIT"], "permissive"),
     "a list without a grant": ("We compare the MIT and GPL licenses.", [], "none"),
     "governed": ("Use of this code is governed by the MIT license.", ["MIT"], "permissive"),
+    "governed, in short": ("Use of this work is governed by CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "non_commercial"),
+    **{grant: (f"{grant} GNU GPL v3.", ["GPL-3.0-only"], "copyleft") for grant in GRANTS},
     "withdrawn": ("It is no longer licensed under MIT or ISC. It isn't released under CC0.", [], "none"),
     "forbidden": ("It may not be distributed under the GPL.", [], "none"),
     "said twice": ("All rights reserved. All rights reserved.", ["All-Rights-Reserved"], "reserved"),

@@ -21,7 +21,19 @@ TERMS = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_comme
 RESERVED = "reserved"
 
 # Every known sentence holds one of these, so other texts and sentences need not be looked up.
-CUES = ("licen", "right", "permi", "distribut", "warrant", "released", "published", "available", "domain", "advertis")
+CUES = (
+    "licen",
+    "right",
+    "permi",
+    "distribut",
+    "warrant",
+    "released",
+    "published",
+    "available",
+    "governed",
+    "domain",
+    "advertis",
+)
 
 # Other spellings, and punctuation that has a meaning, with the words that take their place.
 SPELLINGS = {"licenc": "licens", r"\blicense *:": "licensed under ", r"(?<=[0-9])\+": " or later", r"n['’]t\b": " not"}
