@@ -30,7 +30,10 @@ class Growth:
 
     A segment seen in fewer than ``least_urls`` URLs is a variable. A branch is like its siblings unless its share of
     bad labels is ``deviations`` standard errors from theirs; those that do stand out are like each other if their
-    shares fall in the same of ``bands`` equal bands. Segments from ``levels`` on form one last segment together.
+    shares fall in the same of ``bands`` equal bands.
+
+    The first ``levels`` levels are always grown. A template grows on from there, to any depth, while ``least_urls`` of
+    its URLs have further segments and there is something to tell apart: both kinds of label, on more than one route.
 
     A template's share is smoothed with ``smoothing`` labels' worth of the rest of its parent, and a host's with that of
     all hosts. Leaving its own labels out of that prior keeps a single bad page from counting again at every level.
@@ -58,7 +61,7 @@ class TemplateTree:
         growth = growth or Growth()
         url, bad = F.col("url").cast("string"), F.col("bad").cast("boolean")
         routes = stage(
-            examples.select(host_of(url).alias("host"), route_of(path_of(url), growth.levels), bad.alias("bad"))
+            examples.select(host_of(url).alias("host"), route_of(path_of(url)), bad.alias("bad"))
             .where(F.col("host") != "")
             .groupBy("host", "route")
             .agg(F.count("*").alias("urls"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
@@ -71,7 +74,11 @@ class TemplateTree:
         for level in range(depth or 0):
             if branches:
                 routes = routes.join(branches[-1], _BRANCH).withColumn("template", F.col("child")).drop("child")
+            if level >= growth.levels:
+                routes = _unsettled(routes, level, growth)
             routes = stage(routes.where(F.size("route") > level).withColumn("segment", F.col("route")[level]))
+            if level >= growth.levels and routes.isEmpty():
+                break
             level_branches, level_nodes = _grow(routes, nodes[-1], growth)
             branches.append(level_branches)
             nodes.append(level_nodes)
@@ -81,12 +88,16 @@ class TemplateTree:
         """Add ``template`` and ``purity``, its smoothed share of bad labels, to rows with a ``host`` and a ``path``.
 
         An unknown segment follows the wildcard. A path that leaves the tree keeps the purity of the last template on
-        its way, and an unknown host has none.
+        its way, and an unknown host has none. A last wildcard also stands for all segments deeper than the tree.
         """
-        packed = pages.select(F.struct("*").alias("page"), "host", route_of(F.col("path"), self.levels))
+        reach = max(len(self.branches), self.levels)
+        route = F.slice(route_of(F.col("path")), 1, reach + 1)
+        packed = pages.select(F.struct("*").alias("page"), "host", route.alias("route"))
         routes = packed.select("host", "route").distinct().withColumn("template", F.lit(""))
         routes = routes.join(self.nodes, _NODE, "left")
         for level, branches in enumerate(self.branches):
+            if level >= self.levels:
+                routes = stage(routes)  # Keeps the plan from growing with the depth of the tree.
             unknown = F.when(F.col("segment").isNotNull(), F.concat("template", F.lit(f"/{WILDCARD}")))
             routes = (
                 routes.withColumn("segment", F.get("route", level))
@@ -95,19 +106,29 @@ class TemplateTree:
                 .join(self.nodes.withColumnRenamed("purity", "deeper"), _NODE, "left")
                 .select("host", "route", "template", F.coalesce("deeper", "purity").alias("purity"))
             )
-        beyond = F.repeat(F.lit(f"/{WILDCARD}"), F.size("route") - len(self.branches))
-        template = F.when(F.size("route") == 0, "/").otherwise(F.concat("template", beyond))
+        size, wildcard = F.size("route"), F.lit(f"/{WILDCARD}")
+        padded = F.concat("template", F.repeat(wildcard, F.least(size, F.lit(reach)) - len(self.branches)))
+        rest = F.when((size > reach) & ~padded.endswith(wildcard), wildcard).otherwise("")
+        template = F.when(size == 0, "/").otherwise(F.concat(padded, rest))
         found = look_up(packed, routes.withColumn("template", template), ["host", "route"])
         page = F.col("page").withField("template", F.col("template")).withField("purity", F.col("purity"))
         return found.select(page.alias("page")).select("page.*")
 
 
-def route_of(path: Column, levels: int) -> Column:
+def route_of(path: Column) -> Column:
     """The segments of a path, with ``{id}`` for hashes and UUIDs and ``{n}`` for other numbers."""
     literal = F.replace(F.replace(path, F.lit("{"), F.lit("{{")), F.lit(WILDCARD), F.lit(f"{{{WILDCARD}}}"))
     shaped = F.regexp_replace(F.regexp_replace(literal, rf"(?i)\b(?:{_UUID}|{_HASH})\b", "{id}"), "[0-9]+", "{n}")
     tidy = F.btrim(F.regexp_replace(shaped, "/+", "/"), F.lit("/"))
-    return let(tidy, lambda segments: F.array_remove(F.split(segments, "/", levels), "")).alias("route")
+    return let(tidy, lambda segments: F.array_remove(F.split(segments, "/"), "")).alias("route")
+
+
+def _unsettled(routes: DataFrame, level: int, growth: Growth) -> DataFrame:
+    """The routes of the templates whose good and bad URLs a further level may still tell apart."""
+    further = F.sum(F.when(F.size("route") > level, F.col("urls")))
+    templates = routes.groupBy(*_NODE).agg(further.alias("further"), F.count("*").alias("routes"), *_sums())
+    is_mixed = (F.col("routes") > 1) & (F.col("bad") > 0) & (F.col("bad") < F.col("labelled"))
+    return look_up(routes, templates.where(is_mixed & (F.col("further") >= growth.least_urls)).select(*_NODE), _NODE)
 
 
 def _grow(routes: DataFrame, parents: DataFrame, growth: Growth) -> tuple[DataFrame, DataFrame]:
