@@ -96,6 +96,14 @@ def test_the_sample_is_bounded_and_the_fit_ignores_partitioning(examples, classi
     np.testing.assert_array_equal(again.trees.leaves, classifier.trees.leaves)
 
 
+@pytest.mark.parametrize("max_rows", [1000, 200, 40])
+def test_scores_hold_at_the_true_class_ratio_however_the_sample_is_capped(spark, max_rows):
+    docs = table(spark, [(no, prose(random.Random(0))) for no in range(500)], TEXTS)
+    labels = table(spark, [(no, int(no % 10 > 0)) for no in range(500)], LABELS)
+    capped = QualityClassifier.fit(docs, labels, max_training_rows=max_rows)
+    assert docs.select(capped.score("text")).first()[0] == pytest.approx(0.9)
+
+
 def test_without_bad_examples_nothing_with_words_is_rejected(examples):
     docs, labels = examples
     untrained = QualityClassifier.fit(docs, labels.where("label = 1"))

@@ -104,6 +104,16 @@ def test_bulky_examples_do_not_crowd_the_others_out_of_the_sample(spark, example
     np.testing.assert_array_equal(crowded.network.usage, classifier.network.usage)
 
 
+@pytest.mark.parametrize(("max_rows", "max_words"), [(80, 10**6), (1000, 400), (200, 600)])
+def test_scores_hold_at_the_true_class_ratio_however_the_sample_is_capped(spark, max_rows, max_words):
+    # No two texts share a word, so only the ratio of the classes can be learnt.
+    rows = [(no, " ".join(f"{no}{letter}" for letter in "abcde"), "en", "web") for no in range(500)]
+    docs = table(spark, rows, DOCUMENTS)
+    labels = table(spark, [(no, int(no % 10 == 0)) for no in range(500)], LABELS)
+    capped = ToxicityClassifier.fit(docs, labels, max_rows, max_words, QUICK)
+    assert docs.select(capped.score(F.lit("ta ri mo ne lu"))).first()[0] == pytest.approx(0.1, abs=0.03)
+
+
 def test_each_language_gets_the_threshold_that_parts_its_own_labels(spark):
     scores = {"shy": (0.05, 0.305), "loud": (0.705, 1.0), "plain": (0.1, 0.9), None: (0.05, 0.3)}
     rows = [(lang, pair[label], label) for lang, pair in scores.items() for label in (0, 1) for _ in range(20)]

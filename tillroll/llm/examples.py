@@ -1,5 +1,7 @@
 """The labelled documents that a classifier is fitted on."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +27,28 @@ def training_examples(docs: DataFrame, labels: DataFrame, max_rows: int, seed: i
     """``doc_id``, ``text``, ``label`` and a random ``draw``, for at most ``max_rows`` ids, up to half from each class.
 
     The ids are chosen by a seeded hash before any text is read. Being bounded they are broadcast, so texts are never
-    shuffled. Rows that share a chosen id all appear.
+    shuffled. Rows that share a chosen id all appear. ``weight`` is how many labelled ids of its class an id stands for.
     """
     check_count("max_training_rows", max_rows, 2)
     labelled = known_labels(labels).join(docs.select("doc_id").distinct(), "doc_id")
-    drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
-    first, second = (drawn.where(F.col("label") == label).orderBy("draw").limit(max_rows // 2) for label in (0, 1))
-    return docs.select("doc_id", "text").join(F.broadcast(stage(first.union(second))), "doc_id")
+    drawn = stage(labelled).withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
+    sizes, allowed = dict(drawn.groupBy("label").count().collect()), max_rows // 2
+
+    def chosen(label: int) -> DataFrame:
+        weight = F.lit(max(sizes.get(label, 0) / allowed, 1.0))
+        return drawn.where(F.col("label") == label).orderBy("draw").limit(allowed).withColumn("weight", weight)
+
+    return docs.select("doc_id", "text").join(F.broadcast(stage(chosen(0).union(chosen(1)))), "doc_id")
+
+
+def prior_shift(usable: pa.Table, fitted_labels: np.ndarray) -> float:
+    """What to add to the log-odds of a fit so that they hold at the true ratio of the classes (King and Zeng, 2001).
+
+    ``usable`` has the ``label`` and ``weight`` of the examples that could teach, and ``fitted_labels`` are those of
+    the ones that did. The shift is 0 if both classes were sampled at the same rate, or if one is missing.
+    """
+    fitted = np.bincount(fitted_labels, minlength=2)
+    if not fitted.all():
+        return 0.0
+    rates = fitted / np.bincount(usable["label"].to_numpy(), usable["weight"].to_numpy())
+    return float(np.log(rates[0] / rates[1]))

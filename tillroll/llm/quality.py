@@ -1,6 +1,6 @@
 """A quality classifier: gradient-boosted trees over statistics of the whole text."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.boosting import Boosting, FlatTrees, fit_trees
-from tillroll.llm.examples import training_examples
+from tillroll.llm.examples import prior_shift, training_examples
 from tillroll.llm.text_statistics import document_statistics
 from tillroll.llm.texts import Texts, text_function
 from tillroll.settings import SEED
@@ -48,19 +48,22 @@ class QualityClassifier:
         Executors compute the statistics of at most ``max_training_rows`` labelled documents, and only those are
         collected. Documents without an id, a label or a word teach nothing, and repeated rows count once. Without
         examples of both kinds, every text with a word scores one half. The fit does not depend on partitioning.
+        Scores hold at the ratio of the classes among all labels, whatever it is in the sample.
         """
         examples = (
             training_examples(docs, labels, max_training_rows, seed)
-            .select("doc_id", "label", statistics("text").alias("statistics"))
-            .groupBy("doc_id", "label")
+            .select("doc_id", "label", "weight", statistics("text").alias("statistics"))
+            .groupBy("doc_id", "label", "weight")
             .agg(F.max("statistics").alias("statistics"))
-            .select("doc_id", "label", "statistics.*")
+            .select("doc_id", "label", "weight", "statistics.*")
             .where("words > 0")
             .toArrow()
             .sort_by("doc_id")
         )
         features = np.column_stack([examples[name].to_numpy() for name in STATISTICS])
-        return cls(fit_trees(features, examples["label"].to_numpy(), boosting or Boosting(), seed))
+        fitted_labels = examples["label"].to_numpy()
+        trees = fit_trees(features, fitted_labels, boosting or Boosting(), seed)
+        return cls(replace(trees, base=trees.base + prior_shift(examples, fitted_labels)))
 
     def score(self, text: Column | str) -> Column:
         """A double from 0 to 1 for a text of any length, and 0 for one that is null or has no word."""

@@ -1,6 +1,6 @@
 """A toxicity classifier: a convolutional network over the whole text, with a threshold for each language."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import offsets_of
 from tillroll.llm.convolution import Network, Training, fit_network, word_codes
-from tillroll.llm.examples import known_labels, training_examples
+from tillroll.llm.examples import known_labels, prior_shift, training_examples
 from tillroll.llm.identity import one_row_per_id
 from tillroll.llm.texts import Texts, text_function
 from tillroll.operators.joins import look_up
@@ -44,11 +44,12 @@ class ToxicityClassifier:
         The sample holds whole documents, drawn until a class has half of ``max_training_rows`` or of
         ``max_training_words``; it is collected at eight bytes a word. One that would take over a tenth of its class's
         words is drawn last, lest it crowd out the others. Documents without an id, a label or a word teach nothing,
-        and repeated rows count once. Without examples of both kinds, every text scores 0.
+        and repeated rows count once. Without examples of both kinds, every text scores 0. Scores hold at the ratio of
+        the classes among all labels, whatever it is in the sample.
         """
         check_count("max_training_words", max_training_words, 2)
         examples = training_examples(docs, labels, max_training_rows, seed)
-        coded = examples.select("doc_id", "label", "draw", text_function(_coded, "array<long>")("text").alias("codes"))
+        coded = examples.withColumn("codes", text_function(_coded, "array<long>")("text")).drop("text")
         coded = one_row_per_id(stage(coded.withColumn("words", F.size("codes"))), "doc_id", "codes")
 
         allowed = max_training_words // 2
@@ -56,7 +57,9 @@ class ToxicityClassifier:
         so_far = F.sum("words").over(Window.partitionBy("label").orderBy(is_bulky, "draw", "doc_id"))
         drawn = coded.where(F.col("words").between(1, allowed)).select("doc_id", so_far.alias("so_far"))
         sample = _collect(coded.join(F.broadcast(drawn.where(F.col("so_far") <= allowed)), "doc_id"))
-        return cls(fit_network(*sample, training or Training(), seed))
+        usable = coded.where("words > 0").select("label", "weight").toArrow()
+        network = fit_network(*sample, training or Training(), seed)
+        return cls(replace(network, intercept=network.intercept + prior_shift(usable, fitted_labels=sample[-1])))
 
     def score(self, text: Column | str) -> Column:
         """A double from 0 to 1 for a text of any length, and 0 for one that is null or has no word."""
