@@ -3,20 +3,22 @@
 Joining every basket with itself would be quadratic in the largest one. Four measures keep the work in bounds without
 changing a count:
 
-* A product in fewer than ``min_baskets`` baskets cannot be in a qualifying pair and is left out.
+* A product on fewer than ``min_baskets`` lines cannot be in a qualifying pair and is left out.
 * Among the large baskets, each product sits out its own ``min_baskets - 1`` largest. The smallest basket that a
   qualifying pair shares is never one of those, so the pair is still found, and only then looked up in the others.
 * What remains of large baskets is cut into tiles of bounded size, which spread over the cluster.
-* Pairs are not shuffled. Each product receives its basket neighbours as arrays and counts them in place, in several
-  lanes if it is a best seller, and only counts that can still qualify move on.
+* Pairs are not shuffled. Each product receives its better-selling basket neighbours as arrays of small numbers and
+  counts them in place, in several lanes if it is a best seller, and only counts that can still qualify move on.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.amounts import sum_or_zero
 from tillroll.operators.cleaning import purchases
-from tillroll.operators.joins import look_up
-from tillroll.operators.ranking import top_rows_per_group
+from tillroll.operators.joins import look_up, sift
+from tillroll.operators.ranking import number_rows, top_rows_per_group
+from tillroll.partitioning import Layout, spread
 from tillroll.schema import UNKNOWN_CODE, require_columns
 from tillroll.settings import check_count
 from tillroll.workspace import stage
@@ -26,6 +28,7 @@ PARTNERS = 10
 OFFERS = 3
 SLICE_PRODUCTS = 512
 LANE_BASKETS = 100_000
+BROADCAST_PRODUCTS = 200_000
 
 
 def frequent_pairs(
@@ -33,29 +36,35 @@ def frequent_pairs(
     min_baskets: int = MIN_BASKETS,
     slice_products: int = SLICE_PRODUCTS,
     lane_baskets: int = LANE_BASKETS,
+    stored: bool = False,
 ) -> DataFrame:
     """Every pair of descriptions purchased together on ``min_baskets`` invoices or more, with its lift.
 
-    ``slice_products``, above which a basket is large, and ``lane_baskets`` only size the units of work.
+    ``slice_products``, the lines above which a basket is large, and ``lane_baskets`` only size the units of work.
+    The purchases are read several times, so they are stored first unless the lines already are ``stored``.
     """
     check_count("min_baskets", min_baskets, 1)
     require_columns(lines, "invoice_no", "description")
-    bought = purchases(lines).where(F.col("invoice_no") != UNKNOWN_CODE)
-    items = stage(bought.select("invoice_no", "description").distinct())
-    baskets = stage(items.groupBy("invoice_no").agg(F.count("*").alias("size")))
-    items = look_up(items, baskets.where(F.col("size") > slice_products), "invoice_no", "left")
+    bought = purchases(lines).where(F.col("invoice_no") != UNKNOWN_CODE).select("invoice_no", "description")
+    items = bought if stored else stage(bought)
+    baskets, size = stage(items.groupBy("invoice_no").agg(F.count("*").alias("size"))), F.col("size")
+    all_baskets, all_items, meetings = baskets.agg(
+        F.count("*"), sum_or_zero(size), sum_or_zero(size * F.least(size, F.lit(slice_products)))
+    ).first()
+    items = look_up(items, baskets.where(size > slice_products), "invoice_no", "left")
     products = _code_products(items, min_baskets)
 
-    members = items.join(products, "description")
+    members = _with_products(items, products)
     expanded = members.where(~F.array_contains("sits_out", F.col("invoice_no"))).select(
         "invoice_no",
         "code",
-        F.ceil(F.col("baskets") / lane_baskets).alias("lanes"),
-        F.coalesce(F.ceil(F.col("size") / slice_products), F.lit(1)).alias("slices"),
+        F.ceil(F.col("lines") / lane_baskets).alias("lanes"),
+        F.coalesce(F.ceil(size / slice_products), F.lit(1)).alias("slices"),
     )
-    candidates = _candidate_pairs(_neighbour_lists(expanded), products, min_baskets)
-    counts = _add_baskets_sat_out(stage(candidates), members.where(F.col("size").isNotNull()))
-    return _describe_pairs(counts.where(F.col("shared_baskets") >= min_baskets), baskets.count())
+    lists = spread(_neighbour_lists(expanded, all_items), meetings // 2, "code", "lane")
+    candidates = _candidate_pairs(lists, products, min_baskets)
+    counts = _add_baskets_sat_out(stage(candidates), members.where(size.isNotNull()))
+    return _describe_pairs(counts.where(F.col("shared_baskets") >= min_baskets), all_baskets)
 
 
 def best_offers(
@@ -63,7 +72,9 @@ def best_offers(
 ) -> DataFrame:
     """For the given customers, the products they have not bought that go best with those they have.
 
-    Each owned product votes for its strongest ``partners`` with the number of baskets that it shares with them.
+    Each owned product votes for its strongest ``partners`` with the number of baskets that it shares with them. Votes
+    travel as arrays of product numbers, in the order of the descriptions, and are added up in their customer's task.
+    The lines are read more than once, so pass a stored table.
     """
     both_ways = F.array(
         *(
@@ -72,64 +83,87 @@ def best_offers(
         )
     )
     links = pairs.select(F.inline(both_ways), "shared_baskets")
+    strongest = stage(top_rows_per_group(links, "description", [F.desc("shared_baskets"), "partner"], partners))
+    # Every partner has partners itself, so these are all the products that can vote or be voted for.
+    names, _ = number_rows(strongest.select("description").distinct(), ["description"])
+    names = stage(names.withColumnRenamed("place", "product"))
     ballots = (
-        top_rows_per_group(links, "description", [F.desc("shared_baskets"), "partner"], partners)
+        strongest.join(names.toDF("partner", "choice"), "partner")
         .groupBy("description")
-        .agg(F.collect_list(_vote("partner", F.col("shared_baskets"), owned=False)).alias("votes"))
+        .agg(F.collect_list(F.struct("choice", "shared_baskets")).alias("votes"))
+        .join(names, "description")
+        .select("description", "product", "votes.choice", "votes.shared_baskets")
     )
-    owned = look_up(purchases(lines).select("customer_id", "description").distinct(), customers, "customer_id")
-    # Every partner has partners itself, so the inner join loses no owned product that could be voted for.
-    votes = F.array_append("votes", _vote("description", F.lit(0).cast("long"), owned=True))
-    candidates = (
-        look_up(owned, ballots, "description")
-        .select("customer_id", F.inline(votes))
-        .groupBy("customer_id", "description")
-        .agg(F.sum("score").alias("score"), F.bool_or("owned").alias("owned"))
-        .where(~F.col("owned"))
-    )
-    best = top_rows_per_group(candidates, "customer_id", [F.desc("score"), "description"], offers)
-    return best.select("customer_id", "place", "description", "score")
 
+    def tally(voters: DataFrame) -> DataFrame:
+        # The owned product comes last, and so gets no score.
+        votes = F.arrays_zip(F.array_append("choice", F.col("product")), "shared_baskets")
+        return (
+            voters.select("customer_id", F.inline(votes).alias("product", "score"))
+            .groupBy("customer_id", "product")
+            .agg(F.sum("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("owned"))
+        )
 
-def _vote(product: str, score: Column, owned: bool) -> Column:
-    return F.struct(F.col(product).alias("description"), score.alias("score"), F.lit(owned).alias("owned"))
+    bought = purchases(lines).select("customer_id", "description")
+    ids = customers.select(F.col("customer_id").try_cast(bought.schema["customer_id"].dataType))
+    bought, _ = sift(sift(bought, ids, ["customer_id"])[0], names, ["description"])
+    layout = Layout.of(bought, ["customer_id"], weight=partners + 1)
+    owned = look_up(layout.group(bought, lambda rows: rows.distinct()), customers, "customer_id")
+    candidates = layout.group(look_up(owned, ballots, "description"), tally).where(~F.col("owned"))
+    best = top_rows_per_group(candidates, "customer_id", [F.desc("score"), "product"], offers)
+    return best.join(names, "product").select("customer_id", "place", "description", "score")
 
 
 def _code_products(items: DataFrame, min_baskets: int) -> DataFrame:
-    """The frequent products with their number of baskets, those that they sit out, and a unique numeric ``code``.
+    """The frequent products with their number of lines, the baskets that they sit out, and a unique numeric ``code``.
 
-    The code modulo ``min_baskets`` is the number of baskets sat out. It is stored so that it stays put.
+    Best sellers have the smallest codes. The code modulo ``min_baskets`` is the number of baskets sat out.
     """
-    large = items.where(F.col("size").isNotNull())
+    large = items.where(F.col("size").isNotNull()).distinct()
     largest = top_rows_per_group(large, "description", [F.desc("size"), "invoice_no"], min_baskets)
     sat_out = largest.where(F.col("place") < min_baskets).groupBy("description")
-    frequent = items.groupBy("description").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-    products = frequent.join(sat_out.agg(F.collect_list("invoice_no").alias("sits_out")), "description", "left")
+    frequent = items.groupBy("description").agg(F.count("*").alias("lines")).where(F.col("lines") >= min_baskets)
+    ranked, count = number_rows(frequent, [F.desc("lines"), "description"])
+    products = ranked.join(sat_out.agg(F.collect_list("invoice_no").alias("sits_out")), "description", "left")
     products = products.withColumn("sits_out", F.coalesce("sits_out", F.array()))
-    return stage(products.withColumn("code", F.monotonically_increasing_id() * min_baskets + F.size("sits_out")))
+    code = F.col("place") * min_baskets + F.size("sits_out")
+    code_type = "int" if (count + 1) * min_baskets < 2**31 else "long"
+    return stage(products.withColumn("code", code.cast(code_type)))
+
+
+def _with_products(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Join items to their products. The best sellers are broadcast, so only the long tail is shuffled, and unsorted."""
+    is_best = F.col("place") <= BROADCAST_PRODUCTS
+    best, tail = F.broadcast(products.where(is_best)), products.where(~is_best).hint("shuffle_hash")
+    others = items.join(best, "description", "left_anti")
+    return items.join(best, "description").unionByName(others.join(tail, "description"))
 
 
-def _neighbour_lists(members: DataFrame) -> DataFrame:
-    """Per product and tile, the greater codes beside it. A tile is one slice of a basket, or two different ones."""
+def _neighbour_lists(members: DataFrame, count: int) -> DataFrame:
+    """Per product and tile, the smaller codes beside it. A tile is one slice of a basket, or two different ones.
+
+    A product is ``at_home`` in exactly one tile of each basket.
+    """
 
     def slice_of(code: Column) -> Column:
         return F.pmod(F.xxhash64(code), F.col("slices"))
 
-    code, tile = F.col("code"), F.col("tile")
-    low, high = F.least(slice_of(code), "other").alias("low"), F.greatest(slice_of(code), "other").alias("high")
+    code, tile = F.col("code"), ["invoice_no", "low", "high"]
+    placed = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).withColumns(
+        {"low": F.least(slice_of(code), "other"), "high": F.greatest(slice_of(code), "other")}
+    )
     tiles = (
-        members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        # As one key, because rows that are already partitioned by invoice would otherwise be grouped where they are.
-        .groupBy(F.struct("invoice_no", low, high).alias("tile"), "slices")
-        .agg(F.collect_list(F.struct("code", "lanes")).alias("members"))
+        spread(placed.select("low", "high", "slices", "lanes", "invoice_no", "code"), count, *tile)
+        .groupBy(*tile, "slices")
+        .agg(F.sort_array(F.collect_set(F.struct("code", "lanes"))).alias("members"))
     )
-    one_slice = tile["low"] == tile["high"]
-    neighbours = F.filter("codes", lambda other: (other > code) & (one_slice | (slice_of(other) != slice_of(code))))
-    lane = F.pmod(F.xxhash64(tile), F.col("lanes"))
+    one_slice = F.col("low") == F.col("high")
+    neighbours = F.filter("codes", lambda other: (other < code) & (one_slice | (slice_of(other) != slice_of(code))))
+    lane = F.pmod(F.xxhash64(*tile), F.col("lanes"))
     return (
         tiles.withColumn("codes", F.col("members.code"))
         .select("*", F.inline("members"))
-        .select("code", "lanes", lane.alias("lane"), neighbours.alias("neighbours"))
+        .select("code", "lanes", lane.alias("lane"), one_slice.alias("at_home"), neighbours.alias("neighbours"))
     )
 
 
@@ -139,18 +173,22 @@ def _candidate_pairs(lists: DataFrame, products: DataFrame, min_baskets: int) ->
     They share no more of the rest than the lesser number that either sits out.
     """
     may_qualify = F.col("count") + F.least(F.col("code") % min_baskets, F.col("neighbour") % min_baskets) >= min_baskets
+    # A product's own baskets are counted as those that it shares with itself.
+    met = F.when(F.col("at_home"), F.concat("neighbours", F.array("code"))).otherwise(F.col("neighbours"))
     per_lane = (
-        lists.repartition("code", "lane")
-        .select("code", "lanes", "lane", F.explode_outer("neighbours").alias("neighbour"))
+        lists.select("code", "lanes", "lane", F.explode_outer(met).alias("neighbour"))
         .groupBy("code", "lanes", "lane", "neighbour")
         .count()
         .where((F.col("lanes") > 1) | may_qualify)
     )
-    totals = per_lane.groupBy("code", "neighbour").agg(F.sum("count").alias("count")).where(may_qualify)
-    product = F.struct("description", "baskets", "code", "sits_out")
+    totals = stage(per_lane.groupBy("code", "neighbour").agg(F.sum("count").alias("count")).where(may_qualify))
+    itself = F.col("code") == F.col("neighbour")
+    product = F.struct("description", (F.col("count") + F.size("sits_out")).alias("baskets"), "code", "sits_out")
+    counted = stage(products.join(totals.where(itself), "code").select("code", product.alias("product")))
     return (
-        totals.join(products.select("code", product.alias("one")), "code")
-        .join(products.select(F.col("code").alias("neighbour"), product.alias("other")), "neighbour")
+        totals.where(~itself)
+        .join(counted.toDF("code", "one"), "code")
+        .join(counted.toDF("neighbour", "other"), "neighbour")
         .select("one", "other", F.col("count").alias("shared_baskets"))
     )
 

@@ -65,4 +65,4 @@ def cross_sell_offers(spark: SparkSession, data_dir: str, offers: int = baskets.
     lines = reusable_lines(spark, data_dir, without=["stock_code", "country"])
     named = segments.with_segment_names(rfm_table(lines), labels(spark, data_dir))
     loyal = named.where(F.col("segment_name") == segments.LOYAL).select("customer_id")
-    return baskets.best_offers(lines, baskets.frequent_pairs(lines), loyal, offers=offers)
+    return baskets.best_offers(lines, baskets.frequent_pairs(lines, stored=True), loyal, offers=offers)
