@@ -16,6 +16,7 @@ from tillroll.plans.catalogue import JOBS
 SMALL_TASKS = {"spark.tillroll.linesPerTask": "100"}
 JOBS_THAT_CLEAN = [
     "cross_sell_offers",
+    "best_model_scoring",
 ]
 
 
