@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from tests.comparing import AS_IF_LARGE, assert_same_rows, configured
 from tests.watching import watched
-from tillroll.operators import baskets
+from tillroll.operators import baskets, incremental
 from tillroll.operators.cleaning import clean_lines
 from tillroll.plans.catalogue import JOBS
+from tillroll.sources.journal import Journal
+from tillroll.sources.tables import OutputFolder
 
 SMALL_TASKS = {"spark.tillroll.linesPerTask": "100"}
 JOBS_THAT_CLEAN = [
     "cross_sell_offers",
     "best_model_scoring",
+    "cleaned_table_merge",
 ]
 
 
@@ -91,3 +94,13 @@ def test_votes_are_not_shuffled_one_by_one(spark, lines_per_task):
         offers = baskets.best_offers(lines, pairs, lines.select("customer_id").distinct(), offers=1).toArrow()
     assert_same_rows(offers, [("0", 1, "offer 9", 700), *((str(no), 1, "offer 9", 14) for no in range(50, 1050))])
     assert max(work.shuffled) <= 2000
+
+
+def test_the_history_is_shuffled_once_and_not_again_for_a_delivery(spark, tmp_path):
+    journal = Journal(OutputFolder(spark, str(tmp_path)))
+    feed = raw_lines(spark, 5005).where("invoice_no in ('0', '999', '1000')").withColumn("batch_no", F.lit(1))
+    with configured(spark, AS_IF_LARGE), watched(spark) as work:
+        incremental.load_history(journal, raw_lines(spark, 5000))
+        incremental.apply_deliveries(journal, feed)
+    assert_same_rows(incremental.stored_lines(journal).groupBy("first_batch").count(), [(None, 5000), (1, 5)])
+    assert sum(work.shuffled) < 5500

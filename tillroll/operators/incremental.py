@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import invoice_day, invoice_month
-from tillroll.operators.cleaning import comparable_lines, dated, finish_lines
+from tillroll.operators.cleaning import comparable_lines, dated, finish_lines, merge_repeats
+from tillroll.operators.joins import sift
 from tillroll.operators.rfm import rfm_from_totals, rfm_table
 from tillroll.schema import LINE_COLUMNS, RFM_MEASURES, require_columns
 from tillroll.settings import check_count
@@ -72,14 +73,15 @@ def take_in(journal: Journal, delivered: DataFrame, updates: Sequence[Update] =
     """Write the unseen lines among raw ones with a ``batch_no`` and run the updates, without committing.
 
     Lines are stored in the form in which repeats are recognised, by month. A repeat has the same month as the line
-    that it repeats, so only the months that a delivery touches are read.
+    that it repeats, so only the months that a delivery touches are read. The first step's lines come out of their one
+    shuffle in order of time, and are written as they lie.
     """
     require_columns(delivered, *LINE_COLUMNS, "batch_no")
     arrived = _distinct_lines(delivered)
     if journal.has_steps:
         arrived = stage(arrived)
-        arrived = not_yet_stored(arrived, _touched_by(arrived, journal.read(LINES), "month"), LINE_COLUMNS)
-    new_lines = finish_lines(journal.append(LINES, arrived, partition_by="month"))
+        arrived = not_yet_stored(arrived, _possible_repeats(journal, arrived), LINE_COLUMNS)
+    new_lines = finish_lines(journal.append(LINES, arrived, partition_by="month", arranged=not journal.has_steps))
     for update in updates:
         update(journal, new_lines)
 
@@ -175,7 +177,7 @@ def rfm_before_and_after(history: DataFrame, feed: DataFrame) -> tuple[DataFrame
     """RFM of the raw history alone and together with a raw feed, from one pass over both and without a journal."""
     flagged = history.select(*LINE_COLUMNS, F.lit(True).alias("in_history"))
     both = flagged.union(feed.select(*LINE_COLUMNS, F.lit(False)))
-    lines = finish_lines(comparable_lines(both).groupBy(*LINE_COLUMNS).agg(F.bool_or("in_history").alias("in_history")))
+    lines = finish_lines(merge_repeats(comparable_lines(both), in_history=F.bool_or("in_history")))
     orders = stage(
         lines.groupBy("customer_id", "invoice_no", "in_history").agg(
             F.max("invoice_date").alias("invoice_date"), F.sum("total_sales").alias("total_sales")
@@ -187,7 +189,7 @@ def rfm_before_and_after(history: DataFrame, feed: DataFrame) -> tuple[DataFrame
 def _note_earlier_batches(journal: Journal, delivered: DataFrame, first: int) -> None:
     """Deliveries from number ``first`` on come after later ones, so note the stored lines that they carried sooner."""
     arrived = stage(_distinct_lines(delivered))
-    later = _touched_by(arrived, journal.read(LINES), "month").where(F.col("first_batch") > first)
+    later = _possible_repeats(journal, arrived).where(F.col("first_batch") > first)
     sooner = _same_as_stored(LINE_COLUMNS) & (F.col("first_batch") < F.col("stored_first_batch"))
     notes = arrived.join(_as_stored(later), sooner, "left_semi").drop("month")
     if EARLIER_BATCHES in journal:
@@ -196,12 +198,15 @@ def _note_earlier_batches(journal: Journal, delivered: DataFrame, first: int) ->
 
 
 def _distinct_lines(delivered: DataFrame) -> DataFrame:
-    return (
-        comparable_lines(delivered)
-        .groupBy(*LINE_COLUMNS)
-        .agg(F.min("batch_no").alias("first_batch"))
-        .withColumn("month", F.coalesce(invoice_month().cast("string"), F.lit("undated")))
-    )
+    lines = comparable_lines(delivered).select(*LINE_COLUMNS, F.col("batch_no").alias("first_batch"))
+    distinct = merge_repeats(lines, in_time_order=True, first_batch=F.min("first_batch"))
+    return distinct.withColumn("month", F.coalesce(invoice_month().cast("string"), F.lit("undated")))
+
+
+def _possible_repeats(journal: Journal, arrived: DataFrame) -> DataFrame:
+    """The stored lines with the customer and time of an arrived one, and a few more, found without a shuffle."""
+    visit = ["invoice_date", F.col("customer_id").cast("string")]
+    return sift(_touched_by(arrived, journal.read(LINES), "month"), arrived, visit)[0]
 
 
 def _touched_by(arrived: DataFrame, stored: DataFrame, partition: str) -> DataFrame:
