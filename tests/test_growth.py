@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import AS_IF_LARGE, assert_same_rows, configured
 from tests.watching import watched
-from tillroll.operators import baskets, incremental
+from tillroll.operators import baskets, incremental, returns
 from tillroll.operators.cleaning import clean_lines
 from tillroll.plans.catalogue import JOBS
 from tillroll.sources.journal import Journal
@@ -20,6 +20,7 @@ JOBS_THAT_CLEAN = [
     "cross_sell_offers",
     "best_model_scoring",
     "cleaned_table_merge",
+    "return_matching",
 ]
 
 
@@ -104,3 +105,11 @@ def test_the_history_is_shuffled_once_and_not_again_for_a_delivery(spark, tmp_pa
         incremental.apply_deliveries(journal, feed)
     assert_same_rows(incremental.stored_lines(journal).groupBy("first_batch").count(), [(None, 5000), (1, 5)])
     assert sum(work.shuffled) < 5500
+
+
+def test_purchases_that_nobody_returns_are_not_shuffled_again(spark):
+    returned = raw_lines(spark, 1).withColumns({"invoice_no": F.lit("C0"), "quantity": F.lit(-1)})
+    with configured(spark, AS_IF_LARGE), watched(spark) as work:
+        kept = returns.match_returns(clean_lines(raw_lines(spark, 5000).union(returned))).kept_purchases
+        assert_same_rows(kept.groupBy(F.col("units_left").cast("int")).count(), [(1, 1), (2, 4999)])
+    assert [rows for rows in work.shuffled if rows > 200] == [5001]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillroll.operators.joins import sift
 from tillroll.schema import require_columns
 from tillroll.workspace import stage
 
@@ -44,7 +45,8 @@ def match_returns(lines: DataFrame) -> Matching:
     events = stage(by_event.agg(F.abs(F.sum("quantity")).cast(_UNITS).alias("units")))
 
     dated = events.where(F.col("invoice_date").isNotNull())
-    in_play = dated.join(stage(dated.where("is_return").select(*LOT).distinct()), LOT, "left_semi")
+    returned_lots = stage(dated.where("is_return").select(*LOT).distinct())
+    in_play = sift(dated, returned_lots, LOT)[0].join(returned_lots, LOT, "left_semi")
     order = [*LOT, "invoice_date", "is_return", "invoice_no"]
     places = {"event": F.monotonically_increasing_id(), "range": F.spark_partition_id()}
     numbered = stage(in_play.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places))
@@ -63,11 +65,14 @@ def match_returns(lines: DataFrame) -> Matching:
     )
     taken = matches.where(F.col("purchase_date").isNotNull()).withColumn("units", -F.col("units"))
     bought = events.where("not is_return").select(*LOT, *side("purchase"), "units")
-    kept = bought.unionByName(taken.select(*bought.columns)).groupBy(*LOT, "purchase_no", "purchase_date")
+    purchase = [*LOT, "purchase_no", "purchase_date"]
+    touched, whole = sift(bought, taken, purchase)
+    by_purchase = touched.unionByName(taken.select(*bought.columns)).groupBy(*purchase)
+    reduced = by_purchase.agg(F.max("units").alias("units"), F.sum("units").alias("units_left"))
     returned_sales = F.col("units").cast("decimal(19,4)") * F.col("unit_price")
     return Matching(
         matches.withColumn("returned_sales", returned_sales),
-        kept.agg(F.max("units").alias("units"), F.sum("units").alias("units_left")),
+        reduced.unionByName(whole.withColumn("units_left", F.col("units"))),
     )
 
 
