@@ -21,6 +21,7 @@ JOBS_THAT_CLEAN = [
     "best_model_scoring",
     "cleaned_table_merge",
     "return_matching",
+    "rfm_upsert",
 ]
 
 
