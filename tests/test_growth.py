@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import AS_IF_LARGE, assert_same_rows, configured
 from tests.watching import watched
-from tillroll.operators import baskets, incremental, returns
+from tillroll.operators import baskets, incremental, kmeans, returns
 from tillroll.operators.cleaning import clean_lines
 from tillroll.plans.catalogue import JOBS
 from tillroll.sources.journal import Journal
@@ -24,6 +24,7 @@ JOBS_THAT_CLEAN = [
     "rfm_upsert",
     "stream_segment_assignment",
     "cleaned_csv_export",
+    "cluster_count_sweep",
 ]
 
 
@@ -116,3 +117,13 @@ def test_purchases_that_nobody_returns_are_not_shuffled_again(spark):
         kept = returns.match_returns(clean_lines(raw_lines(spark, 5000).union(returned))).kept_purchases
         assert_same_rows(kept.groupBy(F.col("units_left").cast("int")).count(), [(1, 1), (2, 4999)])
     assert [rows for rows in work.shuffled if rows > 200] == [5001]
+
+
+def test_many_starts_do_not_multiply_the_tasks(spark):
+    scaled = spark.range(300).selectExpr(
+        "string(id) AS customer_id", "double(id % 2) AS recency_z", "0D AS frequency_z", "0D AS monetary_z"
+    )
+    with configured(spark, {"spark.tillroll.rowsPerTask": "10"}), watched(spark) as work:
+        found = kmeans.best_clusterings(scaled, [2])
+    assert found[2].sizes.tolist() == [150, 150]
+    assert work.most_tasks <= max(30, spark.sparkContext.defaultParallelism)
