@@ -25,6 +25,7 @@ JOBS_THAT_CLEAN = [
     "stream_segment_assignment",
     "cleaned_csv_export",
     "cluster_count_sweep",
+    "daily_sales_restatement",
 ]
 
 
