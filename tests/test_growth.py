@@ -27,6 +27,7 @@ JOBS_THAT_CLEAN = [
     "cluster_count_sweep",
     "daily_sales_restatement",
     "clean_transactions",
+    "customer_features",
 ]
 
 
