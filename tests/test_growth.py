@@ -28,6 +28,7 @@ JOBS_THAT_CLEAN = [
     "daily_sales_restatement",
     "clean_transactions",
     "customer_features",
+    "approx_active_customers",
 ]
 
 
