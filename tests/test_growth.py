@@ -29,6 +29,7 @@ JOBS_THAT_CLEAN = [
     "clean_transactions",
     "customer_features",
     "approx_active_customers",
+    "approx_kpi_cube",
 ]
 
 
