@@ -30,6 +30,7 @@ JOBS_THAT_CLEAN = [
     "customer_features",
     "approx_active_customers",
     "approx_kpi_cube",
+    "rfm_monthly_snapshots",
 ]
 
 
