@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import AS_IF_LARGE, assert_same_rows, configured
 from tests.watching import watched
-from tillroll.operators import baskets, incremental, kmeans, returns
+from tillroll.operators import baskets, cubes, incremental, kmeans, returns
 from tillroll.operators.cleaning import clean_lines
 from tillroll.plans.catalogue import JOBS
 from tillroll.sources.journal import Journal
@@ -31,6 +31,7 @@ JOBS_THAT_CLEAN = [
     "approx_active_customers",
     "approx_kpi_cube",
     "rfm_monthly_snapshots",
+    "kpi_cube",
 ]
 
 
@@ -133,3 +134,10 @@ def test_many_starts_do_not_multiply_the_tasks(spark):
         found = kmeans.best_clusterings(scaled, [2])
     assert found[2].sizes.tolist() == [150, 150]
     assert work.most_tasks <= max(30, spark.sparkContext.defaultParallelism)
+
+
+def test_orders_are_not_shuffled_once_for_every_grain(spark):
+    with watched(spark) as work:
+        cube = cubes.exact_cube(raw_lines(spark, 5000).withColumn("total_sales", F.lit(3))).collect()
+    assert [tuple(row)[3:] for row in cube if row.grain == "total"] == [(15_000, 20, 1000)]
+    assert max(work.shuffled) <= 1000

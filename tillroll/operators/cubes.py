@@ -1,31 +1,39 @@
 """Headline figures by country and month with subtotals, exact or from mergeable HyperLogLog sketches."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import sum_or_zero
 from tillroll.functions.dates import invoice_day, invoice_month
 from tillroll.operators.cleaning import dated
 from tillroll.operators.sales import revenue_by
+from tillroll.partitioning import spread
 from tillroll.schema import require_columns
 from tillroll.settings import check_count
-from tillroll.workspace import checkpoint
+from tillroll.workspace import checkpoint, stage
 
 # A sketch has 2**14 registers: at most 16 KB, for a standard error of 0.8%.
 SKETCH_BITS = 14
 ACTIVE_WINDOW_DAYS = 30
 
+_CELL = ("country", "invoice_month")
+# In the order of their grouping ids.
+_GRAINS = (_CELL, ("country",), ("invoice_month",), ())
+
 
 def exact_cube(lines: DataFrame) -> DataFrame:
     """Revenue and exact numbers of customers and orders per country and month, per country, per month and in all."""
     require_columns(lines, "invoice_date")
-    # Subtotals and distinct counts multiply their input twelvefold, so they start from orders instead of lines.
-    orders = revenue_by(lines, "country", invoice_month(), "customer_id", "invoice_no")
+    orders = stage(revenue_by(lines, "country", invoice_month(), "customer_id", "invoice_no"))
+    cells, count = revenue_by(orders, *_CELL), orders.count()
+    for name in ("customer_id", "invoice_no"):
+        known = orders.where(F.col(name).isNotNull())
+        cells = cells.unionByName(_first_seen(known, count, name), allowMissingColumns=True)
     return _at_every_grain(
-        orders,
+        cells,
         sum_or_zero("total_sales").alias("total_revenue"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.count_distinct("invoice_no").alias("total_orders"),
+        _distinct_count("customer_id").alias("unique_customers"),
+        _distinct_count("invoice_no").alias("total_orders"),
     )
 
 
@@ -70,6 +78,21 @@ def active_customers(lines: DataFrame, window_days: int = ACTIVE_WINDOW_DAYS) ->
     return calendar.join(windows, "ds", "left").fillna(0)
 
 
+def _first_seen(orders: DataFrame, count: int, name: str) -> DataFrame:
+    """Per cell, under ``name``, a number for each grain: the values that no earlier cell of the same group holds.
+
+    Unlike distinct counts these add up. A value has one row per cell, however many orders it has.
+    """
+    seen = spread(orders.select(*_CELL, name).distinct(), count, name)
+    firsts = (F.row_number().over(Window.partitionBy(name, *grain).orderBy(*_CELL)) == 1 for grain in _GRAINS)
+    counts = (F.count_if(F.col("first")[grain]) for grain in range(len(_GRAINS)))
+    return seen.withColumn("first", F.array(*firsts)).groupBy(*_CELL).agg(F.array(*counts).alias(name))
+
+
+def _distinct_count(name: str) -> Column:
+    return F.array(*(sum_or_zero(F.col(name)[grain]) for grain in range(len(_GRAINS))))[F.grouping_id().cast("int")]
+
+
 def _at_every_grain(cells: DataFrame, *figures: Column) -> DataFrame:
     """Aggregate at the four grains. A null country or month counts only where that column is rolled up."""
     # Grouping sets give no rows for no input; a blank row, which counts for nothing, keeps the grand total.
