@@ -32,6 +32,7 @@ JOBS_THAT_CLEAN = [
     "approx_kpi_cube",
     "rfm_monthly_snapshots",
     "kpi_cube",
+    "segment_monthly_sales",
 ]
 
 
