@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import AS_IF_LARGE, assert_same_rows, configured
 from tests.watching import watched
-from tillroll.operators import baskets, cubes, incremental, kmeans, returns
+from tillroll.operators import baskets, cubes, forecasting, incremental, kmeans, returns
 from tillroll.operators.cleaning import clean_lines
 from tillroll.plans.catalogue import JOBS
 from tillroll.sources.journal import Journal
@@ -33,6 +33,7 @@ JOBS_THAT_CLEAN = [
     "rfm_monthly_snapshots",
     "kpi_cube",
     "segment_monthly_sales",
+    "demand_forecast_accuracy",
 ]
 
 
@@ -142,3 +143,13 @@ def test_orders_are_not_shuffled_once_for_every_grain(spark):
         cube = cubes.exact_cube(raw_lines(spark, 5000).withColumn("total_sales", F.lit(3))).collect()
     assert [tuple(row)[3:] for row in cube if row.grain == "total"] == [(15_000, 20, 1000)]
     assert max(work.shuffled) <= 1000
+
+
+def test_days_are_not_shuffled_once_for_every_cutoff(spark):
+    # Every series has one day in each partition, so grouping merges nothing before a shuffle.
+    observed = spark.range(200, numPartitions=20).selectExpr(
+        "id % 10 AS product", "date_add(date'2024-01-01', int(id div 10)) AS ds", "1 AS y"
+    )
+    with watched(spark) as work:
+        assert len(forecasting.backtest(observed, ["product"], horizon=1).collect()) == 30
+    assert max(work.shuffled) <= 200

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import additive_fit
 from tillroll.operators.series import last_day
+from tillroll.partitioning import spread
 from tillroll.schema import require_columns
 from tillroll.settings import HORIZON_DAYS, check_count, check_fraction
 
@@ -104,7 +105,9 @@ def backtest(
     check_count("cutoffs", cutoffs, 1)
     end, trial = last_day(observed), [*by, "cutoff"]
     cutoff_days = F.array(*(F.date_sub(end, horizon * steps) for steps in range(1, cutoffs + 1)))
-    models = fit_series(observed.withColumn("cutoff", F.explode(cutoff_days)), F.col("cutoff"), trial)
+    # Each series is brought together first, so that its days are shuffled once and not once for every cutoff.
+    gathered = spread(observed, observed.count() * cutoffs, *by) if by else observed
+    models = fit_series(gathered.withColumn("cutoff", F.explode(cutoff_days)), F.col("cutoff"), trial)
     predicted = predict(models.where(F.col("history_days") > 1), trial, horizon, with_history=False)
     y = F.coalesce(F.col("y").cast("double"), F.lit(0.0))
     happened = observed.where(F.col("ds") > F.array_min(cutoff_days))
