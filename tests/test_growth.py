@@ -34,6 +34,7 @@ JOBS_THAT_CLEAN = [
     "kpi_cube",
     "segment_monthly_sales",
     "demand_forecast_accuracy",
+    "score_unlabelled_customers",
 ]
 
 
