@@ -35,6 +35,7 @@ JOBS_THAT_CLEAN = [
     "segment_monthly_sales",
     "demand_forecast_accuracy",
     "score_unlabelled_customers",
+    "at_risk_customers",
 ]
 
 
