@@ -36,6 +36,7 @@ JOBS_THAT_CLEAN = [
     "demand_forecast_accuracy",
     "score_unlabelled_customers",
     "at_risk_customers",
+    "cross_sell_pairs",
 ]
 
 
@@ -155,3 +156,11 @@ def test_days_are_not_shuffled_once_for_every_cutoff(spark):
     with watched(spark) as work:
         assert len(forecasting.backtest(observed, ["product"], horizon=1).collect()) == 30
     assert max(work.shuffled) <= 200
+
+
+def test_repeated_items_count_once_for_best_sellers_and_the_long_tail(spark):
+    lines = raw_lines(spark, 250)
+    with mock.patch.object(baskets, "BROADCAST_PRODUCTS", 23):
+        pairs = baskets.frequent_pairs(lines.union(lines.where("int(invoice_no) < 25")), slice_products=6)
+    figures = pairs.groupBy("shared_baskets", "baskets_a", "baskets_b", "lift").count()
+    assert_same_rows(figures, [(5, 5, 5, 10.0, 100)])
