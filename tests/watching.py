@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def watched(spark: SparkSession):
-    """After the block, gives the ``most_tasks`` of any of its stages and the rows that each stage ``shuffled``."""
+    """After the block, gives the ``most_tasks`` of any stage, the rows each ``shuffled`` and all ``shuffled_bytes``."""
     context, group, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -22,3 +22,4 @@ def watched(spark: SparkSession):
     stages = [core.statusStore().lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
     work.most_tasks = max(stage.numCompleteTasks() for stage in stages)
     work.shuffled = [stage.shuffleWriteRecords() for stage in stages]
+    work.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
