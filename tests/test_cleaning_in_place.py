@@ -46,3 +46,10 @@ def test_scoring_does_not_shuffle_the_history_again(spark, shop, tmp_path):
         scored = JOBS["best_model_scoring"](spark, shop, model_dir=str(tmp_path)).collect()
     assert [(row.frequency, row.monetary) for row in scored] == [(50, 750)] * 20
     assert work.shuffled_bytes < LINES * DESCRIPTION_BYTES / 3
+
+
+def test_the_export_shuffles_only_possible_repeats(spark, shop):
+    with configured(spark, AS_IF_LARGE), watched(spark) as work:
+        exported = JOBS["cleaned_csv_export"](spark, shop).collect()
+    assert len(exported) == len(set(exported)) == LINES
+    assert work.shuffled_bytes < LINES * DESCRIPTION_BYTES / 3

@@ -26,7 +26,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the cleaned lines as CSV files for other tools, and return what those files hold."""
-    folder, lines = OutputFolder(spark, output_dir), inputs.cleaned_lines(spark, data_dir)
+    folder, lines = OutputFolder(spark, output_dir), inputs.cleaned_lines(spark, data_dir, in_place=True)
     export_csv(lines, folder, "cleaned_csv_export")
     return read_export(folder, "cleaned_csv_export", as_doubles(lines).schema)
 
