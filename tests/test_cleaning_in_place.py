@@ -53,3 +53,10 @@ def test_the_export_shuffles_only_possible_repeats(spark, shop):
         exported = JOBS["cleaned_csv_export"](spark, shop).collect()
     assert len(exported) == len(set(exported)) == LINES
     assert work.shuffled_bytes < LINES * DESCRIPTION_BYTES / 3
+
+
+def test_storing_cleaned_lines_shuffles_only_possible_repeats(spark, shop):
+    with configured(spark, AS_IF_LARGE), watched(spark) as work:
+        stored = JOBS["clean_transactions"](spark, shop).collect()
+    assert len(stored) == len(set(stored)) == LINES
+    assert work.shuffled_bytes < LINES * DESCRIPTION_BYTES / 3

@@ -11,12 +11,13 @@ from tillroll.sources.tables import OutputFolder, read_table
 
 def clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the typed invoice lines and store them, with exact amounts, as the table that analyses read."""
-    return _store_cleaned(spark, data_dir, "invoice_lines", output_dir)
+    return _store_cleaned(spark, data_dir, "invoice_lines", output_dir, in_place=True)
 
 
 def clean_text_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean and store invoice lines whose cells are all text; a bad cell never fails the job."""
-    return _store_cleaned(spark, data_dir, "invoice_text", output_dir)
+    # Cleaning in place would parse every cell several times.
+    return _store_cleaned(spark, data_dir, "invoice_text", output_dir, in_place=False)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,6 @@ def cleaned_csv_export(spark: SparkSession, data_dir: str, output_dir: str | Non
     return read_export(folder, "cleaned_csv_export", as_doubles(lines).schema)
 
 
-def _store_cleaned(spark: SparkSession, data_dir: str, table: str, output_dir: str | None) -> DataFrame:
-    lines, source = clean_lines(read_table(spark, data_dir, table)), inputs.source_of(spark, data_dir, table)
+def _store_cleaned(spark: SparkSession, data_dir: str, table: str, output_dir: str | None, in_place: bool) -> DataFrame:
+    lines, source = clean_lines(read_table(spark, data_dir, table), in_place), inputs.source_of(spark, data_dir, table)
     return as_doubles(OutputFolder(spark, output_dir).write("cleaned_lines", lines, source=source))
