@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import AS_IF_LARGE, assert_same_rows, configured
 from tests.watching import watched
-from tillroll.operators import baskets, cubes, forecasting, incremental, kmeans, returns
+from tillroll.operators import baskets, behaviour, cubes, forecasting, incremental, kmeans, returns
 from tillroll.operators.cleaning import clean_lines
 from tillroll.plans.catalogue import JOBS
 from tillroll.sources.journal import Journal
@@ -164,3 +164,19 @@ def test_repeated_items_count_once_for_best_sellers_and_the_long_tail(spark):
         pairs = baskets.frequent_pairs(lines.union(lines.where("int(invoice_no) < 25")), slice_products=6)
     figures = pairs.groupBy("shared_baskets", "baskets_a", "baskets_b", "lift").count()
     assert_same_rows(figures, [(5, 5, 5, 10.0, 100)])
+
+
+@pytest.mark.parametrize("lines_per_task", [500_000, 40])
+def test_purchases_are_not_sorted_to_meet_a_large_catalog(spark, lines_per_task):
+    # Customer 0 has 100 lines and ten others have ten each. Odd products are toys, on offer; product 49 is unlisted.
+    customer = F.expr("string(if(customer_id < 10, 0, customer_id))")
+    lines = raw_lines(spark, 200).withColumns({"customer_id": customer, "total_sales": F.lit(3)})
+    catalog = spark.range(49).selectExpr(
+        "string(id) AS stock_code", "if(id % 2 = 1, 'Toy', 'Book') AS category", "1.5D + id % 2 AS list_price"
+    )
+    settings = AS_IF_LARGE | {"spark.tillroll.linesPerTask": lines_per_task}
+    with configured(spark, settings), mock.patch.object(behaviour, "checkpoint", wraps=behaviour.checkpoint) as stored:
+        habits = {row.customer_id: row for row in behaviour.customer_habits(lines, catalog).collect()}
+    assert len(habits) == 11
+    assert tuple(habits["0"])[-3:] == ("Book", 2, 48 / 98)
+    assert "SortMergeJoin [stock_code" not in stored.call_args.args[0]._jdf.queryExecution().executedPlan().toString()
