@@ -73,15 +73,13 @@ def take_in(journal: Journal, delivered: DataFrame, updates: Sequence[Update] =
     """Write the unseen lines among raw ones with a ``batch_no`` and run the updates, without committing.
 
     Lines are stored in the form in which repeats are recognised, by month. A repeat has the same month as the line
-    that it repeats, so only the months that a delivery touches are read. The first step's lines come out of their one
-    shuffle in order of time, and are written as they lie.
+    that it repeats, so only the months that a delivery touches are read. The delivered rows are scanned several times
+    but shuffled once. They come out of that in order of time, and are written as they lie.
     """
     require_columns(delivered, *LINE_COLUMNS, "batch_no")
-    arrived = _distinct_lines(delivered)
-    if journal.has_steps:
-        arrived = stage(arrived)
-        arrived = not_yet_stored(arrived, _possible_repeats(journal, arrived), LINE_COLUMNS)
-    new_lines = finish_lines(journal.append(LINES, arrived, partition_by="month", arranged=not journal.has_steps))
+    arrived = _arrived_lines(delivered)
+    unseen = _unseen_lines(journal, arrived) if journal.has_steps else _distinct_lines(arrived)
+    new_lines = finish_lines(journal.append(LINES, unseen, partition_by="month", arranged=True))
     for update in updates:
         update(journal, new_lines)
 
@@ -118,7 +116,8 @@ def update_customer_totals(journal: Journal, new_lines: DataFrame) -> None:
 
     fresh = touched.select(*invoice, journal.part_of(*invoice))
     if journal.has_steps:
-        fresh = not_yet_stored(fresh, _touched_by(fresh, journal.read(CUSTOMER_INVOICES), "part"), invoice)
+        maybe_known, _ = sift(_touched_by(fresh, journal.read(CUSTOMER_INVOICES), "part"), fresh, invoice)
+        fresh = not_yet_stored(fresh, maybe_known, invoice)
     fresh = journal.append(CUSTOMER_INVOICES, fresh, partition_by="part")
 
     terms = touched.unionByName(fresh.withColumn("frequency", F.lit(1)), allowMissingColumns=True)
@@ -188,7 +187,7 @@ def rfm_before_and_after(history: DataFrame, feed: DataFrame) -> tuple[DataFrame
 
 def _note_earlier_batches(journal: Journal, delivered: DataFrame, first: int) -> None:
     """Deliveries from number ``first`` on come after later ones, so note the stored lines that they carried sooner."""
-    arrived = stage(_distinct_lines(delivered))
+    arrived = stage(_distinct_lines(_arrived_lines(delivered)))
     later = _possible_repeats(journal, arrived).where(F.col("first_batch") > first)
     sooner = _same_as_stored(LINE_COLUMNS) & (F.col("first_batch") < F.col("stored_first_batch"))
     notes = arrived.join(_as_stored(later), sooner, "left_semi").drop("month")
@@ -197,10 +196,23 @@ def _note_earlier_batches(journal: Journal, delivered: DataFrame, first: int) ->
     journal.replace(EARLIER_BATCHES, notes.groupBy(*LINE_COLUMNS).agg(F.min("first_batch").alias("first_batch")))
 
 
-def _distinct_lines(delivered: DataFrame) -> DataFrame:
-    lines = comparable_lines(delivered).select(*LINE_COLUMNS, F.col("batch_no").alias("first_batch"))
-    distinct = merge_repeats(lines, in_time_order=True, first_batch=F.min("first_batch"))
-    return distinct.withColumn("month", F.coalesce(invoice_month().cast("string"), F.lit("undated")))
+def _arrived_lines(delivered: DataFrame) -> DataFrame:
+    return comparable_lines(delivered).select(*LINE_COLUMNS, F.col("batch_no").alias("first_batch"))
+
+
+def _distinct_lines(lines: DataFrame, **merged: Column) -> DataFrame:
+    return _with_month(merge_repeats(lines, in_time_order=True, first_batch=F.min("first_batch"), **merged))
+
+
+def _unseen_lines(journal: Journal, arrived: DataFrame) -> DataFrame:
+    """The distinct arrived lines that are not stored. Stored ones that they may repeat go through the same shuffle."""
+    stored = stage(_possible_repeats(journal, _with_month(arrived)).drop("month"))
+    both = arrived.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
+    return _distinct_lines(both, is_stored=F.bool_or("is_stored")).where(~F.col("is_stored")).drop("is_stored")
+
+
+def _with_month(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("month", F.coalesce(invoice_month().cast("string"), F.lit("undated")))
 
 
 def _possible_repeats(journal: Journal, arrived: DataFrame) -> DataFrame:
