@@ -10,6 +10,7 @@ from tests.watching import watched
 from tillroll.operators import incremental
 from tillroll.sources.journal import Journal
 from tillroll.sources.tables import OutputFolder
+from tillroll.streaming import segments
 
 
 @pytest.fixture
@@ -45,3 +46,13 @@ def test_text_too_varied_for_a_dictionary_is_stored_compressed(spark, journal, t
     journal.append("texts", spark.range(20_000, numPartitions=1).selectExpr("sha2(string(id), 256) AS description"))
     column = pq.read_metadata(next(tmp_path.rglob("*.parquet"))).row_group(0).column(0)
     assert column.total_compressed_size < 0.6 * column.total_uncompressed_size
+
+
+def test_a_micro_batch_is_shuffled_once(spark, journal):
+    segments.prepare_history(raw_lines(spark, 100), spark.sql("SELECT 1L customer_id, 3 segment_no"), journal.folder)
+    journal, batch = Journal(journal.folder), delivered(raw_lines(spark, 2000))
+    with configured(spark, AS_IF_LARGE), watched(spark) as work:
+        segments.customer_totals_writer(batch, journal.folder).apply(journal, batch)
+    assigned = segments.customer_segments(journal).select("frequency", F.col("monetary").cast("int"), "segment_no")
+    assert_same_rows(assigned, [(20, 300, 3)] * 20)
+    assert [rows for rows in work.shuffled if rows > 1000] == [2100]
