@@ -56,3 +56,13 @@ def test_a_micro_batch_is_shuffled_once(spark, journal):
     assigned = segments.customer_segments(journal).select("frequency", F.col("monetary").cast("int"), "segment_no")
     assert_same_rows(assigned, [(20, 300, 3)] * 20)
     assert [rows for rows in work.shuffled if rows > 1000] == [2100]
+
+
+def test_lines_that_restate_days_are_shuffled_once(spark, journal):
+    # A day has 120 lines. The history ends in the middle of the second, and the delivery at the end of the third.
+    incremental.load_history(journal, raw_lines(spark, 180), [incremental.update_daily_sales])
+    with configured(spark, AS_IF_LARGE), watched(spark) as work:
+        incremental.take_in(journal, delivered(raw_lines(spark, 360)), [incremental.update_daily_sales])
+    restated = incremental.restated_days(journal).selectExpr("day(ds)", "int(old_y)", "int(new_y)", "added_lines")
+    assert_same_rows(restated, [(2, 180, 360, 60), (3, None, 360, 120)])
+    assert [rows for rows in work.shuffled if rows > 150] == [540]
