@@ -66,3 +66,21 @@ def test_lines_that_restate_days_are_shuffled_once(spark, journal):
     restated = incremental.restated_days(journal).selectExpr("day(ds)", "int(old_y)", "int(new_y)", "added_lines")
     assert_same_rows(restated, [(2, 180, 360, 60), (3, None, 360, 120)])
     assert [rows for rows in work.shuffled if rows > 150] == [540]
+
+
+def test_an_invoice_of_the_history_reaches_its_customers_totals_as_one_row(spark, journal):
+    # Each of 1000 customers has one invoice, so grouping by customer merges nothing before its shuffle.
+    history = raw_lines(spark, 5000).withColumn("customer_id", F.col("invoice_no").cast("long"))
+    with configured(spark, AS_IF_LARGE), watched(spark) as work:
+        incremental.load_history(journal, history, [incremental.update_customer_totals])
+    totals = incremental.stored_rfm(journal).select("frequency", F.col("monetary").cast("int"))
+    assert_same_rows(totals, [(1, 15)] * 1000)
+    assert [rows for rows in work.shuffled if rows > 1000] == [5000]
+
+
+def test_the_descriptions_of_a_large_catalog_are_stored_once_in_a_file(spark, journal, tmp_path):
+    # 30,000 descriptions of 64 letters, each sold about ten times. Spelled out, they compress to 30 bytes a line.
+    description = "sha2(string(pmod(xxhash64(id), 30000)), 256) AS description"
+    sold = spark.range(300_000, numPartitions=1).selectExpr(description)
+    assert sold.exceptAll(journal.append("texts", sold)).isEmpty()
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 8 * 300_000

@@ -20,7 +20,7 @@ from tillroll.operators.rfm import rfm_from_totals, rfm_table
 from tillroll.schema import LINE_COLUMNS, RFM_MEASURES, require_columns
 from tillroll.settings import check_count
 from tillroll.sources.journal import Journal
-from tillroll.workspace import checkpoint, stage
+from tillroll.workspace import COMPACT_PARQUET, checkpoint, stage
 
 LINES = "lines"
 DELIVERIES = "deliveries"
@@ -112,7 +112,7 @@ def update_customer_totals(journal: Journal, new_lines: DataFrame) -> None:
     invoice = ["customer_id", "invoice_no"]
     last_seen, monetary = F.max("last_seen").alias("last_seen"), F.sum("monetary").alias("monetary")
     renamed = new_lines.withColumnsRenamed({"invoice_date": "last_seen", "total_sales": "monetary"})
-    touched = stage(renamed.groupBy(*invoice).agg(last_seen, monetary))
+    touched = stage(renamed.groupBy(*invoice).agg(last_seen, monetary), **COMPACT_PARQUET)
 
     fresh = touched.select(*invoice, journal.part_of(*invoice))
     if journal.has_steps:
@@ -120,13 +120,16 @@ def update_customer_totals(journal: Journal, new_lines: DataFrame) -> None:
         fresh = not_yet_stored(fresh, maybe_known, invoice)
     fresh = journal.append(CUSTOMER_INVOICES, fresh, partition_by="part")
 
-    terms = touched.unionByName(fresh.withColumn("frequency", F.lit(1)), allowMissingColumns=True)
     times = touched.select("last_seen")
     if journal.has_steps:
+        terms = touched.unionByName(fresh.withColumn("frequency", F.lit(1)), allowMissingColumns=True)
         customers = touched.select("customer_id", journal.part_of("customer_id")).distinct()
         earlier = _touched_by(customers, journal.read(CUSTOMER_TOTALS), "part")
         terms = terms.unionByName(earlier.join(customers, "customer_id", "left_semi"), allowMissingColumns=True)
         times = times.union(journal.read(LATEST_LINE))
+    else:
+        # Every invoice of the history is fresh, so one row can carry both its count and its sum through the shuffle.
+        terms = touched.withColumn("frequency", F.lit(1))
     totals = terms.groupBy("customer_id").agg(F.sum("frequency").alias("frequency"), last_seen, monetary)
     journal.upsert(CUSTOMER_TOTALS, totals.select("*", journal.part_of("customer_id")), ["part", "customer_id"], "part")
     journal.replace(LATEST_LINE, times.agg(last_seen))
