@@ -1,5 +1,8 @@
 """A delivery must be shuffled once, and must leave alone what it does not touch. All lines are made up."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from tillroll.operators import incremental
 from tillroll.sources.journal import Journal
 from tillroll.sources.tables import OutputFolder
 from tillroll.streaming import segments
+from tillroll.workspace import shared_folder
 
 
 @pytest.fixture
@@ -84,3 +88,16 @@ def test_the_descriptions_of_a_large_catalog_are_stored_once_in_a_file(spark, jo
     sold = spark.range(300_000, numPartitions=1).selectExpr(description)
     assert sold.exceptAll(journal.append("texts", sold)).isEmpty()
     assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 8 * 300_000
+
+
+def test_resent_lines_are_set_aside_in_no_more_room_than_they_are_stored_in(spark, journal, tmp_path):
+    def size(folder: Path) -> int:
+        return sum(path.stat().st_size for path in folder.rglob("*.parquet"))
+
+    lines = raw_lines(spark, 20_000).withColumn("description", F.sha2(F.concat("invoice_no", "stock_code"), 256))
+    incremental.load_history(journal, lines, [incremental.update_daily_sales])
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = size(shared)
+    incremental.take_in(journal, delivered(lines), [incremental.update_daily_sales])
+    assert incremental.restated_days(journal).isEmpty()
+    assert size(shared) - before < 1.1 * size(tmp_path / incremental.LINES)

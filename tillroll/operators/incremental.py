@@ -209,7 +209,7 @@ def _distinct_lines(lines: DataFrame, **merged: Column) -> DataFrame:
 
 def _unseen_lines(journal: Journal, arrived: DataFrame) -> DataFrame:
     """The distinct arrived lines that are not stored. Stored ones that they may repeat go through the same shuffle."""
-    stored = stage(_possible_repeats(journal, _with_month(arrived)).drop("month"))
+    stored = stage(_possible_repeats(journal, _with_month(arrived)).drop("month"), **COMPACT_PARQUET)
     both = arrived.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
     return _distinct_lines(both, is_stored=F.bool_or("is_stored")).where(~F.col("is_stored")).drop("is_stored")
 
