@@ -9,7 +9,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def watched(spark: SparkSession):
-    """After the block, gives the ``most_tasks`` of any stage, the rows each ``shuffled`` and all ``shuffled_bytes``."""
+    """After the block, gives the ``most_tasks`` of any stage, the rows each ``shuffled`` and all ``shuffled_bytes``.
+
+    The rows that each stage took from files are in ``read``.
+    """
     context, group, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -23,3 +26,4 @@ def watched(spark: SparkSession):
     work.most_tasks = max(stage.numCompleteTasks() for stage in stages)
     work.shuffled = [stage.shuffleWriteRecords() for stage in stages]
     work.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+    work.read = [stage.inputRecords() for stage in stages]

cross_sell_pairs: scan the purchases three times, not five

Symptom: Counting pairs read about seven rows for every invoice line.
Evidence: On 6.0 M lines the stored purchases were scanned five times, twice only to pick out the items of large baskets. All basket sizes and all candidate pairs were also stored just to be read back.
Fix: One scan counts each product's lines and keeps the items of large baskets, and later steps reuse that summary. Small baskets are added up at once, and pairs get their descriptions last, so neither is stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1409 -> 1266 s, shuffle 6.37 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 3.70 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6738 -> 6580 s, shuffle 44.79 -> 41.72 GB, spill 0.00 -> 0.00 GB, read 39.46 -> 22.64 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1393 -> 1255 s, shuffle 6.79 -> 6.01 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 3.96 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 255 -> 235 MB.

@@ -47,14 +47,13 @@ def frequent_pairs(
     require_columns(lines, "invoice_no", "description")
     bought = purchases(lines).where(F.col("invoice_no") != UNKNOWN_CODE).select("invoice_no", "description")
     items = bought if stored else stage(bought)
-    baskets, size = stage(items.groupBy("invoice_no").agg(F.count("*").alias("size"))), F.col("size")
-    all_baskets, all_items, meetings = baskets.agg(
-        F.count("*"), sum_or_zero(size), sum_or_zero(size * F.least(size, F.lit(slice_products)))
-    ).first()
-    items = look_up(items, baskets.where(size > slice_products), "invoice_no", "left")
-    products = _code_products(items, min_baskets)
-
-    members = _with_products(items, products)
+    baskets, size = _count_baskets(items, slice_products), F.col("size")
+    all_baskets, all_items, meetings = baskets.agg(*map(sum_or_zero, ("baskets", "size", "meetings"))).first()
+    items = look_up(items, baskets.select("invoice_no", "size").dropna(), "invoice_no", "left")
+    sold = _count_lines(items)
+    products, product_count = _code_products(sold, min_baskets)
+
+    members = _with_products(items, products, product_count)
     expanded = members.where(~F.array_contains("sits_out", F.col("invoice_no"))).select(
         "invoice_no",
         "code",
@@ -62,9 +61,9 @@ def frequent_pairs(
         F.coalesce(F.ceil(size / slice_products), F.lit(1)).alias("slices"),
     )
     lists = spread(_neighbour_lists(expanded, all_items), meetings // 2, "code", "lane")
-    candidates = _candidate_pairs(lists, products, min_baskets)
-    counts = _add_baskets_sat_out(stage(candidates), members.where(size.isNotNull()))
-    return _describe_pairs(counts.where(F.col("shared_baskets") >= min_baskets), all_baskets)
+    candidates, counted = _candidate_pairs(lists, products, min_baskets)
+    counts = _add_baskets_sat_out(candidates, products, sold.where(size.isNotNull()), min_baskets)
+    return _describe_pairs(counts.where(F.col("shared_baskets") >= min_baskets), counted, all_baskets)
 
 
 def best_offers(
@@ -114,25 +113,46 @@ def best_offers(
     return best.join(names, "product").select("customer_id", "place", "description", "score")
 
 
-def _code_products(items: DataFrame, min_baskets: int) -> DataFrame:
-    """The frequent products with their number of lines, the baskets that they sit out, and a unique numeric ``code``.
+def _count_baskets(items: DataFrame, slice_products: int) -> DataFrame:
+    """A row for each large basket, and one without an ``invoice_no`` that adds up all the others."""
+    size = F.col("size")
+    sizes = items.groupBy("invoice_no").agg(F.count("*").alias("size"))
+    return stage(
+        sizes.groupBy(F.when(size > slice_products, F.col("invoice_no")).alias("invoice_no")).agg(
+            F.count("*").alias("baskets"),
+            F.sum(size).alias("size"),
+            F.sum(size * F.least(size, F.lit(slice_products))).alias("meetings"),
+        )
+    )
+
+
+def _count_lines(items: DataFrame) -> DataFrame:
+    """Each product's ``lines`` in each large basket, and in a row without a ``size`` those in all the others."""
+    large_basket = F.when(F.col("size").isNotNull(), F.col("invoice_no")).alias("invoice_no")
+    return stage(items.groupBy("description", large_basket, "size").agg(F.count("*").alias("lines")))
+
+
+def _code_products(sold: DataFrame, min_baskets: int) -> tuple[DataFrame, int]:
+    """The frequent products with their lines, the baskets that they sit out and a unique ``code``; and their number.
 
     Best sellers have the smallest codes. The code modulo ``min_baskets`` is the number of baskets sat out.
     """
-    large = items.where(F.col("size").isNotNull()).distinct()
+    large = sold.where(F.col("size").isNotNull())
     largest = top_rows_per_group(large, "description", [F.desc("size"), "invoice_no"], min_baskets)
     sat_out = largest.where(F.col("place") < min_baskets).groupBy("description")
-    frequent = items.groupBy("description").agg(F.count("*").alias("lines")).where(F.col("lines") >= min_baskets)
+    frequent = sold.groupBy("description").agg(F.sum("lines").alias("lines")).where(F.col("lines") >= min_baskets)
     ranked, count = number_rows(frequent, [F.desc("lines"), "description"])
     products = ranked.join(sat_out.agg(F.collect_list("invoice_no").alias("sits_out")), "description", "left")
     products = products.withColumn("sits_out", F.coalesce("sits_out", F.array()))
     code = F.col("place") * min_baskets + F.size("sits_out")
     code_type = "int" if (count + 1) * min_baskets < 2**31 else "long"
-    return stage(products.withColumn("code", code.cast(code_type)))
+    return stage(products.withColumn("code", code.cast(code_type))), count
 
 
-def _with_products(items: DataFrame, products: DataFrame) -> DataFrame:
+def _with_products(items: DataFrame, products: DataFrame, count: int) -> DataFrame:
     """Join items to their products. The best sellers are broadcast, so only the long tail is shuffled, and unsorted."""
+    if count <= BROADCAST_PRODUCTS:
+        return items.join(F.broadcast(products), "description")
     is_best = F.col("place") <= BROADCAST_PRODUCTS
     best, tail = F.broadcast(products.where(is_best)), products.where(~is_best).hint("shuffle_hash")
     others = items.join(best, "description", "left_anti")
@@ -167,12 +187,12 @@ def _neighbour_lists(members: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _candidate_pairs(lists: DataFrame, products: DataFrame, min_baskets: int) -> DataFrame:
-    """The products ``one`` and ``other`` that may qualify, and the ``shared_baskets`` that neither sits out.
+def _candidate_pairs(lists: DataFrame, products: DataFrame, min_baskets: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs of ``code`` and ``neighbour`` that may qualify, and the ``product`` that each code stands for.
 
-    They share no more of the rest than the lesser number that either sits out.
+    A pair has the ``count`` of shared baskets that neither sits out, and a product its description and all its baskets.
     """
-    may_qualify = F.col("count") + F.least(F.col("code") % min_baskets, F.col("neighbour") % min_baskets) >= min_baskets
+    may_qualify = F.col("count") + _most_missed(min_baskets) >= min_baskets
     # A product's own baskets are counted as those that it shares with itself.
     met = F.when(F.col("at_home"), F.concat("neighbours", F.array("code"))).otherwise(F.col("neighbours"))
     per_lane = (
@@ -183,40 +203,49 @@ def _candidate_pairs(lists: DataFrame, products: DataFrame, min_baskets: int) ->
     )
     totals = stage(per_lane.groupBy("code", "neighbour").agg(F.sum("count").alias("count")).where(may_qualify))
     itself = F.col("code") == F.col("neighbour")
-    product = F.struct("description", (F.col("count") + F.size("sits_out")).alias("baskets"), "code", "sits_out")
+    product = F.struct("description", (F.col("count") + F.size("sits_out")).alias("baskets"))
     counted = stage(products.join(totals.where(itself), "code").select("code", product.alias("product")))
-    return (
-        totals.where(~itself)
-        .join(counted.toDF("code", "one"), "code")
-        .join(counted.toDF("neighbour", "other"), "neighbour")
-        .select("one", "other", F.col("count").alias("shared_baskets"))
-    )
+    return totals.where(~itself), counted
+
 
+def _most_missed(min_baskets: int) -> Column:
+    """How many shared baskets a pair's count may lack: the lesser number that either of the two sits out."""
+    return F.least(F.col("code") % min_baskets, F.col("neighbour") % min_baskets)
 
-def _add_baskets_sat_out(candidates: DataFrame, large_members: DataFrame) -> DataFrame:
+
+def _add_baskets_sat_out(candidates: DataFrame, products: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
     """Complete the counts by looking up, in each basket that one of a pair sat out, whether the other is there."""
 
     def questions(baskets: Column, product: str) -> Column:
-        return F.transform(baskets, lambda basket: F.struct(basket.alias("invoice_no"), F.col(f"{product}.code")))
+        return F.transform(baskets, lambda basket: F.struct(basket.alias("invoice_no"), f"{product}.description"))
 
-    pairs = candidates.withColumn("pair", F.array("one.code", "other.code"))
+    sitting_out = products.where(F.size("sits_out") > 0)
     only_by_other = F.array_except("other.sits_out", "one.sits_out")
     asked = F.concat(questions(F.col("one.sits_out"), "other"), questions(only_by_other, "one"))
     found = (
-        pairs.where(F.least(F.size("one.sits_out"), F.size("other.sits_out")) > 0)
-        .select("pair", F.inline(asked))
-        .join(large_members, ["invoice_no", "code"], "left_semi")
-        .groupBy("pair")
-        .count()
+        _with_both(candidates.where(_most_missed(min_baskets) > 0), sitting_out)
+        .select("pair.code", "pair.neighbour", F.inline(asked))
+        .join(large, ["invoice_no", "description"], "left_semi")
+        .groupBy("code", "neighbour")
+        .agg(F.count("*").alias("missed"))
+    )
+    shared = (F.col("count") + F.coalesce("missed", F.lit(0))).alias("shared_baskets")
+    return candidates.join(found, ["code", "neighbour"], "left").select("code", "neighbour", shared)
+
+
+def _with_both(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Each ``pair`` with its products ``one`` and ``other``. No column is renamed, so both joins share one scan."""
+    return (
+        pairs.alias("pair")
+        .join(products.alias("one"), F.col("pair.code") == F.col("one.code"))
+        .join(products.alias("other"), F.col("pair.neighbour") == F.col("other.code"))
     )
-    shared = F.col("shared_baskets") + F.coalesce("count", F.lit(0))
-    return pairs.join(found, "pair", "left").select("one", "other", shared.alias("shared_baskets"))
 
 
-def _describe_pairs(named: DataFrame, all_baskets: int) -> DataFrame:
-    first, second = F.least("one", "other"), F.greatest("one", "other")
+def _describe_pairs(pairs: DataFrame, products: DataFrame, all_baskets: int) -> DataFrame:
+    first, second = F.least("one.product", "other.product"), F.greatest("one.product", "other.product")
     by_chance = first["baskets"].cast("double") * second["baskets"]
-    return named.select(
+    return _with_both(pairs, products).select(
         first["description"].alias("product_a"),
         second["description"].alias("product_b"),
         "shared_baskets",
