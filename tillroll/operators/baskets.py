cross_sell_offers: find the customers and their purchases once

Symptom: Picking offers worked out the loyal customers and their purchases anew for every step that used them.
Evidence: On 6.0 M lines the customers were joined to their segments twice, and all stored lines were scanned and sifted twice: to size the tasks and to count the votes.
Fix: best_offers keeps the customers and the two columns of their sifted purchases for the length of the run, and the later steps read those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2060 -> 2042 s, shuffle 8.89 -> 8.18 GB, spill 0.00 -> 0.00 GB, read 10.90 -> 6.63 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 243 -> 316 MB; at 6 GB of input CPU 11136 -> 10277 s, shuffle 63.08 -> 59.00 GB, spill 0.03 -> 0.04 GB, read 63.43 -> 38.82 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 1008 -> 1008 MB; with hot keys, at 1 GB of input CPU 2140 -> 2104 s, shuffle 9.26 -> 8.44 GB, spill 0.00 -> 0.00 GB, read 11.13 -> 6.74 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 423 -> 420 MB.

@@ -21,7 +21,7 @@ from tillroll.operators.ranking import number_rows, top_rows_per_group
 from tillroll.partitioning import Layout, spread
 from tillroll.schema import UNKNOWN_CODE, require_columns
 from tillroll.settings import check_count
-from tillroll.workspace import stage
+from tillroll.workspace import checkpoint, stage
 
 MIN_BASKETS = 5
 PARTNERS = 10
@@ -73,7 +73,7 @@ def best_offers(
 
     Each owned product votes for its strongest ``partners`` with the number of baskets that it shares with them. Votes
     travel as arrays of product numbers, in the order of the descriptions, and are added up in their customer's task.
-    The lines are read more than once, so pass a stored table.
+    The lines and the customers are each read once.
     """
     both_ways = F.array(
         *(
@@ -104,8 +104,9 @@ def best_offers(
         )
 
     bought = purchases(lines).select("customer_id", "description")
+    customers = checkpoint(customers)
     ids = customers.select(F.col("customer_id").try_cast(bought.schema["customer_id"].dataType))
-    bought, _ = sift(sift(bought, ids, ["customer_id"])[0], names, ["description"])
+    bought = stage(sift(sift(bought, ids, ["customer_id"])[0], names, ["description"])[0])
     layout = Layout.of(bought, ["customer_id"], weight=partners + 1)
     owned = look_up(layout.group(bought, lambda rows: rows.distinct()), customers, "customer_id")
     candidates = layout.group(look_up(owned, ballots, "description"), tally).where(~F.col("owned"))
