@@ -3,13 +3,18 @@
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from unittest import mock
+
+import pytest
 
 from tests.comparing import AS_IF_LARGE, assert_same_rows, configured
 from tests.shops import cleaned, line, write_tables
+from tests.watching import watched
 from tillroll.functions.amounts import as_doubles
+from tillroll.operators import returns
 from tillroll.operators.returns import match_returns
 from tillroll.plans.products import product_returns, return_matching
-from tillroll.sources.tables import OutputFolder
+from tillroll.sources.tables import OutputFolder, small_table
 
 DAYS = [datetime(2024, 1, 1) + timedelta(day) for day in range(200)]
 
@@ -66,3 +71,42 @@ def test_lots_that_span_many_ranges(spark):
 def test_every_returned_unit_is_accounted_for(spark, awkward_shop):
     matched = return_matching(spark, awkward_shop).groupBy().sum("units", "returned_sales")
     assert_same_rows(matched, product_returns(spark, awkward_shop).groupBy().sum("returned_units", "returned_sales"))
+
+
+def test_purchases_that_nobody_returns_are_read_three_times(spark):
+    # Every customer buys once, and the first takes one unit back.
+    lines = spark.range(20_001).selectExpr(
+        "string(id % 20000) AS customer_id",
+        "'Mug' AS stock_code",
+        "2.5 AS unit_price",
+        "string(id) AS invoice_no",
+        "timestamp_ntz'2024-01-01' AS invoice_date",
+        "if(id < 20000, 2, -1) AS quantity",
+    )
+    with watched(spark) as work:
+        kept = match_returns(lines).kept_purchases
+        assert_same_rows(as_doubles(kept).groupBy("units_left").count(), [(1.0, 1), (2.0, 19_999)])
+    # Making the lines counts as one more reading.
+    assert sum(work.read) < 4.1 * 20_000
+
+
+@pytest.mark.parametrize("sifted_lots", [0, 100])
+def test_null_blank_and_repeated_lines_with_and_without_a_copy_of_the_sifted_purchases(spark, sifted_lots):
+    # Made-up lines that were never cleaned. A null stock code is no lot, and so matches nothing.
+    rows = [
+        *[("1", "", 2.0, None, DAYS[0], 2)] * 2,
+        ("1", "", 2.0, "2", None, 5),
+        ("1", "", 2.0, "C3", DAYS[1], -3),
+        ("1", None, 2.0, "4", DAYS[0], 6),
+        ("1", None, 2.0, "C5", DAYS[1], -1),
+        ("2", "Mug", 2.0, "6", DAYS[0], 7),
+        ("2", "Mug", 2.0, "C7", None, -1),
+        ("2", "Mug", None, "C8", DAYS[1], -1),
+        ("2", "Mug", 2.0, "9", DAYS[1], None),
+    ]
+    lot = "customer_id string, stock_code string, unit_price double"
+    lines = small_table(spark, rows, f"{lot}, invoice_no string, invoice_date timestamp_ntz, quantity long")
+    with mock.patch.object(returns, "_SIFTED_LOTS", sifted_lots):
+        matches, kept = map(as_doubles, match_returns(lines))
+    assert_same_rows(matches["return_no", "purchase_date", "units"], [("C3", DAYS[0], 3.0), ("C7", None, 1.0)])
+    assert_same_rows(kept["purchase_no", "units_left"], [(None, 1.0), ("2", 5.0), ("4", 6.0), ("6", 7.0)])

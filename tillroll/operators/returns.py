@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillroll.operators.joins import sift
+from tillroll.operators.joins import SIEVE_WORDS, sift
 from tillroll.schema import require_columns
 from tillroll.workspace import stage
 
@@ -24,6 +24,8 @@ LOT = ["customer_id", "stock_code", "unit_price"]
 INVOICE = ["invoice_no", "invoice_date"]
 
 _UNITS = "decimal(27,4)"
+# With more returned lots than this, ever more purchases pass the sieve, and a copy of those would save little reading.
+_SIFTED_LOTS = 10 * SIEVE_WORDS
 
 
 class Matching(NamedTuple):
@@ -44,9 +46,12 @@ def match_returns(lines: DataFrame) -> Matching:
     by_event = priced.groupBy(*LOT, *INVOICE, (F.col("quantity") < 0).alias("is_return"))
     events = stage(by_event.agg(F.abs(F.sum("quantity")).cast(_UNITS).alias("units")))
 
-    dated = events.where(F.col("invoice_date").isNotNull())
-    returned_lots = stage(dated.where("is_return").select(*LOT).distinct())
-    in_play = sift(dated, returned_lots, LOT)[0].join(returned_lots, LOT, "left_semi")
+    returned, is_dated = stage(events.where("is_return")), F.col("invoice_date").isNotNull()
+    returned_lots = stage(returned.where(is_dated).select(*LOT).distinct())
+    suspects, unreturned = sift(events.where("not is_return"), returned_lots, LOT)
+    if returned_lots.count() <= _SIFTED_LOTS:
+        suspects = stage(suspects)
+    in_play = suspects.unionByName(returned).where(is_dated).join(returned_lots, LOT, "left_semi")
     order = [*LOT, "invoice_date", "is_return", "invoice_no"]
     places = {"event": F.monotonically_increasing_id(), "range": F.spark_partition_id()}
     numbered = stage(in_play.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places))
@@ -61,10 +66,10 @@ def match_returns(lines: DataFrame) -> Matching:
         .withColumn("giver", F.coalesce("giver", "taker"))
         .join(numbered.where("not is_return").select(F.col("event").alias("giver"), *side("purchase")), "giver", "left")
         .select(*LOT, "return_no", "return_date", "purchase_no", "purchase_date", "units")
-        .unionByName(events.where("is_return and invoice_date is null").select(*LOT, *side("return"), "units"), True)
+        .unionByName(returned.where(~is_dated).select(*LOT, *side("return"), "units"), True)
     )
     taken = matches.where(F.col("purchase_date").isNotNull()).withColumn("units", -F.col("units"))
-    bought = events.where("not is_return").select(*LOT, *side("purchase"), "units")
+    bought, never_returned = (part.select(*LOT, *side("purchase"), "units") for part in (suspects, unreturned))
     purchase = [*LOT, "purchase_no", "purchase_date"]
     touched, whole = sift(bought, taken, purchase)
     by_purchase = touched.unionByName(taken.select(*bought.columns)).groupBy(*purchase)
@@ -72,25 +77,22 @@ def match_returns(lines: DataFrame) -> Matching:
     returned_sales = F.col("units").cast("decimal(19,4)") * F.col("unit_price")
     return Matching(
         matches.withColumn("returned_sales", returned_sales),
-        reduced.unionByName(whole.withColumn("units_left", F.col("units"))),
+        reduced.unionByName(whole.unionByName(never_returned).withColumn("units_left", F.col("units"))),
     )
 
 
 def _match_all(events: DataFrame) -> DataFrame:
     """``units`` by ``taker`` and ``giver``, which are event numbers; either is null for what the other has left."""
-    within = stage(_match_with_stack(events.withColumn("stack", F.concat("lot", "range"))))
+    within = stage(_match_with_stack(events, "lot", "range"))
     spanning = stage(events.groupBy("lot").agg((F.min("range") < F.max("range")).alias("spans")).where("spans"))
-    left_over = (
-        within.where("taker is null or giver is null")
-        .withColumn("event", F.coalesce("taker", "giver"))
-        .join(events.select("event", "lot", "range", "is_return"), "event")
-        # No more lots can span ranges than there are ranges.
-        .join(F.broadcast(spanning), "lot", "left")
-    )
-    open_ends = stage(left_over.where("spans").select("lot", "range", "is_return", "event", "units"))
-    parts = [within.dropna(), left_over.where("spans is null"), _match_with_stack(_cut_into_transfers(open_ends))]
-    settled, unmatched, across = (part.select("taker", "giver", "units") for part in parts)
-    return settled.union(unmatched).union(across)
+    # No more lots can span ranges than there are ranges.
+    marked = within.join(F.broadcast(spanning), "lot", "left")
+    is_open = F.expr("spans is not null and (taker is null or giver is null)")
+    is_return, event = F.col("taker").isNotNull().alias("is_return"), F.coalesce("taker", "giver").alias("event")
+    open_ends = stage(marked.where(is_open).select("lot", "range", is_return, event, "units"))
+    parts = [marked.where(~is_open), _match_with_stack(_cut_into_transfers(open_ends), "stack")]
+    settled, across = (part.select("taker", "giver", "units") for part in parts)
+    return settled.union(across)
 
 
 def _cut_into_transfers(open_ends: DataFrame) -> DataFrame:
@@ -101,14 +103,13 @@ def _cut_into_transfers(open_ends: DataFrame) -> DataFrame:
     """
     side = ["lot", "range", "is_return"]
     totals = open_ends.groupBy(*side).agg(F.sum("units").cast(_UNITS).alias("units"))
-    between = _match_with_stack(
-        totals.withColumns({"stack": F.col("lot"), "event": 2 * F.col("range") + (~F.col("is_return")).cast("long")})
-    )
+    event = 2 * F.col("range") + (~F.col("is_return")).cast("long")
+    between = _match_with_stack(totals.withColumn("event", event), "lot")
     transfers = between.withColumn("own", F.explode(F.array_compact(F.array("taker", "giver")))).select(
-        F.col("stack").alias("lot"),
+        "lot",
         F.expr("own div 2").alias("range"),
         (F.col("own") % 2 == 0).alias("is_return"),
-        F.to_json(F.struct("stack", "taker", "giver")).alias("transfer"),
+        F.to_json(F.struct("lot", "taker", "giver")).alias("transfer"),
         (F.col("taker") - F.col("giver")).alias("distance"),
         "units",
     )
@@ -125,29 +126,29 @@ def _cut_into_transfers(open_ends: DataFrame) -> DataFrame:
     return pieces.withColumns({"stack": F.col("transfer"), "units": overlap.cast(_UNITS)})
 
 
-def _match_with_stack(events: DataFrame) -> DataFrame:
-    """Match the events of each ``stack`` in the order of their numbers."""
-    schema = StructType.fromDDL(f"stack string, taker long, giver long, units {_UNITS}")
+def _match_with_stack(events: DataFrame, *keys: str) -> DataFrame:
+    """Match the events that share their ``keys`` in the order of their numbers. The result keeps the keys."""
+    schema = StructType([*events.select(*keys).schema, *StructType.fromDDL(f"taker long, giver long, units {_UNITS}")])
     arrow_schema = to_arrow_schema(schema)
 
     def match(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for name, members in groupby(rows, key=lambda row: row[0]):
+        for name, members in groupby(rows, key=lambda row: row[: len(keys)]):
             stack = []
-            for _, event, is_return, units in members:
+            for *_, event, is_return, units in members:
                 if not is_return:
                     stack.append((event, units))
                 while is_return and units:
                     giver, held = stack.pop() if stack else (None, units)
-                    yield name, event, giver, min(units, held)
+                    yield *name, event, giver, min(units, held)
                     if held > units:
                         stack.append((giver, held - units))
                     units -= min(units, held)
-            yield from ((name, None, giver, held) for giver, held in stack)
+            yield from ((*name, None, giver, held) for giver, held in stack)
 
     def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
         for found in batched(match(rows), 10_000):
             yield pa.record_batch(list(zip(*found, strict=True)), schema=arrow_schema)
 
-    in_order = events.select("stack", "event", "is_return", "units").repartition("stack")
-    return in_order.sortWithinPartitions("stack", "event").mapInArrow(match_batches, schema)
+    in_order = events.select(*keys, "event", "is_return", "units").repartition(*keys)
+    return in_order.sortWithinPartitions(*keys, "event").mapInArrow(match_batches, schema)
